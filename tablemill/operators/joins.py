@@ -34,6 +34,10 @@ class MeasuredTable:
         stored = materialize(rows.observe(meter, F.sum(row_size).alias("size")))
         return cls(stored, meter.get["size"] or 0)
 
+    def part(self, rows: DataFrame) -> "MeasuredTable":
+        """Wrap a selection from this table. It is measured again only if the whole is too large to broadcast."""
+        return MeasuredTable(rows, self.size) if self.broadcastable else MeasuredTable.of(rows)
+
     def save(self, folder: str) -> None:
         """Write the rows as Parquet into a new folder, with their schema and size."""
         self.rows.write.parquet(folder)

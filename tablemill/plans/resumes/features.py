@@ -12,8 +12,8 @@ from tablemill.operators.scaling import convert_currency
 from tablemill.operators.tokens import token_flags
 
 KEY = "resume_id"
-PERSON_FIELDS = ("education", "gender", "age", "experience_months")
-LOCATION_FIELDS = ("city", "relocation", "travel")
+PERSON_FIELDS = {"education": "string", "gender": "string", "age": "int", "experience_months": "int"}
+LOCATION_FIELDS = {"city": "string", "relocation": "boolean", "travel": "boolean"}
 LAST_JOB_FIELDS = ("last_employer", "last_position")
 
 # The flag columns of the feature table, and the kind of employment or schedule that sets each.
@@ -32,15 +32,14 @@ SCHEDULE_FLAGS = {
     "sched_rotation": "вахтовый метод",
 }
 
-FEATURES = (
-    *PERSON_FIELDS,
-    *LOCATION_FIELDS,
-    *EMPLOYMENT_FLAGS,
-    *SCHEDULE_FLAGS,
-    "updated_date",
-    "salary_rub",
-    *LAST_JOB_FIELDS,
-)
+FEATURES = {
+    **PERSON_FIELDS,
+    **LOCATION_FIELDS,
+    **dict.fromkeys(EMPLOYMENT_FLAGS | SCHEDULE_FLAGS, "int"),
+    "updated_date": "date",
+    "salary_rub": "double",
+    **dict.fromkeys(LAST_JOB_FIELDS, "string"),
+}
 
 
 def with_person_fields(resumes: DataFrame) -> DataFrame:

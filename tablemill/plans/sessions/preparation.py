@@ -126,14 +126,21 @@ def bucket_places(visits: DataFrame) -> DataFrame:
     return visits.withColumns({"geo_country": bucket_country("geo_country"), "geo_city": bucket_city("geo_city")})
 
 
+def with_numeric_features(visits: DataFrame, screen_means: MeasuredTable | None = None) -> DataFrame:
+    """Add the screen ratio, ``is_mobile`` (which includes tablets), and the visit's month, hour and weekday."""
+    return (
+        with_screen_ratio(visits, screen_means)
+        .withColumn("is_mobile", flag_not_equal("device_category", DESKTOP))
+        .withColumns(calendar_features("visit_date", "visit_time", prefix="visit"))
+    )
+
+
 def derive_features(filled: DataFrame, statistics: VisitStatistics) -> DataFrame:
-    """The steps after the devices are filled: screen ratio, rare values, places, calendar and missing text."""
+    """The steps after the devices are filled: numeric features, rare values, places and missing text."""
     return (
-        with_screen_ratio(filled, statistics.screen_means)
+        with_numeric_features(filled, statistics.screen_means)
         .transform(keep_values, statistics.kept_values)
         .transform(bucket_places)
-        .withColumn("is_mobile", flag_not_equal("device_category", DESKTOP))
-        .withColumns(calendar_features("visit_date", "visit_time", prefix="visit"))
         .fillna(MISSING_CATEGORY)
     )
 

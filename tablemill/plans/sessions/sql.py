@@ -1,14 +1,13 @@
 """The visit jobs stated independently in DuckDB SQL, which the tests compare the Spark results with."""
 
-LABELLED_VISITS = """
-SELECT s.*, EXISTS (
-    SELECT 1 FROM web_hits h
-    WHERE h.session_id = s.session_id AND h.event_action IN (
-        'chat established', 'mobile call', 'tap_on_phone_800', 'tap_on_phone_495', 'click_on_phone',
-        'sub_submit_success', 'greenday_sub_submit_success', 'request_success', 'sub_car_request_submit_click',
-        'sub_car_claim_submit_click', 'sub_callback_submit_click', 'greenday_sub_callback_submit_click',
-        'sub_custom_question_submit_click', 'form_request_call_sent')
-)::INT AS target
+IS_CONVERSION = """event_action IN (
+    'chat established', 'mobile call', 'tap_on_phone_800', 'tap_on_phone_495', 'click_on_phone',
+    'sub_submit_success', 'greenday_sub_submit_success', 'request_success', 'sub_car_request_submit_click',
+    'sub_car_claim_submit_click', 'sub_callback_submit_click', 'greenday_sub_callback_submit_click',
+    'sub_custom_question_submit_click', 'form_request_call_sent')"""
+
+LABELLED_VISITS = f"""
+SELECT s.*, EXISTS (FROM web_hits h WHERE h.session_id = s.session_id AND {IS_CONVERSION})::INT AS target
 FROM web_sessions s
 """
 

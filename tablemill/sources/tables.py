@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemill.operators.filters import require_columns
 from tablemill.sources import files
 from tablemill.sources.csv_files import DEFAULT_FORMAT, CsvFormat, read_csv_typed
-from tablemill.sources.schemas import RESUME_HEADERS, TABLES
+from tablemill.sources.schemas import RESUME_HEADERS, TABLES, Schema
 
 # Exports without free text have one row per line, so Spark can split their files between tasks.
 _SPLITTABLE = CsvFormat(multi_line=False)
@@ -20,11 +20,10 @@ _CSV_FORMATS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a raw table, or only the named ``columns`` of it. Either form may be one file or a folder of files."""
+    """Read a raw table, or its named ``columns``, in the declared types. Either form may be a file or a folder."""
     parquet, export = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if files.exists(spark, parquet):
-        table = require_columns(spark.read.parquet(parquet), columns or TABLES[name])
-        return table.select(*columns) if columns else table
+        return _conform(spark.read.parquet(files.escape_glob(parquet)), _declared(name, columns))
     if files.exists(spark, export):
         return read_export(spark, export, name, columns)
     raise FileNotFoundError(f"Found neither {parquet} nor {export}")
@@ -32,10 +31,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
 
 def read_export(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the CSV export of the table ``name`` into its declared types, binding columns by header."""
-    declared = TABLES[name]
-    return read_csv_typed(spark, path, {column: declared[column] for column in columns or declared}, export_format(name))
+    return read_csv_typed(spark, path, _declared(name, columns), export_format(name))
 
 
 def export_format(name: str) -> CsvFormat:
     """The CSV format in which the table ``name`` is delivered."""
     return _CSV_FORMATS.get(name, DEFAULT_FORMAT)
+
+
+def _declared(name: str, columns: Sequence[str] | None) -> Schema:
+    return {column: TABLES[name][column] for column in columns or TABLES[name]}
+
+
+def _conform(table: DataFrame, schema: Schema) -> DataFrame:
+    if table.dtypes == list(schema.items()):
+        return table
+    return require_columns(table, schema).select([table[name].cast(kind) for name, kind in schema.items()])
