@@ -49,16 +49,12 @@ def conversion_score_saved_model(
 
     Without a path, a model is first trained on the data folder and saved.
     """
-    model = model or save_trained_model(spark, data_dir, scratch_path(spark, "conversion-model"))
+    if model is None:
+        model = scratch_path(spark, "conversion-model")
+        train_and_save(*_training_set(spark, data_dir), model, SHORT_TRAINING)
     return score_with_saved_model(_visits(spark, data_dir), model, output or scratch_path(spark, "predictions"))
 
 
-def save_trained_model(spark: SparkSession, data_dir: str, path: str, settings: BoostingSettings = SHORT_TRAINING) -> str:
-    """Train a model on the data folder without cross-validation, and save it. Returns ``path``."""
-    train_and_save(*_training_set(spark, data_dir), path, settings)
-    return path
-
-
 def conversion_cross_validation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_TRAINING
 ) -> DataFrame:

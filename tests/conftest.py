@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from tablemill.session import build_session
+from tablemill.sources.schemas import TABLES
+from tests.awkward import awkward_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +45,35 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_rows():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows):
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_rows.items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request):
+    """Each kind of data folder in turn. The awkward one is planned as if it were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("at_scale")
+    return request.getfixturevalue("medium_dir" if request.param == "sample" else f"{request.param}_dir")
+
+
 @pytest.fixture
 def at_scale(spark):
     """Plan as for large tables: nothing is small enough to broadcast, and no shuffle collapses into one task."""
