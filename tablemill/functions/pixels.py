@@ -37,13 +37,14 @@ class Shape(NamedTuple):
 def is_complete(pixels: str, shape: Shape) -> Column:
     """Whether an array has exactly the values of ``shape``, all from 0 to 255 and none null."""
     in_range = (F.array_min(pixels) >= 0) & (F.array_max(pixels) <= 255)
-    return (F.size(pixels) == shape.size) & in_range & has_no_gaps(pixels)
+    return (F.size(pixels) == shape.size) & in_range & has_no_nulls(pixels)
 
 
-def has_no_gaps(pixels: Column | str) -> Column:
-    """Whether a numeric array is present and holds neither null nor NaN."""
-    # A search that finds nothing gives null, not false, if it passed a null. Unlike ``forall``, it is compiled.
-    return F.array_contains(pixels, math.nan).eqNullSafe(False)
+def has_no_nulls(pixels: Column | str) -> Column:
+    """Whether a numeric array is present and holds no null."""
+    # Unlike ``forall``, a search is compiled. If it finds nothing, it gives null exactly when it passed a null.
+    found = F.array_contains(pixels, F.lit(-1).cast("tinyint"))
+    return F.when(found, F.sort_array(pixels)[0].isNotNull()).otherwise(found.isNotNull())
 
 
 def to_stack(pictures: pa.Array, shape: Shape) -> np.ndarray:

@@ -76,7 +76,7 @@ def extract_gender(gender_age: Column | str) -> Column:
 
 def extract_age(gender_age: Column | str) -> Column:
     """The number of up to four digits that follows the first ``" ,"`` and any spaces, or null."""
-    return _number_or_null(F.regexp_extract(gender_age, r"(?s)\A(?>.*? ,) *(\d+)", 1))
+    return F.nullif(F.regexp_extract(gender_age, r"(?s)\A(?>.*? ,) *(\d{1,4})(?!\d)", 1), F.lit("")).cast("int")
 
 
 def experience_months(experience: Column | str) -> Column:
@@ -117,14 +117,10 @@ def salary_currency(salary: Column | str) -> Column:
     return translate_values(F.replace(word, F.lit(".")), CURRENCY_CODES)
 
 
-def _number_or_null(word: Column) -> Column:
-    return F.when(word.rlike(r"\A\d{1,4}\z"), word.try_cast("int"))
-
-
 def _quantity_of(text: Column, units: Sequence[str]) -> Column:
-    """The number before the last of the unit words, or 0."""
-    word = F.regexp_extract(text, rf"(?s)\A(?:.* )?([^ ]*+) (?:{'|'.join(units)})(?: |\z)", 1)
-    return F.coalesce(_number_or_null(word), F.lit(0))
+    """The word before the last of the unit words if it is a number of up to four digits, otherwise 0."""
+    digits = F.regexp_extract(text, rf"(?s)\A(?:.* )?(?:(\d{{1,4}}+)|[^ ]*+) (?:{'|'.join(units)})(?: |\z)", 1)
+    return F.concat(F.lit("0"), digits).cast("int")
 
 
 def _mentions(text: Column | str, phrases: Sequence[str]) -> Column:

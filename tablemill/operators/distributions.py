@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import as_column
 from tablemill.operators.frequencies import commonest
 from tablemill.operators.joins import MeasuredTable, lookup
-from tablemill.operators.ranking import running_totals
+from tablemill.operators.ranking import Ranking
 from tablemill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -23,8 +23,8 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str] = (), weight: str
 
     ``weight`` names a column that tells how many values a row stands for.
     """
-    ranked = running_totals(_count_values(rows, column, by, weight), ["_value"], ["_rows"], by)
-    return ranked.groupBy(*by).agg(*_box_figures())
+    ranking = Ranking.sorted(_count_values(rows, column, by, weight), ["_value"], by, weights=["_rows"])
+    return ranking.running_totals().groupBy(*by).agg(*_box_figures())
 
 
 def median_by_group(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -63,7 +63,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], above: float | Non
     """
     value, repeats, size = F.col("_value"), F.col("_rows"), F.sum("_rows")
     counts = _count_values(stack_numbers(rows, columns), "value", ["measure"]).withColumn("_mass", value * repeats)
-    ranked = running_totals(counts, ["_value"], ["_rows", "_mass"], ["measure"])
+    ranked = Ranking.sorted(counts, ["_value"], ["measure"], weights=["_rows", "_mass"]).running_totals()
 
     mean = F.when(repeats == F.col("_rows_total"), value).otherwise(F.col("_mass_total") / F.col("_rows_total"))
     summary = ranked.groupBy("measure").agg(

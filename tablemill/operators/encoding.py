@@ -26,18 +26,25 @@ class TargetEncoding:
 
     table: MeasuredTable
     features: Sequence[str]
-    overall_rate: float
+    rows: int
+    positives: int
+
+    @property
+    def overall_rate(self) -> float:
+        """The rate among all training rows; 0 if there were none."""
+        return self.positives / max(self.rows, 1)
 
     @classmethod
     def fit(
         cls, train: DataFrame, features: Sequence[str], label: str, key: str, smoothing: float = SMOOTHING
     ) -> "TargetEncoding":
         """Learn the encodings of non-null text columns from training rows with a unique ``key``."""
-        overall_rate = train.agg(F.avg(label)).collect()[0][0] or 0.0
+        all_rows, all_positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).collect()[0]
+        overall = all_positives / max(all_rows, 1)
 
         def rate(counted: Column) -> Column:
             rows, positives = F.count_if(counted), F.count_if(counted & (F.col(label) == 1))
-            return overall_rate + (F.coalesce(F.try_divide(positives, rows), F.lit(0)) - overall_rate) * rows / (rows + smoothing)
+            return overall + (F.zeroifnull(F.try_divide(positives, rows)) - overall) * rows / (rows + smoothing)
 
         cells = stack_text(train.withColumn("_part", _part(key)), features, keep=[label, "_part"])
         table = cells.groupBy(F.col("column_name").alias("feature"), F.col("value").alias("category")).agg(
@@ -46,7 +53,7 @@ class TargetEncoding:
             rate(F.lit(True)).alias("encoded"),
             F.array(*[rate(F.col("_part") != part) for part in range(_PARTS)]).alias("encoded_without_part"),
         )
-        return cls(MeasuredTable.of(table), list(features), overall_rate)
+        return cls(MeasuredTable.of(table), list(features), all_rows, all_positives)
 
     def apply(self, rows: DataFrame, key: str, in_training: Column | None = None) -> DataFrame:
         """Replace each feature by its encoding; a category that training never saw gets the overall rate.
@@ -76,7 +83,7 @@ class TargetEncoding:
     def save(self, folder: str) -> None:
         """Write the encoding into a new folder."""
         self.table.save(f"{folder}/rates")
-        settings = {"features": self.features, "overall_rate": self.overall_rate}
+        settings = {"features": self.features, "rows": self.rows, "positives": self.positives}
         files.write_json(self.table.rows.sparkSession, f"{folder}/encoding.json", settings)
 
     @classmethod

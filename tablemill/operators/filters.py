@@ -76,8 +76,12 @@ def sorted_rows(
     return rows.orderBy(keys) if n is None else rows.orderBy(keys).limit(n)
 
 
-def drop_last(rows: DataFrame, key: str, n: int = 1, among: Column | None = None) -> DataFrame:
-    """Drop the ``n`` rows with the largest unique ``key``, counting only rows that satisfy ``among``."""
+def is_last(rows: DataFrame, key: str, n: int = 1, among: Column | None = None) -> Column:
+    """True on the ``n`` rows with the largest unique, non-null ``key``, counting only rows that satisfy ``among``."""
     candidates = rows if among is None else rows.where(among)
-    last = sorted_rows(candidates.select(key), [key], descending=[key], n=n)
-    return rows.join(last, key, "left_anti")
+    return F.col(key).isin([row[key] for row in sorted_rows(candidates.select(key), [key], [key], n).collect()])
+
+
+def drop_last(rows: DataFrame, key: str, n: int = 1, among: Column | None = None) -> DataFrame:
+    """Drop the rows that ``is_last`` marks, such as the cut-off end of a delivery."""
+    return rows.where(~is_last(rows, key, n, among))

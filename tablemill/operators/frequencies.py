@@ -26,7 +26,7 @@ def rate_by_group(rows: DataFrame, keys: Sequence[str], condition: Column, names
 def sets_by_key(rows: DataFrame, key: str, value: Column | str, out: str) -> DataFrame:
     """Per key, the sorted distinct non-null values, for a column with few possible values; empty if it has none."""
     pairs = rows.select(key, as_column(value).alias(out)).distinct()
-    return pairs.groupBy(key).agg(F.sort_array(F.collect_set(out)).alias(out))
+    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(out)).alias(out))
 
 
 def commonest(value: str, count: str) -> Column:

@@ -15,14 +15,18 @@ from tablemill.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS, Shape,
 MAX_DEGREES, MAX_BRIGHTNESS, MAX_HUE = 30, 0.5, 0.3
 
 
-def pixels_to_image(wide: DataFrame, columns: Sequence[str], shape: Shape) -> DataFrame:
-    """Replace one column per value by the shape and a float array ``pixels``, null if any value is missing."""
+def pixels_to_image(wide: DataFrame, columns: Sequence[str], shape: Shape, complete_only: bool = False) -> DataFrame:
+    """Replace one column per value by the shape and the array ``pixels``.
+
+    A row that lacks any value gets a null array, or with ``complete_only`` is left out.
+    """
     # One SQL expression is built far faster than hundreds of Column objects.
-    values = F.expr(f"array({', '.join(map(quoted, columns))})").cast("array<float>")
+    values = F.expr(f"array({', '.join(map(quoted, columns))})")
     others = sorted(set(wide.columns) - set(columns), key=wide.columns.index)
-    dimensions = [F.lit(length).alias(name) for name, length in shape._asdict().items()]
-    packed = wide.select(*others, *dimensions, values.alias("pixels"))
-    return packed.withColumn("pixels", F.when(pixels.has_no_gaps("pixels"), F.col("pixels")))
+    packed = [*others, *[F.lit(length).alias(name) for name, length in shape._asdict().items()], values.alias("pixels")]
+    if complete_only:
+        return wide.dropna(subset=list(columns)).select(packed)
+    return wide.select(packed).withColumn("pixels", F.when(pixels.has_no_nulls("pixels"), F.col("pixels")))
 
 
 def normalize_images(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
@@ -13,7 +13,7 @@ from tablemill.operators.distributions import exact_median
 from tablemill.operators.filters import incomplete_rows
 from tablemill.operators.frequencies import group_mode
 from tablemill.operators.joins import MeasuredTable, lookup
-from tablemill.operators.ranking import shuffled_row_numbers
+from tablemill.operators.ranking import Ranking
 from tablemill.sources.scratch import materialize
 
 
@@ -50,16 +50,17 @@ def hot_deck_fill(rows: DataFrame, columns: Sequence[str], key: str, seed: int =
     Donors are drawn without replacement: both kinds of rows are put in a seeded random order and paired by place.
     Complete rows pass through without a shuffle, with a null ``donor_id``. ``key`` must be unique.
     """
-    needed, available = rows.agg(F.count_if(any_null(columns)), F.count_if(~any_null(columns))).collect()[0]
+    marked = rows.withColumn("_incomplete", any_null(columns))
+    ranking = Ranking.shuffled(marked, random_long("donor", seed, key), key, by=["_incomplete"])
+    sizes = dict(ranking.group_sizes().collect())
+    needed, available = sizes.get(True, 0), sizes.get(False, 0)
     if needed > available:
         raise TooFewDonorsError(f"{needed} rows lack {' or '.join(columns)}, but only {available} are complete")
 
-    complete = incomplete_rows(rows, columns, invert=True)
-    donors = shuffled_row_numbers(complete.select(key, *columns), random_long("donor", seed, key), key, first=needed)
-    gaps = incomplete_rows(rows, columns).drop(*columns)
-    recipients = shuffled_row_numbers(gaps, random_long("recipient", seed, key), key)
-    refilled = recipients.join(donors.select("place", F.col(key).alias("donor_id"), *columns), "place")
-    return complete.unionByName(materialize(refilled.select(*rows.columns, "donor_id")), allowMissingColumns=True)
+    gift = F.when(~F.col("_incomplete"), F.struct(F.col(key).alias("donor_id"), *columns))
+    pairs = ranking.numbered((0, needed - 1)).withColumn("_gift", F.max(gift).over(Window.partitionBy("place")))
+    refilled = pairs.where("_incomplete").select(*[name for name in rows.columns if name not in columns], "_gift.*")
+    return incomplete_rows(rows, columns, invert=True).unionByName(materialize(refilled), allowMissingColumns=True)
 
 
 def fill_from_frequencies(

@@ -10,7 +10,7 @@ from tablemill.functions.missing import any_null
 from tablemill.operators.duplicates import distinct_keys
 from tablemill.operators.frequencies import group_counts
 from tablemill.operators.joins import lookup
-from tablemill.sources.scratch import materialize
+from tablemill.sources.scratch import store
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def surplus_copies(rows: DataFrame, key: str) -> DataFrame:
     by a SHA-256 digest of their whole content, so long texts are read once and never shuffled.
     """
     content = fingerprint(*[name for name in rows.columns if name != key])
-    digests = materialize(rows.select(key, content.alias("_digest")))
+    digests = store(rows.select(key, content.alias("_digest")))
     sets = digests.groupBy("_digest").agg(F.min(key).alias("kept_id"), F.count("*").alias("copies"))
     members = lookup(digests, sets.where(F.col("copies") > 1), ["_digest"], spread_by=[key], how="inner")
     return members.where(F.col(key) != F.col("kept_id")).select(key, "kept_id", "copies")

@@ -60,7 +60,7 @@ def lookup(
     facts: DataFrame,
     table: DataFrame | MeasuredTable,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
 ) -> DataFrame:
     """Join ``facts`` to a computed table with one row per key, as a ``left`` or ``inner`` join.
@@ -75,7 +75,7 @@ def lookup(
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
 ) -> DataFrame:
     """A ``left`` or ``inner`` shuffle join that cuts each hot key of ``facts`` into task-sized pieces.
 

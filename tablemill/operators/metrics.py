@@ -1,18 +1,19 @@
 """Measures of how well scores predict labels."""
 
-import math
-import sys
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.missing import nan_to_null
 from tablemill.functions.numbers import wide_integer
 from tablemill.functions.scores import argmax_class, cross_entropy
-from tablemill.operators.ranking import running_totals
+from tablemill.operators.ranking import Ranking
 from tablemill.operators.sampling import BATCH_SIZE
+from tablemill.session import local_table
+
+# Bins per unit of ln(1 + |score|). That gives thousands of bins in practice, and 1.5 million at the very most.
+_LOG_BINS = 1024
 
 
 def roc_auc(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -27,46 +28,40 @@ def roc_auc(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) ->
 
 def roc_auc_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """``roc_auc`` for rows that already hold the ``class_counts`` of each distinct score."""
-    return running_totals(counts, [score], ["negatives"], by).groupBy(*by).agg(*_area_figures())
+    return Ranking.sorted(counts, [score], by, weights=["negatives"]).running_totals().groupBy(*by).agg(*_area_figures())
 
 
-def class_counts(label: str, among: Column | None = None) -> list[Column]:
-    """Aggregates: the ``positives`` (label 1) and ``negatives`` (label 0), counting only rows that satisfy ``among``."""
-    counted = F.col(label) if among is None else F.when(among, F.col(label))
-    return [F.count_if(counted == 1).alias("positives"), F.count_if(counted == 0).alias("negatives")]
+def class_counts(label: str) -> list[Column]:
+    """Aggregates: the ``positives`` (label 1) and the ``negatives`` (label 0)."""
+    return [F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")]
 
 
 def approximate_roc_auc(rows: DataFrame, scores: Sequence[str], label: str, error: float = 0.001) -> DataFrame:
-    """``roc_auc`` of several score columns, one row per ``feature``, within ``error`` and without sorting the scores.
+    """``roc_auc`` of several score columns, one row per ``feature``, certain to be within ``error``.
 
-    Scores are binned at quantiles of the positives, and each cut point has a bin to itself, so ties stay exact. Only
-    pairs between the same two cut points are misjudged, each by a half, and under ``2 * error`` of the positives lie
-    in any such gap.
+    One pass counts the classes in logarithmic bins. Only pairs that share a bin of unequal scores can be misjudged,
+    each by a half, which bounds the error. A column that is too crowded for that bound is measured exactly instead.
     """
-    values = rows.select(label, *[nan_to_null(F.col(name).cast("double")).alias(name) for name in scores])
-    cut_count = math.ceil(1 / error)
-    shares = F.expr(f"array({', '.join(f'{step / cut_count}D' for step in range(cut_count + 1))})")
-    sketches = [F.percentile_approx(name, shares, 4 * cut_count) for name in scores]
-    cuts = values.where(F.col(label) == 1).agg(*sketches).collect()[0]
-
-    bins = [f"_bin_{name}" for name in scores]
-    edges = [_edges_around(points or []) for points in cuts]
-    bucketizer = Bucketizer(splitsArray=edges, inputCols=list(scores), outputCols=bins)
-    binned = bucketizer.transform(values).select(label, *bins).toDF(label, *scores)
-    counts = (
-        binned.unpivot(label, None, "feature", "bin")
-        .groupBy("feature", "bin")
-        .agg(*class_counts(label, among=F.col("bin").isNotNull()))
-    )
-    # The bare names keep every feature in the result of an empty table. A feature has about 2 / error bins.
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(scores))).alias("feature"))
+    score = F.col("score")
+    values = rows.select(label, *[F.col(name).cast("double") for name in scores]).unpivot(label, None, "feature", "score")
+    own_bin = F.signum(score) * F.floor(F.log1p(F.abs(score)) * _LOG_BINS)
+    # Beyond 2 ** 53, different whole numbers can be the same double.
+    unequal = (F.min(score) < F.max(score)) | (F.abs(F.max(score)) >= 2**53)
+    bins = values.groupBy("feature", own_bin.alias("bin")).agg(*class_counts(label), unequal.alias("unequal"))
+
     earlier = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        counts.unionByName(names, allowMissingColumns=True)
-        .withColumn("negatives_before", F.coalesce(F.sum("negatives").over(earlier), F.lit(0)))
-        .groupBy("feature")
-        .agg(*_area_figures())
-    )
+    ranked = bins.dropna(subset="bin").withColumn("negatives_before", F.zeroifnull(F.sum("negatives").over(earlier)))
+    doubtful = F.sum(F.when(F.col("unequal"), wide_integer("positives") * F.col("negatives")).otherwise(0))
+    estimates = {row.feature: row[1:] for row in ranked.groupBy("feature").agg(*_area_figures(), doubtful).collect()}
+
+    def figures(name: str) -> tuple:
+        positives, negatives, auc, doubtful_pairs = estimates.get(name, (0, 0, None, 0))
+        if doubtful_pairs > 2 * error * positives * negatives:
+            auc = roc_auc(rows, name, label).collect()[0].auc
+        return name, positives, negatives, auc
+
+    columns = "feature string, positives bigint, negatives bigint, auc double"
+    return local_table(rows.sparkSession, [figures(name) for name in scores], columns)
 
 
 def accuracy(rows: DataFrame, prediction: str = "prediction", label: str = "label") -> float | None:
@@ -120,9 +115,3 @@ def _area_figures() -> list[Column]:
     doubled_wins = F.sum(wide_integer("positives") * (2 * F.col("negatives_before") + F.col("negatives")))
     auc = F.try_divide(doubled_wins.cast("double"), 2 * positives.cast("double") * negatives)
     return [positives.alias("positives"), negatives.alias("negatives"), auc.alias("auc")]
-
-
-def _edges_around(points: Sequence[float]) -> list[float]:
-    """Edges of half-open bins in which each point, and positive infinity, is alone."""
-    just_above = [math.nextafter(point, math.inf) for point in points]
-    return sorted({-math.inf, *points, *just_above, sys.float_info.max, math.inf})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
 from tablemill.functions.missing import finite_or_null
-from tablemill.functions.numbers import rounded_ratio
+from tablemill.functions.numbers import rounded_ratio, wide_integer
 from tablemill.operators.frequencies import commonest, value_counts
 
 # 2 ** 14 registers give a standard error of about 0.8%.
@@ -91,6 +91,22 @@ def target_correlation(rows: DataFrame, columns: Sequence[str], target: str) ->
     return _per_column(rows, columns, figures)
 
 
+def counted_correlation(counts: DataFrame, columns: Sequence[str], target: str, weight: str) -> DataFrame:
+    """``target_correlation`` of whole numbers, from rows that each stand for ``weight`` rows. Its sums are exact."""
+
+    def figures(name: str) -> dict[str, Column]:
+        x, y = as_column(name), as_column(target)
+        rows = F.when(x.isNotNull() & y.isNotNull(), wide_integer(weight))
+
+        def comoment(left: Column, right: Column) -> Column:
+            return (F.sum(rows) * F.sum(rows * left * right) - F.sum(rows * left) * F.sum(rows * right)).cast("double")
+
+        correlation = F.try_divide(comoment(x, y), F.sqrt(comoment(x, x) * comoment(y, y)))
+        return {"pairs": F.zeroifnull(F.sum(rows).cast("long")), "correlation": correlation}
+
+    return _per_column(counts, columns, figures)
+
+
 def _presence(name: str) -> dict[str, Column]:
     return {"present_rows": F.count(as_column(name)), "null_rows": F.count("*") - F.count(as_column(name))}
 

@@ -1,82 +1,93 @@
-"""Exact running totals and row numbers over groups of any size.
+"""Exact row numbers and running totals over groups of any size.
 
 A window over a group sorts that group in one task. Here the order is cut into blocks: windows run within a block,
-and each block adds the totals of the blocks before it, of which there is one row per group and block.
+and each block adds the totals of the blocks before it, which take one row per group and block.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablemill.operators.joins import MeasuredTable, lookup
 from tablemill.session import shuffle_partitions
 from tablemill.sources.scratch import materialize
 
 # More blocks than tasks, so that hashing the blocks to tasks evens out.
 _BLOCKS_PER_TASK = 16
 
-
-def running_totals(
-    rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """For each weight ``w``, add its sum over the group's earlier rows (``w_before``) and all rows (``w_total``).
-
-    ``order`` must be unique within a group.
-    """
-    # Spark samples the range bounds anew for each use, so the blocks are fixed by materializing them.
-    blocked = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", _block(by, F.spark_partition_id())))
-    return _add_within_blocks(blocked.join(_block_offsets(blocked, weights, by), "_block"), order, weights)
-
-
-def row_numbers(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """Add each row's ``place`` in its group, from 0 in the unique ``order``, and the ``group_size``."""
-    return _as_places(running_totals(rows.withColumn("_one", F.lit(1)), order, ["_one"], by))
-
-
-def shuffled_row_numbers(
-    rows: DataFrame, draw: Column, key: str, by: Sequence[str] = (), first: int | None = None
-) -> DataFrame:
-    """Like ``row_numbers``, in the order of the uniform 64-bit ``draw``, with ties settled by the unique ``key``.
-
-    The leading bits of the draw make even blocks, so nothing is sampled or stored. With ``first``, only that many
-    rows of each group are returned, and the blocks beyond them are not sorted.
-    """
-    bits = (_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
-    blocked = rows.withColumns({"_one": F.lit(1), "_block": _block(by, F.shiftright(draw, 64 - bits))})
-    offsets = _block_offsets(blocked, ["_one"], by)
-    if first is not None:
-        offsets = offsets.where(F.col("_one_before") < first)
-    # Without groups there are at most 2 ** bits offsets. With them, the join shares the window's shuffle.
-    joined = blocked.join(offsets if by else F.broadcast(offsets), "_block")
-    placed = _as_places(_add_within_blocks(joined, [draw, key], ["_one"]))
-    return placed if first is None else placed.where(F.col("place") < first)
-
-
-def _block(by: Sequence[str], number: Column) -> Column:
-    """Group and block number as one struct, whose null fields join as equal."""
-    return F.struct(*by, number.alias("_number"))
-
-
-def _block_offsets(blocked: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
-    blocks = Window.partitionBy([F.col("_block")[name] for name in by]).orderBy("_block._number")
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = blocked.groupBy("_block").agg(*[F.sum(weight).alias(weight) for weight in weights])
-    return sums.select(
-        "_block",
-        *[F.coalesce(F.sum(weight).over(earlier), F.lit(0)).alias(f"{weight}_before") for weight in weights],
-        *[F.sum(weight).over(every).alias(f"{weight}_total") for weight in weights],
-    )
-
-
-def _add_within_blocks(rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str]) -> DataFrame:
-    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = {
-        f"{weight}_before": F.col(f"{weight}_before") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        for weight in weights
-    }
-    return rows.withColumns(before).drop("_block")
-
-
-def _as_places(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"_one_before": "place", "_one_total": "group_size"}).drop("_one")
+# From one place to another, both included. Either end may be an expression over ``group_size``.
+PlaceRange = tuple[Column | int, Column | int]
+
+
+class Ranking:
+    """Rows in an order that is unique within each group of the ``by`` columns. Made by ``sorted`` or ``shuffled``."""
+
+    def __init__(self, blocked: DataFrame, order: Sequence[Column | str], by: Sequence[str], weights: Sequence[str] = ()):
+        self._blocked, self._order, self._by, self._weights = blocked, order, by, weights
+        self._within_block = Window.partitionBy("_block", *by).orderBy(*order)
+
+        blocks = Window.partitionBy("_group").orderBy("_block")
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = blocked.groupBy("_group", "_block").agg(F.count("*").alias("_size"), *[F.sum(w).alias(w) for w in weights])
+        self._offsets = MeasuredTable.of(
+            sums.select(
+                "_group",
+                "_block",
+                "_size",
+                F.zeroifnull(F.sum("_size").over(earlier)).alias("place"),
+                F.sum("_size").over(every).alias("group_size"),
+                *[F.zeroifnull(F.sum(weight).over(earlier)).alias(f"{weight}_before") for weight in weights],
+                *[F.sum(weight).over(every).alias(f"{weight}_total") for weight in weights],
+            )
+        )
+
+    @classmethod
+    def sorted(
+        cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), weights: Sequence[str] = ()
+    ) -> "Ranking":
+        """Rank by any order. ``weights`` names the columns that ``running_totals`` sums."""
+        ranges = rows.repartitionByRange(*by, *order)
+        # Spark samples the range bounds anew for each use, so the blocks are fixed by materializing them.
+        return cls(materialize(_with_blocks(ranges, by, F.spark_partition_id())), order, by, weights)
+
+    @classmethod
+    def shuffled(cls, rows: DataFrame, draw: Column, key: str, by: Sequence[str] = ()) -> "Ranking":
+        """Rank by a uniform 64-bit draw, then by the unique key. The draw's leading bits make even blocks."""
+        bits = (_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
+        return cls(_with_blocks(rows, by, F.shiftright(draw, 64 - bits)), [draw, key], by)
+
+    def group_sizes(self) -> DataFrame:
+        """The ``by`` columns and ``group_size`` of each group, without reading the rows again."""
+        first_blocks = self._offsets.rows.where(F.col("place") == 0)
+        return first_blocks.select(*[F.col("_group")[name].alias(name) for name in self._by], "group_size")
+
+    def numbered(self, *wanted: PlaceRange) -> DataFrame:
+        """The rows with their ``place`` in the group, from 0, and the ``group_size``.
+
+        If ranges are given, only the rows in them are returned, and no other block is shuffled or sorted.
+        """
+        blocks = self._with_offsets().where(_overlaps(wanted, F.col("place"), F.col("place") + F.col("_size") - 1))
+        placed = blocks.withColumn("place", F.col("place") + F.row_number().over(self._within_block) - 1)
+        return placed.where(_overlaps(wanted, F.col("place"), F.col("place"))).drop("_block", "_size")
+
+    def running_totals(self) -> DataFrame:
+        """The rows with each weight ``w`` summed over the group's earlier rows (``w_before``) and all (``w_total``)."""
+        earlier = self._within_block.rowsBetween(Window.unboundedPreceding, -1)
+        before = {f"{w}_before": F.col(f"{w}_before") + F.zeroifnull(F.sum(w).over(earlier)) for w in self._weights}
+        return self._with_offsets().withColumns(before).drop("_block", "_size", "place", "group_size")
+
+    def _with_offsets(self) -> DataFrame:
+        return lookup(self._blocked, self._offsets, ["_group", "_block"], self._order, "inner").drop("_group")
+
+
+def _with_blocks(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame:
+    # As fields of one struct, null keys join as equal.
+    return rows.withColumns({"_group": F.struct(*by, F.lit(True).alias("_any")), "_block": block})
+
+
+def _overlaps(ranges: Sequence[PlaceRange], first: Column, last: Column) -> Column:
+    return reduce(or_, [(first <= high) & (last >= low) for low, high in ranges] or [F.lit(True)])

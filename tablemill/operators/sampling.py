@@ -5,40 +5,51 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.draws import DEFAULT_SEED, random_long
 from tablemill.operators.joins import lookup
-from tablemill.operators.ranking import row_numbers, shuffled_row_numbers
+from tablemill.operators.ranking import Ranking
 
 TRAIN, VALIDATION = "train", "validation"
 BATCH_SIZE = 16
 
 
 def stratified_split(rows: DataFrame, label: str, key: str, held_out: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split``: ``validation`` for a random ``held_out`` share of each class, to the nearest row, else ``train``."""
-    placed = shuffled_row_numbers(rows, random_long("split", seed, key), key, by=[label])
-    split = F.when(F.col("place") < F.round(F.col("group_size") * held_out), VALIDATION).otherwise(TRAIN)
-    return placed.select(*rows.columns, split.alias("split"))
+    """Add ``split``: ``validation`` for a random ``held_out`` share of each class, to the nearest row, else ``train``.
 
+    Only the last held-out row of each class is looked for. The others are compared with it and never shuffled.
+    """
+    draw = random_long("split", seed, key)
+    position, last = F.struct(draw.alias("draw"), key), F.round(F.col("group_size") * held_out) - 1
+    cuts = Ranking.shuffled(rows, draw, key, by=[label]).numbered((last, last)).withColumn("_cut", position)
+    split = F.when(position <= F.col("_cut"), VALIDATION).otherwise(TRAIN)
+    return _with_class_cut(rows, cuts, label, key).select(*rows.columns, split.alias("split"))
 
-def stratified_folds(rows: DataFrame, label: str, key: str, folds: int = 2) -> DataFrame:
-    """Add ``fold``, from 1: each class is cut in key order into runs whose sizes differ by at most one."""
-    fold = _whole_quotient(F.col("place") * folds, F.col("group_size")) + 1
-    return row_numbers(rows, [key], by=[label]).select(*rows.columns, fold.cast("int").alias("fold"))
 
+def stratified_folds(rows: DataFrame, label: str, key: str, folds: int = 2) -> DataFrame:
+    """Add ``fold``, from 1: each class is cut in key order into runs whose sizes differ by at most one.
 
-def positive_weight(label: str) -> Column:
-    """Aggregate: negatives per positive, the weight at which both classes of a 0/1 label count the same."""
-    return F.try_divide(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1))
+    Only the keys are shuffled, to find those at which the later folds start.
+    """
+    if folds < 2:
+        raise ValueError("There must be at least two folds")
+    starts = [F.ceil(F.col("group_size") * fold / folds) for fold in range(1, folds)]
+    firsts = Ranking.sorted(rows.select(label, key), [key], by=[label]).numbered(*zip(starts, starts))
+    own_fold = (_whole_quotient(F.col("place") * folds, F.col("group_size")) + 1).cast("int")
+    cuts = firsts.groupBy(label).agg(F.collect_list(F.struct(key, own_fold.alias("fold"))).alias("_cut"))
+    started = F.filter("_cut", lambda cut: cut[key] <= F.col(key))
+    fold = F.coalesce(F.array_max(started["fold"]), F.lit(1))
+    return _with_class_cut(rows, cuts, label, key).select(*rows.columns, fold.alias("fold"))
 
 
 def class_weights(rows: DataFrame, label: str, key: str, within: str) -> DataFrame:
-    """Add ``weight``: 1 for negatives, and for positives the ``positive_weight`` of their ``within`` group."""
-    ratios = rows.groupBy(within).agg(positive_weight(label).alias("_ratio"))
+    """Add ``weight``: 1 for negatives, and for positives the negatives per positive of their ``within`` group."""
+    ratio = F.try_divide(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1))
+    ratios = rows.groupBy(within).agg(ratio.alias("_ratio"))
     weight = F.when(F.col(label) == 1, F.col("_ratio")).otherwise(1.0)
     return lookup(rows, ratios, [within], spread_by=[key]).select(*rows.columns, weight.alias("weight"))
 
 
 def ordered_batches(rows: DataFrame, key: str, size: int = BATCH_SIZE, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``batch`` and ``slot``, both from 0, cutting each group in key order. Only the last batch may be short."""
-    return _cut_batches(row_numbers(rows, [key], by), size)
+    return _cut_batches(Ranking.sorted(rows, [key], by), size)
 
 
 def shuffled_batches(
@@ -46,7 +57,7 @@ def shuffled_batches(
 ) -> DataFrame:
     """Repeat the rows for each ``epoch`` from 1, with the ``batch`` and ``slot`` of a fresh shuffle each time."""
     repeated = rows.withColumn("epoch", F.explode(F.lit(list(range(1, epochs + 1)))))
-    return _cut_batches(shuffled_row_numbers(repeated, epoch_order(key, "epoch", seed), key, by=["epoch"]), size)
+    return _cut_batches(Ranking.shuffled(repeated, epoch_order(key, "epoch", seed), key, by=["epoch"]), size)
 
 
 def epoch_order(key: str, epoch: Column | str, seed: int) -> Column:
@@ -54,9 +65,15 @@ def epoch_order(key: str, epoch: Column | str, seed: int) -> Column:
     return random_long("epoch", seed, epoch, key)
 
 
-def _cut_batches(placed: DataFrame, size: int) -> DataFrame:
+def _with_class_cut(rows: DataFrame, cuts: DataFrame, label: str, key: str) -> DataFrame:
+    """Give each row the ``_cut`` of its class. Wrapped in a struct, a null label joins like any other."""
+    own_class = F.struct(label).alias("_class")
+    return lookup(rows.select("*", own_class), cuts.select(own_class, "_cut"), ["_class"], spread_by=[key])
+
+
+def _cut_batches(ranking: Ranking, size: int) -> DataFrame:
     batch, slot = _whole_quotient(F.col("place"), F.lit(size)), F.pmod("place", F.lit(size)).cast("int")
-    return placed.withColumns({"batch": batch, "slot": slot}).drop("place", "group_size")
+    return ranking.numbered().withColumns({"batch": batch, "slot": slot}).drop("place", "group_size")
 
 
 def _whole_quotient(dividend: Column, divisor: Column) -> Column:

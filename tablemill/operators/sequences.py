@@ -1,7 +1,8 @@
 """Looking back along ordered logs in which one key may hold any share of the rows.
 
 Each key's log is cut into blocks of consecutive step numbers. Windows run within a block, and what a block needs to
-know about the earlier ones is handed on through one summary row per block. Steps are whole numbers, unique per key.
+know about the earlier ones is handed on through one summary row per block. Keys and steps are never null, steps
+are whole numbers, and rows that share both are copies, which count once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ def previous_action(
     log: DataFrame, key: str, step: str, columns: Mapping[str, str], block_steps: int = BLOCK_STEPS
 ) -> DataFrame:
     """Add each column's value at the key's preceding step, under the name it maps to; null at the first step."""
-    blocked = log.withColumn("_block", F.floor(F.col(step) / block_steps))
+    blocked = _distinct_in_blocks(log, key, step, block_steps)
     endings = blocked.groupBy(key, "_block").agg(*[F.max_by(name, step).alias(name) for name in columns])
     action = F.struct(*columns)
     ending_before = F.lag(action).over(Window.partitionBy(key).orderBy("_block"))
@@ -35,7 +36,7 @@ def running_mode(
 
     Among tied values the one seen first wins. Before any is seen, the value is null and the count 0.
     """
-    blocked = log.withColumn("_block", F.floor(F.col(step) / block_steps))
+    blocked = _distinct_in_blocks(log, key, step, block_steps)
     earlier_blocks, earlier_rows = _earlier([key], "_block"), _earlier([key, "_block"], step)
 
     summaries, handed_on, candidates = [], [], []
@@ -66,5 +67,14 @@ def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] =
     return marked.withColumn("selected", F.col(step).eqNullSafe(last_improved))
 
 
+def _distinct_in_blocks(log: DataFrame, key: str, step: str, block_steps: int) -> DataFrame:
+    """The distinct rows with their ``_block``. Copies merge before the shuffle, and the windows need no second one."""
+    rows = F.collect_set(F.struct(*[name for name in log.columns if name != key]))
+    # With the filter spelled out, both readers of this result have the same plan and share its shuffle.
+    present = log.where(F.col(key).isNotNull() & F.col(step).isNotNull())
+    blocks = present.groupBy(key, F.coalesce(F.floor(F.col(step) / block_steps), F.lit(0)).alias("_block"))
+    return blocks.agg(rows.alias("_rows")).select(key, "_block", F.inline("_rows"))
+
+
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.frequencies import stack_text, value_counts
 from tablemill.operators.joins import lookup
-from tablemill.operators.ranking import row_numbers
+from tablemill.operators.ranking import Ranking
 
 SEPARATOR = ", "
 
@@ -24,14 +24,17 @@ def token_vocabulary(rows: DataFrame, columns: Sequence[str], separator: str = S
         .groupBy("column_name", "token")
         .agg(F.sum("rows").alias("rows"))
     )
-    numbered = row_numbers(counts, ["token"], by=["column_name"])
+    numbered = Ranking.sorted(counts, ["token"], by=["column_name"]).numbered()
     return numbered.select("column_name", "token", F.col("place").cast("int").alias("token_index"), "rows")
 
 
 def token_flags(column: str, tokens: Mapping[str, str], separator: str = SEPARATOR) -> dict[str, Column]:
     """A 0/1 expression for each ``{name: token}`` of a fixed vocabulary; null text gives zeros."""
-    pieces = _pieces(column, separator)
-    return {name: F.array_contains(pieces, token).cast("int") for name, token in tokens.items()}
+    if any(separator.endswith(separator[:length]) for length in range(1, len(separator))):
+        raise ValueError(f"The separator {separator!r} can overlap itself, so it doesn't tell where a token ends")
+    # Searching for the enclosed token is several times faster than splitting by a regular expression.
+    enclosed = F.concat(F.lit(separator), F.coalesce(column, F.lit("")), F.lit(separator))
+    return {name: enclosed.contains(f"{separator}{token}{separator}").cast("int") for name, token in tokens.items()}
 
 
 def multi_hot(
@@ -93,9 +96,5 @@ def _multi_hot_by_join(
     return held.select(key, *[flags(column).alias(f"{column}_flags") for column in columns])
 
 
-def _pieces(column: str, separator: str) -> Column:
-    return F.split(F.coalesce(column, F.lit("")), rf"\Q{separator}\E")
-
-
 def _distinct_tokens(column: str, separator: str) -> Column:
-    return F.array_distinct(F.array_remove(_pieces(column, separator), ""))
+    return F.array_distinct(F.array_remove(F.split(column, rf"\Q{separator}\E"), ""))

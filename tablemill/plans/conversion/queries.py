@@ -22,7 +22,8 @@ from tablemill.plans.conversion.training import (
 from tablemill.plans.sessions.labels import label_conversions, read_hit_actions, read_labelled_visits
 from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS, VisitStatistics, with_numeric_features
 from tablemill.plans.sessions.training_set import build_training_set
-from tablemill.sources.scratch import materialize, scratch_path
+from tablemill.session import local_table
+from tablemill.sources.scratch import scratch_path, store
 from tablemill.sources.tables import read_table
 from tablemill.sources.versions import new_version
 
@@ -62,7 +63,7 @@ def conversion_cross_validation(
     training_set, _ = _training_set(spark, data_dir)
     folds = cross_validate(training_set, settings)
     columns = "fold int, train_rows bigint, validation_rows bigint, positive_weight double, auc double"
-    return spark.createDataFrame(folds, columns).withColumn("mean_auc", F.lit(fmean(fold.auc for fold in folds)))
+    return local_table(spark, folds, columns).withColumn("mean_auc", F.lit(fmean(fold.auc for fold in folds)))
 
 
 def conversion_boosting_rounds(
@@ -71,13 +72,13 @@ def conversion_boosting_rounds(
     """Training loss and validation AUC after each round of boosting, marking the round that is kept."""
     training_set, _ = _training_set(spark, data_dir)
     history = fit_with_holdout(training_set, settings).history
-    curve = spark.createDataFrame(history, "boost_round int, train_loss double, validation_auc double")
+    curve = local_table(spark, history, "boost_round int, train_loss double, validation_auc double")
     return curve.withColumn("kept", F.col("boost_round") == best_round(history).number)
 
 
 def session_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit's split: a repeatable random fifth of each class is held out for validation."""
-    return stratified_split(materialize(_labels(spark, data_dir)), LABEL, KEY, HELD_OUT)
+    return stratified_split(_labels(spark, data_dir), LABEL, KEY, HELD_OUT)
 
 
 def session_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def session_category_encoding(spark: SparkSession, data_dir: str, output: str |
     """The encoding of every raw category, learned from fold 1. Writes each visit's model input as Parquet."""
     features = with_numeric_features(_visits(spark, data_dir)).select(KEY, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
     labelled = label_conversions(features.fillna(MISSING_CATEGORY), read_hit_actions(spark, data_dir))
-    visits = materialize(stratified_folds(labelled, LABEL, KEY))
+    visits = stratified_folds(store(labelled), LABEL, KEY)
 
     training = F.col("fold") == 1
     encoding = TargetEncoding.fit(visits.where(training), CATEGORICAL_FEATURES, LABEL, KEY)
@@ -103,7 +104,7 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_labelled_visits(spark, data_dir).select(KEY, LABEL)
+    return store(read_labelled_visits(spark, data_dir).select(KEY, LABEL))
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, VisitStatistics]:

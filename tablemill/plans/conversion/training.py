@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablemill.models.boosting import BoostingSettings, BoostRound, predict, train_boosted
 from tablemill.operators.encoding import TargetEncoding
 from tablemill.operators.metrics import class_counts, roc_auc
-from tablemill.operators.sampling import TRAIN, VALIDATION, positive_weight, stratified_folds, stratified_split
+from tablemill.operators.sampling import TRAIN, VALIDATION, stratified_folds, stratified_split
 from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, ConversionModel, encode_features
 from tablemill.plans.sessions.preparation import KEY, VisitStatistics, count_device_pairs
 from tablemill.session import run_together
@@ -65,10 +65,10 @@ class ScoringRun:
 def fit_on_split(visits: DataFrame, settings: BoostingSettings) -> Fit:
     """Train on the prepared visits whose ``split`` is ``train``. The others only decide when to stop."""
     training = F.col("split") == TRAIN
-    weight = visits.where(training).agg(positive_weight(LABEL)).collect()[0][0]
-    if not weight:
-        raise ValueError("Training needs both converted and unconverted visits")
     encoding = TargetEncoding.fit(visits.where(training), CATEGORICAL_FEATURES, LABEL, KEY)
+    if not 0 < encoding.positives < encoding.rows:
+        raise ValueError("Training needs both converted and unconverted visits")
+    weight = (encoding.rows - encoding.positives) / encoding.positives
     weights = F.when(F.col(LABEL) == 1, weight).otherwise(1.0).alias("weight")
     inputs = materialize(encode_features(visits, encoding, training).select(KEY, LABEL, "split", weights, "features"))
     return Fit(encoding, *train_boosted(inputs, LABEL, settings), weight, inputs)
@@ -76,7 +76,7 @@ def fit_on_split(visits: DataFrame, settings: BoostingSettings) -> Fit:
 
 def fit_with_holdout(training_set: DataFrame, settings: BoostingSettings) -> Fit:
     """Train on a random four fifths of each class."""
-    return fit_on_split(materialize(stratified_split(training_set, LABEL, KEY, HELD_OUT, settings.seed)), settings)
+    return fit_on_split(stratified_split(training_set, LABEL, KEY, HELD_OUT, settings.seed), settings)
 
 
 def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: int = 2) -> list[FoldScore]:
@@ -84,13 +84,13 @@ def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: i
     positives, negatives = training_set.agg(*class_counts(LABEL)).collect()[0]
     if min(positives, negatives) < folds:
         raise ValueError(f"{folds} folds need {folds} visits of each class, but {positives} converted and {negatives} did not")
-    visits = materialize(stratified_folds(training_set, LABEL, KEY, folds))
+    visits = stratified_folds(training_set, LABEL, KEY, folds)
 
     def validate(fold: int) -> FoldScore:
         held_out = F.col("fold") == fold
         fit = fit_on_split(visits.withColumn("split", F.when(held_out, VALIDATION).otherwise(TRAIN)), settings)
-        size = visits.where(held_out).count()
-        return FoldScore(fold, positives + negatives - size, size, fit.positive_weight, fit.validation_auc())
+        trained_on = fit.encoding.rows
+        return FoldScore(fold, trained_on, positives + negatives - trained_on, fit.positive_weight, fit.validation_auc())
 
     return run_together(visits.sparkSession, *[partial(validate, fold) for fold in range(1, folds + 1)])
 

@@ -4,25 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.moves import is_played, round_outcome
-from tablemill.operators.duplicates import distinct_keys
-from tablemill.operators.ranking import row_numbers
+from tablemill.operators.ranking import Ranking
 
 MATCH = ("match_id", "left_player", "right_player")
 OUTCOMES = ("wins", "losses", "draws")
 
 
-def score_matches(rounds: DataFrame) -> DataFrame:
-    """Per match: its ``rounds``, ``void_rounds`` and both scores. Repeated rows count once. Works on a stream as well."""
-    left_score = F.sum(round_outcome("left_move", "right_move"))
-    return (
-        distinct_keys(rounds, [*MATCH, "step", "left_move", "right_move"])
-        .groupBy(*MATCH)
-        .agg(
-            F.count("*").alias("rounds"),
-            F.count_if(~is_played("left_move", "right_move")).alias("void_rounds"),
-            left_score.alias("left_score"),
-            (-left_score).alias("right_score"),
-        )
+def round_bitmaps(rounds: DataFrame) -> DataFrame:
+    """Per match and ``stretch`` of 64 steps, a bit per round: ``seen``, ``void``, and ``won`` or ``lost`` by the left.
+
+    A repeated row sets the same bits again. So repeats vanish in a plain aggregation, which shuffles one row for
+    up to 64 rounds and, on a stream, keeps as little state.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("step", F.lit(64)))
+    outcome = round_outcome("left_move", "right_move")
+    kinds = {"seen": F.lit(True), "void": ~is_played("left_move", "right_move"), "won": outcome > 0, "lost": outcome < 0}
+    bitmaps = [F.bit_or(F.when(of_kind, bit).otherwise(0)).alias(name) for name, of_kind in kinds.items()]
+    return rounds.groupBy(*MATCH, F.shiftright("step", 6).alias("stretch")).agg(*bitmaps)
+
+
+def score_matches(bitmaps: DataFrame) -> DataFrame:
+    """From ``round_bitmaps``, each match's ``rounds``, ``void_rounds``, ``left_score`` and ``right_score``."""
+    seen, void, won, lost = (F.sum(F.bit_count(name)) for name in ("seen", "void", "won", "lost"))
+    return bitmaps.groupBy(*MATCH).agg(
+        seen.alias("rounds"), void.alias("void_rounds"), (won - lost).alias("left_score"), (lost - won).alias("right_score")
     )
 
 
@@ -45,5 +50,5 @@ def standings(matches: DataFrame, both_sides: bool = False) -> DataFrame:
 
 def with_places(records: DataFrame) -> DataFrame:
     """Add each player's ``place``, from 1, by wins and then by name."""
-    placed = row_numbers(records, [F.desc("wins"), "player"])
+    placed = Ranking.sorted(records, [F.desc("wins"), "player"]).numbered()
     return placed.select(*records.columns, (F.col("place") + 1).cast("int").alias("place"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.pixels import is_complete
 from tablemill.models.inference import persist_model
-from tablemill.operators.filters import drop_last
+from tablemill.operators.filters import drop_last, is_last
 from tablemill.operators.images import jitter_images, normalize_images, pixels_to_image, rotate_images
 from tablemill.operators.sampling import ordered_batches, shuffled_batches
 from tablemill.plans.images.classification import (
@@ -62,8 +62,9 @@ def image_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def grey_image_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete grey pictures as one array each. The last labelled row goes, as it may be cut off in delivery."""
     wide = read_table(spark, data_dir, "grey_images")
-    packed = pixels_to_image(wide, GREY_PIXEL_COLUMNS, GREY.shape)
-    return drop_last(packed, KEY, among=F.col("label").isNotNull()).dropna(subset="pixels")
+    kept = drop_last(wide, KEY, among=F.col("label").isNotNull())
+    packed = pixels_to_image(kept, GREY_PIXEL_COLUMNS, GREY.shape, complete_only=True)
+    return packed.withColumn("pixels", F.col("pixels").cast("array<float>"))
 
 
 def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,5 @@ def _split_colour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_grey(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = pixels_to_image(read_table(spark, data_dir, "grey_images"), GREY_PIXEL_COLUMNS, GREY.shape)
-    last_labelled = packed.where(F.col("label").isNotNull()).agg(F.max(KEY)).collect()[0][0]
-    usable = F.when(~F.col(KEY).eqNullSafe(last_labelled), F.col("pixels"))
+    usable = F.when(~is_last(packed, KEY, among=F.col("label").isNotNull()), F.col("pixels"))
     return split_pictures(packed.withColumn("pixels", usable), GREY)

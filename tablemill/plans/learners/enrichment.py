@@ -1,6 +1,6 @@
 """Joining the log to its catalogues, and to itself to see which lectures each learner watched."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.missing import nan_to_null
@@ -73,6 +73,18 @@ def enrich_learner_log(log: DataFrame, questions: DataFrame, lectures: DataFrame
     ).drop("test_part", "watched")
 
 
+def answer_tallies(log: DataFrame, questions: DataFrame, lectures: DataFrame) -> DataFrame:
+    """The question rows of the enriched log, counted as ``answers`` per learner, part, lecture flag and correctness.
+
+    Counting comes first, so only a few rows per learner are shuffled and the log is never joined to itself.
+    """
+    kinds = ["user_id", "test_part", "content_type_id", "answered_correctly"]
+    tallies = with_test_part(log, content_parts(questions, lectures)).groupBy(kinds).agg(F.count("*").alias("answers"))
+    watched = F.max(is_lecture() & F.col("test_part").isNotNull()).over(Window.partitionBy("user_id", "test_part"))
+    flagged = tallies.withColumn("watched_lecture", watched.cast("int"))
+    return flagged.where(is_question()).withColumnRenamed("test_part", "parts")
+
+
 def lookup_coverage(log: DataFrame, questions: DataFrame, lectures: DataFrame) -> DataFrame:
     """A row each for questions and lectures: their log rows, those found in the catalogue, and the unknown ids."""
     contents = with_test_part(log.groupBy("content_type_id", "content_id").count(), content_parts(questions, lectures))

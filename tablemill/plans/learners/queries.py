@@ -10,9 +10,10 @@ from tablemill.operators.distributions import histogram
 from tablemill.operators.filters import filter_by_value
 from tablemill.operators.frequencies import rate_by_group, sets_by_key
 from tablemill.operators.metrics import approximate_roc_auc
-from tablemill.operators.profiling import target_correlation
+from tablemill.operators.profiling import counted_correlation, target_correlation
 from tablemill.plans.learners.enrichment import (
     QUESTION,
+    answer_tallies,
     content_parts,
     enrich_learner_log,
     exposure_flag,
@@ -61,9 +62,11 @@ def correctness_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correctness_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How test part, elapsed time and having watched a lecture each correlate with answering correctly."""
-    answers = enrich_learner_log(*_tables(spark, data_dir)).where(is_question())
-    correlations = target_correlation(answers, ["parts", ELAPSED_TIME, "watched_lecture"], "answered_correctly")
-    return correlations.withColumnRenamed("column_name", "feature")
+    log, questions, lectures = _tables(spark, data_dir)
+    tallies = answer_tallies(log, questions, lectures)
+    by_part = counted_correlation(tallies, ["parts", "watched_lecture"], "answered_correctly", weight="answers")
+    by_time = target_correlation(log.where(is_question()), [ELAPSED_TIME], "answered_correctly")
+    return by_part.unionByName(by_time).withColumnRenamed("column_name", "feature")
 
 
 def learner_lecture_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ from tablemill.plans.resumes.features import (
     with_salary,
 )
 from tablemill.sources.csv_files import append_csv
-from tablemill.sources.scratch import materialize, scratch_path
+from tablemill.sources.scratch import materialize, scratch_path, store
 from tablemill.sources.tables import read_table
 from tablemill.sources.versions import new_version
 
@@ -64,14 +64,14 @@ _SALARY_TITLES = {
 
 def resume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, deduplicated feature table with salaries in roubles. Logs the median salary of all résumés."""
-    features = materialize(prepare_resumes(_resumes(spark, data_dir), _rates(spark, data_dir), copies="copies"))
+    features = store(prepare_resumes(_resumes(spark, data_dir), _rates(spark, data_dir), copies="copies"))
     logger.info("Median wanted salary: %s thousand roubles", median_salary_thousands(features, "copies"))
     return features.drop("copies")
 
 
 def resume_clean_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cleaned analysis table. Writes two CSV reports: the nulls before cleaning, and the removed age outliers."""
-    features = materialize(prepare_resumes(_resumes(spark, data_dir), _rates(spark, data_dir)))
+    features = store(prepare_resumes(_resumes(spark, data_dir), _rates(spark, data_dir)))
     cleaned = clean_resumes(features)
     with new_version(spark, output or scratch_path(spark, "cleaning-reports")) as folder:
         append_csv(column_info(features), f"{folder}/nulls_per_column")

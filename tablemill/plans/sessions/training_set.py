@@ -7,7 +7,7 @@ from tablemill.plans.sessions.labels import label_conversions
 from tablemill.plans.sessions.preparation import PREPARED_VISITS, VisitStatistics, prepare_sessions
 from tablemill.sources import files
 from tablemill.sources.csv_files import CsvFormat, append_csv, read_csv_typed
-from tablemill.sources.scratch import materialize
+from tablemill.sources.scratch import store
 from tablemill.sources.versions import current_version, new_version
 
 TRAINING_SET = {**PREPARED_VISITS, "target": "int"}
@@ -17,9 +17,9 @@ _STATISTICS_FOLDER = "_statistics"
 
 
 def build_training_set(visits: DataFrame, hits: DataFrame) -> tuple[DataFrame, VisitStatistics]:
-    """Prepare and label raw visits. Returns the materialized rows and the statistics they were prepared with."""
+    """Prepare and label raw visits. Returns the stored rows and the statistics they were prepared with."""
     prepared, statistics = prepare_sessions(visits)
-    return materialize(label_conversions(prepared, hits)), statistics
+    return store(label_conversions(prepared, hits)), statistics
 
 
 def write_training_set(rows: DataFrame, statistics: VisitStatistics, path: str) -> str:

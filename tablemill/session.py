@@ -1,10 +1,12 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +32,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A short report as a DataFrame. Handed over as Arrow, it needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    values = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, values)), names=schema.names), schema)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores before heavy work per row, unless its files already give enough tasks."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -29,6 +29,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for results that are read several times."""
+    """Compute ``rows`` once and cut their lineage by a checkpoint. Suits aggregates and other narrow results."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, through Parquet. Suits large tables, as later steps read only the columns they need."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

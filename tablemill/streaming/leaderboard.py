@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.plans.games.results import MATCH, OUTCOMES, score_matches, standings
+from tablemill.plans.games.results import MATCH, OUTCOMES, round_bitmaps, score_matches, standings
 from tablemill.sources.schemas import GAME_ROUNDS
 from tablemill.sources.scratch import materialize
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.upserts import UpsertTable
 
-MATCHES = {**{name: GAME_ROUNDS[name] for name in MATCH}, "left_score": "bigint", "right_score": "bigint"}
+STRETCH = {**{name: GAME_ROUNDS[name] for name in MATCH}, "stretch": "int"}
+BITMAPS = {**STRETCH, **dict.fromkeys(("seen", "void", "won", "lost"), "bigint")}
 STANDINGS = {"player": "string", **dict.fromkeys(OUTCOMES, "bigint")}
 
 
@@ -25,17 +26,19 @@ def follow_game_rounds(spark: SparkSession, landing: Landing, work_dir: str) ->
     A late round may overturn a match. So each batch takes back what its matches had earned before, and credits what
     they earn now.
     """
-    matches, records = UpsertTable(spark, f"{work_dir}/matches", MATCHES, MATCH), standings_table(spark, work_dir)
-
-    def update(scores: DataFrame, batch: int) -> None:
-        changed = materialize(scores)
-        earned = standings(changed, both_sides=True)
-        earlier = standings(matches.read(batch - 1).join(changed, list(MATCH), "left_semi"), both_sides=True)
+    bitmaps, records = UpsertTable(spark, f"{work_dir}/bitmaps", BITMAPS, list(STRETCH)), standings_table(spark, work_dir)
+
+    def update(changes: DataFrame, batch: int) -> None:
+        changed = materialize(changes)
+        bitmaps.upsert(changed, batch)
+        earlier, earned = (
+            standings(score_matches(bitmaps.read(number).join(changed, list(MATCH), "left_semi")), both_sides=True)
+            for number in (batch - 1, batch)
+        )
         taken_back = earlier.select("player", *[(-F.col(outcome)).alias(outcome) for outcome in OUTCOMES])
         so_far = records.read(batch - 1).join(earned, "player", "left_semi")
         entries = so_far.unionByName(taken_back).unionByName(earned)
         records.upsert(entries.groupBy("player").agg(*[F.sum(outcome).alias(outcome) for outcome in OUTCOMES]), batch)
-        matches.upsert(changed, batch)
 
-    writer = score_matches(landing.read(spark, GAME_ROUNDS)).writeStream.outputMode("update").foreachBatch(update)
+    writer = round_bitmaps(landing.read(spark, GAME_ROUNDS)).writeStream.outputMode("update").foreachBatch(update)
     return landing.start(spark, writer, work_dir)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.session import local_table
 from tablemill.sources.files import escape_glob
 from tablemill.sources.schemas import Schema, ddl
 from tablemill.sources.versions import complete_versions, new_version
@@ -61,6 +62,8 @@ class UpsertTable:
         return list(snapshots.values())[-1:], [folder for number, folder in changes.items() if number > merged]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], ddl(self.schema))
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(escape_glob, folders))
 
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
