@@ -64,13 +64,17 @@ def describe_text(rows: DataFrame) -> DataFrame:
 
 
 def text_column_kinds(text: DataFrame) -> DataFrame:
-    """Each text column's ``kind`` (``integer``, ``float`` or ``text``), ``present_rows`` and ``missing_rows``."""
+    """Each text column's ``kind`` (``integer``, ``float`` or ``text``), ``present_rows`` and ``missing_rows``.
+
+    ``longest`` is the length of the column's longest value in bytes.
+    """
 
     def figures(name: str) -> dict[str, Column]:
         value = as_column(name)
         breadth = F.when(~value.rlike(r"\A-?\d+(\.\d+)?\z"), 2).otherwise(value.contains(".").cast("int"))
         kind = F.when(F.max(breadth) == 0, "integer").when(F.max(breadth) == 1, "float").otherwise("text")
-        return {"kind": kind, "present_rows": F.count(value), "missing_rows": F.count_if(value.isNull())}
+        counts = {"present_rows": F.count(value), "missing_rows": F.count_if(value.isNull())}
+        return {"kind": kind, **counts, "longest": F.max(F.octet_length(value))}
 
     return _per_column(text, text.columns, figures)
 

@@ -49,7 +49,7 @@ class Ranking:
     def sorted(
         cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), weights: Sequence[str] = ()
     ) -> "Ranking":
-        """Rank by any order. ``weights`` names the columns that ``running_totals`` sums."""
+        """Rank by ascending columns or expressions. ``weights`` names the columns that ``running_totals`` sums."""
         ranges = rows.repartitionByRange(*by, *order)
         # Spark samples the range bounds anew for each use, so the blocks are fixed by materializing them.
         return cls(materialize(_with_blocks(ranges, by, F.spark_partition_id())), order, by, weights)

@@ -50,5 +50,5 @@ def standings(matches: DataFrame, both_sides: bool = False) -> DataFrame:
 
 def with_places(records: DataFrame) -> DataFrame:
     """Add each player's ``place``, from 1, by wins and then by name."""
-    placed = Ranking.sorted(records, [F.desc("wins"), "player"]).numbered()
+    placed = Ranking.sorted(records, [-F.col("wins"), "player"]).numbered()
     return placed.select(*records.columns, (F.col("place") + 1).cast("int").alias("place"))

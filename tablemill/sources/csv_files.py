@@ -18,6 +18,9 @@ from tablemill.sources.versions import current_version, new_version
 # With a null marker that no field holds, Spark's reader tells an empty field (null) from a quoted empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
+# The type of each kind of number, and the longest text that is read as one.
+_NUMBER_TYPES = {"integer": ("bigint", 18), "float": ("double", 23)}
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -94,15 +97,22 @@ def read_csv_columns(
 
 
 def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Read an export without a schema. A column whose values are all numbers becomes ``bigint`` or ``double``."""
+    """Read an export without a schema. A column whose values are all numbers becomes ``bigint`` or ``double``.
+
+    A column with numbers too long for that type to keep every digit, as ids often are, stays text.
+    """
     text = read_csv_text(spark, path, csv_format)
-    types = {"integer": "bigint", "float": "double", "text": "string"}
-    return parse_columns(text, {row.column_name: types[row.kind] for row in text_column_kinds(text).collect()})
+    schema = dict.fromkeys(text.columns, "string")
+    for column in text_column_kinds(text).where(F.col("kind") != "text").collect():
+        kind, digits = _NUMBER_TYPES[column.kind]
+        if column.longest <= digits:
+            schema[column.column_name] = kind
+    return parse_columns(text, schema)
 
 
 def csv_column_info(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """The kind and the present and missing values of each column of an unknown export, judged on all its rows."""
-    return text_column_kinds(read_csv_text(spark, path, csv_format))
+    return text_column_kinds(read_csv_text(spark, path, csv_format)).drop("longest")
 
 
 def parse_columns(text: DataFrame, schema: Schema, strict: bool = True) -> DataFrame:

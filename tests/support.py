@@ -1,11 +1,17 @@
 """Building small inputs and comparing results."""
 
+import contextlib
+import csv
+import io
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 
+from tablemill.session import local_table
 from tablemill.sources.schemas import TABLES
+from tablemill.sources.versions import current_version
 
 
 def run_sql(data_dir, statement):
@@ -33,6 +39,47 @@ def assert_matches_sql(result, data_dir, statement):
     assert_same_rows(result.collect(), rows)
 
 
+def evaluate(spark, expression, values, kind="string"):
+    """The results of an expression over the column ``x``, which holds the values."""
+    return [row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+
+
+def table(spark, rows, columns, partitions=3):
+    """Rows as a DataFrame that is spread over several partitions."""
+    return local_table(spark, rows, columns).repartition(partitions)
+
+
+def written_csv(spark, path):
+    """The rows of an output's current version as dictionaries of text, read without Spark's parser."""
+    rows = []
+    for part in Path(current_version(spark, str(path)).removeprefix("file:")).glob("*.csv"):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def pairwise_auc(pairs):
+    """The ROC AUC of (score, label) pairs, straight from its definition."""
+    pairs = list(pairs)
+    positives, negatives = (np.array([score for score, label in pairs if label == wanted]) for wanted in (1, 0))
+    return float(np.mean([(score > negatives).mean() + (score == negatives).mean() / 2 for score in positives]))
+
+
+def forget_last_commit(work_dir):
+    """Leave a stream as a crash would after it wrote a batch, but before it recorded that batch as done."""
+    commits = Path(work_dir) / "checkpoint" / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for file in [commits / str(last), *commits.glob(f".{last}.crc")]:
+        file.unlink()
+
+
+def plan_of(rows):
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _same(left, right):
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_same, left, right))

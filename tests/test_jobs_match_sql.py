@@ -1,11 +1,15 @@
-"""Every job that has a statement in its package's ``sql`` module gives the rows that DuckDB gives."""
+"""Every job that has a statement in its package's ``sql`` module gives the rows that DuckDB gives.
 
+None of them may pair all rows of two tables, or call Python row by row.
+"""
+
+import re
 from importlib import import_module
 
 import pytest
 
 from tablemill.jobs import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 
 def statement_of(job):
@@ -15,4 +19,6 @@ def statement_of(job):
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_of(job)])
 def test_job_matches_sql(spark, any_dir, name):
-    assert_matches_sql(JOBS[name](spark, any_dir), any_dir, statement_of(JOBS[name]))
+    rows = JOBS[name](spark, any_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    assert_matches_sql(rows, any_dir, statement_of(JOBS[name]))
