@@ -16,9 +16,9 @@ def as_column(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
-def translate_values(column: Column | str, translations: Mapping[str, str]) -> Column:
+def translate_values(column: Column | str, translations: Mapping[str, object]) -> Column:
     """The translation of each value; null for a value that has none."""
-    entries = [F.lit(text) for entry in translations.items() for text in entry]
+    entries = [F.lit(part) for entry in translations.items() for part in entry]
     return F.try_element_at(F.create_map(*entries), as_column(column))
 
 

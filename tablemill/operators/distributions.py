@@ -27,6 +27,22 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str] = (), weight: str
     return ranking.running_totals().groupBy(*by).agg(*_box_figures())
 
 
+def box_plot(rows: DataFrame, column: str, group: str, reach: float = 1.5) -> DataFrame:
+    """Per non-null group: its quartiles, its two whiskers and the number of ``fliers`` beyond them.
+
+    A whisker ends at the last value within ``reach`` interquartile ranges of the box.
+    """
+    counts = materialize(_count_values(rows, column, [group]))
+    value, allowance = F.col("_value"), reach * (F.col("q3") - F.col("q1"))
+    within = value.between(F.col("q1") - allowance, F.col("q3") + allowance)
+    boxed = lookup(counts, box_stats(counts, "_value", [group], weight="_rows"), [group], ["_value"], "inner")
+    return boxed.groupBy(group, *QUARTILES).agg(
+        F.min(F.when(within, value)).alias("low_whisker"),
+        F.max(F.when(within, value)).alias("high_whisker"),
+        F.sum(F.when(within, 0).otherwise(F.col("_rows"))).alias("fliers"),
+    )
+
+
 def median_by_group(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group: ``value_count`` and the exact ``median_value``."""
     return box_stats(rows, column, keys).select(*keys, "value_count", "median_value")

@@ -18,15 +18,15 @@ def previous_action(
     log: DataFrame, key: str, step: str, columns: Mapping[str, str], block_steps: int = BLOCK_STEPS
 ) -> DataFrame:
     """Add each column's value at the key's preceding step, under the name it maps to; null at the first step."""
-    blocked = _distinct_in_blocks(log, key, step, block_steps)
-    endings = blocked.groupBy(key, "_block").agg(*[F.max_by(name, step).alias(name) for name in columns])
-    action = F.struct(*columns)
-    ending_before = F.lag(action).over(Window.partitionBy(key).orderBy("_block"))
-    handed_on = endings.select(key, "_block", ending_before.alias("_handed_on")).dropna(subset="_handed_on")
+    blocks = _gather_blocks(log, key, step, block_steps)
+    ending_before = F.lag(F.array_max("_rows")).over(Window.partitionBy(key).orderBy("_block"))
+    handed_on = blocks.select(key, "_block", ending_before.alias("_handed_on")).dropna(subset="_handed_on")
 
-    previous = F.coalesce(F.lag(action).over(Window.partitionBy(key, "_block").orderBy(step)), "_handed_on")
-    joined = blocked.join(handed_on, [key, "_block"], "left").withColumn("_previous", previous)
-    return joined.select(*log.columns, *[F.col("_previous")[name].alias(out) for name, out in columns.items()])
+    ordered = blocks.join(handed_on, [key, "_block"], "left").withColumn("_rows", F.sort_array("_rows"))
+    shifted = F.slice(F.concat(F.array("_handed_on"), "_rows"), 1, F.size("_rows"))
+    pairs = ordered.select(key, F.inline(F.arrays_zip("_rows", shifted)).alias("_row", "_previous"))
+    previous = [F.col("_previous")[name].alias(out) for name, out in columns.items()]
+    return pairs.select(key, "_row.*", *previous).select(*log.columns, *columns.values())
 
 
 def running_mode(
@@ -36,24 +36,24 @@ def running_mode(
 
     Among tied values the one seen first wins. Before any is seen, the value is null and the count 0.
     """
-    blocked = _distinct_in_blocks(log, key, step, block_steps)
+    blocked = _gather_blocks(log, key, step, block_steps).select(key, "_block", F.inline("_rows"))
     earlier_blocks, earlier_rows = _earlier([key], "_block"), _earlier([key, "_block"], step)
 
-    summaries, handed_on, candidates = [], [], []
+    summaries, handed_on, tallies, candidates = [], [], {}, []
     for number, value in enumerate(values):
         count, first = f"_count_{number}", f"_first_{number}"
         seen_at = F.when(F.col(column) == value, F.col(step))
         summaries += [F.count(seen_at).alias(count), F.min(seen_at).alias(first)]
         handed_on += [F.sum(count).over(earlier_blocks).alias(count), F.min(first).over(earlier_blocks).alias(first)]
-        times = F.coalesce(count, F.lit(0)) + F.count(seen_at).over(earlier_rows)
-        since = F.coalesce(first, F.min(seen_at).over(earlier_rows))
-        candidates.append(F.struct((-times).alias("rarity"), since.alias("since"), F.lit(value).alias("value")))
+        tallies[count] = F.zeroifnull(count) + F.count(seen_at).over(earlier_rows)
+        tallies[first] = F.coalesce(first, F.min(seen_at).over(earlier_rows))
+        candidates.append(F.struct(-F.col(count), F.col(first).alias("since"), F.lit(value).alias("value")))
 
     history = blocked.groupBy(key, "_block").agg(*summaries).select(key, "_block", *handed_on).dropna(subset="_count_0")
-    leading = blocked.join(history, [key, "_block"], "left").withColumn("_leader", F.array_min(F.array(*candidates)))
-    mode_count = -F.col("_leader.rarity")
-    mode_value = F.when(mode_count > 0, F.col("_leader.value"))
-    return leading.select(*log.columns, mode_value.alias("mode_value"), mode_count.alias("mode_count"))
+    mode_count = F.greatest(F.lit(0), *[f"_count_{number}" for number in range(len(values))])
+    mode_value = F.when(mode_count > 0, F.array_min(F.array(*candidates))["value"])
+    tallied = blocked.join(history, [key, "_block"], "left").withColumns(tallies)
+    return tallied.select(*log.columns, mode_value.alias("mode_value"), mode_count.alias("mode_count"))
 
 
 def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] = ()) -> DataFrame:
@@ -67,13 +67,12 @@ def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] =
     return marked.withColumn("selected", F.col(step).eqNullSafe(last_improved))
 
 
-def _distinct_in_blocks(log: DataFrame, key: str, step: str, block_steps: int) -> DataFrame:
-    """The distinct rows with their ``_block``. Copies merge before the shuffle, and the windows need no second one."""
-    rows = F.collect_set(F.struct(*[name for name in log.columns if name != key]))
-    # With the filter spelled out, both readers of this result have the same plan and share its shuffle.
-    present = log.where(F.col(key).isNotNull() & F.col(step).isNotNull())
-    blocks = present.groupBy(key, F.coalesce(F.floor(F.col(step) / block_steps), F.lit(0)).alias("_block"))
-    return blocks.agg(rows.alias("_rows")).select(key, "_block", F.inline("_rows"))
+def _gather_blocks(log: DataFrame, key: str, step: str, block_steps: int) -> DataFrame:
+    """Per key and ``_block``, its at most ``block_steps`` distinct ``_rows``. Copies merge before the shuffle."""
+    rows = F.collect_set(F.struct(step, *[name for name in log.columns if name not in (key, step)]))
+    # Keys known to be non-null need no filter on one side of a join, so both sides can share one scan and shuffle.
+    block = F.zeroifnull(F.floor(F.col(step) / block_steps)).alias("_block")
+    return log.where(F.col(key).isNotNull()).groupBy(key, block).agg(rows.alias("_rows"))
 
 
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:

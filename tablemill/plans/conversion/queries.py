@@ -10,15 +10,7 @@ from tablemill.models.boosting import BoostingSettings, best_round
 from tablemill.operators.encoding import TargetEncoding
 from tablemill.operators.sampling import class_weights, stratified_folds, stratified_split
 from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, encode_features
-from tablemill.plans.conversion.training import (
-    HELD_OUT,
-    LABEL,
-    cross_validate,
-    fit_with_holdout,
-    score_with_saved_model,
-    train_and_save,
-    train_and_score,
-)
+from tablemill.plans.conversion.training import HELD_OUT, LABEL, cross_validate, fit_with_holdout, train_and_score
 from tablemill.plans.sessions.labels import label_conversions, read_hit_actions, read_labelled_visits
 from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS, VisitStatistics, with_numeric_features
 from tablemill.plans.sessions.training_set import build_training_set
@@ -43,19 +35,6 @@ def conversion_train_and_score(
     return run.splits.join(run.predictions, KEY)
 
 
-def conversion_score_saved_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
-) -> DataFrame:
-    """Score every visit with the ``model`` saved at that path, and write the predictions as CSV.
-
-    Without a path, a model is first trained on the data folder and saved.
-    """
-    if model is None:
-        model = scratch_path(spark, "conversion-model")
-        train_and_save(*_training_set(spark, data_dir), model, SHORT_TRAINING)
-    return score_with_saved_model(_visits(spark, data_dir), model, output or scratch_path(spark, "predictions"))
-
-
 def conversion_cross_validation(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_TRAINING
 ) -> DataFrame:

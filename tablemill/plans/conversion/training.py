@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tablemill.models.boosting import BoostingSettings, BoostRound, predict, train_boosted
 from tablemill.operators.encoding import TargetEncoding
+from tablemill.operators.filters import require_columns
 from tablemill.operators.metrics import class_counts, roc_auc
 from tablemill.operators.sampling import TRAIN, VALIDATION, stratified_folds, stratified_split
 from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, ConversionModel, encode_features
-from tablemill.plans.sessions.preparation import KEY, VisitStatistics, count_device_pairs
+from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS, VisitStatistics, count_device_pairs
 from tablemill.session import run_together
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.scratch import materialize, scratch_path
@@ -97,9 +98,11 @@ def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: i
 
 def train_and_save(training_set: DataFrame, statistics: VisitStatistics, path: str, settings: BoostingSettings) -> Fit:
     """Fit with a hold-out, and save the model together with the statistics that prepared the training set."""
-    fit = fit_with_holdout(training_set, settings)
-    model = ConversionModel(statistics, count_device_pairs(training_set, statistics), fit.encoding, fit.trees)
-    model.save(training_set.sparkSession, path)
+    spark = training_set.sparkSession
+    fit, device_pairs = run_together(
+        spark, partial(fit_with_holdout, training_set, settings), partial(count_device_pairs, training_set, statistics)
+    )
+    ConversionModel(statistics, device_pairs, fit.encoding, fit.trees).save(spark, path)
     return fit
 
 
@@ -122,6 +125,7 @@ def train_and_score(
 
     ``statistics`` are those that prepared the training set. If they are lost, those of ``visits`` take their place.
     """
+    require_columns(visits, REQUIRED_COLUMNS)
     if training_set is None:
         if model_path is None:
             raise ValueError("Scoring needs a training set or the path of a saved model")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.moves import MOVES
 from tablemill.operators.sequences import previous_action, running_mode
-from tablemill.plans.games.results import round_bitmaps, score_matches, standings, with_places
+from tablemill.plans.games.results import outcome_counts, round_bitmaps, score_matches, standings, with_places
 from tablemill.sources.tables import read_table
 
 
@@ -19,6 +19,12 @@ def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_places(standings(match_scores(spark, data_dir)))
 
 
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pairing that was played: the left player's wins, losses and draws, and the summed score."""
+    pairings = match_scores(spark, data_dir).groupBy("left_player", "right_player")
+    return pairings.agg(*outcome_counts(F.col("left_score")), F.sum("left_score").alias("left_score"))
+
+
 def previous_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every round, both sides' preceding moves and whether they repeat them."""
     rounds = _rounds(spark, data_dir, "left_move", "right_move")

@@ -43,9 +43,12 @@ def standings(matches: DataFrame, both_sides: bool = False) -> DataFrame:
 
     left_lead = F.col("left_score") - F.col("right_score")
     seats = F.array(seat("left_player", left_lead), seat("right_player", F.when(F.lit(both_sides), -left_lead)))
-    lead = F.col("lead")
-    counts = [F.count_if(result).alias(name) for name, result in zip(OUTCOMES, (lead > 0, lead < 0, lead == 0))]
-    return matches.select(F.inline(seats)).groupBy("player").agg(*counts)
+    return matches.select(F.inline(seats)).groupBy("player").agg(*outcome_counts(F.col("lead")))
+
+
+def outcome_counts(lead: Column) -> list[Column]:
+    """Aggregates over matches: the ``wins``, ``losses`` and ``draws`` of the side with that lead."""
+    return [F.count_if(result).alias(name) for name, result in zip(OUTCOMES, (lead > 0, lead < 0, lead == 0))]
 
 
 def with_places(records: DataFrame) -> DataFrame:

@@ -19,6 +19,12 @@ FROM (
 )
 """
 
+HEAD_TO_HEAD = f"""
+SELECT left_player, right_player, count(*) FILTER (left_score > 0) AS wins, count(*) FILTER (left_score < 0) AS losses,
+       count(*) FILTER (left_score = 0) AS draws, sum(left_score)::BIGINT AS left_score
+FROM ({MATCH_SCORES}) GROUP BY 1, 2
+"""
+
 PREVIOUS_MOVES = """
 SELECT match_id, step, lag(left_move) OVER history AS previous_left, lag(right_move) OVER history AS previous_right,
        left_move = previous_left AS left_repeats, right_move = previous_right AS right_repeats

@@ -16,6 +16,7 @@ from tablemill.operators.joins import attach_predictions
 from tablemill.operators.metrics import accuracy, epoch_metrics, judge_scores
 from tablemill.operators.sampling import TRAIN, VALIDATION, ordered_batches, stratified_split
 from tablemill.operators.sequences import best_so_far
+from tablemill.session import one_ahead
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.scratch import materialize
 
@@ -75,7 +76,7 @@ def train_keeping_best(pictures: DataFrame, task: PictureTask, model_path: str)
     spark = pictures.sparkSession
     validation = materialize(pictures.where(F.col("split") == VALIDATION))
     best = None
-    for epoch, network in enumerate(train_image_classifier(pictures, task), 1):
+    for epoch, network in enumerate(one_ahead(spark, train_image_classifier(pictures, task)), 1):
         reached = accuracy(batch_inference(validation, network, task.shape))
         if best is None or reached > best:
             best = reached

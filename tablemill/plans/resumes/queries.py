@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemill.operators.distributions import (
     approximate_quartiles,
+    box_plot,
     box_stats,
     describe_numbers,
     histogram,
@@ -32,7 +33,6 @@ from tablemill.plans.resumes.features import (
     LOCATION_FIELDS,
     PERSON_FIELDS,
     median_salary_thousands,
-    parse_resumes,
     prepare_resumes,
     with_location_fields,
     with_person_fields,
@@ -101,8 +101,7 @@ def resume_location_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_salary_rub(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each résumé's wanted salary as written and in roubles, at the rate of the day it was updated."""
-    salaries = with_salary(_resumes(spark, data_dir), _rates(spark, data_dir))
-    return salaries.select(KEY, "amount", "currency", "updated_date", "salary_rub", "rate_missing")
+    return _salaried(spark, data_dir).select(KEY, "amount", "currency", "updated_date", "salary_rub", "rate_missing")
 
 
 def resume_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,43 +156,54 @@ def age_log_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact moments, quartiles, extremes and mode of age, experience and salary."""
-    summary = describe_numbers(_parsed(spark, data_dir), MEASURES, above=HIGHEST_SALARY)
+    summary = describe_numbers(with_person_fields(_salaried(spark, data_dir)), MEASURES, above=HIGHEST_SALARY)
     figures = ["value_count", "mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value"]
     return summary.select("measure", *figures, "mode_value", F.col("count_above").alias("above_million"))
 
 
 def resume_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of age, experience and salary."""
-    return histogram(stack_numbers(_parsed(spark, data_dir), MEASURES), "value", by=["measure"])
+    return histogram(stack_numbers(with_person_fields(_salaried(spark, data_dir)), MEASURES), "value", by=["measure"])
+
+
+def resume_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box, the whiskers and the number of values beyond them for age, experience and salary."""
+    return box_plot(stack_numbers(with_person_fields(_salaried(spark, data_dir)), MEASURES), "value", "measure")
+
+
+def log_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 30-bin histogram of the logarithm of age, the scale on which age outliers are judged."""
+    return histogram(resume_person_fields(spark, data_dir).withColumn("log_age", F.log("age")), "log_age", bins=30)
 
 
 def salary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median wanted salary at each education level, among salaries under a million roubles."""
-    resumes = _parsed(spark, data_dir).where(F.col("salary_rub") < HIGHEST_SALARY).dropna(subset="education")
-    return median_by_group(resumes, ["education"], "salary_rub").withColumnsRenamed(_SALARY_TITLES)
+    resumes = with_person_fields(_salaried(spark, data_dir)).where(F.col("salary_rub") < HIGHEST_SALARY)
+    medians = median_by_group(resumes.dropna(subset="education"), ["education"], "salary_rub")
+    return medians.withColumnsRenamed(_SALARY_TITLES)
 
 
 def salary_by_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median wanted salary by readiness to move and to travel."""
-    medians = median_by_group(_parsed(spark, data_dir), ["relocation", "travel"], "salary_rub")
+    medians = median_by_group(with_location_fields(_salaried(spark, data_dir)), ["relocation", "travel"], "salary_rub")
     return medians.withColumnsRenamed(_SALARY_TITLES)
 
 
 def salary_box_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot figures of the wanted salary in each city group, among salaries under a million roubles."""
-    resumes = _parsed(spark, data_dir).where(F.col("salary_rub") < HIGHEST_SALARY)
+    resumes = with_location_fields(_salaried(spark, data_dir)).where(F.col("salary_rub") < HIGHEST_SALARY)
     return box_stats(resumes, "salary_rub", ["city"]).withColumnsRenamed(_SALARY_TITLES)
 
 
 def salary_age_education_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median wanted salary with a row per age and a column per education level."""
-    resumes = _parsed(spark, data_dir).dropna(subset=["age", "education"])
+    resumes = with_person_fields(_salaried(spark, data_dir)).dropna(subset=["age", "education"])
     return median_pivot(resumes, "age", "education", EDUCATION_TITLES, "salary_rub")
 
 
 def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary quartiles per city group and education level, estimated in one pass to within 0.01% of their ranks."""
-    resumes = _parsed(spark, data_dir).dropna(subset="education")
+    resumes = with_person_fields(with_location_fields(_salaried(spark, data_dir))).dropna(subset="education")
     return approximate_quartiles(resumes, "salary_rub", ["city", "education"]).withColumnsRenamed(_SALARY_TITLES)
 
 
@@ -205,5 +215,5 @@ def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exchange_rates")
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_resumes(_resumes(spark, data_dir), _rates(spark, data_dir))
+def _salaried(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_salary(_resumes(spark, data_dir), _rates(spark, data_dir))

@@ -205,6 +205,30 @@ SELECT measure, bin, lo + bin * (hi - lo) / 10 AS bin_low, lo + (bin + 1) * (hi
 FROM (SELECT *, unnest(range(10))::INT AS bin FROM spans) LEFT JOIN counts USING (measure, bin)
 """
 
+RESUME_BOX_PLOTS = f"""
+SELECT measure, q1, median_value, q3, min(value) FILTER (inside) AS low_whisker,
+       max(value) FILTER (inside) AS high_whisker, count(*) FILTER (NOT inside) AS fliers
+FROM (
+    SELECT *, quantile_cont(value, 0.25) OVER same AS q1, median(value) OVER same AS median_value,
+           quantile_cont(value, 0.75) OVER same AS q3,
+           value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
+    FROM ({_MEASURES}) WINDOW same AS (PARTITION BY measure)
+)
+GROUP BY 1, 2, 3, 4
+"""
+
+LOG_AGE_HISTOGRAM = f"""
+WITH ages AS (
+    SELECT ln(age) AS value, (min(age) OVER () = max(age) OVER ())::INT / 2 AS margin,
+           min(ln(age)) OVER () - margin AS lo, max(ln(age)) OVER () + margin AS hi
+    FROM ({RESUME_PERSON_FIELDS}) WHERE age > 0
+),
+counts AS (SELECT least(floor(30 * (value - lo) / (hi - lo)), 29)::INT AS bin, count(*) AS n FROM ages GROUP BY 1)
+SELECT bin, lo + bin * (hi - lo) / 30 AS bin_low, lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
+       coalesce(n, 0) AS row_count
+FROM (SELECT *, unnest(range(30))::INT AS bin FROM (SELECT DISTINCT lo, hi FROM ages)) LEFT JOIN counts USING (bin)
+"""
+
 SALARY_BY_EDUCATION = f"""
 SELECT education, count(*) AS resume_count, median(salary_rub) AS median_salary
 FROM ({_PARSED}) WHERE education IS NOT NULL AND salary_rub < 1000000 GROUP BY 1

@@ -9,6 +9,7 @@ from tablemill.plans.retail import questions
 from tablemill.plans.retail.schema import (
     audit_foreign_keys,
     audit_primary_keys,
+    audit_text_lengths,
     denormalize_retail,
     load_retail_tables,
     normalize_retail,
@@ -47,6 +48,11 @@ def retail_schema_load(
     return load_retail_tables(spark, _extracts(spark, data_dir), database, output or scratch_path(spark, "retail"))
 
 
+def retail_overlong_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts for which a load rejects rows, so that they can be corrected or their columns widened."""
+    return audit_text_lengths(_extracts(spark, data_dir))
+
+
 def retail_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary key values of the five tables that are null or held by several different rows."""
     return audit_primary_keys(normalize_retail(_extracts(spark, data_dir)))

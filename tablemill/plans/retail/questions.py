@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.missing import nan_to_null
 from tablemill.operators.duplicates import distinct_keys
 from tablemill.operators.filters import filter_by_value, filter_in, sorted_rows
-from tablemill.operators.joins import repeat_rows
+from tablemill.operators.joins import MeasuredTable, lookup, repeat_rows
 
 CUSTOMER = "customer_id"
 INDUSTRY = "job_industry_category"
@@ -66,12 +66,14 @@ def names_without_purchases(transactions: DataFrame, customers: DataFrame) -> Da
     """The distinct names of the customers who certainly never bought, as SQL's ``NOT IN`` decides it.
 
     One purchase without a customer id might be anybody's, and so empties the result. Spark's own ``NOT IN`` would
-    broadcast all the purchases; this is a plain anti join with a one-row check beside it.
+    broadcast all the purchases; this looks up the distinct buyers, with a one-row check beside it.
     """
-    buyers = distinct_keys(transactions, [CUSTOMER])
-    anonymous = transactions.agg(F.bool_or(F.col(CUSTOMER).isNull())).scalar()
-    decidable = customers.where(F.coalesce(~anonymous & F.col(CUSTOMER).isNotNull(), F.lit(True)) | anonymous.isNull())
-    return distinct_keys(distinct_keys(decidable, [CUSTOMER, *NAME]).join(buyers, CUSTOMER, "left_anti"), NAME)
+    buyers = MeasuredTable.of(distinct_keys(transactions, [CUSTOMER]).withColumn("bought", F.lit(True)))
+    # Null if there are no purchases at all, in which case nobody bought.
+    all_known = buyers.rows.agg(F.bool_and(F.col(CUSTOMER).isNotNull())).scalar()
+    people = distinct_keys(customers, [CUSTOMER, *NAME])
+    unmatched = lookup(people, buyers, [CUSTOMER], spread_by=NAME).where(F.col("bought").isNull())
+    return distinct_keys(unmatched.where(all_known.isNull() | (all_known & F.col(CUSTOMER).isNotNull())), NAME)
 
 
 def costliest_transactions(transactions: DataFrame) -> DataFrame:
@@ -82,4 +84,5 @@ def costliest_transactions(transactions: DataFrame) -> DataFrame:
 def buyer_names(transactions: DataFrame, customers: DataFrame, industries: Collection[str]) -> DataFrame:
     """The distinct names of the customers in those industries who made any of the transactions."""
     members = distinct_keys(filter_in(customers, INDUSTRY, industries), [CUSTOMER, *NAME])
-    return distinct_keys(members.join(distinct_keys(transactions, [CUSTOMER]), CUSTOMER, "left_semi"), NAME)
+    buyers = distinct_keys(transactions, [CUSTOMER])
+    return distinct_keys(lookup(members, buyers, [CUSTOMER], spread_by=NAME, how="inner"), NAME)

@@ -1,5 +1,6 @@
 """The five normalised retail tables: their declarations, their loading from the two wide extracts, and their keys."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -8,7 +9,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.columns import quoted
+from tablemill.functions.columns import quoted, translate_values
+from tablemill.operators.frequencies import value_counts
 from tablemill.operators.integrity import foreign_key_orphans, primary_key_violations, unambiguous_rows
 from tablemill.operators.joins import lookup
 from tablemill.session import run_together
@@ -30,6 +32,12 @@ class RetailTable:
         """The primary key."""
         return next(iter(self.columns))
 
+    @property
+    def text_limits(self) -> dict[str, int]:
+        """The most characters that each length-limited column may hold."""
+        declared = {name: re.fullmatch(r"varchar\((\d+)\)", kind) for name, kind in self.columns.items()}
+        return {name: int(length[1]) for name, length in declared.items() if length}
+
     def candidates(self, extracts: Mapping[str, DataFrame]) -> DataFrame:
         """The distinct rows that the extract holds for this table, except the one that is null throughout."""
         filled = reduce(or_, (F.col(name).isNotNull() for name in self.columns))
@@ -37,11 +45,7 @@ class RetailTable:
 
     def fits(self) -> Column:
         """Whether all text of a row is within its declared length, trailing spaces included."""
-        checks = [
-            F.col(name).isNull() | (F.length(name) <= int(kind.removeprefix("varchar(").removesuffix(")")))
-            for name, kind in self.columns.items()
-            if kind.startswith("varchar")
-        ]
+        checks = [F.zeroifnull(F.length(name)) <= limit for name, limit in self.text_limits.items()]
         return reduce(and_, checks, F.lit(True))
 
 
@@ -150,6 +154,23 @@ def load_retail_tables(spark: SparkSession, extracts: Mapping[str, DataFrame], d
     return reduce(DataFrame.unionByName, reports)
 
 
+def audit_text_lengths(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Each text that is too long for its column, with that ``max_length`` and the ``rejected_rows`` that hold it."""
+
+    def overlong(table: RetailTable) -> DataFrame:
+        counts = value_counts(table.candidates(extracts).where(~table.fits()), list(table.text_limits))
+        limit = translate_values("column_name", table.text_limits)
+        return counts.where(F.length("value") > limit).select(
+            F.lit(table.name).alias("table_name"),
+            "column_name",
+            "value",
+            limit.alias("max_length"),
+            F.col("rows").alias("rejected_rows"),
+        )
+
+    return reduce(DataFrame.unionByName, [overlong(table) for table in RETAIL_TABLES if table.text_limits])
+
+
 def audit_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The null and repeated key values of all five tables, as text."""
     reports = [

@@ -96,6 +96,20 @@ RETAIL_SCHEMA_LOAD = _FIVE_TABLES + " UNION ALL ".join(
     for table in _KEYS
 )
 
+RETAIL_OVERLONG_TEXTS = _FIVE_TABLES + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, value,
+           CASE WHEN column_name IN ('job_title', 'address') THEN 50 ELSE 20 END AS max_length,
+           count(*) AS rejected_rows
+    FROM all_{table} UNPIVOT (value FOR column_name IN ({texts})) WHERE length(value) > max_length GROUP BY ALL"""
+    for table, texts in {
+        "transactions": "order_status",
+        "products": "brand, product_line, product_class, product_size",
+        "jobs": "job_title, job_industry_category",
+        "addresses": "address, state, country",
+    }.items()
+)
+
 RETAIL_KEY_VIOLATIONS = _FIVE_TABLES + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, CASE WHEN {key} IS NULL THEN 'null' ELSE 'duplicate' END AS problem,

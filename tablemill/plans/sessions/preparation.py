@@ -1,6 +1,7 @@
 """From raw visits to model features, with statistics that can be fitted once, saved and applied to later visits."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tablemill.operators.frequencies import group_counts, group_mode, keep_value
 from tablemill.operators.imputation import fill_by_group_mode, fill_from_frequencies, hot_deck_fill
 from tablemill.operators.joins import MeasuredTable
 from tablemill.operators.scaling import group_means, ratio_to_group_mean
+from tablemill.session import run_together
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS
 
@@ -61,8 +63,8 @@ class VisitStatistics:
     @classmethod
     def fit(cls, visits: DataFrame) -> "VisitStatistics":
         """Learn the statistics without drawing donors, so that nothing in them is random."""
-        systems = _fit_brand_systems(visits)
-        return cls(systems, _fit_screen_means(visits), _fit_kept_values(fill_systems(visits, systems)))
+        systems, means = _fit_tables(visits)
+        return cls(systems, means, _fit_kept_values(fill_systems(visits, systems)))
 
     def save(self, folder: str) -> None:
         """Write the statistics into a new folder."""
@@ -86,9 +88,9 @@ def prepare_sessions(visits: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataF
     The commonest values are counted last, so that they include the filled gaps.
     """
     visits = _with_all_columns(visits)
-    systems = _fit_brand_systems(visits)
+    systems, means = _fit_tables(visits)
     filled = hot_deck_fill(fill_systems(visits, systems), DEVICE_PAIR, KEY, seed)
-    statistics = VisitStatistics(systems, _fit_screen_means(visits), _fit_kept_values(filled))
+    statistics = VisitStatistics(systems, means, _fit_kept_values(filled))
     return project(derive_features(filled, statistics), list(PREPARED_VISITS)), statistics
 
 
@@ -158,12 +160,10 @@ def _with_screen_area(visits: DataFrame) -> DataFrame:
     return visits.withColumn("screen_area", screen_area("device_screen_resolution"))
 
 
-def _fit_brand_systems(visits: DataFrame) -> MeasuredTable:
-    return MeasuredTable.of(group_mode(_brand_desktops(visits), "device_brand", "device_os"))
-
-
-def _fit_screen_means(visits: DataFrame) -> MeasuredTable:
-    return MeasuredTable.of(group_means(_with_screen_area(visits), "screen_area", "device_category"))
+def _fit_tables(visits: DataFrame) -> list[MeasuredTable]:
+    systems = group_mode(_brand_desktops(visits), "device_brand", "device_os")
+    means = group_means(_with_screen_area(visits), "screen_area", "device_category")
+    return run_together(visits.sparkSession, partial(MeasuredTable.of, systems), partial(MeasuredTable.of, means))
 
 
 def _fit_kept_values(filled: DataFrame) -> dict[str, list[str]]:

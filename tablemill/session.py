@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -45,6 +45,16 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def one_ahead[T](spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
+    """Yield the items, none of them None, while the jobs that produce the next one are already running."""
+    produce = inheritable_thread_target(spark)(lambda: next(items, None))
+    with ThreadPoolExecutor(1) as thread:
+        coming = thread.submit(produce)
+        while (item := coming.result()) is not None:
+            coming = thread.submit(produce)
+            yield item
+
+
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that one's jobs use the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as threads:

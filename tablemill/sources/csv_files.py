@@ -127,7 +127,7 @@ def _parse(name: str, kind: str, strict: bool) -> Column:
     value = text.try_cast(kind)
     if kind in ("float", "double"):
         # A cast turns a number that is too large into infinity.
-        value = F.when((F.abs(value) != math.inf) | F.lower(text).contains("inf"), value)
+        value = F.when((F.abs(value) != math.inf) | text.rlike("(?i)inf"), value)
     elif kind == "date":
         # A cast completes a bare year or month to its first day.
         value = F.when(text.rlike(r"\d-\d+-\d"), value)

@@ -18,6 +18,8 @@ from tablemill.sources.schemas import Schema
 # Only an empty field is missing, so an upload gives exactly the rows of the table that it was exported from.
 UPLOAD_FORMAT = CsvFormat(missing_tokens=())
 
+UPLOAD_NAMES = "*.{csv,csv.gz}"
+
 _HEADER_READERS = 16
 
 
@@ -68,7 +70,7 @@ def gate_uploads(spark: SparkSession, folders: Mapping[str, str], schema: Schema
     """
     verdicts = []
     for name, folder in folders.items():
-        uploads = check_headers(spark, files.matching_paths(spark, f"{files.escape_glob(folder)}/*.csv*"), required)
+        uploads = check_headers(spark, files.matching_paths(spark, f"{files.escape_glob(folder)}/{UPLOAD_NAMES}"), required)
         missing = [column for column in required if not uploads or any(column in file.missing for file in uploads)]
         verdicts.append(
             read_accepted(spark, [] if missing else uploads, schema).select(

@@ -26,19 +26,18 @@ def follow_game_rounds(spark: SparkSession, landing: Landing, work_dir: str) ->
     A late round may overturn a match. So each batch takes back what its matches had earned before, and credits what
     they earn now.
     """
-    bitmaps, records = UpsertTable(spark, f"{work_dir}/bitmaps", BITMAPS, list(STRETCH)), standings_table(spark, work_dir)
+    bitmaps = UpsertTable(spark, f"{work_dir}/bitmaps", BITMAPS, list(STRETCH))
+    records = standings_table(spark, work_dir)
 
     def update(changes: DataFrame, batch: int) -> None:
         changed = materialize(changes)
-        bitmaps.upsert(changed, batch)
-        earlier, earned = (
-            standings(score_matches(bitmaps.read(number).join(changed, list(MATCH), "left_semi")), both_sides=True)
-            for number in (batch - 1, batch)
-        )
+        before = materialize(bitmaps.read(batch - 1).join(changed, list(MATCH), "left_semi"))
+        after = before.join(changed, list(STRETCH), "left_anti").unionByName(changed)
+        earlier, earned = (standings(score_matches(rounds), both_sides=True) for rounds in (before, after))
         taken_back = earlier.select("player", *[(-F.col(outcome)).alias(outcome) for outcome in OUTCOMES])
-        so_far = records.read(batch - 1).join(earned, "player", "left_semi")
-        entries = so_far.unionByName(taken_back).unionByName(earned)
+        entries = records.read(batch - 1).join(earned, "player", "left_semi").union(taken_back).union(earned)
         records.upsert(entries.groupBy("player").agg(*[F.sum(outcome).alias(outcome) for outcome in OUTCOMES]), batch)
+        bitmaps.upsert(changed, batch)
 
     writer = round_bitmaps(landing.read(spark, GAME_ROUNDS)).writeStream.outputMode("update").foreachBatch(update)
     return landing.start(spark, writer, work_dir)

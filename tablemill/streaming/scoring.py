@@ -10,7 +10,7 @@ from tablemill.plans.conversion.model import ConversionModel
 from tablemill.plans.sessions.preparation import REQUIRED_COLUMNS
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS, ddl
-from tablemill.sources.uploads import check_headers, read_accepted
+from tablemill.sources.uploads import UPLOAD_NAMES, check_headers, read_accepted
 from tablemill.sources.versions import complete_versions, new_version
 from tablemill.streaming.runner import Landing
 
@@ -40,7 +40,7 @@ def score_arriving_files(spark: SparkSession, landing: Landing, work_dir: str, m
             predictions.write.parquet(f"{folder}/predictions")
             files.write_json(spark, f"{folder}/refused.json", {"refused": refused})
 
-    names = landing.read(spark, _FILE_LISTING, "binaryFile", pathGlobFilter="*.csv*").select("path")
+    names = landing.read(spark, _FILE_LISTING, "binaryFile", pathGlobFilter=UPLOAD_NAMES).select("path")
     return landing.start(spark, names.writeStream.foreachBatch(score), work_dir)
 
 

@@ -84,11 +84,12 @@ def test_the_earliest_best_round_is_kept(spark, medium_dir):
     assert curve[-1].train_loss < curve[0].train_loss
 
 
-def test_the_reloaded_model_scores_raw_visits_like_the_fitted_one(spark, medium_dir, saved):
+def test_the_reloaded_model_scores_raw_visits_like_the_fitted_one(spark, medium_dir, saved, tmp_path):
     path, fit = saved
     without_donor = session_hot_deck_fill(spark, medium_dir).where("NOT refilled").select("session_id")
     fitted = predict(fit.trees, fit.inputs.where("split = 'validation'")).join(without_donor, "session_id").collect()
-    reloaded = {row[0]: row[1] for row in queries.conversion_score_saved_model(spark, medium_dir, model=path).collect()}
+    run = train_and_score(read_table(spark, medium_dir, "web_sessions"), str(tmp_path), model_path=path)
+    reloaded = {row.session_id: row.probability for row in run.predictions.collect()}
     assert len(fitted) > 500 and all(row.probability == reloaded[row.session_id] for row in fitted)
 
 
