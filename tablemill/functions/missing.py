@@ -32,7 +32,7 @@ def nan_to_null(column: Column | str) -> Column:
 def finite_or_null(column: Column | str) -> Column:
     """Null in place of NaN and both infinities."""
     number = as_column(column)
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when((number > -math.inf) & (number < math.inf), number)
 
 
 def any_null(columns: Sequence[str]) -> Column:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 
-# Pictures are transformed in stacks this high, so that NumPy's temporaries stay in the processor's cache.
-STACK_HEIGHT = 64
+_STACK_HEIGHT = 64
 
 
 class Shape(NamedTuple):
@@ -60,6 +59,12 @@ def to_lists(stack: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(stack) + 1, dtype=np.int32) * length, stack.ravel())
 
 
+def in_low_stacks(transform: Callable[..., np.ndarray], stack: np.ndarray, *settings: np.ndarray) -> np.ndarray:
+    """``transform(stack, *settings)``, a few pictures at a time so that its temporaries fit the processor's cache."""
+    parts = [slice(start, start + _STACK_HEIGHT) for start in range(0, len(stack), _STACK_HEIGHT)]
+    return np.concatenate([transform(stack[part], *[values[part] for values in settings]) for part in parts])
+
+
 def map_pictures(
     transform: Callable[..., np.ndarray], result_type: str, shape: Shape, pixels: Column | str, *settings: Column | str
 ) -> Column:
@@ -72,10 +77,8 @@ def map_pictures(
         present = pictures.is_valid().to_numpy(zero_copy_only=False)
         if not present.any():
             return pa.nulls(len(pictures))
-        stack = to_stack(pictures.drop_null(), shape)
-        inputs = [stack, *[column.to_numpy(zero_copy_only=False)[present] for column in columns]]
-        starts = range(0, len(stack), STACK_HEIGHT)
-        results = np.concatenate([transform(*[each[start : start + STACK_HEIGHT] for each in inputs]) for start in starts])
+        values = [column.to_numpy(zero_copy_only=False)[present] for column in columns]
+        results = in_low_stacks(transform, to_stack(pictures.drop_null(), shape), *values)
         column = pa.array([result.tobytes() for result in results]) if result_type == "binary" else to_lists(results)
         return column if present.all() else column.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
@@ -91,8 +94,10 @@ def normalize(
     stack: np.ndarray, means: Sequence[float] = CHANNEL_MEANS, deviations: Sequence[float] = CHANNEL_DEVIATIONS
 ) -> np.ndarray:
     """Channel-first ``float32`` tensors that hold ``(value / 255 - mean) / deviation``."""
-    mean, deviation = (np.reshape(values, (-1, 1, 1)) for values in (means, deviations))
-    return ((stack.transpose(0, 3, 1, 2) / 255 - mean) / deviation).astype(np.float32, order="C")
+    tensors = stack.transpose(0, 3, 1, 2).astype(np.float64, order="C")
+    tensors -= 255 * np.reshape(means, (-1, 1, 1))
+    tensors *= 1 / (255 * np.reshape(deviations, (-1, 1, 1)))
+    return tensors.astype(np.float32)
 
 
 def rotate(stack: np.ndarray, degrees: np.ndarray) -> np.ndarray:
@@ -111,11 +116,16 @@ def rotate(stack: np.ndarray, degrees: np.ndarray) -> np.ndarray:
 
 
 def jitter(stack: np.ndarray, brightness: np.ndarray, hue_shift: np.ndarray, hue_first: np.ndarray) -> np.ndarray:
-    """Scale each RGB picture's brightness, capped at 255, and turn its hue by a share of the circle, in either order."""
-    before, after = (np.where(last, 1, brightness).astype(np.float32).reshape(-1, 1, 1) for last in (hue_first, ~hue_first))
+    """Scale each RGB picture's brightness, up to 255, and turn its hue by a share of the circle, in either order."""
+
+    def per_picture(values: np.ndarray) -> np.ndarray:
+        return values.astype(np.float32).reshape(-1, 1, 1)
+
     planes = np.moveaxis(stack, -1, 0).astype(np.float32, order="C")
-    turned = _turn_hue(np.minimum(planes * before, 255), hue_shift.astype(np.float32).reshape(-1, 1, 1))
-    return np.stack(np.rint(np.minimum(turned * after, 255)).astype(stack.dtype), axis=-1)
+    planes = np.minimum(planes * per_picture(np.where(hue_first, 1, brightness)), 255)
+    planes = _turn_hue(planes, per_picture(hue_shift))
+    planes = np.minimum(planes * per_picture(np.where(hue_first, brightness, 1)), 255)
+    return np.stack(np.rint(planes).astype(stack.dtype), axis=-1)
 
 
 def _turn_hue(planes: np.ndarray, turns: np.ndarray) -> np.ndarray:
@@ -123,8 +133,9 @@ def _turn_hue(planes: np.ndarray, turns: np.ndarray) -> np.ndarray:
     red, green, blue = planes
     value = planes.max(axis=0)
     chroma = value - planes.min(axis=0)
-    scaled = np.where(red == value, green - blue, np.where(green == value, blue - red + 2 * chroma, red - green + 4 * chroma))
-    hue = scaled / np.maximum(chroma, 1e-6) + 6 * turns
+    near_red, near_green, near_blue = green - blue, blue - red + 2 * chroma, red - green + 4 * chroma
+    hue_times_chroma = np.where(red == value, near_red, np.where(green == value, near_green, near_blue))
+    hue = hue_times_chroma / np.maximum(chroma, 1e-6) + 6 * turns
 
     # A channel is at the value within one sixth of its own hue, and falls by the chroma over the next sixth.
     distance = hue - np.float32([0, 2, 4]).reshape(-1, 1, 1, 1)

@@ -1,6 +1,8 @@
 """The small picture classifier that each task of ``training`` improves on its own shard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
@@ -24,7 +26,9 @@ class Network:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, shape: Shape, classes: int, hidden: int, means, deviations, seed: int) -> "Network":
+    def untrained(
+        cls, shape: Shape, classes: int, hidden: int, means: Sequence[float], deviations: Sequence[float], seed: int
+    ) -> Self:
         """A network with small random weights."""
         inputs = (shape.height // 2) * (shape.width // 2)
         count = (inputs + 1) * hidden + (hidden + 1) * classes
@@ -46,13 +50,14 @@ class Network:
         """The class scores for the output of ``features``."""
         return self._forward(features)[1]
 
-    def trained(self, features: np.ndarray, labels: np.ndarray, batch_size: int, rate: float) -> tuple["Network", float]:
+    def trained(self, features: np.ndarray, labels: np.ndarray, batch_size: int, rate: float) -> tuple[Self, float]:
         """The network after one AdamW step per batch, and the summed cross-entropy met on the way."""
         network = replace(self, weights=self.weights.copy())
         weights, total_loss = network.weights, 0.0
         first, second = np.zeros_like(weights), np.zeros_like(weights)
         for step, start in enumerate(range(0, len(labels), batch_size), 1):
-            loss, gradient = network._loss_and_gradient(features[start : start + batch_size], labels[start : start + batch_size])
+            batch = slice(start, start + batch_size)
+            loss, gradient = network._loss_and_gradient(features[batch], labels[batch])
             total_loss += loss
             first += (1 - _FIRST_MEMORY) * (gradient - first)
             second += (1 - _SECOND_MEMORY) * (gradient * gradient - second)

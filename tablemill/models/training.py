@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.draws import DEFAULT_SEED, random_long
-from tablemill.functions.pixels import STACK_HEIGHT, Shape, jitter, rotate, to_stack
+from tablemill.functions.pixels import Shape, in_low_stacks, jitter, rotate, to_stack
 from tablemill.models.network import Network
 from tablemill.operators.images import jitter_draws, rotation_draws
 from tablemill.operators.sampling import BATCH_SIZE, epoch_order
+from tablemill.sources.files import matching_paths
 from tablemill.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
 _COPY = "images bigint, loss double, weights binary"
+_DRAWS = ("angle", "brightness", "hue_shift", "hue_first")
 
 
 @dataclass(frozen=True)
@@ -55,16 +57,20 @@ def train_epochs(
 
     Raises ``FloatingPointError`` as soon as the loss is no longer a finite number.
     """
-    waves = _deal_waves(pictures, key, settings)
-    if not waves:
+    spark, count = pictures.sparkSession, pictures.count()
+    if not count:
         logger.warning("There are no training pictures, so the network stays untrained")
+    cores = settings.shards or spark.sparkContext.defaultParallelism
+    shards = max(1, min(cores, count // settings.min_shard_images))
+    wave_count = max(1, math.ceil(count / (shards * settings.max_shard_images)))
+    rows = pictures.select(key, "label", "pixels")
+    waves = _deal_waves(rows, key, wave_count, shards, settings.seed)
+
     wave_order = random.Random(settings.seed)
     for epoch in range(1, settings.epochs + 1):
-        for wave, shards in wave_order.sample(waves, len(waves)):
-            ordered = wave.sortWithinPartitions(epoch_order(key, F.lit(epoch), settings.seed), key)
-            if settings.augment:
-                ordered = ordered.withColumns(rotation_draws(key, settings.seed, epoch) | jitter_draws(key, settings.seed, epoch))
-            copies = ordered.mapInArrow(partial(_train_shard, network, shape, settings), _COPY)
+        for folder in wave_order.sample(waves, len(waves)):
+            wave = _in_epoch(spark.read.schema(rows.schema).parquet(folder), key, epoch, settings)
+            copies = wave.mapInArrow(partial(_train_shard, network, shape, settings), _COPY)
             if shards > settings.max_collected:
                 group = F.pmod(F.xxhash64("weights"), F.lit(settings.max_collected))
                 copies = copies.groupBy(group).applyInArrow(_average, _COPY)
@@ -76,44 +82,43 @@ def train_epochs(
         yield network
 
 
-def _deal_waves(pictures: DataFrame, key: str, settings: TrainingSettings) -> list[tuple[DataFrame, int]]:
-    """Store the pictures with a folder per wave and a file per shard, so that no epoch has to shuffle them."""
-    spark, count = pictures.sparkSession, pictures.count()
-    if not count:
-        return []
-    cores = settings.shards or spark.sparkContext.defaultParallelism
-    shards = max(1, min(cores, count // settings.min_shard_images))
-    waves = math.ceil(count / (shards * settings.max_shard_images))
+def _deal_waves(rows: DataFrame, key: str, waves: int, shards: int, seed: int) -> list[str]:
+    """Store the rows with a folder per wave and in it a file per shard, so that no epoch has to shuffle them."""
+    shard = F.pmod(random_long("shard", seed, key), F.lit(shards)).cast("int")
+    wave = F.pmod(random_long("wave", seed, key), F.lit(waves))
+    folder = scratch_path(rows.sparkSession, "training-waves")
+    rows.repartitionById(shards, shard).withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
+    return matching_paths(rows.sparkSession, f"{folder}/wave=*")
 
-    rows = pictures.select(key, "label", "pixels")
-    shard = F.pmod(random_long("shard", settings.seed, key), F.lit(waves * shards)).cast("int")
-    folder = scratch_path(spark, "training-waves")
-    rows.repartitionById(waves * shards, shard).withColumn("wave", F.pmod(shard, F.lit(waves))).write.parquet(folder, partitionBy="wave")
-    stored = spark.read.schema(f"{rows.schema.toDDL()}, wave int").parquet(folder)
-    return [(stored.where(F.col("wave") == wave), shards) for wave in range(waves)]
+
+def _in_epoch(wave: DataFrame, key: str, epoch: int, settings: TrainingSettings) -> DataFrame:
+    """Each shard in that epoch's order, with that epoch's augmentation draws."""
+    ordered = wave.sortWithinPartitions(epoch_order(key, F.lit(epoch), settings.seed), key)
+    if not settings.augment:
+        return ordered
+    return ordered.withColumns(rotation_draws(key, settings.seed, epoch) | jitter_draws(key, settings.seed, epoch))
 
 
 def _train_shard(
     network: Network, shape: Shape, settings: TrainingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    features, labels = [], []
-    for batch in batches:
-        for start in range(0, len(batch), STACK_HEIGHT):
-            rows = batch.slice(start, STACK_HEIGHT)
-            stack = to_stack(rows["pixels"], shape)
-            if settings.augment:
-                angle, *colours = (np.asarray(rows[name]) for name in ("angle", "brightness", "hue_shift", "hue_first"))
-                stack = jitter(rotate(stack, angle), *colours)
-            features.append(network.features(stack))
-            labels.append(np.asarray(rows["label"]))
-    if labels:
-        targets = np.concatenate(labels)
-        trained, loss = network.trained(np.concatenate(features), targets, settings.batch_size, settings.rate)
-        yield pa.record_batch({"images": [len(targets)], "loss": [loss], "weights": [trained.weights.tobytes()]})
+    def features_of(stack: np.ndarray, *draws: np.ndarray) -> np.ndarray:
+        if draws:
+            angle, brightness, hue_shift, hue_first = draws
+            stack = jitter(rotate(stack, angle), brightness, hue_shift, hue_first)
+        return network.features(stack)
+
+    if parts := list(batches):
+        shard = pa.concat_batches(parts)
+        draws = [np.asarray(shard[name]) for name in _DRAWS] if settings.augment else []
+        features = in_low_stacks(features_of, to_stack(shard["pixels"], shape), *draws)
+        trained, loss = network.trained(features, np.asarray(shard["label"]), settings.batch_size, settings.rate)
+        yield pa.record_batch({"images": [len(shard)], "loss": [loss], "weights": [trained.weights.tobytes()]})
 
 
 def _average(copies: pa.Table) -> pa.Table:
     """One copy in place of many, each weighted by its pictures. Sorting fixes the order of the additions."""
     rows = copies.sort_by("weights").to_pydict()
-    mean = np.average([np.frombuffer(weights, np.float32) for weights in rows["weights"]], 0, rows["images"])
-    return pa.table({"images": [sum(rows["images"])], "loss": [sum(rows["loss"])], "weights": [mean.astype(np.float32).tobytes()]})
+    weights = [np.frombuffer(content, np.float32) for content in rows["weights"]]
+    mean = np.average(weights, axis=0, weights=rows["images"]).astype(np.float32)
+    return pa.table({"images": [sum(rows["images"])], "loss": [sum(rows["loss"])], "weights": [mean.tobytes()]})

@@ -13,6 +13,7 @@ from tablemill.functions.columns import as_column
 from tablemill.operators.frequencies import commonest
 from tablemill.operators.joins import MeasuredTable, lookup
 from tablemill.operators.ranking import Ranking
+from tablemill.session import local_table
 from tablemill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
@@ -56,8 +57,7 @@ def exact_median(rows: DataFrame, column: str, weight: str | None = None) -> flo
 def median_pivot(rows: DataFrame, index: str, across: str, titles: Mapping[str, str], column: str) -> DataFrame:
     """Exact medians with a row per ``index`` value and a column per ``across`` value named in ``titles``."""
     medians = median_by_group(rows, [index, across], column)
-    cells = [F.max(F.when(F.col(across) == value, F.col("median_value"))).alias(title) for value, title in titles.items()]
-    return medians.groupBy(index).agg(*cells)
+    return medians.groupBy(index).pivot(across, list(titles)).max("median_value").toDF(index, *titles.values())
 
 
 def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str], rank_error: float = 1e-4) -> DataFrame:
@@ -67,9 +67,10 @@ def approximate_quartiles(rows: DataFrame, column: str, by: Sequence[str], rank_
     return rows.dropna(subset=column).groupBy(*by).agg(F.count("*").alias("value_count"), *quartiles)
 
 
-def stack_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def stack_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(measure, value)`` row per cell, with values as doubles."""
-    return rows.select([as_column(name).cast("double").alias(name) for name in columns]).unpivot([], None, "measure", "value")
+    numbers = [as_column(name).cast("double").alias(name) for name in columns]
+    return rows.select(*keep, *numbers).unpivot(list(keep), None, "measure", "value")
 
 
 def describe_numbers(rows: DataFrame, columns: Sequence[str], above: float | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], above: float | Non
         commonest("_value", "_rows").alias("mode_value"),
         F.sum(F.when(value > above, repeats)).alias("count_above"),
     )
-    measures = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("measure"))
+    measures = local_table(rows.sparkSession, [(name,) for name in columns], "measure string")
     described = measures.join(summary, "measure", "left").fillna({"value_count": 0, "count_above": 0})
     return described.drop("count_above") if above is None else described
 
@@ -106,9 +107,8 @@ def histogram(
     group = F.struct(*by, F.lit(bins).alias("_bins")).alias("_group")
     counts = materialize(_count_values(rows, column, by, weight).select(group, "_value", "_rows"))
     margin = F.when(F.min("_value") == F.max("_value"), 0.5).otherwise(0.0)
-    ranges = MeasuredTable.of(
-        counts.groupBy("_group").agg((F.min("_value") - margin).alias("_low"), (F.max("_value") + margin).alias("_high"))
-    )
+    ends = (F.min("_value") - margin).alias("_low"), (F.max("_value") + margin).alias("_high")
+    ranges = MeasuredTable.of(counts.groupBy("_group").agg(*ends))
 
     size, low, span = F.col("_group._bins"), F.col("_low"), F.col("_high") - F.col("_low")
     own_bin = F.least(F.floor(F.try_divide(size * (F.col("_value") - low), span)), size - 1).cast("int")
@@ -142,6 +142,7 @@ def _box_figures() -> list[Column]:
 def _quantile(share: float) -> Column:
     """Aggregate over ranked values: linear interpolation at the zero-based place ``share * (n - 1)``."""
     place = share * (F.col("_rows_total") - 1)
-    below, above = (F.max(F.when(F.col("_rows_before") <= end(place), F.col("_value"))) for end in (F.floor, F.ceil))
+    below = F.max(F.when(F.col("_rows_before") <= F.floor(place), F.col("_value")))
+    above = F.max(F.when(F.col("_rows_before") <= F.ceil(place), F.col("_value")))
     fraction = F.max(place - F.floor(place))
     return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)

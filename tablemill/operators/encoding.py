@@ -63,16 +63,17 @@ class TargetEncoding:
         encoded = F.col("encoded")
         if in_training is not None:
             encoded = F.when(in_training, F.get("encoded_without_part", _part(key))).otherwise(encoded)
+        result = rows
         for feature in self.features:
             rates = self.table.rows.where(F.col("feature") == feature).select(
                 F.col("category").alias(feature), "encoded", "encoded_without_part"
             )
-            rows = (
-                lookup(rows, self.table.part(rates), [feature], spread_by=[key])
+            result = (
+                lookup(result, self.table.part(rates), [feature], spread_by=[key], key_source=rows)
                 .withColumn(feature, F.coalesce(encoded, F.lit(self.overall_rate)))
                 .drop("encoded", "encoded_without_part")
             )
-        return rows
+        return result
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """The counts and the encoding of every category of ``rows``, seen in training or not."""

@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,9 @@ from tablemill.session import shuffle_partitions
 from tablemill.sources import files
 from tablemill.sources.scratch import materialize
 
+# The session setting for the largest measured table that is broadcast, in bytes, and its default.
+BROADCAST_SETTING, _BROADCAST_BYTES = "spark.tablemill.maxBroadcastBytes", 32 * 2**20
+
 _REPEAT_CHUNK = 100_000
 _DESCRIPTION = "_table.json"
 
@@ -52,8 +54,8 @@ class MeasuredTable:
 
     @property
     def broadcastable(self) -> bool:
-        """Whether the rows fit within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-        return self.size <= _broadcast_limit(self.rows.sparkSession)
+        """Whether the rows are within the session's size limit for a broadcast."""
+        return self.size <= int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
 def lookup(
@@ -62,6 +64,7 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "left",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a computed table with one row per key, as a ``left`` or ``inner`` join.
 
@@ -71,18 +74,24 @@ def lookup(
     measured = table if isinstance(table, MeasuredTable) else MeasuredTable.of(table)
     if measured.broadcastable:
         return facts.join(F.broadcast(measured.rows), list(keys), how)
-    return salted_join(facts, measured.rows, keys, spread_by, how)
+    return salted_join(facts, measured.rows, keys, spread_by, how, key_source)
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """A ``left`` or ``inner`` shuffle join that cuts each hot key of ``facts`` into task-sized pieces.
 
     ``spread_by`` names columns that vary within a key; their hash picks a row's piece, the same on every retry.
     Only the table rows of hot keys are copied, once per piece. Null keys match nothing, but are spread too.
+    Hot keys are counted in ``key_source`` if it is given: the facts before any costly joins that kept their keys.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
+    hot = F.broadcast(_hot_keys(facts if key_source is None else key_source, keys))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
         # Equal numbers of different widths hash differently, so both sides are hashed as the facts' types.
@@ -139,9 +148,3 @@ def _field_size(field: StructField) -> Column:
     value = as_column(field.name)
     content = value if isinstance(field.dataType, BinaryType) else value.cast("string")
     return F.coalesce(F.octet_length(content).cast("long"), F.lit(0)) + 16
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.missing import nan_to_null
 from tablemill.functions.numbers import wide_integer
 from tablemill.functions.scores import argmax_class, cross_entropy
+from tablemill.operators.distributions import stack_numbers
 from tablemill.operators.ranking import Ranking
 from tablemill.operators.sampling import BATCH_SIZE
 from tablemill.session import local_table
@@ -28,7 +29,8 @@ def roc_auc(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) ->
 
 def roc_auc_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """``roc_auc`` for rows that already hold the ``class_counts`` of each distinct score."""
-    return Ranking.sorted(counts, [score], by, weights=["negatives"]).running_totals().groupBy(*by).agg(*_area_figures())
+    ranking = Ranking.sorted(counts, [score], by, weights=["negatives"])
+    return ranking.running_totals().groupBy(*by).agg(*_area_figures())
 
 
 def class_counts(label: str) -> list[Column]:
@@ -43,7 +45,7 @@ def approximate_roc_auc(rows: DataFrame, scores: Sequence[str], label: str, erro
     each by a half, which bounds the error. A column that is too crowded for that bound is measured exactly instead.
     """
     score = F.col("score")
-    values = rows.select(label, *[F.col(name).cast("double") for name in scores]).unpivot(label, None, "feature", "score")
+    values = stack_numbers(rows, scores, keep=[label]).toDF(label, "feature", "score")
     own_bin = F.signum(score) * F.floor(F.log1p(F.abs(score)) * _LOG_BINS)
     # Beyond 2 ** 53, different whole numbers can be the same double.
     unequal = (F.min(score) < F.max(score)) | (F.abs(F.max(score)) >= 2**53)

@@ -9,6 +9,7 @@ from tablemill.functions.columns import as_column
 from tablemill.functions.missing import finite_or_null
 from tablemill.functions.numbers import rounded_ratio, wide_integer
 from tablemill.operators.frequencies import commonest, value_counts
+from tablemill.session import local_table
 
 # 2 ** 14 registers give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
@@ -50,7 +51,7 @@ def estimated_distinct_profile(rows: DataFrame) -> DataFrame:
 
 def describe_text(rows: DataFrame) -> DataFrame:
     """Each column's present, null and distinct values, and its ``top_value`` as text with its ``top_rows``."""
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    names = local_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
     # The bare names keep every column in the profile of an empty table.
     counts = value_counts(rows, rows.columns).unionByName(names.withColumn("rows", F.lit(0)), allowMissingColumns=True)
     present = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
@@ -86,8 +87,8 @@ def target_correlation(rows: DataFrame, columns: Sequence[str], target: str) ->
     """
 
     def figures(name: str) -> dict[str, Column]:
-        both = [finite_or_null(as_column(side).cast("double")) for side in (name, target)]
-        x, y = (F.when(both[0].isNotNull() & both[1].isNotNull(), side) for side in both)
+        paired = finite_or_null(name).isNotNull() & finite_or_null(target).isNotNull()
+        x, y = F.when(paired, as_column(name)), F.when(paired, as_column(target))
         varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
         return {"pairs": F.count(x), "correlation": F.when(varying, correlation)}

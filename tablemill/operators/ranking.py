@@ -25,25 +25,12 @@ PlaceRange = tuple[Column | int, Column | int]
 class Ranking:
     """Rows in an order that is unique within each group of the ``by`` columns. Made by ``sorted`` or ``shuffled``."""
 
-    def __init__(self, blocked: DataFrame, order: Sequence[Column | str], by: Sequence[str], weights: Sequence[str] = ()):
+    def __init__(
+        self, blocked: DataFrame, order: Sequence[Column | str], by: Sequence[str], weights: Sequence[str] = ()
+    ):
         self._blocked, self._order, self._by, self._weights = blocked, order, by, weights
         self._within_block = Window.partitionBy("_block", *by).orderBy(*order)
-
-        blocks = Window.partitionBy("_group").orderBy("_block")
-        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = blocked.groupBy("_group", "_block").agg(F.count("*").alias("_size"), *[F.sum(w).alias(w) for w in weights])
-        self._offsets = MeasuredTable.of(
-            sums.select(
-                "_group",
-                "_block",
-                "_size",
-                F.zeroifnull(F.sum("_size").over(earlier)).alias("place"),
-                F.sum("_size").over(every).alias("group_size"),
-                *[F.zeroifnull(F.sum(weight).over(earlier)).alias(f"{weight}_before") for weight in weights],
-                *[F.sum(weight).over(every).alias(f"{weight}_total") for weight in weights],
-            )
-        )
+        self._offsets = MeasuredTable.of(_block_offsets(blocked, weights))
 
     @classmethod
     def sorted(
@@ -89,5 +76,23 @@ def _with_blocks(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame
     return rows.withColumns({"_group": F.struct(*by, F.lit(True).alias("_any")), "_block": block})
 
 
+def _block_offsets(blocked: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Per group and block: its ``_size``, the ``place`` of its first row, and the sums before it and over the group."""
+    blocks = Window.partitionBy("_group").orderBy("_block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_sums = [F.sum(weight).alias(weight) for weight in weights]
+    per_block = blocked.groupBy("_group", "_block").agg(F.count("*").alias("_size"), *own_sums)
+    return per_block.select(
+        "_group",
+        "_block",
+        "_size",
+        F.zeroifnull(F.sum("_size").over(earlier)).alias("place"),
+        F.sum("_size").over(every).alias("group_size"),
+        *[F.zeroifnull(F.sum(weight).over(earlier)).alias(f"{weight}_before") for weight in weights],
+        *[F.sum(weight).over(every).alias(f"{weight}_total") for weight in weights],
+    )
+
+
 def _overlaps(ranges: Sequence[PlaceRange], first: Column, last: Column) -> Column:
     return reduce(or_, [(first <= high) & (last >= low) for low, high in ranges] or [F.lit(True)])

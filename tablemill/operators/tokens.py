@@ -17,7 +17,7 @@ PLAN_TOKENS = 500
 
 
 def token_vocabulary(rows: DataFrame, columns: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
-    """Each ``token`` of each ``column_name``, with its ``token_index`` in sorted order and the ``rows`` that hold it."""
+    """Each ``token`` of each ``column_name``, its ``token_index`` in sorted order, and the ``rows`` that hold it."""
     counts = (
         value_counts(rows, columns)
         .withColumn("token", F.explode(_distinct_tokens("value", separator)))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablemill.models.boosting import predict
 from tablemill.operators.encoding import TargetEncoding
+from tablemill.parallel import run_together
 from tablemill.plans.sessions.preparation import KEY, VisitStatistics, prepare_new_sessions
-from tablemill.session import run_together
 from tablemill.sources import files
 from tablemill.sources.versions import current_version, new_version
 
@@ -34,7 +34,8 @@ _MISSING_NUMBER = -1
 def encode_features(visits: DataFrame, encoding: TargetEncoding, in_training: Column | None = None) -> DataFrame:
     """Add ``features``: one vector of the nine encoded and the six numeric features."""
     encoded = encoding.apply(visits, KEY, in_training).fillna(_MISSING_NUMBER, list(NUMERIC_FEATURES))
-    return VectorAssembler(inputCols=[*CATEGORICAL_FEATURES, *NUMERIC_FEATURES], outputCol="features").transform(encoded)
+    assembler = VectorAssembler(inputCols=[*CATEGORICAL_FEATURES, *NUMERIC_FEATURES], outputCol="features")
+    return assembler.transform(encoded)
 
 
 @dataclass(frozen=True)

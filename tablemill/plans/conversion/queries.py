@@ -26,7 +26,7 @@ SHORT_TRAINING = BoostingSettings(max_rounds=10)
 def conversion_train_and_score(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = SHORT_TRAINING
 ) -> DataFrame:
-    """Cross-validate, train and save the model, then score every visit with it. Writes ``model`` and ``predictions``."""
+    """Cross-validate, train and save the model, then score every visit. Writes ``model`` and ``predictions``."""
     output = output or scratch_path(spark, "conversion")
     training_set, statistics = _training_set(spark, data_dir)
     run = train_and_score(

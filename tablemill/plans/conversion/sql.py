@@ -16,6 +16,7 @@ SELECT feature, coalesce(cell, 'NaN') AS category, count(*) FILTER (fold = 1) AS
        count(*) FILTER (fold = 1 AND target = 1) AS train_positives,
        (train_positives + 50 * (SELECT avg(target) FROM visits WHERE fold = 1)) / (train_rows + 50) AS encoded
 FROM visits UNPIVOT INCLUDE NULLS (cell FOR feature IN (
-    utm_medium, utm_source, utm_campaign, utm_adcontent, device_os, device_brand, device_browser, geo_country, geo_city))
+    utm_medium, utm_source, utm_campaign, utm_adcontent, device_os, device_brand, device_browser, geo_country, geo_city
+))
 GROUP BY 1, 2
 """

@@ -15,9 +15,9 @@ from tablemill.operators.encoding import TargetEncoding
 from tablemill.operators.filters import require_columns
 from tablemill.operators.metrics import class_counts, roc_auc
 from tablemill.operators.sampling import TRAIN, VALIDATION, stratified_folds, stratified_split
+from tablemill.parallel import run_together
 from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, ConversionModel, encode_features
 from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS, VisitStatistics, count_device_pairs
-from tablemill.session import run_together
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.scratch import materialize, scratch_path
 
@@ -84,14 +84,16 @@ def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: i
     """Validate on each unshuffled stratified fold, with encodings, weights and trees from the others."""
     positives, negatives = training_set.agg(*class_counts(LABEL)).collect()[0]
     if min(positives, negatives) < folds:
-        raise ValueError(f"{folds} folds need {folds} visits of each class, but {positives} converted and {negatives} did not")
+        raise ValueError(
+            f"{folds} folds need {folds} visits of each class, but {positives} converted and {negatives} did not"
+        )
     visits = stratified_folds(training_set, LABEL, KEY, folds)
 
     def validate(fold: int) -> FoldScore:
         held_out = F.col("fold") == fold
         fit = fit_on_split(visits.withColumn("split", F.when(held_out, VALIDATION).otherwise(TRAIN)), settings)
-        trained_on = fit.encoding.rows
-        return FoldScore(fold, trained_on, positives + negatives - trained_on, fit.positive_weight, fit.validation_auc())
+        validated_on = positives + negatives - fit.encoding.rows
+        return FoldScore(fold, fit.encoding.rows, validated_on, fit.positive_weight, fit.validation_auc())
 
     return run_together(visits.sparkSession, *[partial(validate, fold) for fold in range(1, folds + 1)])
 

@@ -18,16 +18,26 @@ def round_bitmaps(rounds: DataFrame) -> DataFrame:
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("step", F.lit(64)))
     outcome = round_outcome("left_move", "right_move")
-    kinds = {"seen": F.lit(True), "void": ~is_played("left_move", "right_move"), "won": outcome > 0, "lost": outcome < 0}
-    bitmaps = [F.bit_or(F.when(of_kind, bit).otherwise(0)).alias(name) for name, of_kind in kinds.items()]
-    return rounds.groupBy(*MATCH, F.shiftright("step", 6).alias("stretch")).agg(*bitmaps)
+
+    def bitmap(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, bit).otherwise(0))
+
+    return rounds.groupBy(*MATCH, F.shiftright("step", 6).alias("stretch")).agg(
+        F.bit_or(bit).alias("seen"),
+        bitmap(~is_played("left_move", "right_move")).alias("void"),
+        bitmap(outcome > 0).alias("won"),
+        bitmap(outcome < 0).alias("lost"),
+    )
 
 
 def score_matches(bitmaps: DataFrame) -> DataFrame:
     """From ``round_bitmaps``, each match's ``rounds``, ``void_rounds``, ``left_score`` and ``right_score``."""
-    seen, void, won, lost = (F.sum(F.bit_count(name)) for name in ("seen", "void", "won", "lost"))
+    left_score = F.sum(F.bit_count("won") - F.bit_count("lost"))
     return bitmaps.groupBy(*MATCH).agg(
-        seen.alias("rounds"), void.alias("void_rounds"), (won - lost).alias("left_score"), (lost - won).alias("right_score")
+        F.sum(F.bit_count("seen")).alias("rounds"),
+        F.sum(F.bit_count("void")).alias("void_rounds"),
+        left_score.alias("left_score"),
+        (-left_score).alias("right_score"),
     )
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from tablemill.operators.joins import attach_predictions
 from tablemill.operators.metrics import accuracy, epoch_metrics, judge_scores
 from tablemill.operators.sampling import TRAIN, VALIDATION, ordered_batches, stratified_split
 from tablemill.operators.sequences import best_so_far
-from tablemill.session import one_ahead
+from tablemill.parallel import one_ahead
+from tablemill.session import local_table
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.scratch import materialize
 
@@ -107,8 +109,8 @@ def learning_curves(pictures: DataFrame, task: PictureTask) -> DataFrame:
     labelled = pictures.where(F.col("split").isin(TRAIN, VALIDATION))
     measured = measure_checkpoints(_score_checkpoints(labelled, checkpoints, task), by=("split",))
 
-    epochs = pictures.sparkSession.range(1, len(checkpoints) + 1, numPartitions=1)
-    grid = epochs.select(F.col("id").cast("int").alias("epoch"), F.explode(F.lit([TRAIN, VALIDATION])).alias("split"))
+    points = product(range(1, len(checkpoints) + 1), (TRAIN, VALIDATION))
+    grid = local_table(pictures.sparkSession, points, "epoch int, split string")
     return grid.join(measured, ["epoch", "split"], "left").fillna({"images": 0})
 
 
@@ -119,7 +121,7 @@ def measure_checkpoints(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFram
 
 
 def select_checkpoint(scored: DataFrame) -> DataFrame:
-    """Each epoch's ``loss`` and ``accuracy``, whether it ``improved`` on all before it, and whether it is ``selected``."""
+    """Each epoch's ``loss`` and ``accuracy``, whether it ``improved`` on the best, and whether it is ``selected``."""
     return best_so_far(measure_checkpoints(scored).drop("images"), "epoch", "accuracy")
 
 

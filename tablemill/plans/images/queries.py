@@ -1,6 +1,6 @@
 """Jobs over ``grey_images`` and ``colour_images``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.pixels import is_complete
@@ -8,6 +8,7 @@ from tablemill.models.inference import persist_model
 from tablemill.operators.filters import drop_last, is_last
 from tablemill.operators.images import jitter_images, normalize_images, pixels_to_image, rotate_images
 from tablemill.operators.sampling import ordered_batches, shuffled_batches
+from tablemill.parallel import use_all_cores
 from tablemill.plans.images.classification import (
     COLOUR,
     GREY,
@@ -18,7 +19,6 @@ from tablemill.plans.images.classification import (
     train_image_classifier,
     train_keeping_best,
 )
-from tablemill.session import use_all_cores
 from tablemill.sources.schemas import GREY_PIXEL_COLUMNS
 from tablemill.sources.scratch import scratch_path
 from tablemill.sources.tables import read_table
@@ -52,17 +52,17 @@ def colour_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches of 16 grey pictures: a fresh shuffle of the labelled ones per epoch, and the others in order as epoch 0."""
+    """Batches of 16 grey pictures: the labelled ones reshuffled for each epoch, the others in order as epoch 0."""
     images = read_table(spark, data_dir, "grey_images", [KEY, "label"])
-    training = shuffled_batches(images.where(F.col("label").isNotNull()).select(KEY), KEY, GREY.training.epochs)
-    prediction = ordered_batches(images.where(F.col("label").isNull()).select(KEY), KEY)
+    training = shuffled_batches(images.where(_is_labelled()).select(KEY), KEY, GREY.training.epochs)
+    prediction = ordered_batches(images.where(~_is_labelled()).select(KEY), KEY)
     return training.unionByName(prediction.withColumn("epoch", F.lit(0)))
 
 
 def grey_image_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete grey pictures as one array each. The last labelled row goes, as it may be cut off in delivery."""
     wide = read_table(spark, data_dir, "grey_images")
-    kept = drop_last(wide, KEY, among=F.col("label").isNotNull())
+    kept = drop_last(wide, KEY, among=_is_labelled())
     packed = pixels_to_image(kept, GREY_PIXEL_COLUMNS, GREY.shape, complete_only=True)
     return packed.withColumn("pixels", F.col("pixels").cast("array<float>"))
 
@@ -74,16 +74,20 @@ def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_rotate(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
     """The complete colour pictures, with the labelled ones turned as training turns them in that epoch."""
-    turned = rotate_images(_complete_colour(spark, data_dir), COLOUR.shape, KEY, F.col("label").isNotNull(), epoch=epoch)
+    turned = rotate_images(_complete_colour(spark, data_dir), COLOUR.shape, KEY, only=_is_labelled(), epoch=epoch)
     return turned.select(KEY, "label", "angle", "pixels")
 
 
 def image_colour_jitter(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
     """The complete colour pictures, with the labelled ones recoloured as training recolours them in that epoch."""
-    changed = jitter_images(_complete_colour(spark, data_dir), COLOUR.shape, KEY, F.col("label").isNotNull(), epoch=epoch)
+    changed = jitter_images(_complete_colour(spark, data_dir), COLOUR.shape, KEY, only=_is_labelled(), epoch=epoch)
     return changed.select(KEY, "label", "brightness", "hue_shift", "hue_first", "pixels")
 
 
+def _is_labelled() -> Column:
+    return F.col("label").isNotNull()
+
+
 def _colour(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "colour_images"), KEY)
 
@@ -99,5 +103,5 @@ def _split_colour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split_grey(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = pixels_to_image(read_table(spark, data_dir, "grey_images"), GREY_PIXEL_COLUMNS, GREY.shape)
-    usable = F.when(~is_last(packed, KEY, among=F.col("label").isNotNull()), F.col("pixels"))
+    usable = F.when(~is_last(packed, KEY, among=_is_labelled()), F.col("pixels"))
     return split_pictures(packed.withColumn("pixels", usable), GREY)

@@ -73,7 +73,8 @@ SELECT test_part, watched_before, count(*) AS answers, count(DISTINCT user_id) A
        count(*) FILTER (answered_correctly = 1) AS correct, correct / answers AS correct_rate
 FROM (
     SELECT a.*, EXISTS (
-        FROM ({_VIEWINGS}) v WHERE v.user_id = a.user_id AND v.test_part = a.test_part AND v.timestamp_ms < a.timestamp_ms
+        FROM ({_VIEWINGS}) v
+        WHERE v.user_id = a.user_id AND v.test_part = a.test_part AND v.timestamp_ms < a.timestamp_ms
     ) AS watched_before
     FROM ({_ANSWERS}) a WHERE a.test_part IS NOT NULL
 )

@@ -30,7 +30,7 @@ SELECT resume_id,
             ELSE 'другие' END AS city,
        NOT regexp_matches(place, 'не готова? к переезду') AS relocation,
        contains(place, 'командировка') AND NOT regexp_matches(place, 'не готова? к командировкам') AS travel
-FROM (SELECT resume_id, coalesce(location_raw, '') AS place, regexp_extract(place, '[^[:space:]]+') AS word FROM resumes)
+FROM (SELECT *, coalesce(location_raw, '') AS place, regexp_extract(place, '[^[:space:]]+') AS word FROM resumes)
 """
 
 RESUME_SALARY_RUB = r"""
@@ -75,7 +75,8 @@ SELECT resume_id, education, gender, age, experience_months, city, relocation, t
        CASE WHEN last_employer NOT IN ('', 'NA', 'NaN', 'null') THEN last_employer END AS last_employer,
        CASE WHEN last_position NOT IN ('', 'NA', 'NaN', 'null') THEN last_position END AS last_position
 FROM (
-    SELECT *, string_split(coalesce(employment, ''), ', ') AS kinds, string_split(coalesce(schedule, ''), ', ') AS shifts
+    SELECT *, string_split(coalesce(employment, ''), ', ') AS kinds,
+           string_split(coalesce(schedule, ''), ', ') AS shifts
     FROM resumes
 )
 JOIN ({RESUME_PERSON_FIELDS}) USING (resume_id)
@@ -135,7 +136,8 @@ SELECT resume_id,
        [list_contains(string_split(coalesce(employment, ''), ', '), kind)::INT FOR kind IN kinds] AS employment_flags,
        [list_contains(string_split(coalesce(schedule, ''), ', '), shift)::INT FOR shift IN shifts] AS schedule_flags
 FROM (
-    SELECT *, (SELECT coalesce(list(token ORDER BY token), []) FROM vocabulary WHERE column_name = 'employment') AS kinds,
+    SELECT *,
+           (SELECT coalesce(list(token ORDER BY token), []) FROM vocabulary WHERE column_name = 'employment') AS kinds,
            (SELECT coalesce(list(token ORDER BY token), []) FROM vocabulary WHERE column_name = 'schedule') AS shifts
     FROM resumes
 )

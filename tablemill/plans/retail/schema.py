@@ -13,7 +13,7 @@ from tablemill.functions.columns import quoted, translate_values
 from tablemill.operators.frequencies import value_counts
 from tablemill.operators.integrity import foreign_key_orphans, primary_key_violations, unambiguous_rows
 from tablemill.operators.joins import lookup
-from tablemill.session import run_together
+from tablemill.parallel import run_together
 from tablemill.sources.schemas import Schema, ddl
 from tablemill.sources.scratch import materialize
 from tablemill.sources.versions import new_version
@@ -206,12 +206,12 @@ def denormalize_retail(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def with_parents(name: str, rows: DataFrame) -> DataFrame:
-        own_columns = rows.columns
+        joined = rows
         for child, key, parent in FOREIGN_KEYS:
             if child == name:
                 parents = with_parents(parent, unambiguous_rows(tables[parent], key))
-                rows = lookup(rows, parents, [key], spread_by=own_columns)
-        return rows
+                joined = lookup(joined, parents, [key], spread_by=rows.columns, key_source=rows)
+        return joined
 
     return with_parents("transactions", tables["transactions"])
 

@@ -52,7 +52,8 @@ WITH all_transactions AS (
 ),
 all_products AS (
     SELECT DISTINCT product_id, brand, product_line, product_class, product_size, list_price, standard_cost,
-           greatest(length(brand), length(product_line), length(product_class), length(product_size), 0) > 20 AS rejected
+           greatest(length(brand), length(product_line), length(product_class), length(product_size), 0) > 20
+               AS rejected
     FROM retail_transactions
     WHERE coalesce(brand, product_line, product_class, product_size) IS NOT NULL
        OR coalesce(product_id, list_price, standard_cost) IS NOT NULL

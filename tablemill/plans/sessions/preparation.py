@@ -16,7 +16,7 @@ from tablemill.operators.frequencies import group_counts, group_mode, keep_value
 from tablemill.operators.imputation import fill_by_group_mode, fill_from_frequencies, hot_deck_fill
 from tablemill.operators.joins import MeasuredTable
 from tablemill.operators.scaling import group_means, ratio_to_group_mean
-from tablemill.session import run_together
+from tablemill.parallel import run_together
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS
 

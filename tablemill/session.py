@@ -1,10 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,11 +16,16 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs with many stages reuse generated code, if it stays cached and every stage loads it the same way.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """The running session, or else a new one. Without ``master``, the one given to ``spark-submit`` applies."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tablemill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -37,26 +40,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     values = list(zip(*rows)) or [()] * len(schema)
     return spark.createDataFrame(pa.table(list(map(pa.array, values)), names=schema.names), schema)
-
-
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores before heavy work per row, unless its files already give enough tasks."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
-def one_ahead[T](spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
-    """Yield the items, none of them None, while the jobs that produce the next one are already running."""
-    produce = inheritable_thread_target(spark)(lambda: next(items, None))
-    with ThreadPoolExecutor(1) as thread:
-        coming = thread.submit(produce)
-        while (item := coming.result()) is not None:
-            coming = thread.submit(produce)
-            yield item
-
-
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps side by side, so that one's jobs use the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

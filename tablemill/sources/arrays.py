@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib import format as npy
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,12 +72,13 @@ def _read_piece(piece: dict) -> pa.RecordBatch:
     start, stop = (lengths["images"] * (piece["piece"] + end) // piece["pieces"] for end in (0, 1))
     count = stop - start
     values = {role: array.read(start, stop) for role, array in arrays.items()}
+    height, width, channels = (*values["images"].shape, 1)[1:4]
     columns = [
         pa.array(values["ids"], pa.int64()),
         pa.repeat(shard, count),
         pa.array(np.arange(start, stop), pa.int32()),
         pa.array(values["labels"], pa.int32()) if "labels" in values else pa.nulls(count, pa.int32()),
-        *[pa.array(np.full(count, length, np.int32)) for length in (*arrays["images"].shape, 1)[1:4]],
+        *[pa.array(np.full(count, length, np.int32)) for length in (height, width, channels)],
         to_lists(values["images"].astype(np.int16)),
     ]
     return pa.record_batch(columns, names=list(SHARD_ROWS))
@@ -86,12 +88,12 @@ class _StoredArray:
     """A ``.npy`` file, of which any run of entries can be read without the rest."""
 
     def __init__(self, uri: str):
+        # Hadoop leaves paths unescaped, so only their root is parsed as a URI. Arrow calls all S3 schemes "s3".
         root, path = re.fullmatch(r"(\w+:(?://[^/]*)?)/(.*)", re.sub(r"\As3[an]:", "s3:", uri)).groups()
         self.system, base = fs.FileSystem.from_uri(f"{root}/")
         self.path = f"{base.rstrip('/')}/{path}"
         with self.system.open_input_file(self.path) as file:
-            version = np.lib.format.read_magic(file)
-            read_header = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+            read_header = npy.read_array_header_1_0 if npy.read_magic(file) == (1, 0) else npy.read_array_header_2_0
             self.shape, column_major, self.dtype = read_header(file)
             self.offset = file.tell()
         if column_major or self.dtype.hasobject:

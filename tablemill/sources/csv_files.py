@@ -117,7 +117,8 @@ def csv_column_info(spark: SparkSession, path: str, csv_format: CsvFormat = DEFA
 
 def parse_columns(text: DataFrame, schema: Schema, strict: bool = True) -> DataFrame:
     """Convert text columns to ``schema``. A value that doesn't fit fails the job, or is null unless ``strict``."""
-    return require_columns(text, schema).select([_parse(name, kind, strict).alias(name) for name, kind in schema.items()])
+    require_columns(text, schema)
+    return text.select([_parse(name, kind, strict).alias(name) for name, kind in schema.items()])
 
 
 def _parse(name: str, kind: str, strict: bool) -> Column:

@@ -70,7 +70,8 @@ def gate_uploads(spark: SparkSession, folders: Mapping[str, str], schema: Schema
     """
     verdicts = []
     for name, folder in folders.items():
-        uploads = check_headers(spark, files.matching_paths(spark, f"{files.escape_glob(folder)}/{UPLOAD_NAMES}"), required)
+        paths = files.matching_paths(spark, f"{files.escape_glob(folder)}/{UPLOAD_NAMES}")
+        uploads = check_headers(spark, paths, required)
         missing = [column for column in required if not uploads or any(column in file.missing for file in uploads)]
         verdicts.append(
             read_accepted(spark, [] if missing else uploads, schema).select(

@@ -1,19 +1,32 @@
-"""A résumé feature table that grows by each arrival that it doesn't hold yet."""
+"""A résumé feature table that gains a row for each arrival that it doesn't hold yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tablemill.plans.resumes.features import FEATURES, KEY, parse_resumes
-from tablemill.sources.schemas import RESUMES, ddl
+from tablemill.functions.columns import fingerprint
+from tablemill.plans.resumes.features import FEATURES, KEY, prepare_resumes
+from tablemill.sources.schemas import RESUMES
 from tablemill.streaming.runner import Landing
+from tablemill.streaming.upserts import UpsertTable
+
+# Features may be null, so their digest is the key of the stored table.
+_STORED = {"digest": "binary", KEY: RESUMES[KEY], **FEATURES}
 
 
 def read_resume_intake(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The feature table so far. Spark's own log of the sink hides the files of unfinished batches."""
-    return spark.read.schema(ddl({KEY: RESUMES[KEY], **FEATURES})).parquet(f"{work_dir}/features")
+    """The feature table so far, equal to that of a batch job over the résumés that have arrived."""
+    return _feature_table(spark, work_dir).read().drop("digest")
 
 
 def follow_resumes(spark: SparkSession, landing: Landing, work_dir: str, rates: DataFrame) -> StreamingQuery:
-    """Parse arriving Parquet files of résumés, and append those whose features no earlier résumé had."""
-    unseen = parse_resumes(landing.read(spark, RESUMES), rates).dropDuplicates(list(FEATURES))
-    return landing.start(spark, unseen.writeStream.format("parquet").option("path", f"{work_dir}/features"), work_dir)
+    """Parse arriving Parquet files of résumés, and add those whose features no earlier résumé had.
+
+    Repeats are merged by aggregation. A stream's ``dropDuplicates`` would send every copy of a résumé to one task.
+    """
+    features = prepare_resumes(landing.read(spark, RESUMES), rates).withColumn("digest", fingerprint(*FEATURES))
+    writer = features.writeStream.outputMode("update").foreachBatch(_feature_table(spark, work_dir).upsert)
+    return landing.start(spark, writer, work_dir)
+
+
+def _feature_table(spark: SparkSession, work_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{work_dir}/features", _STORED, ["digest"])

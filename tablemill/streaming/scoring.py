@@ -51,9 +51,11 @@ def read_predictions(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def read_refusals(spark: SparkSession, work_dir: str) -> DataFrame:
     """The ``path`` and the ``missing_columns`` of each file refused so far."""
-    reports = spark.read.json(_batch_outputs(spark, work_dir, "refused.json"), "refused map<string, array<string>>", multiLine=True)
+    paths = _batch_outputs(spark, work_dir, "refused.json")
+    reports = spark.read.json(paths, "refused map<string, array<string>>", multiLine=True)
     return reports.select(F.explode("refused").alias("path", "missing_columns"))
 
 
 def _batch_outputs(spark: SparkSession, work_dir: str, name: str) -> list[str]:
-    return [f"{files.escape_glob(folder)}/{name}" for folder in complete_versions(spark, f"{work_dir}/batches").values()]
+    batches = complete_versions(spark, f"{work_dir}/batches")
+    return [f"{files.escape_glob(folder)}/{name}" for folder in batches.values()]

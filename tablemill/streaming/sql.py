@@ -1,6 +1,7 @@
 """What the streams must hold once they have caught up, stated in DuckDB SQL for the tests to compare with."""
 
 from tablemill.plans.games.sql import MATCH_SCORES
+from tablemill.plans.resumes.sql import RESUME_FEATURES
 from tablemill.plans.sessions.sql import IS_CONVERSION
 
 STREAM_CONVERSION_LABELS = f"""
@@ -18,6 +19,8 @@ LEFT JOIN (SELECT *, 1 AS kind FROM lectures) c ON content_type_id = c.kind AND
 WHERE coalesce(question_id, lecture_id) IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_RESUME_INTAKE = RESUME_FEATURES
+
 STREAM_STANDINGS = f"""
 WITH matches AS ({MATCH_SCORES})
 SELECT player, count(*) FILTER (score > 0) AS wins, count(*) FILTER (score < 0) AS losses,

@@ -111,8 +111,8 @@ def _resumes(rows, dice):
     ordinary_ages = [f"Женщина ,  {age} лет , родилась" for age in range(28, 34)] * 25
     resumes = rows(
         400,
-        education_raw=[None, "Высшее", "Высшее образование 2010", "Среднее специальное образование", "Высшее  образование"]
-        + ["Среднее образование", "Неоконченное высшее образование", "Высшее образование\n"],
+        education_raw=[None, "Высшее", "Высшее образование 2010", "Среднее специальное образование"]
+        + ["Высшее  образование", "Среднее образование", "Неоконченное высшее образование", "Высшее образование\n"],
         gender_age_raw=[None, "Мужчина", "Мужчина, 30 лет", "Мужчина ,0 лет", " ,  100", "Мужчина , 12345 лет"]
         + ["Мужчина , лет , 40", "Мужчина , 9лет", "a\nb , 99", *ordinary_ages],
         experience_raw=[None, "", "Не указано", "Опыт работы 3 года 2 месяца", "Опыт работы 11 месяцев", "лет 5"]
@@ -120,10 +120,12 @@ def _resumes(rows, dice):
         + ["Опыт работы 5 лет много лет", "Опыт работы 2  года 12345 месяцев", "Опыт\nработы 31 год 1 месяц"],
         location_raw=[None, "", "Москва", "Москва, готов к переезду", "\t Омск , не готова к переезду"]
         + ["Нижний Новгород , готов к редким командировкам", "Санкт-Петербург\nне готов к командировкам"],
-        employment=[None, "", "полная занятость", "стажировка, полная занятость, стажировка", ", волонтерство,", "a.b`c"],
+        employment=[None, "", "полная занятость", "стажировка, полная занятость, стажировка"]
+        + [", волонтерство,", "a.b`c"],
         schedule=[None, "полный день", "Полный день, гибкий график", "стажировка,  вахтовый метод"],
         salary_raw=[None, "", "999 руб.", "1000 руб.", "1000000 руб.", "1000001 руб", "50000 руб.", "900.5 бел.руб."]
-        + ["550 USD", "100000 KZT", "70 EUR", "5  USD", "1e3 USD", "5. USD", "-5 USD", "40 usd", "80000", "9 грн. в час"],
+        + ["550 USD", "100000 KZT", "70 EUR", "5  USD", "1e3 USD", "5. USD", "-5 USD", "40 usd"]
+        + ["80000", "9 грн. в час"],
         updated_raw=[None, "вчера", "01.02.2019", "01.02.2019 10:00", "02.02.2019 23:59", "03.02.2019", "30.02.2019"]
         + ["1.2.2019", "01.02.0000", "01.02.2019\n", "29.02.2020"],
         last_employer=[*ODD_TEXT, *["Завод"] * 10],
@@ -144,7 +146,8 @@ def _resumes(rows, dice):
             ("BYN", "01/02/2019", 1, None),
         ]
     ]
-    return {"resumes": [row | {"resume_id": 500 - number} for number, row in enumerate(resumes)], "exchange_rates": rates}
+    numbered = [row | {"resume_id": 500 - number} for number, row in enumerate(resumes)]
+    return {"resumes": numbered, "exchange_rates": rates}
 
 
 def _retail(rows):
@@ -193,7 +196,8 @@ def _pictures(dice):
             for number, pixels in enumerate(grey + grey[:6])
         ],
         "colour_images": [
-            {"image_id": -number, "label": dice.choice(labels), "pixels": pixels} for number, pixels in enumerate(colour)
+            {"image_id": -number, "label": dice.choice(labels), "pixels": pixels}
+            for number, pixels in enumerate(colour)
         ],
     }
 
@@ -201,10 +205,10 @@ def _pictures(dice):
 def _game_rounds(dice):
     moves, rounds = [0, 0, 1, 1, 2, 2, None, 3, -(2**31), 2**31 - 1], []
     for match in range(30):
-        players = {"left_player": dice.choice("abA"), "right_player": dice.choice("abcя")}
+        players = {"match_id": match, "left_player": dice.choice("abA"), "right_player": dice.choice("abcя")}
         steps = dice.sample([*range(-5, 20), 65535, 65536, 300_000, 2**31 - 1, -(2**31)], dice.randint(1, 25))
         rounds += [
-            {"match_id": match, "step": step, "left_move": dice.choice(moves), "right_move": dice.choice(moves), **players}
+            {"step": step, "left_move": dice.choice(moves), "right_move": dice.choice(moves), **players}
             for step in steps
         ]
     return rounds + dice.choices(rounds, k=100)

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tablemill.operators.joins import BROADCAST_SETTING
 from tablemill.session import build_session
 from tablemill.sources.schemas import TABLES
 from tests.awkward import awkward_tables, write_table
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -77,9 +79,27 @@ def any_dir(request):
 @pytest.fixture
 def at_scale(spark):
     """Plan as for large tables: nothing is small enough to broadcast, and no shuffle collapses into one task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        BROADCAST_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """A function that gives the plan of a result, after those of all the steps that were checkpointed on the way."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording_checkpoint)
+    return lambda result: "".join([*plans, plan_of(result)])

@@ -6,7 +6,16 @@ import math
 import numpy as np
 import pytest
 
-from tablemill.functions.pixels import Shape, as_bytes, has_no_nulls, is_complete, jitter, map_pictures, normalize, rotate
+from tablemill.functions.pixels import (
+    Shape,
+    as_bytes,
+    has_no_nulls,
+    is_complete,
+    jitter,
+    map_pictures,
+    normalize,
+    rotate,
+)
 from tests.support import evaluate
 
 
@@ -73,4 +82,5 @@ def test_completeness_needs_the_right_length_range_and_no_null(spark):
 def test_null_pictures_give_null(spark, pictures):
     doubled = map_pictures(lambda stack: 2 * stack, "array<smallint>", Shape(1, 2, 1), "x")
     assert evaluate(spark, doubled, pictures, "array<smallint>") == [p and [2 * p[0], 2 * p[1]] for p in pictures]
-    assert evaluate(spark, as_bytes("x", Shape(1, 2, 1)), pictures, "array<smallint>") == [p and bytes(p) for p in pictures]
+    packed = as_bytes("x", Shape(1, 2, 1))
+    assert evaluate(spark, packed, pictures, "array<smallint>") == [p and bytes(p) for p in pictures]

@@ -44,7 +44,13 @@ CASES = {
     resume_text.relocation_flag: {"Уфа , не готова к переезду": False, "Уфа , Не готов к переезду": True, None: True},
     resume_text.travel_flag: {"готова к редким командировкам": True, "не готов к командировкам": False, None: False},
     resume_text.salary_amount: {"900 бел.руб.": 900.0, "1.5": 1.5, "1e3 USD": None, "-5 USD": None, " 5 USD": None},
-    resume_text.salary_currency: {"900 бел.руб.": "BYN", "1 руб. в час": "RUB", "5 usd": None, "5  USD": None, "5": None},
+    resume_text.salary_currency: {
+        "900 бел.руб.": "BYN",
+        "1 руб. в час": "RUB",
+        "5 usd": None,
+        "5  USD": None,
+        "5": None,
+    },
     visits.screen_area: {"10x30": 300, "0x0": 0, "999999x999999": 999998000001, "10x30\n": None, "(not set)": None},
     visits.bucket_country: {"Russia": "Russia", "Belarus": "SNG", "russia": "Other", None: "Other"},
     visits.bucket_city: {"Moscow": "Moscow", "Voronez": "Millonaries", "Voronezh": "Other", None: "Other"},
@@ -62,7 +68,8 @@ def test_field(spark, function):
 
 def test_whole_city_names_match_on_request(spark):
     places = ["Нижний Новгород , готов к переезду", "Москва, м. Сокол", "Омск центр"]
-    assert evaluate(spark, resume_text.resume_city("x", whole_name=True), places) == ["город миллионник", "Москва", "другие"]
+    cities = evaluate(spark, resume_text.resume_city("x", whole_name=True), places)
+    assert cities == ["город миллионник", "Москва", "другие"]
 
 
 def test_null_differs_from_every_value(spark):

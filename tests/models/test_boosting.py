@@ -27,11 +27,12 @@ def test_training_stalls_and_keeps_the_best_round(spark, tmp_path):
     dice = np.random.default_rng(0)
     points = dice.normal(size=(1500, 4))
     labels = (points[:, :3].sum(axis=1) + dice.normal(size=1500) > 1).astype(int).tolist()
-    rows = [(y, 1.0 + 2 * y, "train" if n < 1000 else "validation", x) for n, (y, x) in enumerate(zip(labels, points.tolist()))]
+    rows = zip(labels, [1.0 + 2 * label for label in labels], ["train"] * 1000 + ["validation"] * 500, points.tolist())
     inputs = table(spark, rows, "y int, weight double, split string, features array<double>")
     inputs = materialize(inputs.withColumn("features", array_to_vector("features")))
 
-    model, history = train_boosted(inputs, "y", BoostingSettings(max_rounds=60, patience=2, depth=1, rate=0.5, feature_share=1))
+    settings = BoostingSettings(max_rounds=60, patience=2, depth=1, rate=0.5, feature_share=1)
+    model, history = train_boosted(inputs, "y", settings)
     best = best_round(history)
     assert [entry.number for entry in history] == list(range(1, best.number + 3))
     assert 4 < len(history) < 60 and best.validation_auc > 0.8

@@ -31,7 +31,8 @@ def network():
 
 def train(spark, stack, network, settings, partitions=3):
     rows = [(key, int(LABELS[key]), stack[key].tobytes()) for key in range(600)]
-    return list(train_epochs(table(spark, rows, "id int, label int, pixels binary", partitions), "id", SHAPE, network, settings))
+    pictures = table(spark, rows, "id int, label int, pixels binary", partitions)
+    return list(train_epochs(pictures, "id", SHAPE, network, settings))
 
 
 def test_the_first_step_goes_against_the_numerical_gradient(stack, network):
@@ -49,7 +50,7 @@ def test_the_first_step_goes_against_the_numerical_gradient(stack, network):
 
 
 @pytest.mark.parametrize(
-    "settings", [SETTINGS, replace(SETTINGS, max_shard_images=60, max_collected=2)], ids=["one wave", "waves and groups"]
+    "settings", [SETTINGS, replace(SETTINGS, max_shard_images=60, max_collected=2)], ids=["one wave", "many waves"]
 )
 def test_a_planted_pattern_is_learned(spark, stack, network, settings):
     epochs = train(spark, stack, network, settings)

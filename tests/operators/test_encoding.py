@@ -39,14 +39,16 @@ def test_an_ambiguous_separator_is_refused(spark):
 def train(spark):
     """Category ``a`` converts at 0.6 and ``b`` at 0.2. Each row is also alone in a category of the column ``own``."""
     rows = [("a", int(key < 60)) for key in range(100)] + [("b", int(key < 20)) for key in range(100)]
-    return table(spark, [(key, *row, str(key)) for key, row in enumerate(rows)], "id int, kind string, y int, own string")
+    keyed = [(key, *row, str(key)) for key, row in enumerate(rows)]
+    return table(spark, keyed, "id int, kind string, y int, own string")
 
 
 def test_rates_are_smoothed_and_unseen_categories_get_the_overall_rate(spark, at_scale, train, tmp_path):
     TargetEncoding.fit(train, ["kind"], "y", "id", smoothing=100).save(str(tmp_path))
     encoding = TargetEncoding.load(spark, str(tmp_path))
     later = table(spark, [(1, "a"), (2, "b"), (3, "new"), (4, None)], "id int, kind string")
-    assert dict(encoding.apply(later, "id").select("id", "kind").collect()) == pytest.approx({1: 0.5, 2: 0.3, 3: 0.4, 4: 0.4})
+    encoded = dict(encoding.apply(later, "id").select("id", "kind").collect())
+    assert encoded == pytest.approx({1: 0.5, 2: 0.3, 3: 0.4, 4: 0.4})
 
 
 def test_a_training_row_never_sees_its_own_label(train):

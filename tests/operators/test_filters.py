@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, table
 
 @pytest.fixture
 def rows(spark):
-    values = [(1, "a", 999.0), (2, "b", 1000.0), (3, None, 1e6), (4, "a", 1000001.0), (5, "b", None), (6, "c", math.nan)]
+    values = zip(range(1, 7), ["a", "b", None, "a", "b", "c"], [999.0, 1000.0, 1e6, 1000001.0, None, math.nan])
     return table(spark, values, "id int, kind string, amount double")
 
 

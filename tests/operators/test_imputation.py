@@ -15,7 +15,8 @@ PAIR = ["os", "brand"]
 def test_constants_and_medians(spark):
     rows = table(spark, [("a", 1), ("a", 4), ("a", None), (None, 100)], "job string, months int")
     assert imputation.fill_constant(rows, {"job": "NaN", "months": 0}).dropna().count() == 4
-    assert_same_rows(imputation.drop_and_fill_median(rows, ["job"], "months").collect(), [("a", 1.0), ("a", 4.0), ("a", 2.5)])
+    filled = imputation.drop_and_fill_median(rows, ["job"], "months")
+    assert_same_rows(filled.collect(), [("a", 1.0), ("a", 4.0), ("a", 2.5)])
 
 
 def test_a_gap_takes_its_groups_mode_if_there_is_one(spark):
@@ -50,5 +51,6 @@ def test_fitted_frequencies_fill_in_proportion_and_whatever_the_batch(spark):
     rows = spark.range(4000).select("id", F.lit("own").alias("os"), F.when(F.col("id") == 0, "own").alias("brand"))
     frequencies = [["a", "A", 3 * 10**10], ["b", "B", 10**10]]
     filled = imputation.fill_from_frequencies(rows, PAIR, "id", frequencies).collect()
-    assert Counter(row[1:] for row in filled) == pytest.approx({("a", "A"): 3000, ("b", "B"): 1000, ("own", "own"): 1}, rel=0.1)
+    expected = {("a", "A"): 3000, ("b", "B"): 1000, ("own", "own"): 1}
+    assert Counter(row[1:] for row in filled) == pytest.approx(expected, rel=0.1)
     assert imputation.fill_from_frequencies(rows.where("id = 17"), PAIR, "id", frequencies).collect() == [filled[17]]

@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablemill.operators.joins import MeasuredTable, attach_predictions, label_by_events, lookup, repeat_rows, salted_join
+from tablemill.operators.joins import (
+    BROADCAST_SETTING,
+    MeasuredTable,
+    attach_predictions,
+    label_by_events,
+    lookup,
+    repeat_rows,
+    salted_join,
+)
 from tests.support import assert_same_rows, plan_of, table
 
 
@@ -38,12 +46,12 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, facts, names):
     measured = MeasuredTable.of(names)
     assert 2000 * 12 < measured.size < 2000 * 60
     assert "_piece" not in plan_of(lookup(facts, measured, ["key"], ["id"]))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    spark.conf.set(BROADCAST_SETTING, 16_000)
     try:
         assert "_piece" in plan_of(lookup(facts, measured, ["key"], ["id"]))
         assert measured.part(measured.rows.where("key < 10")).broadcastable
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset(BROADCAST_SETTING)
 
 
 def test_a_saved_table_keeps_its_rows_and_size(spark, names, tmp_path):

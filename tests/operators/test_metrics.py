@@ -38,7 +38,8 @@ def test_the_estimate_holds_for_skewed_tied_and_crowded_scores(spark):
     columns = "label int, signed double, skewed double, tied double, crowded double, huge bigint"
     rows = table(spark, zip(LABELS.tolist(), *[values.tolist() for values in scores.values()]), columns)
     estimates = {row.feature: row.auc for row in metrics.approximate_roc_auc(rows, list(scores), "label").collect()}
-    assert estimates == pytest.approx({name: pairwise_auc(zip(values, LABELS)) for name, values in scores.items()}, abs=0.001)
+    exact = {name: pairwise_auc(zip(values, LABELS)) for name, values in scores.items()}
+    assert estimates == pytest.approx(exact, abs=0.001)
 
 
 def test_rows_with_unusable_scores_enter_nothing(spark):
@@ -49,7 +50,8 @@ def test_rows_with_unusable_scores_enter_nothing(spark):
 
 
 def test_a_short_batch_weighs_as_much_as_a_full_one(spark):
-    rows = table(spark, [(0, 1.0, True, 1)] * 16 + [(1, 3.0, False, 0)], "batch int, loss double, correct boolean, label int")
+    judged = [(0, 1.0, True, 1)] * 16 + [(1, 3.0, False, 0)]
+    rows = table(spark, judged, "batch int, loss double, correct boolean, label int")
     assert tuple(metrics.epoch_metrics(rows, []).first()) == (17, 2.0, 0.5)
     assert tuple(metrics.epoch_metrics(rows.where("correct"), []).first()) == (16, 1.0, 1.0)
     assert metrics.accuracy(rows.selectExpr("label", "1 AS prediction")) == 16 / 17

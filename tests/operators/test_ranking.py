@@ -1,7 +1,6 @@
 """Block-wise ranking, against sorting in Python."""
 
 import random
-from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,19 +17,24 @@ COLUMNS = "key int, kind string, amount int"
 
 
 def in_groups(rows, order):
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda row: (str(row[1]), order(row))), lambda row: row[1])]
+    return [sorted((row for row in rows if row[1] == kind), key=order) for kind in {row[1] for row in rows}]
+
+
+def with_places(groups):
+    return [(*row, place, len(group)) for group in groups for place, row in enumerate(group)]
 
 
 def test_places_follow_the_order_within_each_group(spark):
     numbered = Ranking.sorted(table(spark, ROWS, COLUMNS), [-F.col("amount"), "key"], ["kind"]).numbered()
     groups = in_groups(ROWS, lambda row: (-row[2], row[0]))
-    assert_same_rows(numbered.collect(), [(*row, place, len(group)) for group in groups for place, row in enumerate(group)])
+    assert_same_rows(numbered.collect(), with_places(groups))
 
 
 def test_running_totals_cover_the_whole_table_without_groups(spark):
     totals = Ranking.sorted(table(spark, ROWS, COLUMNS), ["key"], weights=["amount"]).running_totals()
     whole = sum(row[2] for row in ROWS)
-    assert_same_rows(totals.collect(), [(*row, sum(other[2] for other in ROWS if other[0] < row[0]), whole) for row in ROWS])
+    expected = [(*row, sum(other[2] for other in ROWS if other[0] < row[0]), whole) for row in ROWS]
+    assert_same_rows(totals.collect(), expected)
 
 
 @pytest.mark.parametrize("drawn_from", ["key", "amount"], ids=["distinct draws", "tied draws"])
@@ -38,7 +42,7 @@ def test_a_shuffle_orders_by_draw_and_then_key(spark, drawn_from):
     rows = table(spark, ROWS, COLUMNS).withColumn("draw", random_long("test", 1, drawn_from))
     groups = in_groups(rows.collect(), lambda row: (row.draw, row.key))
     numbered = Ranking.shuffled(rows, F.col("draw"), "key", ["kind"]).numbered()
-    assert_same_rows(numbered.collect(), [(*row, place, len(group)) for group in groups for place, row in enumerate(group)])
+    assert_same_rows(numbered.collect(), with_places(groups))
 
 
 def test_ranges_pick_rows_by_place(spark):

@@ -18,7 +18,8 @@ def test_each_class_is_split_exactly_randomly_and_repeatably(spark, at_scale):
     assert_same_rows([row[:2] for row in split], ROWS)
     assert Counter(row.label for row in held_out) == {0: 201, 1: 10, 2: 1, None: 2}
     assert sum(row.id < 500 for row in held_out) == pytest.approx(100, abs=25)
-    assert_same_rows(sampling.stratified_split(table(spark, ROWS[::-1], COLUMNS, 8), "label", "id", 0.2).collect(), split)
+    rearranged = table(spark, ROWS[::-1], COLUMNS, partitions=8)
+    assert_same_rows(sampling.stratified_split(rearranged, "label", "id", 0.2).collect(), split)
 
 
 @pytest.mark.parametrize("folds", [2, 5])

@@ -44,9 +44,11 @@ def test_one_long_log_is_shared_between_tasks(spark, at_scale):
 
 
 @pytest.mark.parametrize(
-    ("values", "improved", "selected"), [([0.5, 0.7, 0.7, 0.6], [0, 1], [1]), ([0.0, 0.0], [], []), ([None, 0.1], [1], [1])]
+    ("values", "improved", "selected"),
+    [([0.5, 0.7, 0.7, 0.6], [0, 1], [1]), ([0.0, 0.0], [], []), ([None, 0.1], [1], [1])],
 )
 def test_the_earliest_best_step_is_selected(spark, values, improved, selected):
-    marked = best_so_far(table(spark, enumerate(values), "step int, score double"), "step", "score").orderBy("step").collect()
+    steps = table(spark, enumerate(values), "step int, score double")
+    marked = best_so_far(steps, "step", "score").orderBy("step").collect()
     assert [row.step for row in marked if row.improved] == improved
     assert [row.step for row in marked if row.selected] == selected

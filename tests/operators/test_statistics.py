@@ -27,7 +27,8 @@ def test_null_never_takes_a_place_among_the_kept_values(spark):
 
 
 def test_a_tied_mode_is_the_smallest_value(spark):
-    rows = table(spark, [("k", "b"), ("k", "a"), ("k", None), ("k", None), ("m", None), (None, "z")], "g string, x string")
+    values = [("k", "b"), ("k", "a"), ("k", None), ("k", None), ("m", None), (None, "z")]
+    rows = table(spark, values, "g string, x string")
     assert_same_rows(frequencies.group_mode(rows, "g", "x").collect(), [("k", "a")])
 
 
@@ -46,7 +47,13 @@ def test_distinct_estimates_are_close_and_count_the_empty_text(spark):
 
 @pytest.mark.parametrize(
     ("values", "kind"),
-    [(["-1", "007", None], "integer"), (["1", "2.5"], "float"), (["1", "1e3"], "text"), (["1."], "text"), ([None], "text")],
+    [
+        (["-1", "007", None], "integer"),
+        (["1", "2.5"], "float"),
+        (["1", "1e3"], "text"),
+        (["1."], "text"),
+        ([None], "text"),
+    ],
 )
 def test_a_column_is_of_the_narrowest_kind_that_fits_all_its_values(spark, values, kind):
     assert profiling.text_column_kinds(column(spark, values)).first().kind == kind
@@ -55,8 +62,8 @@ def test_a_column_is_of_the_narrowest_kind_that_fits_all_its_values(spark, value
 def test_correlations_skip_incomplete_pairs_and_are_null_for_constants(spark):
     pairs = [(1.0, 0), (2.0, 1), (4.0, 1), (3.0, 0)]
     rows = table(spark, [*pairs, (None, 1), (math.inf, 0), (9.0, None)], "x double, y int").withColumn("c", F.lit(0.1))
-    expected = float(np.corrcoef(np.transpose(pairs))[0, 1])
-    assert_same_rows(profiling.target_correlation(rows, ["x", "c"], "y").collect(), [("x", 4, expected), ("c", 6, None)])
+    expected = [("x", 4, float(np.corrcoef(np.transpose(pairs))[0, 1])), ("c", 6, None)]
+    assert_same_rows(profiling.target_correlation(rows, ["x", "c"], "y").collect(), expected)
 
 
 def test_a_correlation_of_counts_equals_that_of_the_rows(spark):
@@ -78,7 +85,7 @@ def sample_rows(spark, samples):
 
 
 def test_quartiles_are_exact(at_scale, samples, sample_rows):
-    expected = [(g, len(values), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()) for g, values in samples.items()]
+    expected = [(g, len(xs), *np.quantile(xs, [0, 0.25, 0.5, 0.75, 1]).tolist()) for g, xs in samples.items()]
     assert_same_rows(distributions.box_stats(sample_rows, "x", ["g"]).collect(), expected)
 
 
@@ -103,7 +110,8 @@ def test_histograms_match_numpy(at_scale, samples, sample_rows):
 
 
 def test_summaries_of_constant_single_and_empty_columns(spark):
-    rows = table(spark, [(0.1, 5, None), (0.1, None, None), (0.1, None, None)], "constant double, single int, empty int")
+    values = [(0.1, 5, None), (0.1, None, None), (0.1, None, None)]
+    rows = table(spark, values, "constant double, single int, empty int")
     summary = distributions.describe_numbers(rows, rows.columns)
     assert_same_rows(
         summary.select("measure", "value_count", "mean_value", "std_value", "mode_value").collect(),

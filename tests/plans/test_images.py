@@ -30,7 +30,8 @@ def assert_consistent(spark, rows, submission, column):
 
 def test_the_grey_classifier_is_accurate_on_held_out_pictures(spark, medium_dir, tmp_path):
     rows = queries.grey_image_classify(spark, medium_dir, str(tmp_path)).collect()
-    assert_same_rows([(row.image_id, row.label) for row in rows], run_sql(medium_dir, "SELECT #1, #2 FROM grey_images")[1])
+    _, labels = run_sql(medium_dir, "SELECT image_id, label FROM grey_images")
+    assert_same_rows([(row.image_id, row.label) for row in rows], labels)
     assert_consistent(spark, rows, tmp_path / "submission", "label")
     assert validation_accuracy(rows) > 0.8
 
@@ -70,7 +71,8 @@ def test_the_learning_curves_show_progress(spark, medium_dir):
 @pytest.mark.parametrize("count", [0, 3], ids=["no pictures", "no validation pictures"])
 def test_training_copes_with_empty_splits(spark, tmp_path, count):
     task = replace(COLOUR, training=TrainingSettings(epochs=2, augment=True))
-    images = table(spark, [(key, key, [key] * 3072) for key in range(count)], "image_id int, label int, pixels array<int>")
+    rows = [(key, key, [key] * 3072) for key in range(count)]
+    images = table(spark, rows, "image_id int, label int, pixels array<int>")
     pictures = split_pictures(images, task)
     curve = [(row.split, row.images, row.loss is None) for row in learning_curves(pictures, task).collect()]
     assert_same_rows(curve, [("train", count, not count), ("validation", 0, True)] * 2)
@@ -93,14 +95,16 @@ def test_only_labelled_complete_pictures_are_augmented(spark, awkward_dir, awkwa
         assert (draws == neutral) == (row.label is None) and (np.abs(np.subtract(draws, neutral)) <= reach).all()
         expected = by_hand(np.reshape(originals[row.image_id], (32, 32, 3)), *draws)
         assert np.abs(expected.ravel() - row.pixels).max() <= 0.501
-    assert sorted(job(spark, awkward_dir).collect()) == sorted(rows) != sorted(job(spark, awkward_dir, epoch=2).collect())
+    assert sorted(job(spark, awkward_dir).collect()) == sorted(rows)
+    assert sorted(job(spark, awkward_dir, epoch=2).collect()) != sorted(rows)
 
 
 def test_every_epoch_deals_all_labelled_pictures(spark, awkward_dir, awkward_rows):
-    ids = [[row["image_id"] for row in awkward_rows["grey_images"] if (row["label"] is None) == test] for test in (0, 1)]
+    labelled = [row["image_id"] for row in awkward_rows["grey_images"] if row["label"] is not None]
+    unlabelled = [row["image_id"] for row in awkward_rows["grey_images"] if row["label"] is None]
     rows = queries.image_epoch_batches(spark, awkward_dir).orderBy("batch", "slot").collect()
-    assert [row.image_id for row in rows if row.epoch == 0] == ids[1]
+    assert [row.image_id for row in rows if row.epoch == 0] == unlabelled
     for epoch in range(21):
         dealt = [row for row in rows if row.epoch == epoch]
-        assert sorted(row.image_id for row in dealt) == ids[epoch == 0]
+        assert sorted(row.image_id for row in dealt) == (labelled if epoch else unlabelled)
         assert [row[2:] for row in dealt] == [divmod(place, 16) for place in range(len(dealt))]

@@ -11,7 +11,6 @@ from tablemill.plans.learners import queries as learners
 from tablemill.plans.resumes import queries as resumes
 from tablemill.plans.resumes import sql as resume_sql
 from tablemill.plans.retail.queries import retail_schema_load
-from tablemill.plans.retail.schema import RETAIL_TABLES
 from tablemill.plans.retail.sql import RETAIL_SCHEMA_LOAD
 from tablemill.sources.versions import current_version
 from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, written_csv
@@ -43,7 +42,8 @@ def test_the_wide_flag_table_has_a_column_per_token(spark, awkward_dir, tmp_path
 def test_estimated_quartiles_lie_next_to_their_ranks(spark, any_dir):
     parts = (resume_sql.RESUME_LOCATION_FIELDS, resume_sql.RESUME_PERSON_FIELDS, resume_sql.RESUME_SALARY_RUB)
     groups = defaultdict(list)
-    for *group, salary in run_sql(any_dir, f"SELECT city, education, salary_rub FROM ({') NATURAL JOIN ('.join(parts)})")[1]:
+    _, salaries = run_sql(any_dir, f"SELECT city, education, salary_rub FROM ({') NATURAL JOIN ('.join(parts)})")
+    for *group, salary in salaries:
         if None not in (*group, salary):
             groups[tuple(group)].append(salary)
 
@@ -67,7 +67,7 @@ def test_the_auc_estimate_is_close_on_the_whole_log(spark, any_dir):
 
 
 def test_enrichment_warns_of_unknown_questions(spark, awkward_dir, caplog):
-    parts = [row.parts for row in learners.learner_log_enrich(spark, awkward_dir).where("content_type_id = 0").collect()]
+    parts = [row.parts for row in learners.learner_log_enrich(spark, awkward_dir).collect() if row.content_type_id == 0]
     assert f"{len(parts) - parts.count(None)} of {len(parts)} question rows got a test part" in caplog.text
 
 
@@ -78,8 +78,8 @@ def test_a_retail_load_replaces_the_tables_and_keeps_rejects_apart(spark, small_
 
     folder = current_version(spark, str(tmp_path))
     counted = [
-        (table.name, spark.table(f"shop.{table.name}").count(), spark.read.parquet(f"{folder}/rejected/{table.name}").count())
-        for table in RETAIL_TABLES
+        (name, spark.table(f"shop.{name}").count(), spark.read.parquet(f"{folder}/rejected/{name}").count())
+        for name in ("transactions", "products", "customers", "jobs", "addresses")
     ]
     assert_same_rows(counted, report.collect())
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):

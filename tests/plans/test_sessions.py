@@ -43,7 +43,7 @@ def features_by_hand(spark, data_dir):
 
 
 def test_each_gap_is_filled_from_its_own_complete_donor(spark, any_dir):
-    pairs = {key: (row["device_os"], row["device_brand"]) for key, row in by_visit(any_dir, sql.SESSION_OS_FILL).items()}
+    pairs = {key: (system, brand) for key, brand, system, _ in run_sql(any_dir, sql.SESSION_OS_FILL)[1]}
     filled = queries.session_hot_deck_fill(spark, any_dir).collect()
     assert sorted(row.session_id for row in filled) == sorted(pairs)
     for row in filled:
@@ -74,7 +74,8 @@ def test_a_rerun_replaces_the_training_set(spark, small_dir, awkward_dir, tmp_pa
     returned = queries.session_training_set(spark, awkward_dir, str(tmp_path)).collect()
 
     labels = by_visit(awkward_dir, sql.SESSION_CONVERSION_LABELS)
-    assert_same_rows(returned, [(visit | labels[visit["session_id"]]).values() for visit in features_by_hand(spark, awkward_dir)])
+    expected = [(visit | labels[visit["session_id"]]).values() for visit in features_by_hand(spark, awkward_dir)]
+    assert_same_rows(returned, expected)
     as_text = [["" if value is None else str(value) for value in row] for row in returned]
     assert_same_rows([row.values() for row in written_csv(spark, tmp_path)], as_text)
     stored, statistics = read_training_set(spark, str(tmp_path))
@@ -88,7 +89,8 @@ def test_the_training_set_can_be_built_from_csv_exports(spark, small_dir, tmp_pa
         rows = read_table(spark, small_dir, name).replace(["", "NA", "NaN", "null"], "plain")
         rows.write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
         write_csv(rows.drop("page_path"), str(tmp_path / "exports" / f"{name}.csv"))
-    from_tables, from_exports = (queries.session_training_set(spark, str(tmp_path / form)) for form in ("tables", "exports"))
+    from_tables = queries.session_training_set(spark, str(tmp_path / "tables"))
+    from_exports = queries.session_training_set(spark, str(tmp_path / "exports"))
     assert_same_rows(from_exports.collect(), from_tables.collect())
 
 

@@ -27,7 +27,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, rows, separator):
     assert_same_rows(csv_files.read_csv_text(spark, str(tmp_path), csv_format).collect(), rows)
 
 
-@pytest.mark.parametrize("name", ["web_sessions", "web_hits", "learner_log", "resumes", "exchange_rates", "grey_images"])
+@pytest.mark.parametrize(
+    "name", ["web_sessions", "web_hits", "learner_log", "resumes", "exchange_rates", "grey_images"]
+)
 def test_an_export_reads_like_its_table(spark, awkward_dir, tmp_path, name):
     rows = read_table(spark, awkward_dir, name)
     csv_files.write_csv(rows.select(rows.columns[::-1]), str(tmp_path / f"{name}.csv"), export_format(name))
@@ -40,7 +42,14 @@ def test_an_export_reads_like_its_table(spark, awkward_dir, tmp_path, name):
 
 @pytest.mark.parametrize(
     ("kind", "text"),
-    [("tinyint", "128"), ("bigint", "1.5"), ("bigint", str(2**63)), ("float", "1e39"), ("boolean", "2"), ("date", "2023")],
+    [
+        ("tinyint", "128"),
+        ("bigint", "1.5"),
+        ("bigint", str(2**63)),
+        ("float", "1e39"),
+        ("boolean", "2"),
+        ("date", "2023"),
+    ],
 )
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_value_that_does_not_fit_is_an_error(spark, tmp_path, kind, text, ansi):
@@ -52,7 +61,8 @@ def test_a_value_that_does_not_fit_is_an_error(spark, tmp_path, kind, text, ansi
 
 
 def test_types_are_inferred_from_all_rows_and_missing_tokens(spark, tmp_path):
-    lines = ["whole,real,text,long", *["1,1,1,1"] * 2000, *[",".join([token] * 4) for token in MISSING_TOKENS], f"-2,2.5,a,{10**20}"]
+    missing = [",".join([token] * 4) for token in MISSING_TOKENS]
+    lines = ["whole,real,text,long", *["1,1,1,1"] * 2000, *missing, f"-2,2.5,a,{10**20}"]
     (tmp_path / "data.csv").write_text("\n".join(lines))
     rows = csv_files.read_csv(spark, str(tmp_path))
     assert_same_rows(rows.distinct().collect(), [(1, 1.0, "1", "1"), (-2, 2.5, "a", str(10**20)), (None,) * 4])
@@ -93,4 +103,5 @@ def test_one_bad_file_refuses_its_whole_upload(spark, tmp_path):
         for number, header in enumerate(headers):
             (tmp_path / name / f"{number}.csv").write_text(f'{header}\n"a\nb",c\n')
     verdicts = gate_uploads(spark, {folder.name: str(folder) for folder in tmp_path.iterdir()}, SCHEMA, ["id", "day"])
-    assert_same_rows(verdicts.collect(), [("good", True, "", 2), ("bad", False, "day", 0), ("empty", False, "id, day", 0)])
+    expected = [("good", True, "", 2), ("bad", False, "day", 0), ("empty", False, "id, day", 0)]
+    assert_same_rows(verdicts.collect(), expected)

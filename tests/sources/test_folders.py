@@ -1,7 +1,7 @@
 """Versioned outputs, the scratch folder and table lookup."""
 
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -41,16 +41,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert [rows.count() for rows in kept] == [5, 5]
 
 
-def session_without_checkpoint_folder(master, settings):
-    chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def cluster_session(settings):
+    context = Mock(master="yarn")
+    context.getCheckpointDir.return_value = None
+    return Mock(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(session_without_checkpoint_folder("yarn", {"spark.checkpoint.dir": "hdfs:///ck"})) == "hdfs:///ck"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    shared_folder(configured)
+    configured.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_checkpoint_folder("yarn", {}))
+        shared_folder(cluster_session({}))
 
 
 def test_a_table_is_read_in_its_declared_types_or_not_at_all(spark, tmp_path):

@@ -4,13 +4,12 @@ import random
 
 import pytest
 
-from tablemill.plans.resumes.sql import RESUME_FEATURES
 from tablemill.sources.tables import read_table
 from tablemill.streaming import intake, labels, leaderboard, progress, queries, sql
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.upserts import UpsertTable
 from tests.awkward import write_table
-from tests.support import assert_matches_sql, assert_same_rows, forget_last_commit, run_sql, table
+from tests.support import assert_matches_sql, assert_same_rows, forget_last_commit, table
 
 
 @pytest.fixture
@@ -50,15 +49,7 @@ def test_standings_follow_overturned_matches(spark, awkward_dir, replay):
 
 def test_resumes_are_added_once_however_far_apart_their_copies_arrive(spark, awkward_dir, replay):
     work_dir = replay("resumes", intake.follow_resumes, read_table(spark, awkward_dir, "exchange_rates"))
-    stored = intake.read_resume_intake(spark, work_dir).drop("resume_id")
-    assert_same_rows(stored.collect(), [row[1:] for row in run_sql(awkward_dir, RESUME_FEATURES)[1]])
-
-
-def test_the_intake_job_equals_the_batch_features(spark, any_dir):
-    columns, expected = run_sql(any_dir, RESUME_FEATURES)
-    stored = queries.stream_resume_intake(spark, any_dir)
-    assert stored.columns == columns
-    assert_same_rows(stored.drop("resume_id").collect(), [row[1:] for row in expected])
+    assert_matches_sql(intake.read_resume_intake(spark, work_dir), awkward_dir, sql.STREAM_RESUME_INTAKE)
 
 
 def test_a_job_that_is_run_again_reads_only_new_files(spark, awkward_dir, awkward_rows, tmp_path):

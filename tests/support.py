@@ -41,7 +41,8 @@ def assert_matches_sql(result, data_dir, statement):
 
 def evaluate(spark, expression, values, kind="string"):
     """The results of an expression over the column ``x``, which holds the values."""
-    return [row[0] for row in local_table(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = local_table(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def table(spark, rows, columns, partitions=3):

@@ -26,7 +26,8 @@ def test_a_result_is_saved_as_parquet(spark, small_dir, tmp_path, capsys):
 
 def test_from_raw_tables_to_predictions(spark, small_dir, tmp_path):
     training, visits, model, first, second, stream = (str(tmp_path / name) for name in "abcdef")
-    append_csv(read_table(spark, small_dir, "web_sessions"), visits)
+    raw = read_table(spark, small_dir, "web_sessions")
+    append_csv(raw, visits)
     main(["run", "session_training_set", "--data", small_dir, "--output", training])
     scoring = ["score", "--visits", visits, "--model", model, "--predictions"]
     main([*scoring, first, "--training-set", training, "--max-rounds", "2"])
@@ -35,4 +36,4 @@ def test_from_raw_tables_to_predictions(spark, small_dir, tmp_path):
 
     trained, reloaded = ([row.values() for row in written_csv(spark, path)] for path in (first, second))
     assert_same_rows(reloaded, trained)
-    assert len(trained) == read_predictions(spark, stream).count() == read_table(spark, small_dir, "web_sessions").count()
+    assert len(trained) == read_predictions(spark, stream).count() == raw.count()

@@ -9,7 +9,7 @@ from importlib import import_module
 import pytest
 
 from tablemill.jobs import JOBS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql
 
 
 def statement_of(job):
@@ -18,7 +18,7 @@ def statement_of(job):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_of(job)])
-def test_job_matches_sql(spark, any_dir, name):
+def test_job_matches_sql(spark, any_dir, whole_plan, name):
     rows = JOBS[name](spark, any_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", whole_plan(rows))
     assert_matches_sql(rows, any_dir, statement_of(JOBS[name]))

@@ -18,7 +18,10 @@ def scanned_columns(plan):
         ("conversion_by_channel", [{"session_id", "utm_medium"}, {"session_id", "event_action"}]),
         ("resume_location_fields", [{"resume_id", "location_raw"}]),
         ("brands_above_cost", [{"brand", "standard_cost"}]),
-        ("correctness_by_part", [{"content_id", "content_type_id", "answered_correctly"}, {"question_id", "test_part"}]),
+        (
+            "correctness_by_part",
+            [{"content_id", "content_type_id", "answered_correctly"}, {"question_id", "test_part"}],
+        ),
     ],
 )
 def test_only_the_needed_columns_are_read(spark, small_dir, name, scans):
@@ -35,11 +38,14 @@ def test_only_the_needed_columns_are_read(spark, small_dir, name, scans):
         ("buyers_in_period", "LessThanOrEqual(transaction_date,2017-07-17)"),
     ],
 )
-def test_filters_reach_the_scan(spark, small_dir, name, condition):
-    assert any(condition in line for line in re.findall(r"PushedFilters: .*", plan_of(JOBS[name](spark, small_dir))))
+def test_filters_reach_the_scan(spark, small_dir, whole_plan, name, condition):
+    pushed = re.findall(r"PushedFilters: .*", whole_plan(JOBS[name](spark, small_dir)))
+    assert any(condition in line for line in pushed)
 
 
-@pytest.mark.parametrize("name", ["session_geo_buckets", "resume_person_fields", "grey_image_pack", "learner_log_enrich"])
+@pytest.mark.parametrize(
+    "name", ["session_geo_buckets", "resume_person_fields", "grey_image_pack", "learner_log_enrich"]
+)
 def test_row_by_row_work_needs_no_shuffle(spark, small_dir, name):
     assert not re.search(r"\bExchange\b", plan_of(JOBS[name](spark, small_dir)))
 
