@@ -51,7 +51,7 @@ def median_by_group(rows: DataFrame, keys: Sequence[str], column: str) -> DataFr
 
 def exact_median(rows: DataFrame, column: str, weight: str | None = None) -> float | None:
     """The exact median of a whole column; None if it has no values."""
-    return box_stats(rows, column, weight=weight).select("median_value").collect()[0].median_value
+    return box_stats(rows, column, weight=weight).select("median_value").first().median_value
 
 
 def median_pivot(rows: DataFrame, index: str, across: str, titles: Mapping[str, str], column: str) -> DataFrame:

@@ -39,7 +39,7 @@ class TargetEncoding:
         cls, train: DataFrame, features: Sequence[str], label: str, key: str, smoothing: float = SMOOTHING
     ) -> "TargetEncoding":
         """Learn the encodings of non-null text columns from training rows with a unique ``key``."""
-        all_rows, all_positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).collect()[0]
+        all_rows, all_positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
         overall = all_positives / max(all_rows, 1)
 
         def rate(counted: Column) -> Column:

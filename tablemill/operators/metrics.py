@@ -59,7 +59,7 @@ def approximate_roc_auc(rows: DataFrame, scores: Sequence[str], label: str, erro
     def figures(name: str) -> tuple:
         positives, negatives, auc, doubtful_pairs = estimates.get(name, (0, 0, None, 0))
         if doubtful_pairs > 2 * error * positives * negatives:
-            auc = roc_auc(rows, name, label).collect()[0].auc
+            auc = roc_auc(rows, name, label).first().auc
         return name, positives, negatives, auc
 
     columns = "feature string, positives bigint, negatives bigint, auc double"
@@ -68,7 +68,7 @@ def approximate_roc_auc(rows: DataFrame, scores: Sequence[str], label: str, erro
 
 def accuracy(rows: DataFrame, prediction: str = "prediction", label: str = "label") -> float | None:
     """The share of right predictions among the rows that have a prediction and a label; None if there are none."""
-    return rows.agg(F.avg((F.col(prediction) == F.col(label)).cast("int"))).collect()[0][0]
+    return rows.agg(F.avg((F.col(prediction) == F.col(label)).cast("int"))).first()[0]
 
 
 def judge_scores(rows: DataFrame, scores: str = "scores", label: str = "label") -> DataFrame:

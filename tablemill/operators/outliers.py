@@ -14,7 +14,7 @@ def with_log_zscores(rows: DataFrame, column: str, left: float = 3, right: float
     """
     logarithm = F.log(column)
     spread = F.when(F.min(logarithm) < F.max(logarithm), F.stddev_samp(logarithm))
-    moments = rows.agg(F.avg(logarithm), spread, F.skewness(logarithm)).collect()[0]
+    moments = rows.agg(F.avg(logarithm), spread, F.skewness(logarithm)).first()
     mean, deviation, skewness = (F.lit(moment).cast("double") for moment in moments)
 
     score = (logarithm - mean) / deviation

@@ -1,59 +1,68 @@
 """Looking back along ordered logs in which one key may hold any share of the rows.
 
-Each key's log is cut into blocks of consecutive step numbers. Windows run within a block, and what a block needs to
-know about the earlier ones is handed on through one summary row per block. Keys and steps are never null, steps
-are whole numbers, and rows that share both are copies, which count once.
+A log is first packed into bitmaps of its steps, and each key's bitmaps are cut into blocks. Windows run within a
+block, and what a block needs to know about the earlier ones is handed on through one summary row per block. Keys and
+steps are never null, steps are whole numbers, and rows that share both are copies, which count once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# With 32-bit steps, this bounds both the rows of a block and the blocks of a key.
-BLOCK_STEPS = 2**16
+from tablemill.functions.bitmaps import STRETCH_STEPS, count_before, steps_where, stretch_of
+from tablemill.session import shuffle_partitions
+from tablemill.sources.scratch import materialize
+
+# With 32-bit steps, this keeps both the rows of a block and the blocks of a key within 2 ** 16.
+BLOCK_STRETCHES = 2**10
 
 
 def previous_action(
-    log: DataFrame, key: str, step: str, columns: Mapping[str, str], block_steps: int = BLOCK_STEPS
+    log: DataFrame, key: str, step: str, columns: Mapping[str, str], block_stretches: int = BLOCK_STRETCHES
 ) -> DataFrame:
-    """Add each column's value at the key's preceding step, under the name it maps to; null at the first step."""
-    blocks = _gather_blocks(log, key, step, block_steps)
-    ending_before = F.lag(F.array_max("_rows")).over(Window.partitionBy(key).orderBy("_block"))
-    handed_on = blocks.select(key, "_block", ending_before.alias("_handed_on")).dropna(subset="_handed_on")
+    """Per key and step: the columns, and their values at the preceding step under the names that they map to."""
+    packed = _pack(log, key, step, block_stretches, list(columns), [F.max(step).alias("_last")])
+    endings = packed.groupBy(key, "_block").agg(*[F.max_by(name, "_last").alias(name) for name in columns])
+    blocks = Window.partitionBy(key).orderBy("_block")
+    handed_on = endings.select(key, "_block", *[F.lag(name).over(blocks).alias(out) for name, out in columns.items()])
 
-    ordered = blocks.join(handed_on, [key, "_block"], "left").withColumn("_rows", F.sort_array("_rows"))
-    shifted = F.slice(F.concat(F.array("_handed_on"), "_rows"), 1, F.size("_rows"))
-    pairs = ordered.select(key, F.inline(F.arrays_zip("_rows", shifted)).alias("_row", "_previous"))
-    previous = [F.col("_previous")[name].alias(out) for name, out in columns.items()]
-    return pairs.select(key, "_row.*", *previous).select(*log.columns, *columns.values())
+    rows = _unpack(packed.join(handed_on, [key, "_block"]), step)
+    steps = Window.partitionBy(key, "_block").orderBy(step)
+    opens_block = F.row_number().over(steps) == 1
+    previous = {
+        out: F.when(opens_block, F.col(out)).otherwise(F.lag(name).over(steps)) for name, out in columns.items()
+    }
+    return rows.withColumns(previous).select(key, step, *columns, *previous)
 
 
 def running_mode(
-    log: DataFrame, key: str, step: str, column: str, values: Sequence[object], block_steps: int = BLOCK_STEPS
+    log: DataFrame, key: str, step: str, column: str, values: Sequence[object], block_stretches: int = BLOCK_STRETCHES
 ) -> DataFrame:
-    """Add the most frequent of ``values`` at the key's earlier steps (``mode_value``) and its ``mode_count``.
+    """Per key and step: the most frequent of ``values`` at the earlier steps (``mode_value``) and its ``mode_count``.
 
     Among tied values the one seen first wins. Before any is seen, the value is null and the count 0.
     """
-    blocked = _gather_blocks(log, key, step, block_steps).select(key, "_block", F.inline("_rows"))
-    earlier_blocks, earlier_rows = _earlier([key], "_block"), _earlier([key, "_block"], step)
-
-    summaries, handed_on, tallies, candidates = [], [], {}, []
+    numbers, figures = range(len(values)), []
     for number, value in enumerate(values):
-        count, first = f"_count_{number}", f"_first_{number}"
-        seen_at = F.when(F.col(column) == value, F.col(step))
-        summaries += [F.count(seen_at).alias(count), F.min(seen_at).alias(first)]
-        handed_on += [F.sum(count).over(earlier_blocks).alias(count), F.min(first).over(earlier_blocks).alias(first)]
-        tallies[count] = F.zeroifnull(count) + F.count(seen_at).over(earlier_rows)
-        tallies[first] = F.coalesce(first, F.min(seen_at).over(earlier_rows))
-        candidates.append(F.struct(-F.col(count), F.col(first).alias("since"), F.lit(value).alias("value")))
-
-    history = blocked.groupBy(key, "_block").agg(*summaries).select(key, "_block", *handed_on).dropna(subset="_count_0")
-    mode_count = F.greatest(F.lit(0), *[f"_count_{number}" for number in range(len(values))])
-    mode_value = F.when(mode_count > 0, F.array_min(F.array(*candidates))["value"])
-    tallied = blocked.join(history, [key, "_block"], "left").withColumns(tallies)
-    return tallied.select(*log.columns, mode_value.alias("mode_value"), mode_count.alias("mode_count"))
+        chosen = F.col(column) == value
+        figures += [
+            steps_where(step, chosen).alias(f"word{number}"),
+            F.bit_count(steps_where(step, chosen)).alias(f"count{number}"),
+            F.min(F.when(chosen, F.col(step))).alias(f"first{number}"),
+        ]
+    totals = {f"count{number}": F.sum for number in numbers} | {f"first{number}": F.min for number in numbers}
+    rows = _unpack(_with_history(_pack(log, key, step, block_stretches, [], figures), key, totals), step)
+
+    def candidate(number: int) -> Column:
+        count, first = f"count{number}", f"first{number}"
+        times = F.zeroifnull(f"{count}_far") + F.zeroifnull(f"{count}_near") + count_before(f"word{number}", step)
+        since = F.least(f"{first}_far", f"{first}_near", first)
+        return F.struct((-times).alias("rarity"), since.alias("since"), F.lit(values[number]).alias("value"))
+
+    leader = F.array_min(F.array(*map(candidate, numbers)))
+    mode_value = F.when(leader["rarity"] < 0, leader["value"])
+    return rows.select(key, step, mode_value.alias("mode_value"), (-leader["rarity"]).alias("mode_count"))
 
 
 def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] = ()) -> DataFrame:
@@ -67,12 +76,29 @@ def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] =
     return marked.withColumn("selected", F.col(step).eqNullSafe(last_improved))
 
 
-def _gather_blocks(log: DataFrame, key: str, step: str, block_steps: int) -> DataFrame:
-    """Per key and ``_block``, its at most ``block_steps`` distinct ``_rows``. Copies merge before the shuffle."""
-    rows = F.collect_set(F.struct(step, *[name for name in log.columns if name not in (key, step)]))
-    # Keys known to be non-null need no filter on one side of a join, so both sides can share one scan and shuffle.
-    block = F.zeroifnull(F.floor(F.col(step) / block_steps)).alias("_block")
-    return log.where(F.col(key).isNotNull()).groupBy(key, block).agg(rows.alias("_rows"))
+def _pack(
+    log: DataFrame, key: str, step: str, block_stretches: int, by: Sequence[str], figures: Sequence[Column]
+) -> DataFrame:
+    """Per key, ``_stretch`` and value of ``by``: the ``_word`` of its steps and the figures, partitioned by block."""
+    words = log.groupBy(key, stretch_of(step).alias("_stretch"), *by).agg(steps_where(step).alias("_word"), *figures)
+    blocked = words.withColumn("_block", F.floor(F.col("_stretch") / block_stretches))
+    return materialize(blocked).repartition(shuffle_partitions(log.sparkSession), key, "_block")
+
+
+def _with_history(packed: DataFrame, key: str, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Add each column's total over earlier blocks (``_far``) and over the block's earlier stretches (``_near``)."""
+    earlier_blocks, earlier_stretches = _earlier([key], "_block"), _earlier([key, "_block"], "_stretch")
+    per_block = packed.groupBy(key, "_block").agg(*[total(name).alias(name) for name, total in totals.items()])
+    far = [total(name).over(earlier_blocks).alias(f"{name}_far") for name, total in totals.items()]
+    near = [total(name).over(earlier_stretches).alias(f"{name}_near") for name, total in totals.items()]
+    return packed.select("*", *near).join(per_block.select(key, "_block", *far), [key, "_block"])
+
+
+def _unpack(packed: DataFrame, step: str) -> DataFrame:
+    """One row per step of each ``_word``."""
+    offsets = packed.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.lit(STRETCH_STEPS - 1))))
+    present = offsets.where(F.bit_get("_word", "_offset") == 1)
+    return present.withColumn(step, F.col("_stretch") * STRETCH_STEPS + F.col("_offset"))
 
 
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:

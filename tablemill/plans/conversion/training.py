@@ -40,7 +40,7 @@ class Fit:
     def validation_auc(self) -> float | None:
         """The exact ROC AUC on the validation visits."""
         scored = predict(self.trees, self.inputs.where(F.col("split") == VALIDATION))
-        return roc_auc(scored, "probability", LABEL).collect()[0].auc
+        return roc_auc(scored, "probability", LABEL).first().auc
 
 
 class FoldScore(NamedTuple):
@@ -82,7 +82,7 @@ def fit_with_holdout(training_set: DataFrame, settings: BoostingSettings) -> Fit
 
 def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: int = 2) -> list[FoldScore]:
     """Validate on each unshuffled stratified fold, with encodings, weights and trees from the others."""
-    positives, negatives = training_set.agg(*class_counts(LABEL)).collect()[0]
+    positives, negatives = training_set.agg(*class_counts(LABEL)).first()
     if min(positives, negatives) < folds:
         raise ValueError(
             f"{folds} folds need {folds} visits of each class, but {positives} converted and {negatives} did not"

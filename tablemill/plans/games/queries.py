@@ -11,7 +11,7 @@ from tablemill.sources.tables import read_table
 
 def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the score of every match."""
-    return score_matches(round_bitmaps(read_table(spark, data_dir, "game_rounds")))
+    return score_matches(round_bitmaps(_rounds(spark, data_dir)))
 
 
 def tournament_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every round, both sides' preceding moves and whether they repeat them."""
-    rounds = _rounds(spark, data_dir, "left_move", "right_move")
+    rounds = _rounds(spark, data_dir)
     previous = {"left_move": "previous_left", "right_move": "previous_right"}
     return previous_action(rounds, "match_id", "step", previous).select(
         "match_id",
@@ -40,9 +40,9 @@ def previous_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_move_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every round, the move that the right player has made most often so far, and how often."""
-    modes = running_mode(_rounds(spark, data_dir, "right_move"), "match_id", "step", "right_move", MOVES)
+    modes = running_mode(_rounds(spark, data_dir), "match_id", "step", "right_move", MOVES)
     return modes.select("match_id", "step", F.col("mode_value").alias("mode_move"), "mode_count")
 
 
-def _rounds(spark: SparkSession, data_dir: str, *moves: str) -> DataFrame:
-    return read_table(spark, data_dir, "game_rounds", ["match_id", "step", *moves])
+def _rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "game_rounds")

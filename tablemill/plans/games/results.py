@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.bitmaps import steps_where, stretch_of
 from tablemill.functions.moves import is_played, round_outcome
 from tablemill.operators.ranking import Ranking
 
@@ -11,22 +12,16 @@ OUTCOMES = ("wins", "losses", "draws")
 
 
 def round_bitmaps(rounds: DataFrame) -> DataFrame:
-    """Per match and ``stretch`` of 64 steps, a bit per round: ``seen``, ``void``, and ``won`` or ``lost`` by the left.
+    """Per match and ``stretch``, bitmaps of the rounds ``seen``, ``void``, and ``won`` or ``lost`` by the left side.
 
-    A repeated row sets the same bits again. So repeats vanish in a plain aggregation, which shuffles one row for
-    up to 64 rounds and, on a stream, keeps as little state.
+    Repeated rows count once. Works on a stream as well.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("step", F.lit(64)))
     outcome = round_outcome("left_move", "right_move")
-
-    def bitmap(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, bit).otherwise(0))
-
-    return rounds.groupBy(*MATCH, F.shiftright("step", 6).alias("stretch")).agg(
-        F.bit_or(bit).alias("seen"),
-        bitmap(~is_played("left_move", "right_move")).alias("void"),
-        bitmap(outcome > 0).alias("won"),
-        bitmap(outcome < 0).alias("lost"),
+    return rounds.groupBy(*MATCH, stretch_of("step").alias("stretch")).agg(
+        steps_where("step").alias("seen"),
+        steps_where("step", ~is_played("left_move", "right_move")).alias("void"),
+        steps_where("step", outcome > 0).alias("won"),
+        steps_where("step", outcome < 0).alias("lost"),
     )
 
 

@@ -1,6 +1,7 @@
 """The five normalised retail tables: their declarations, their loading from the two wide extracts, and their keys."""
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,7 +16,6 @@ from tablemill.operators.integrity import foreign_key_orphans, primary_key_viola
 from tablemill.operators.joins import lookup
 from tablemill.parallel import run_together
 from tablemill.sources.schemas import Schema, ddl
-from tablemill.sources.scratch import materialize
 from tablemill.sources.versions import new_version
 
 
@@ -119,38 +119,41 @@ def normalize_retail(extracts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {table.name: table.candidates(extracts).where(table.fits()) for table in RETAIL_TABLES}
 
 
-def create_retail_tables(spark: SparkSession, database: str, folder: str) -> None:
-    """Declare the five tables in ``database``, or point the existing ones, at subfolders of ``folder``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_sql_text(folder)}")
+def create_retail_tables(spark: SparkSession, database: str, folder: str, suffix: str = "") -> dict[str, str]:
+    """Declare the five tables on subfolders of ``folder``, or point existing ones there. Returns their full names."""
+    names = {table.name: f"{quoted(database)}.{table.name}{suffix}" for table in RETAIL_TABLES}
     for table in RETAIL_TABLES:
-        name, location = _full_name(database, table), _sql_text(f"{folder}/{table.name}")
+        name, location = names[table.name], _sql_text(f"{folder}/{table.name}")
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
             spark.sql(f"CREATE TABLE {name} ({ddl(table.columns)}) USING parquet LOCATION {location}")
+    return names
 
 
 def load_retail_tables(spark: SparkSession, extracts: Mapping[str, DataFrame], database: str, path: str) -> DataFrame:
     """Replace the contents of the five tables, and report each one's ``loaded_rows`` and ``rejected_rows``.
 
-    Rows with overlong text are never cut, but kept as Parquet under ``rejected`` beside the tables' files.
+    Rows with overlong text are never cut, but kept as Parquet under ``rejected`` beside the tables' files. The rest
+    are inserted through staging tables, and the real tables move to the new files only once all five are full.
     """
 
     def load(table: RetailTable) -> DataFrame:
-        rows = materialize(table.candidates(extracts))
-        rejected = rows.where(~table.fits())
-        rows.where(table.fits()).write.insertInto(_full_name(database, table))
-        rejected.write.parquet(f"{folder}/rejected/{table.name}")
-        written = spark.table(_full_name(database, table)).select(F.lit(True).alias("loaded"))
-        return written.union(rejected.select(F.lit(False))).select(
-            F.lit(table.name).alias("table_name"),
-            F.count_if("loaded").alias("loaded_rows"),
-            F.count_if(~F.col("loaded")).alias("rejected_rows"),
-        )
+        rows = table.candidates(extracts)
+        rows.where(table.fits()).write.insertInto(staging[table.name])
+        rows.where(~table.fits()).write.parquet(f"{folder}/rejected/{table.name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rejected/{table.name}")
 
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_sql_text(path)}")
     with new_version(spark, path) as folder:
-        create_retail_tables(spark, database, folder)
-        reports = run_together(spark, *[partial(load, table) for table in RETAIL_TABLES])
+        staging = create_retail_tables(spark, database, folder, suffix=f"_staging_{uuid.uuid4().hex[:8]}")
+        rejects = run_together(spark, *[partial(load, table) for table in RETAIL_TABLES])
+    tables = create_retail_tables(spark, database, folder)
+    for name in staging.values():
+        # The staging tables are external, so their files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+    reports = [_load_report(name, spark.table(tables[name]), rejected) for name, rejected in zip(tables, rejects)]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -216,8 +219,13 @@ def denormalize_retail(tables: Mapping[str, DataFrame]) -> DataFrame:
     return with_parents("transactions", tables["transactions"])
 
 
-def _full_name(database: str, table: RetailTable) -> str:
-    return f"{quoted(database)}.{table.name}"
+def _load_report(name: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    fates = loaded.select(F.lit(True).alias("loaded")).union(rejected.select(F.lit(False)))
+    return fates.select(
+        F.lit(name).alias("table_name"),
+        F.count_if("loaded").alias("loaded_rows"),
+        F.count_if(~F.col("loaded")).alias("rejected_rows"),
+    )
 
 
 def _sql_text(text: str) -> str:

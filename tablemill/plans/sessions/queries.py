@@ -95,7 +95,7 @@ def session_collapse_rare(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_frozen_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the statistics on the visits before the latest month, save them, and apply the saved copy to all visits."""
     visits = _visits(spark, data_dir)
-    latest_month = visits.agg(F.unix_date(F.trunc(F.max("visit_date"), "month"))).collect()[0][0]
+    latest_month = visits.agg(F.unix_date(F.trunc(F.max("visit_date"), "month"))).first()[0]
     visits = visits.withColumn("fitted", F.coalesce(F.unix_date("visit_date") < latest_month, F.lit(False)))
     with new_version(spark, output or scratch_path(spark, "visit-statistics")) as folder:
         VisitStatistics.fit(visits.where("fitted")).save(folder)

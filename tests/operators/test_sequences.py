@@ -18,27 +18,28 @@ ROWS = [(key, *entry) for key, log in LOGS.items() for entry in log]
 COLUMNS = "key int, step int, move int"
 
 
-@pytest.mark.parametrize("block_steps", [1, 7, 2**16])
-def test_the_previous_action_crosses_blocks_and_gaps(spark, at_scale, block_steps):
+@pytest.mark.parametrize("block_stretches", [1, 3, 1024])
+def test_the_previous_action_crosses_blocks_and_gaps(spark, at_scale, block_stretches):
     expected = [(key, *now, before[1]) for key, log in LOGS.items() for before, now in zip([(None, None), *log], log)]
-    result = previous_action(table(spark, ROWS + ROWS[::3], COLUMNS), "key", "step", {"move": "previous"}, block_steps)
+    log = table(spark, ROWS + ROWS[::3], COLUMNS)
+    result = previous_action(log, "key", "step", {"move": "previous"}, block_stretches)
     assert_same_rows(result.collect(), expected)
 
 
-@pytest.mark.parametrize("block_steps", [1, 7, 2**16])
-def test_the_running_mode_counts_only_earlier_legal_moves(spark, at_scale, block_steps):
+@pytest.mark.parametrize("block_stretches", [1, 3, 1024])
+def test_the_running_mode_counts_only_earlier_legal_moves(spark, at_scale, block_stretches):
     expected = []
     for key, log in LOGS.items():
-        for place, entry in enumerate(log):
+        for place, (step, _) in enumerate(log):
             leaders = Counter(move for _, move in log[:place] if move in (0, 1, 2)).most_common(1)
-            expected.append((key, *entry, *(leaders[0] if leaders else (None, 0))))
-    result = running_mode(table(spark, ROWS + ROWS[::3], COLUMNS), "key", "step", "move", [0, 1, 2], block_steps)
+            expected.append((key, step, *(leaders[0] if leaders else (None, 0))))
+    result = running_mode(table(spark, ROWS + ROWS[::3], COLUMNS), "key", "step", "move", [0, 1, 2], block_stretches)
     assert_same_rows(result.collect(), expected)
 
 
 def test_one_long_log_is_shared_between_tasks(spark, at_scale):
     log = spark.range(40_000).select(F.lit(1).alias("key"), F.col("id").alias("step"), F.col("id").alias("move"))
-    result = previous_action(log, "key", "step", {"move": "previous"}, block_steps=500)
+    result = previous_action(log, "key", "step", {"move": "previous"}, block_stretches=8)
     per_task = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("previous") == F.col("move") - 1)).collect()
     assert sum(row[1] for row in per_task) == 39_999 and max(row[1] for row in per_task) < 10_000
 

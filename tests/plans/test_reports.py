@@ -11,7 +11,9 @@ from tablemill.plans.learners import queries as learners
 from tablemill.plans.resumes import queries as resumes
 from tablemill.plans.resumes import sql as resume_sql
 from tablemill.plans.retail.queries import retail_schema_load
+from tablemill.plans.retail.schema import load_retail_tables
 from tablemill.plans.retail.sql import RETAIL_SCHEMA_LOAD
+from tablemill.sources.tables import read_table
 from tablemill.sources.versions import current_version
 from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, written_csv
 
@@ -82,5 +84,15 @@ def test_a_retail_load_replaces_the_tables_and_keeps_rejects_apart(spark, small_
         for name in ("transactions", "products", "customers", "jobs", "addresses")
     ]
     assert_same_rows(counted, report.collect())
+    assert len(spark.catalog.listTables("shop")) == 5
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
         spark.sql("INSERT INTO shop.jobs VALUES ('Clerk', repeat('x', 21))")
+
+
+def test_a_failed_retail_load_leaves_the_tables_as_they_were(spark, small_dir, tmp_path):
+    before = retail_schema_load(spark, small_dir, str(tmp_path), "kiosk").collect()
+    extracts = {name: read_table(spark, small_dir, name) for name in ("retail_transactions", "retail_customers")}
+    extracts["retail_customers"] = extracts["retail_customers"].drop("postcode")
+    with pytest.raises(Exception, match="postcode"):
+        load_retail_tables(spark, extracts, "kiosk", str(tmp_path))
+    assert all(spark.table(f"kiosk.{row.table_name}").count() == row.loaded_rows for row in before)

@@ -51,7 +51,7 @@ def test_row_by_row_work_needs_no_shuffle(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["previous_moves", "running_move_mode", "session_top_values"])
-def test_a_result_that_is_used_twice_is_scanned_once(spark, at_scale, awkward_dir, name):
+def test_a_result_that_is_used_twice_is_scanned_once(spark, at_scale, awkward_dir, whole_plan, name):
     rows = JOBS[name](spark, awkward_dir)
     rows.collect()
-    assert plan_of(rows).split("== Initial Plan ==")[0].count("Scan parquet") == 1
+    assert whole_plan(rows).split("== Initial Plan ==")[0].count("- Scan parquet") == 1
