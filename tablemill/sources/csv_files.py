@@ -27,7 +27,7 @@ class CsvFormat:
     """How an export is written.
 
     ``multi_line`` allows line breaks inside quoted fields. Spark then reads each file in one task, so turn it off
-    for exports without free text. ``headers`` gives the header of each column that is not headed by its own name.
+    for exports without free text. ``headers`` gives columns another header; a reader accepts either.
     """
 
     separator: str = ","

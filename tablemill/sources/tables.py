@@ -3,21 +3,25 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemill.operators.filters import require_columns
 from tablemill.sources import files
-from tablemill.sources.csv_files import DEFAULT_FORMAT, CsvFormat, read_csv_typed
+from tablemill.sources.csv_files import DEFAULT_FORMAT, CsvFormat, parse_columns, read_csv_text
 from tablemill.sources.schemas import RESUME_HEADERS, TABLES, Schema
+from tablemill.sources.scratch import store
 
 # Exports without free text have one row per line, so Spark can split their files between tasks.
-_SPLITTABLE = CsvFormat(multi_line=False)
 _CSV_FORMATS = {
     "resumes": CsvFormat(separator=";", headers=RESUME_HEADERS),
-    "learner_log": _SPLITTABLE,
-    "exchange_rates": _SPLITTABLE,
-    "grey_images": _SPLITTABLE,
+    "learner_log": CsvFormat(multi_line=False, headers={"timestamp_ms": "timestamp"}),
+    "exchange_rates": CsvFormat(multi_line=False, headers={"rate_date": "date", "close_price": "close"}),
+    "grey_images": CsvFormat(multi_line=False),
 }
 
+# Keys that an export may leave out. Its rows are then numbered as they are read, ascending within each file.
+_ARRIVAL_KEYS = {"resumes": "resume_id", "grey_images": "image_id"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a raw table, or its named ``columns``, in the declared types. Either form may be a file or a folder."""
@@ -31,7 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
 
 def read_export(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the CSV export of the table ``name`` into its declared types, binding columns by header."""
-    return read_csv_typed(spark, path, _declared(name, columns), export_format(name))
+    text, key = read_csv_text(spark, path, export_format(name)), _ARRIVAL_KEYS.get(name)
+    if key and key not in text.columns:
+        # Storing the rows fixes their numbers for all the steps that read them.
+        text = store(text.withColumn(key, F.monotonically_increasing_id().cast("string")))
+    return parse_columns(text, _declared(name, columns))
 
 
 def export_format(name: str) -> CsvFormat:

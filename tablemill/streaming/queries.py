@@ -47,4 +47,4 @@ def stream_standings(spark: SparkSession, data_dir: str, output: str | None = No
 
 def _landing(data_dir: str, table: str) -> Landing:
     # Written as a pattern, the path may be a single file as well as a folder.
-    return Landing(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+    return Landing(f"{escape_glob(str(data_dir))}/{{{table}.parquet}}")

@@ -34,7 +34,8 @@ class Landing:
     def read(self, spark: SparkSession, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
         """The rows of the files as a stream with the declared schema."""
         reader = spark.readStream.format(file_format).schema(ddl(schema))
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, **options).load(self.path)
+        # By default Spark skips a file whose modification time lies a week behind the newest.
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", **options).load(self.path)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, work_dir: str) -> StreamingQuery:
         """Start the query, or resume it from the checkpoint in ``work_dir``."""

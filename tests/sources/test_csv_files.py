@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tablemill.functions.missing import MISSING_TOKENS
 from tablemill.operators.filters import MissingColumnsError
+from tablemill.plans.resumes.queries import resume_features
 from tablemill.sources import csv_files
 from tablemill.sources.csv_files import CsvFormat
 from tablemill.sources.tables import export_format, read_export, read_table
@@ -40,6 +41,17 @@ def test_an_export_reads_like_its_table(spark, awkward_dir, tmp_path, name):
     assert_same_rows(exported.collect(), expected)
 
 
+def test_resumes_without_ids_are_numbered_on_arrival(spark, awkward_dir, tmp_path):
+    for name in ("resumes", "exchange_rates"):
+        rows = read_table(spark, awkward_dir, name).replace("", "blank")
+        rows.write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+        csv_files.write_csv(rows.drop("resume_id"), str(tmp_path / "exports" / f"{name}.csv"), export_format(name))
+    from_tables = resume_features(spark, str(tmp_path / "tables")).collect()
+    from_exports = resume_features(spark, str(tmp_path / "exports")).collect()
+    assert_same_rows([row[1:] for row in from_exports], [row[1:] for row in from_tables])
+    assert len({row.resume_id for row in from_exports}) == len(from_exports)
+
+
 @pytest.mark.parametrize(
     ("kind", "text"),
     [

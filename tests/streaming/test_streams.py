@@ -1,5 +1,6 @@
 """The streams end in the same state as a batch job, whatever the order, the batches and the interruptions."""
 
+import os
 import random
 
 import pytest
@@ -52,10 +53,11 @@ def test_resumes_are_added_once_however_far_apart_their_copies_arrive(spark, awk
     assert_matches_sql(intake.read_resume_intake(spark, work_dir), awkward_dir, sql.STREAM_RESUME_INTAKE)
 
 
-def test_a_job_that_is_run_again_reads_only_new_files(spark, awkward_dir, awkward_rows, tmp_path):
+def test_a_job_that_is_run_again_reads_only_new_files_however_old(spark, awkward_dir, awkward_rows, tmp_path):
     hits = awkward_rows["web_hits"]
     for number, delivery in enumerate([hits[:300], hits[300:], []]):
         write_table(tmp_path / "web_hits.parquet", "web_hits", delivery, f"{number}.parquet")
+        os.utime(tmp_path / "web_hits.parquet" / f"{number}.parquet", (0, 1.7e9 - number * 1e8))
         stored = queries.stream_conversion_labels(spark, str(tmp_path), str(tmp_path / "work"))
     assert_matches_sql(stored, awkward_dir, sql.STREAM_CONVERSION_LABELS)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
