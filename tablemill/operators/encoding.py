@@ -5,6 +5,7 @@ The encodings stay a table and are applied by joins, so a column may have any nu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,7 @@ class TargetEncoding:
         return self.positives / max(self.rows, 1)
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, features: Sequence[str], label: str, key: str, smoothing: float = SMOOTHING
-    ) -> "TargetEncoding":
+    def fit(cls, train: DataFrame, features: Sequence[str], label: str, key: str, smoothing: float = SMOOTHING) -> Self:
         """Learn the encodings of non-null text columns from training rows with a unique ``key``."""
         all_rows, all_positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
         overall = all_positives / max(all_rows, 1)
@@ -88,7 +87,7 @@ class TargetEncoding:
         files.write_json(self.table.rows.sparkSession, f"{folder}/encoding.json", settings)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TargetEncoding":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read an encoding written by ``save``."""
         return cls(MeasuredTable.load(spark, f"{folder}/rates"), **files.read_json(spark, f"{folder}/encoding.json"))
 

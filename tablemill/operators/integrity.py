@@ -22,7 +22,10 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null key values of ``child`` that no parent row has, with their ``row_count``."""
-    return group_counts(child, keys, "row_count").join(distinct_keys(parent, keys), list(keys), "left_anti")
+    parents = distinct_keys(parent, keys).withColumn("_found", F.lit(True))
+    # Spark may move an anti join in front of the counting, where a hot key is still many rows. An outer join stays.
+    counts = group_counts(child, keys, "row_count").join(parents, list(keys), "left")
+    return counts.where(F.col("_found").isNull()).drop("_found")
 
 
 def unambiguous_rows(rows: DataFrame, key: str) -> DataFrame:

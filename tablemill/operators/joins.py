@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,14 @@ class MeasuredTable:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "MeasuredTable":
+    def of(cls, rows: DataFrame) -> Self:
         """Materialize ``rows`` and measure them in the same pass."""
         meter = Observation()
         row_size = sum(map(_field_size, rows.schema.fields), F.lit(8))
         stored = materialize(rows.observe(meter, F.sum(row_size).alias("size")))
         return cls(stored, meter.get["size"] or 0)
 
-    def part(self, rows: DataFrame) -> "MeasuredTable":
+    def part(self, rows: DataFrame) -> Self:
         """Wrap a selection from this table. It is measured again only if the whole is too large to broadcast."""
         return MeasuredTable(rows, self.size) if self.broadcastable else MeasuredTable.of(rows)
 
@@ -47,7 +48,7 @@ class MeasuredTable:
         files.write_json(self.rows.sparkSession, f"{folder}/{_DESCRIPTION}", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "MeasuredTable":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Open a table written by ``save``, without measuring it again."""
         description = files.read_json(spark, f"{folder}/{_DESCRIPTION}")
         return cls(spark.read.schema(description["schema"]).parquet(files.escape_glob(folder)), description["size"])

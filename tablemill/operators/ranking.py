@@ -5,13 +5,16 @@ and each block adds the totals of the blocks before it, which take one row per g
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemill.operators.joins import MeasuredTable, lookup
+from tablemill.parallel import partition_count
 from tablemill.session import shuffle_partitions
 from tablemill.sources.scratch import materialize
 
@@ -22,53 +25,66 @@ _BLOCKS_PER_TASK = 16
 PlaceRange = tuple[Column | int, Column | int]
 
 
+@dataclass(frozen=True)
 class Ranking:
-    """Rows in an order that is unique within each group of the ``by`` columns. Made by ``sorted`` or ``shuffled``."""
+    """Rows in an order that is unique within each group of the ``by`` columns. Made by ``sorted`` or ``shuffled``.
 
-    def __init__(
-        self, blocked: DataFrame, order: Sequence[Column | str], by: Sequence[str], weights: Sequence[str] = ()
-    ):
-        self._blocked, self._order, self._by, self._weights = blocked, order, by, weights
-        self._within_block = Window.partitionBy("_block", *by).orderBy(*order)
-        self._offsets = MeasuredTable.of(_block_offsets(blocked, weights))
+    ``tasks`` is set where the blocks are task-sized and numbered from 0, so that each can have a task to itself.
+    """
+
+    blocked: DataFrame
+    offsets: MeasuredTable
+    order: Sequence[Column | str]
+    by: Sequence[str]
+    weights: Sequence[str] = ()
+    tasks: int = 0
 
     @classmethod
     def sorted(
         cls, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), weights: Sequence[str] = ()
-    ) -> "Ranking":
+    ) -> Self:
         """Rank by ascending columns or expressions. ``weights`` names the columns that ``running_totals`` sums."""
         ranges = rows.repartitionByRange(*by, *order)
         # Spark samples the range bounds anew for each use, so the blocks are fixed by materializing them.
-        return cls(materialize(_with_blocks(ranges, by, F.spark_partition_id())), order, by, weights)
+        blocked = materialize(_with_blocks(ranges, by, F.spark_partition_id()))
+        return cls(blocked, _block_offsets(blocked, weights), order, by, weights, partition_count(blocked))
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, draw: Column, key: str, by: Sequence[str] = ()) -> "Ranking":
+    def shuffled(cls, rows: DataFrame, draw: Column, key: str, by: Sequence[str] = ()) -> Self:
         """Rank by a uniform 64-bit draw, then by the unique key. The draw's leading bits make even blocks."""
         bits = (_BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
-        return cls(_with_blocks(rows, by, F.shiftright(draw, 64 - bits)), [draw, key], by)
+        blocked = _with_blocks(rows, by, F.shiftright(draw, 64 - bits))
+        return cls(blocked, _block_offsets(blocked, []), [draw, key], by)
 
     def group_sizes(self) -> DataFrame:
         """The ``by`` columns and ``group_size`` of each group, without reading the rows again."""
-        first_blocks = self._offsets.rows.where(F.col("place") == 0)
-        return first_blocks.select(*[F.col("_group")[name].alias(name) for name in self._by], "group_size")
+        first_blocks = self.offsets.rows.where(F.col("place") == 0)
+        return first_blocks.select(*[F.col("_group")[name].alias(name) for name in self.by], "group_size")
 
     def numbered(self, *wanted: PlaceRange) -> DataFrame:
         """The rows with their ``place`` in the group, from 0, and the ``group_size``.
 
         If ranges are given, only the rows in them are returned, and no other block is shuffled or sorted.
         """
-        blocks = self._with_offsets().where(_overlaps(wanted, F.col("place"), F.col("place") + F.col("_size") - 1))
-        placed = blocks.withColumn("place", F.col("place") + F.row_number().over(self._within_block) - 1)
-        return placed.where(_overlaps(wanted, F.col("place"), F.col("place"))).drop("_block", "_size")
+        place = F.col("place")
+        blocks = self._blocks_where(_overlaps(wanted, place, place + F.col("_size") - 1))
+        placed = blocks.withColumn("place", place + F.row_number().over(self._within_block()) - 1)
+        return placed.where(_overlaps(wanted, place, place)).drop("_block")
 
     def running_totals(self) -> DataFrame:
         """The rows with each weight ``w`` summed over the group's earlier rows (``w_before``) and all (``w_total``)."""
-        earlier = self._within_block.rowsBetween(Window.unboundedPreceding, -1)
-        before = {f"{w}_before": F.col(f"{w}_before") + F.zeroifnull(F.sum(w).over(earlier)) for w in self._weights}
-        return self._with_offsets().withColumns(before).drop("_block", "_size", "place", "group_size")
+        earlier = self._within_block().rowsBetween(Window.unboundedPreceding, -1)
+        before = {f"{w}_before": F.col(f"{w}_before") + F.zeroifnull(F.sum(w).over(earlier)) for w in self.weights}
+        return self._blocks_where(F.lit(True)).withColumns(before).drop("_block", "place", "group_size")
+
+    def _blocks_where(self, condition: Column) -> DataFrame:
+        """The rows, with their block's offsets, of the blocks whose offsets satisfy the condition."""
+        joined = lookup(self.blocked, self.offsets, ["_group", "_block"], spread_by=self.order, how="inner")
+        rows = joined.where(condition).drop("_group", "_size")
+        return rows.repartitionById(self.tasks, "_block") if self.tasks > 1 else rows
 
-    def _with_offsets(self) -> DataFrame:
-        return lookup(self._blocked, self._offsets, ["_group", "_block"], self._order, "inner").drop("_group")
+    def _within_block(self) -> WindowSpec:
+        return Window.partitionBy("_block", *self.by).orderBy(*self.order)
 
 
 def _with_blocks(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame:
@@ -76,14 +92,14 @@ def _with_blocks(rows: DataFrame, by: Sequence[str], block: Column) -> DataFrame
     return rows.withColumns({"_group": F.struct(*by, F.lit(True).alias("_any")), "_block": block})
 
 
-def _block_offsets(blocked: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _block_offsets(blocked: DataFrame, weights: Sequence[str]) -> MeasuredTable:
     """Per group and block: its ``_size``, the ``place`` of its first row, and the sums before it and over the group."""
     blocks = Window.partitionBy("_group").orderBy("_block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own_sums = [F.sum(weight).alias(weight) for weight in weights]
     per_block = blocked.groupBy("_group", "_block").agg(F.count("*").alias("_size"), *own_sums)
-    return per_block.select(
+    offsets = per_block.select(
         "_group",
         "_block",
         "_size",
@@ -92,6 +108,7 @@ def _block_offsets(blocked: DataFrame, weights: Sequence[str]) -> DataFrame:
         *[F.zeroifnull(F.sum(weight).over(earlier)).alias(f"{weight}_before") for weight in weights],
         *[F.sum(weight).over(every).alias(f"{weight}_total") for weight in weights],
     )
+    return MeasuredTable.of(offsets)
 
 
 def _overlaps(ranges: Sequence[PlaceRange], first: Column, last: Column) -> Column:

@@ -27,7 +27,7 @@ def previous_action(
     blocks = Window.partitionBy(key).orderBy("_block")
     handed_on = endings.select(key, "_block", *[F.lag(name).over(blocks).alias(out) for name, out in columns.items()])
 
-    rows = _unpack(packed.join(handed_on, [key, "_block"]), step)
+    rows = _unpack(_by_block(packed, key).join(handed_on, [key, "_block"]), step)
     steps = Window.partitionBy(key, "_block").orderBy(step)
     opens_block = F.row_number().over(steps) == 1
     previous = {
@@ -60,9 +60,10 @@ def running_mode(
         since = F.least(f"{first}_far", f"{first}_near", first)
         return F.struct((-times).alias("rarity"), since.alias("since"), F.lit(values[number]).alias("value"))
 
-    leader = F.array_min(F.array(*map(candidate, numbers)))
-    mode_value = F.when(leader["rarity"] < 0, leader["value"])
-    return rows.select(key, step, mode_value.alias("mode_value"), (-leader["rarity"]).alias("mode_count"))
+    leaders = rows.select(key, step, F.array_min(F.array(*map(candidate, numbers))).alias("leader"))
+    mode_count = -F.col("leader.rarity")
+    mode_value = F.when(mode_count > 0, F.col("leader.value"))
+    return leaders.select(key, step, mode_value.alias("mode_value"), mode_count.alias("mode_count"))
 
 
 def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] = ()) -> DataFrame:
@@ -79,10 +80,14 @@ def best_so_far(metrics: DataFrame, step: str, metric: str, run: Sequence[str] =
 def _pack(
     log: DataFrame, key: str, step: str, block_stretches: int, by: Sequence[str], figures: Sequence[Column]
 ) -> DataFrame:
-    """Per key, ``_stretch`` and value of ``by``: the ``_word`` of its steps and the figures, partitioned by block."""
+    """Per key, ``_stretch`` and value of ``by``: the ``_word`` of its steps, the figures and its ``_block``."""
     words = log.groupBy(key, stretch_of(step).alias("_stretch"), *by).agg(steps_where(step).alias("_word"), *figures)
-    blocked = words.withColumn("_block", F.floor(F.col("_stretch") / block_stretches))
-    return materialize(blocked).repartition(shuffle_partitions(log.sparkSession), key, "_block")
+    return materialize(words.withColumn("_block", F.floor(F.col("_stretch") / block_stretches)))
+
+
+def _by_block(packed: DataFrame, key: str) -> DataFrame:
+    """Packed rows look so small that Spark would merge their tasks, so the number of tasks is stated."""
+    return packed.repartition(shuffle_partitions(packed.sparkSession), key, "_block")
 
 
 def _with_history(packed: DataFrame, key: str, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
@@ -91,7 +96,7 @@ def _with_history(packed: DataFrame, key: str, totals: Mapping[str, Callable[[st
     per_block = packed.groupBy(key, "_block").agg(*[total(name).alias(name) for name, total in totals.items()])
     far = [total(name).over(earlier_blocks).alias(f"{name}_far") for name, total in totals.items()]
     near = [total(name).over(earlier_stretches).alias(f"{name}_near") for name, total in totals.items()]
-    return packed.select("*", *near).join(per_block.select(key, "_block", *far), [key, "_block"])
+    return _by_block(packed, key).select("*", *near).join(per_block.select(key, "_block", *far), [key, "_block"])
 
 
 def _unpack(packed: DataFrame, step: str) -> DataFrame:

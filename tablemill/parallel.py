@@ -7,10 +7,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def partition_count(scan: DataFrame) -> int:
+    """The number of tasks that read a scan of files or of a checkpoint. Asking runs no job."""
+    return scan.rdd.getNumPartitions()
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores before heavy work per row, unless its files already give enough tasks."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * partition_count(scan) < cores else scan
 
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

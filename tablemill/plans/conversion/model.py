@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
@@ -64,7 +65,7 @@ class ConversionModel:
             files.write_json(spark, f"{folder}/model.json", {"device_pairs": self.device_pairs})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ConversionModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Load the model last saved to ``path``, or the one in that version folder."""
         folder = current_version(spark, path)
         if not files.exists(spark, f"{folder}/model.json"):

@@ -7,13 +7,14 @@ share of them adds only a few rows to any join.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.missing import nan_to_null
 from tablemill.operators.duplicates import distinct_keys
 from tablemill.operators.filters import filter_by_value, filter_in, sorted_rows
 from tablemill.operators.joins import MeasuredTable, lookup, repeat_rows
+from tablemill.sources.scratch import materialize
 
 CUSTOMER = "customer_id"
 INDUSTRY = "job_industry_category"
@@ -54,10 +55,14 @@ def first_online_buyers(transactions: DataFrame, customers: DataFrame, brands: C
     orders = filter_in(transactions, "brand", brands).where("online_order")
     # Every order gives at least one pair, so no order after the first n can matter.
     last_id = sorted_rows(orders, ["transaction_id"], n=n).agg(F.max("transaction_id")).scalar()
-    earliest = orders.where(F.col("transaction_id") <= last_id).groupBy("transaction_id", CUSTOMER).count()
-    names = customers.groupBy(CUSTOMER, *NAME).agg(F.count("*").alias("copies"))
+    earliest = materialize(orders.where(F.col("transaction_id") <= last_id).groupBy("transaction_id", CUSTOMER).count())
+
+    # Likewise, only the first n names of a customer can matter.
+    names = _names_of_buyers(earliest, customers)
+    by_name = Window.partitionBy(CUSTOMER).orderBy([F.asc_nulls_last(part) for part in NAME])
+    first_names = names.withColumn("position", F.row_number().over(by_name)).where(F.col("position") <= n)
 
-    leading = sorted_rows(earliest.join(names, CUSTOMER, "left"), order, n=n)
+    leading = sorted_rows(earliest.join(first_names, CUSTOMER, "left"), order, n=n)
     repeats = F.least(F.col("count") * F.coalesce("copies", F.lit(1)), F.lit(n))
     return sorted_rows(leading.withColumn("copy", F.explode(F.sequence(F.lit(1), repeats))).select(order), order, n=n)
 
@@ -83,6 +88,10 @@ def costliest_transactions(transactions: DataFrame) -> DataFrame:
 
 def buyer_names(transactions: DataFrame, customers: DataFrame, industries: Collection[str]) -> DataFrame:
     """The distinct names of the customers in those industries who made any of the transactions."""
-    members = distinct_keys(filter_in(customers, INDUSTRY, industries), [CUSTOMER, *NAME])
-    buyers = distinct_keys(transactions, [CUSTOMER])
-    return distinct_keys(lookup(members, buyers, [CUSTOMER], spread_by=NAME, how="inner"), NAME)
+    return distinct_keys(_names_of_buyers(transactions, filter_in(customers, INDUSTRY, industries)), NAME)
+
+
+def _names_of_buyers(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each name of each customer who made any of the transactions, with the ``copies`` of it among their rows."""
+    names = customers.groupBy(CUSTOMER, *NAME).agg(F.count("*").alias("copies"))
+    return lookup(names, distinct_keys(transactions, [CUSTOMER]), [CUSTOMER], spread_by=NAME, how="inner")

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ class VisitStatistics:
     kept_values: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, visits: DataFrame) -> "VisitStatistics":
+    def fit(cls, visits: DataFrame) -> Self:
         """Learn the statistics without drawing donors, so that nothing in them is random."""
         systems, means = _fit_tables(visits)
         return cls(systems, means, _fit_kept_values(fill_systems(visits, systems)))
@@ -73,7 +74,7 @@ class VisitStatistics:
         files.write_json(self.brand_systems.rows.sparkSession, f"{folder}/kept_values.json", self.kept_values)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "VisitStatistics":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read statistics written by ``save``."""
         return cls(
             MeasuredTable.load(spark, f"{folder}/brand_systems"),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemill.operators.duplicates import distinct_keys
+from tablemill.operators.joins import lookup
 from tablemill.plans.games.results import MATCH, OUTCOMES, round_bitmaps, score_matches, standings
 from tablemill.sources.schemas import GAME_ROUNDS
 from tablemill.sources.scratch import materialize
@@ -31,7 +33,8 @@ def follow_game_rounds(spark: SparkSession, landing: Landing, work_dir: str) ->
 
     def update(changes: DataFrame, batch: int) -> None:
         changed = materialize(changes)
-        before = materialize(bitmaps.read(batch - 1).join(changed, list(MATCH), "left_semi"))
+        touched = distinct_keys(changed, MATCH)
+        before = materialize(lookup(bitmaps.read(batch - 1), touched, MATCH, spread_by=["stretch"], how="inner"))
         after = before.join(changed, list(STRETCH), "left_anti").unionByName(changed)
         earlier, earned = (standings(score_matches(rounds), both_sides=True) for rounds in (before, after))
         taken_back = earlier.select("player", *[(-F.col(outcome)).alias(outcome) for outcome in OUTCOMES])

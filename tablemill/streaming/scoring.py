@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemill.parallel import use_all_cores
 from tablemill.plans.conversion.model import ConversionModel
-from tablemill.plans.sessions.preparation import REQUIRED_COLUMNS
+from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS, ddl
 from tablemill.sources.uploads import UPLOAD_NAMES, check_headers, read_accepted
@@ -35,7 +36,8 @@ def score_arriving_files(spark: SparkSession, landing: Landing, work_dir: str, m
         refused = {upload.path: upload.missing for upload in uploads if upload.missing}
         for path, missing in refused.items():
             logger.warning("Refused %s, which lacks: %s", path, ", ".join(missing))
-        predictions = model.score(read_accepted(spark, uploads, WEB_SESSIONS)).toDF(*PREDICTIONS)
+        visits = use_all_cores(read_accepted(spark, uploads, WEB_SESSIONS), KEY)
+        predictions = model.score(visits).toDF(*PREDICTIONS)
         with new_version(spark, f"{work_dir}/batches", batch) as folder:
             predictions.write.parquet(f"{folder}/predictions")
             files.write_json(spark, f"{folder}/refused.json", {"refused": refused})

@@ -54,9 +54,13 @@ def test_ranges_pick_rows_by_place(spark):
     assert dict(ranking.group_sizes().collect()) == {group[0][1]: len(group) for group in groups}
 
 
-def test_one_huge_group_is_ranked_by_many_tasks(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_one_huge_group_is_ranked_by_many_tasks(spark, shuffled):
     rows = spark.range(40_000).withColumn("kind", F.lit("hot"))
-    numbered = Ranking.shuffled(rows, random_long("test", 1, "id"), "id", ["kind"]).numbered()
+    if shuffled:
+        numbered = Ranking.shuffled(rows, random_long("test", 1, "id"), "id", ["kind"]).numbered()
+    else:
+        numbered = Ranking.sorted(rows, ["id"], ["kind"]).numbered()
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place")).collect()
     assert max(row[1] for row in per_task) < 40_000 / 4
     assert max(row[2] for row in per_task) == 39_999
