@@ -4,6 +4,7 @@ Each write goes to a new numbered folder under the output path and is marked com
 highest complete number, so a rerun replaces the earlier output in one step and a failed run leaves it in force.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from tablemill.sources import files
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_COMPLETE"
 _MARKED_VERSION = re.compile(rf"(.*/version-(\d+)-\w+)/{_MARKER}")
 
@@ -38,3 +41,4 @@ def new_version(spark: SparkSession, path: str, number: int | None = None) -> It
     folder = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+    logger.info("Wrote %s", folder)
