@@ -4,7 +4,6 @@ A picture is one flat value per row, ordered by row, column and channel: a numer
 per value. The NumPy functions work on stacks shaped ``(pictures, height, width, channels)``.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -13,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablemill.functions.arrow import to_lists
+
 # The usual red, green and blue means and deviations of natural photographs, on a scale of 0 to 1.
 CHANNEL_MEANS = (0.485, 0.456, 0.406)
 CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
@@ -53,12 +54,6 @@ def to_stack(pictures: pa.Array, shape: Shape) -> np.ndarray:
     return pictures.flatten().to_numpy().reshape(len(pictures), *shape)
 
 
-def to_lists(stack: np.ndarray) -> pa.Array:
-    """A NumPy stack as an Arrow column with one flat array per entry."""
-    length = math.prod(stack.shape[1:])
-    return pa.ListArray.from_arrays(np.arange(len(stack) + 1, dtype=np.int32) * length, stack.ravel())
-
-
 def in_low_stacks(transform: Callable[..., np.ndarray], stack: np.ndarray, *settings: np.ndarray) -> np.ndarray:
     """``transform(stack, *settings)``, a few pictures at a time so that its temporaries fit the processor's cache."""
     parts = [slice(start, start + _STACK_HEIGHT) for start in range(0, len(stack), _STACK_HEIGHT)]

@@ -16,8 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.arrow import to_lists
 from tablemill.functions.draws import DEFAULT_SEED
-from tablemill.functions.pixels import to_lists
 from tablemill.operators.metrics import class_counts, roc_auc_of_counts
 from tablemill.operators.sampling import TRAIN
 from tablemill.sources.scratch import materialize

@@ -65,21 +65,26 @@ def describe_text(rows: DataFrame) -> DataFrame:
 
 
 def text_column_kinds(text: DataFrame) -> DataFrame:
-    """Each text column's ``kind`` (``integer``, ``float`` or ``text``), ``present_rows`` and ``missing_rows``.
-
-    ``longest`` is the length of the column's longest value in bytes.
-    """
+    """Each text column's ``kind`` (``integer``, ``float`` or ``text``), ``present_rows`` and ``missing_rows``."""
 
     def figures(name: str) -> dict[str, Column]:
         value = as_column(name)
         breadth = F.when(~value.rlike(r"\A-?\d+(\.\d+)?\z"), 2).otherwise(value.contains(".").cast("int"))
         kind = F.when(F.max(breadth) == 0, "integer").when(F.max(breadth) == 1, "float").otherwise("text")
-        counts = {"present_rows": F.count(value), "missing_rows": F.count_if(value.isNull())}
-        return {"kind": kind, **counts, "longest": F.max(F.octet_length(value))}
+        return {"kind": kind, "present_rows": F.count(value), "missing_rows": F.count("*") - F.count(value)}
 
     return _per_column(text, text.columns, figures)
 
 
+def significant_digits(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The most ``digits``, leading zeros aside, that any number in each of the text columns is written with."""
+
+    def figures(name: str) -> dict[str, Column]:
+        return {"digits": F.max(F.length(F.regexp_replace(as_column(name), r"\A[-0.]+|\.", "")))}
+
+    return _per_column(text, columns, figures)
+
+
 def target_correlation(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each column's Pearson ``correlation`` with the target, over the ``pairs`` in which both are finite.
 

@@ -25,7 +25,10 @@ from tablemill.sources.tables import read_table
 
 
 def grey_image_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the ten-class classifier and predict every grey picture. Writes ``model`` and ``submission``."""
+    """Train the ten-class classifier and predict every grey picture. Writes ``model`` and ``submission``.
+
+    Incomplete pictures are skipped, and so is the last labelled one, which may be cut off in delivery.
+    """
     output = output or scratch_path(spark, "grey-classifier")
     pictures = _split_grey(spark, data_dir)
     *_, network = train_image_classifier(pictures, GREY)

@@ -15,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.functions.pixels import to_lists
+from tablemill.functions.arrow import to_lists
 from tablemill.session import shuffle_partitions
 from tablemill.sources.files import escape_glob
 from tablemill.sources.schemas import ddl

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import as_column
 from tablemill.functions.missing import MISSING_TOKENS, tokens_to_null
 from tablemill.operators.filters import require_columns
-from tablemill.operators.profiling import text_column_kinds
+from tablemill.operators.profiling import significant_digits, text_column_kinds
 from tablemill.sources.files import escape_glob
 from tablemill.sources.schemas import Schema, ddl
 from tablemill.sources.versions import current_version, new_version
@@ -18,8 +18,8 @@ from tablemill.sources.versions import current_version, new_version
 # With a null marker that no field holds, Spark's reader tells an empty field (null) from a quoted empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
-# The type of each kind of number, and the longest text that is read as one.
-_NUMBER_TYPES = {"integer": ("bigint", 18), "float": ("double", 23)}
+# The type of each kind of number, and the most significant digits that are read as one.
+_NUMBER_TYPES = {"integer": ("bigint", 18), "float": ("double", 17)}
 
 
 @dataclass(frozen=True)
@@ -99,20 +99,21 @@ def read_csv_columns(
 def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Read an export without a schema. A column whose values are all numbers becomes ``bigint`` or ``double``.
 
-    A column with numbers too long for that type to keep every digit, as ids often are, stays text.
+    A column with more digits than that type holds, as ids often have, stays text.
     """
     text = read_csv_text(spark, path, csv_format)
     schema = dict.fromkeys(text.columns, "string")
-    for column in text_column_kinds(text).where(F.col("kind") != "text").collect():
-        kind, digits = _NUMBER_TYPES[column.kind]
-        if column.longest <= digits:
-            schema[column.column_name] = kind
+    numbers = {row.column_name: row.kind for row in text_column_kinds(text).collect() if row.kind in _NUMBER_TYPES}
+    for name, digits in significant_digits(text, list(numbers)).collect() if numbers else ():
+        number_type, most_digits = _NUMBER_TYPES[numbers[name]]
+        if digits <= most_digits:
+            schema[name] = number_type
     return parse_columns(text, schema)
 
 
 def csv_column_info(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """The kind and the present and missing values of each column of an unknown export, judged on all its rows."""
-    return text_column_kinds(read_csv_text(spark, path, csv_format)).drop("longest")
+    return text_column_kinds(read_csv_text(spark, path, csv_format))
 
 
 def parse_columns(text: DataFrame, schema: Schema, strict: bool = True) -> DataFrame:

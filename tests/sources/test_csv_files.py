@@ -80,6 +80,11 @@ def test_types_are_inferred_from_all_rows_and_missing_tokens(spark, tmp_path):
     assert_same_rows(rows.distinct().collect(), [(1, 1.0, "1", "1"), (-2, 2.5, "a", str(10**20)), (None,) * 4])
 
 
+def test_ids_that_look_like_decimals_keep_their_digits(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("client,share\n1234567890.1234567891,-0.0023076923076923078\n")
+    assert csv_files.read_csv(spark, str(tmp_path)).collect() == [("1234567890.1234567891", -0.0023076923076923078)]
+
+
 def test_named_columns_are_read_wherever_they_stand(spark, tmp_path):
     (tmp_path / "data.csv").write_text("a,b,c\n1,2,3\n")
     assert csv_files.read_csv_columns(spark, str(tmp_path), ["c", "a"]).collect() == [("3", "1")]
