@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StructField
 
 from tablemill.functions.columns import as_column
 from tablemill.operators.duplicates import distinct_keys
@@ -33,8 +33,7 @@ class MeasuredTable:
     def of(cls, rows: DataFrame) -> Self:
         """Materialize ``rows`` and measure them in the same pass."""
         meter = Observation()
-        row_size = sum(map(_field_size, rows.schema.fields), F.lit(8))
-        stored = materialize(rows.observe(meter, F.sum(row_size).alias("size")))
+        stored = materialize(rows.observe(meter, F.sum(row_bytes(rows)).alias("size")))
         return cls(stored, meter.get["size"] or 0)
 
     def part(self, rows: DataFrame) -> Self:
@@ -135,6 +134,11 @@ def attach_predictions(
     return template.drop(out).join(predictions.select(key, F.col(prediction).alias(out)), key, "left")
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each row takes in memory, erring on the large side."""
+    return sum(map(_field_size, rows.schema.fields), F.lit(8))
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that hold over half a task's fair share: fewer than two per shuffle partition."""
     counts = facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
@@ -147,5 +151,7 @@ def _field_size(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType):
         return F.lit(8)
     value = as_column(field.name)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return 9 * F.coalesce(F.array_size(value).cast("long"), F.lit(0)) + 24
     content = value if isinstance(field.dataType, BinaryType) else value.cast("string")
     return F.coalesce(F.octet_length(content).cast("long"), F.lit(0)) + 16
