@@ -1,0 +1,43 @@
+"""Encoding each different piece of text, such as a word, only once per worker."""
+
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, islice, pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from tablemill.llm.texts import offsets_of
+
+CACHE_BYTES = 96 * 2**20
+_ENTRY_BYTES = 150
+
+
+class PieceCache:
+    """Remembers the token ids of pieces in about ``capacity`` bytes. What it forgets is encoded again.
+
+    ``encode`` takes distinct pieces, and returns all their ids in one array with the number that each has.
+    """
+
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], capacity: int = CACHE_BYTES):
+        self.encode, self.capacity = encode, capacity
+        self.known: dict[str | bytes, bytes] = {}
+        self.size = 0
+        self.settled = (0, 0)
+
+    def token_ids(self, texts: Sequence[Iterable[str | bytes]]) -> pa.ListArray:
+        """The ids of each text, given as its pieces."""
+        if self.size > self.capacity:
+            # Common pieces turn up early, so those of the first half stay for good.
+            count, self.size = self.settled
+            self.known = dict(islice(self.known.items(), count))
+        if missing := list(set(chain.from_iterable(texts)).difference(self.known)):
+            ids, counts = self.encode(missing)
+            packed = ids.astype("<i4").tobytes()
+            bounds = pairwise((4 * offsets_of(counts)).tolist())
+            self.known.update(zip(missing, [packed[start:end] for start, end in bounds]))
+            self.size += len(packed) + sum(map(len, missing)) + _ENTRY_BYTES * len(missing)
+            if 2 * self.size <= self.capacity:
+                self.settled = (len(self.known), self.size)
+        encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+        offsets = offsets_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
