@@ -16,6 +16,11 @@ class Match(NamedTuple):
     source_start: int
     length: int
 
+    @property
+    def end(self) -> int:
+        """Where the match ends in the document."""
+        return self.start + self.length
+
 
 class Alignment(NamedTuple):
     """A stretch of words in a document and one in its source, and the word edits that turn one into the other."""
@@ -82,7 +87,7 @@ def align_chain(words: list[int], source: list[int], chain: Sequence[Match], max
     """Align the gaps of a chain and extend its ends. It breaks where the score would fall by more than ``max_drop``."""
     current, floor, source_floor = None, 0, 0
     for match, following in zip(chain, [*chain[1:], Match(len(words), len(source), 0)]):
-        end, source_end = match.start + match.length, match.source_start + match.length
+        end, source_end = match.end, match.source_start + match.length
         if current is None:
             behind = words[floor : match.start][::-1], source[source_floor : match.source_start][::-1]
             back, source_back, edits = _extend(*behind, max_drop)

@@ -6,6 +6,7 @@
 4. The words around each chain are fetched from both documents and aligned.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.chaining import Alignment, Match, align_chain, chain_matches
@@ -25,9 +27,12 @@ from tablemill.sources.scratch import store
 
 # Words are aligned as 16-bit hashes, which are a third of the text. One comparison in 65,536 errs towards a match.
 _WORD = np.dtype("<u2")
+_SHORT_LEADERS = 4
 _SEEDED = "struct<words: binary, seeds: array<struct<seed: bigint, at: int, first_at: int>>>"
-_ARROW_CHAINS = pa.list_(pa.struct([("source", pa.int64()), ("matches", pa.list_(pa.list_(pa.int32())))]))
-_ARROW_ALIGNMENTS = pa.list_(pa.struct([(name, pa.int32()) for name in Alignment._fields]))
+_CHAINS = pa.list_(
+    pa.struct({"source": pa.int64(), "matches": pa.list_(pa.list_(pa.int32())), "back": pa.int32(), "on": pa.int32()})
+)
+_ALIGNMENTS = pa.list_(pa.struct(dict.fromkeys(Alignment._fields, pa.int32())))
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,9 @@ class PassageSettings:
     """What counts as a repeated passage, and how it is searched for.
 
     A passage has at least ``min_words`` matching words. Seeds are ``seed_words`` long and one is kept among any
-    ``window`` in a row, so every exact repeat of ``seed_words + window - 1`` words has one. Chaining charges ``gap_cost``
-    per skipped word. Alignment looks ``reach`` words beyond a chain, and gives up ``max_drop`` below its best score.
+    ``window`` in a row, so every exact repeat of ``seed_words + window - 1`` words has one. Chaining charges
+    ``gap_cost`` per skipped word. Alignment looks ``reach`` words beyond the last shared seed, and gives up
+    ``max_drop`` below its best score.
     """
 
     min_words: int = 50
@@ -152,36 +158,61 @@ def _anchors(seeded: DataFrame) -> DataFrame:
 
 
 def _chains(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The chains of ``matches`` between ``id`` and a ``source``. A document has at most one anchor per word."""
+    """The chains of ``matches`` between ``id`` and a ``source``, and how far ``back`` and ``on`` each is to be aligned.
+
+    A document has at most one anchor per word, so gathering them takes no more memory than its text.
+    """
+    apart = settings.min_words + settings.seed_words
+    # The outermost seeds of an exact passage lie within a window of its ends.
+    shortest = settings.min_words - 2 * (settings.window - 1) - settings.seed_words
+
+    def chain_document(own: list[tuple[int, int, int]]) -> list[tuple]:
+        breaks = [number for number in range(1, len(own)) if own[number][0] - own[number - 1][0] > apart]
+        stretches = [own[first:stop] for first, stop in pairwise([0, *breaks, len(own)])]
+        promising = [stretch for stretch in stretches if stretch[-1][0] - stretch[0][0] >= shortest]
+        return [chain for stretch in promising for chain in _with_reach(_chain_stretch(stretch, settings), settings)]
 
     def chain_all(lists: pa.Array) -> pa.Array:
         fields = list(zip(*(field.to_numpy().tolist() for field in lists.values.flatten())))
-        by_doc = [sorted(fields[start:stop]) for start, stop in pairwise(lists.offsets.to_pylist())]
-        return pa.array([list(_chains_of(each, settings)) for each in by_doc], _ARROW_CHAINS)
+        bounds = pairwise(lists.offsets.to_pylist())
+        return pa.array([chain_document(sorted(fields[start:stop])) for start, stop in bounds], _CHAINS)
 
-    chains = F.arrow_udf(chain_all, "array<struct<source: bigint, matches: array<array<int>>>>").asNondeterministic()
+    chains = F.arrow_udf(chain_all, from_arrow_type(_CHAINS)).asNondeterministic()
     by_doc = anchors.groupBy("id").agg(F.collect_set(F.struct("at", "source", "source_at")).alias("anchors"))
     return by_doc.select("id", chains("anchors").alias("chains")).select("id", F.inline("chains"))
 
 
-def _chains_of(anchors: list[tuple[int, int, int]], settings: PassageSettings) -> Iterator[tuple[int, list[Match]]]:
-    """Chain the anchors of one document, in each stretch of them that is long enough to stem from a passage."""
-    length, apart = settings.seed_words, settings.min_words + settings.seed_words
-    breaks = [number for number in range(1, len(anchors)) if anchors[number][0] - anchors[number - 1][0] > apart]
-    for first, stop in pairwise([0, *breaks, len(anchors)]):
-        if anchors[stop - 1][0] + length - anchors[first][0] < settings.min_words - 2 * (settings.window - 1):
-            continue
-        by_source = defaultdict(list)
-        for at, source, source_at in anchors[first:stop]:
-            matches = by_source[source]
-            last = matches[-1] if matches else Match(-apart, 0, 0)
-            if at - source_at == last.start - last.source_start and at + length - last.start - last.length <= settings.window:
-                matches[-1] = Match(last.start, last.source_start, at + length - last.start)
-            else:
-                overlap = max(last.start + last.length - at, 0)
-                matches.append(Match(at + overlap, source_at + overlap, length - overlap))
-        for source, matches in by_source.items():
-            yield from ((source, chain) for chain in chain_matches(matches, settings.gap_cost))
+def _chain_stretch(anchors: list[tuple[int, int, int]], settings: PassageSettings) -> list[tuple[int, list[Match]]]:
+    """Join anchors that follow each other on one diagonal into matches, and chain those of each source."""
+    length, by_source = settings.seed_words, defaultdict(list)
+    for at, source, source_at in anchors:
+        matches = by_source[source]
+        gap = at - matches[-1].end if matches else at
+        if matches and gap <= settings.window and at - source_at == matches[-1].start - matches[-1].source_start:
+            matches[-1] = Match(*matches[-1][:2], at + length - matches[-1].start)
+        else:
+            overlap = max(-gap, 0)
+            matches.append(Match(at + overlap, source_at + overlap, length - overlap))
+    return [(source, chain) for source, own in by_source.items() for chain in chain_matches(own, settings.gap_cost)]
+
+
+def _with_reach(chains: list[tuple[int, list[Match]]], settings: PassageSettings) -> Iterator[tuple]:
+    """Add to the chains of a stretch how many words before and after each are to be aligned.
+
+    A passage may run on through common lines, whose seeds lead to other sources. So the longest chains reach as far as
+    the next long one or the end of the stretch. All reaches together still grow only as the stretch does.
+    """
+    chains = sorted(chains, key=lambda entry: entry[1][0].start - entry[1][-1].end)
+    spans = [(chain[0].start, chain[-1].end) for _, chain in chains]
+    long = [span for span in spans if span[1] - span[0] >= settings.min_words]
+    ends = sorted([min(start for start, _ in spans), *(end for _, end in long)])
+    starts = sorted([max(end for _, end in spans), *(start for start, _ in long)])
+    for rank, ((source, chain), (start, end)) in enumerate(zip(chains, spans)):
+        back = on = settings.reach
+        if rank < len(long) + _SHORT_LEADERS:
+            back += start - ends[bisect_right(ends, start) - 1]
+            on += starts[bisect_left(starts, end)] - end
+        yield source, chain, back, on
 
 
 def _align(chains: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -189,14 +220,15 @@ def _align(chains: DataFrame, words: DataFrame, settings: PassageSettings) -> Da
 
     def nearby(side: int) -> Column:
         first, last = F.col("matches")[0], F.element_at("matches", -1)
-        start = F.greatest(first[side] - settings.reach, F.lit(0))
-        count = last[side] + last[2] + settings.reach - start
-        return F.substring("words", start * _WORD.itemsize + 1, count * _WORD.itemsize)
+        start = F.greatest(first[side] - F.col("back"), F.lit(0))
+        count = last[side] + last[2] + F.col("on") - start
+        part = F.substring("words", start * _WORD.itemsize + 1, count * _WORD.itemsize)
+        return F.struct(start.alias("start"), part.alias("words"))
 
-    def passages(matches: list[list[int]], own: bytes, theirs: bytes) -> list[tuple[int, ...]]:
-        shift, source_shift = (max(start - settings.reach, 0) for start in matches[0][:2])
+    def passages(matches: list[list[int]], own: dict, theirs: dict) -> list[tuple[int, ...]]:
+        shift, source_shift = own["start"], theirs["start"]
         chain = [Match(start - shift, source_start - source_shift, length) for start, source_start, length in matches]
-        sides = (np.frombuffer(side, _WORD).tolist() for side in (own, theirs))
+        sides = (np.frombuffer(side["words"], _WORD).tolist() for side in (own, theirs))
         return [
             (start + shift, end + shift, source_start + source_shift, source_end + source_shift, edits)
             for start, end, source_start, source_end, edits in align_chain(*sides, chain, settings.max_drop)
@@ -204,10 +236,9 @@ def _align(chains: DataFrame, words: DataFrame, settings: PassageSettings) -> Da
         ]
 
     def align_all(matches: pa.Array, own: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(list(map(passages, matches.to_pylist(), own.to_pylist(), theirs.to_pylist())), _ARROW_ALIGNMENTS)
+        return pa.array(list(map(passages, matches.to_pylist(), own.to_pylist(), theirs.to_pylist())), _ALIGNMENTS)
 
-    kind = f"array<struct<{', '.join(f'{name}: int' for name in Alignment._fields)}>>"
+    align = F.arrow_udf(align_all, from_arrow_type(_ALIGNMENTS)).asNondeterministic()
     sourced = chains.join(words.withColumnRenamed("id", "source"), "source").withColumn("theirs", nearby(1))
     both = sourced.drop("words").join(words, "id").withColumn("own", nearby(0)).drop("words")
-    aligned = both.withColumn("found", F.arrow_udf(align_all, kind).asNondeterministic()("matches", "own", "theirs"))
-    return aligned.select("id", "source", F.inline("found"))
+    return both.withColumn("found", align("matches", "own", "theirs")).select("id", "source", F.inline("found"))
