@@ -38,25 +38,26 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 def fit_paired_logistic(
     examples: SparseRows,
     labels: np.ndarray,
+    example_weights: np.ndarray,
     differences: SparseRows,
     pair_weights: np.ndarray,
     sparse: int,
     l1: float,
     l2: float,
 ) -> np.ndarray:
-    """Minimise log loss, plus each pair's weight times its squared logit difference, plus L1 and L2 penalties.
+    """Minimise weighted log loss, plus each pair's weight times its squared logit difference, plus L1 and L2 penalties.
 
     Only the first ``sparse`` weights bear the L1 penalty, and they stay at or above zero. The method is accelerated
     projected gradient descent with a step for each weight, restarted whenever its momentum points uphill.
     """
     penalised = np.arange(examples.shape[1]) < sparse
     lowest = np.where(penalised, 0, -np.inf)
-    curvature = examples.curvature(np.full(len(labels), 0.25)) + differences.curvature(2 * pair_weights) + l2
+    curvature = examples.curvature(example_weights / 4) + differences.curvature(2 * pair_weights) + l2
     weights = ahead = np.zeros(examples.shape[1])
     run = 0
     for _ in range(_MAX_STEPS):
-        slope = examples.combine(sigmoid(examples.dot(ahead)) - labels) + l2 * ahead + l1 * penalised
-        slope += differences.combine(2 * pair_weights * differences.dot(ahead))
+        slope = examples.combine(example_weights * (sigmoid(examples.dot(ahead)) - labels))
+        slope += differences.combine(2 * pair_weights * differences.dot(ahead)) + l2 * ahead + l1 * penalised
         stepped = np.maximum(ahead - slope / curvature, lowest)
         if np.abs(stepped - ahead).max() < _TOLERANCE:
             return stepped

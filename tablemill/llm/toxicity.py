@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
@@ -23,8 +23,9 @@ from tablemill.functions.draws import DEFAULT_SEED, random_long
 from tablemill.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from tablemill.llm.tasks import map_texts, unused_name
 from tablemill.llm.texts import ALPHANUMERIC, TextBlock, distinct_pairs, lists_by_row, mix
+from tablemill.parallel import run_together
 from tablemill.sources import files
-from tablemill.sources.scratch import store
+from tablemill.sources.scratch import materialize, store
 from tablemill.sources.versions import current_version, new_version
 
 # Neutral names of groups, in lower case. The words of one line can stand in for each other.
@@ -40,7 +41,8 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = 6
+_STEM_BYTES = (5, 7)
+_CANDIDATES, _DROPOUT_COPIES = 100_000, 8
 _MODEL_FILE = "toxicity.json"
 # In UTF-8: the signs of Latin-1, such as guillemets, and general punctuation, such as curly quotes and dashes.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
@@ -51,16 +53,21 @@ class ToxicitySettings:
     """How to train.
 
     ``max_examples`` bounds the labelled rows that are learned from; those with the smallest seeded hash are taken.
-    Of their words and stems, the ``max_features`` most strongly tied to toxic texts are kept, if their G statistic
-    reaches ``min_evidence``. ``fairness`` weighs the mean squared change of the logit over all counterfactual pairs.
-    ``sparsity`` and ``smoothness`` are the L1 and L2 penalties, in units of one example's loss.
+    A word or stem is a candidate if its G statistic for toxic texts reaches ``min_evidence``. Each toxic example names
+    its ``nominations`` most telling candidates, and at most ``max_features`` of the named ones are kept.
+
+    ``fairness`` weighs the mean squared change of the logit over all counterfactual pairs. ``dropout`` hides that share
+    of a toxic example's features, so that one abusive word has to be enough. ``sparsity`` and ``smoothness`` are the L1
+    and L2 penalties, in units of one example's loss.
     """
 
     max_examples: int = 50_000
-    max_features: int = 1_024
     min_evidence: float = 10.83
+    nominations: int = 16
+    max_features: int = 4_096
     fairness: float = 1.0
-    sparsity: float = 0.5
+    dropout: float = 0.5
+    sparsity: float = 0.1
     smoothness: float = 0.02
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     seed: int = DEFAULT_SEED
@@ -123,20 +130,10 @@ def train_toxicity(
     narrow = examples.select("id", "label", "length", to_columns("features").alias("columns"))
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns"))))
     seen = narrow.groupBy("id", "label").agg(F.max("length").alias("length"), merged.alias("columns"))
-    seen = seen.toArrow().sort_by("id")
-    design = _design(*_entries(seen["columns"]), seen["length"].to_numpy(), len(features))
-
     changes = _feature_changes(counterfactuals(examples, "text", settings.identity_terms))
-    pairs = changes.groupBy(to_columns("gained").alias("gained"), to_columns("lost").alias("lost")).count().toArrow()
-    gained, lost = _entries(pairs["gained"]), _entries(pairs["lost"])
-    signs = np.repeat([1.0, -1.0], [len(gained[0]), len(lost[0])])
-    differences = SparseRows(*np.hstack([gained, lost]), signs, (len(pairs), design.shape[1]))
-    shares = pairs["count"].to_numpy() / max(1, pairs["count"].to_numpy().sum())
-
-    pair_weights = settings.fairness * len(seen) * shares
-    penalties = settings.sparsity, settings.smoothness
-    weights = fit_paired_logistic(design, seen["label"].to_numpy(), differences, pair_weights, len(features), *penalties)
-    return ToxicityModel(features, weights)
+    pairs = changes.groupBy(to_columns("gained").alias("gained"), to_columns("lost").alias("lost")).count()
+    seen, pairs = run_together(docs.sparkSession, seen.toArrow, pairs.toArrow)
+    return ToxicityModel(features, _fit(seen.sort_by("id"), pairs, len(features), settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
@@ -189,8 +186,8 @@ def _examples(
 
 
 def _select_features(examples: DataFrame, count: int, positives: int, settings: ToxicitySettings) -> np.ndarray:
-    """The features whose presence most raises the share of toxic texts, by the G statistic."""
-    present = examples.select("label", F.explode("features").alias("feature"))
+    """The features whose presence most raises the share of toxic texts."""
+    present = examples.select("id", "label", F.explode("features").alias("feature"))
     counts = present.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     toxic, every, rate = F.col("toxic"), F.col("all"), positives / count
     cells = [
@@ -200,9 +197,33 @@ def _select_features(examples: DataFrame, count: int, positives: int, settings:
         (count - positives - every + toxic, (count - every) * (1 - rate)),
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    raised = counts.where(toxic > every * rate).select("feature", evidence.alias("evidence"))
-    best = raised.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "feature")
-    return np.sort(np.array([row.feature for row in best.limit(settings.max_features).collect()], np.int64))
+    odds = toxic / (every - toxic + 0.25)
+    raised = counts.where(toxic > every * rate).select("feature", evidence.alias("evidence"), odds.alias("odds"))
+    strongest = F.desc("evidence"), "feature"
+    candidates = raised.where(F.col("evidence") >= settings.min_evidence).orderBy(*strongest).limit(_CANDIDATES)
+
+    # Without nominations, all the harmless words of one much-copied toxic text would push out the abusive ones.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("odds"), "feature"))
+    offered = present.where("label = 1").join(F.broadcast(materialize(candidates)), "feature")
+    named = offered.withColumn("place", place).where(F.col("place") <= settings.nominations)
+    kept = named.select("feature", "evidence").distinct().orderBy(*strongest).limit(settings.max_features)
+    return np.sort(np.array([row.feature for row in kept.collect()], np.int64))
+
+
+def _fit(seen: pa.Table, pairs: pa.Table, features: int, settings: ToxicitySettings) -> np.ndarray:
+    """The weights for the examples ``seen``, and for the counted ``pairs`` of gained and lost features."""
+    copies = np.where(seen["label"].to_numpy() == 1, _DROPOUT_COPIES, 1)
+    copied = seen.take(np.repeat(np.arange(len(seen)), copies))
+    labels, entries = copied["label"].to_numpy(), _entries(copied["columns"])
+    shown = np.random.default_rng(settings.seed).random(entries.shape[1]) >= settings.dropout * labels[entries[0]]
+    design = _design(*entries[:, shown], copied["length"].to_numpy(), features)
+
+    gained, lost, counts = _entries(pairs["gained"]), _entries(pairs["lost"]), pairs["count"].to_numpy()
+    signs = np.repeat([1.0, -1.0], [gained.shape[1], lost.shape[1]])
+    differences = SparseRows(*np.hstack([gained, lost]), signs, (len(pairs), design.shape[1]))
+    pair_weights = settings.fairness * len(seen) * counts / max(1, counts.sum())
+    penalties = features, settings.sparsity, settings.smoothness
+    return fit_paired_logistic(design, labels, np.repeat(1 / copies, copies), differences, pair_weights, *penalties)
 
 
 def _feature_changes(pairs: DataFrame) -> DataFrame:
@@ -227,9 +248,12 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if b"\xc2" in block.content or b"\xe2" in block.content:
         block = TextBlock(_WIDE_PUNCTUATION.sub(lambda sign: b" " * len(sign[0]), block.content), block.offsets)
     words = block.words(ALPHANUMERIC)
-    long = np.flatnonzero(words.lengths >= _STEM_BYTES)
-    hashes = np.concatenate([words.hashes(), mix(words.prefixes(_STEM_BYTES)[long])])
-    return np.concatenate([words.rows, words.rows[long]]), (hashes >> 33).view(np.int64), words.counts
+    rows, hashes = [words.rows], [words.hashes()]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero(words.lengths >= size)
+        rows.append(words.rows[long])
+        hashes.append(mix(words.prefixes(size)[long]))
+    return np.concatenate(rows), (np.concatenate(hashes) >> 33).view(np.int64), words.counts
 
 
 def _among(values: np.ndarray, features: np.ndarray) -> np.ndarray:
