@@ -131,12 +131,12 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def to_arrow(self) -> pa.Array:
-        """The words themselves, as bytes."""
+    def to_arrow(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The bytes of all words, or of those with the ``chosen`` numbers."""
         edges = np.concatenate([np.stack([self.starts, self.starts + self.lengths], 1).ravel(), [len(self.content)]])
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.content)]
         words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if chosen is None else chosen))
 
     def prefixes(self, size: int) -> np.ndarray:
         """The first ``size`` bytes of each word, eight at most, as one number."""

@@ -4,8 +4,9 @@ An output is a folder of Parquet files with a row per shard: the ids and lengths
 within its part of the stream, and its ``grammar.Grammar``. ``_stream.json`` says where each part starts.
 """
 
+import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,9 @@ from tokenizers import Tokenizer
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.grammar import Grammar
-from tablemill.llm.pieces import PieceCache
 from tablemill.llm.tasks import limit_batches, per_worker
-from tablemill.llm.texts import offsets_of, slices
+from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of, slices
+from tablemill.llm.word_cache import WordCache
 from tablemill.session import local_table
 from tablemill.sources import files
 from tablemill.sources.versions import current_version, new_version
@@ -28,6 +29,7 @@ from tablemill.sources.versions import current_version, new_version
 SHARD_TOKENS = 2**19
 
 _DESCRIPTION = "_stream.json"
+_DIVIDER, _WORDS_PER_CALL = "^", 128
 _SHARD = pa.schema(
     {
         "part": pa.int64(),
@@ -160,6 +162,8 @@ def _fill_shards(documents: Iterator[tuple], shard_tokens: int) -> Iterator[list
 
 
 def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -169,10 +173,19 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArra
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def encode_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        lists = encode(list(map(bytes.decode, words)))
-        return lists.values.to_numpy(), np.diff(lists.offsets)
+        # A call costs more than a word. So words go in together, each followed by a divider at which the ids are cut.
+        texts = list(map(bytes.decode, words))
+        joined = encode([f" {_DIVIDER} ".join([*group, ""]) for group in batched(texts, _WORDS_PER_CALL)])
+        ids = joined.values.to_numpy()
+        marks = np.flatnonzero(ids == divider[0])
+        own_marks = [encode([text])[0].as_py().count(divider[0]) if _DIVIDER in text else 0 for text in texts]
+        if len(divider) > 1 or len(marks) != len(texts) + sum(own_marks):
+            apart = encode(texts)
+            return apart.values.to_numpy(), np.diff(apart.offsets)
+        cuts = marks[np.cumsum(own_marks) + np.arange(len(texts))]
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
 
     if not by_word:
         return lambda texts: encode(texts.to_pylist())
-    cache = PieceCache(encode_words)
-    return lambda texts: cache.token_ids(list(map(bytes.split, texts.cast(pa.large_binary()).to_pylist())))
+    cache, divider = WordCache(encode_words), encode([_DIVIDER])[0].as_py() or [-1]
+    return lambda texts: cache.token_ids(TextBlock.of(texts).words(NOT_SPACE))

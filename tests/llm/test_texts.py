@@ -1,10 +1,12 @@
 """Words, hashes and offsets of text blocks."""
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablemill.llm.texts import BLOCK_BYTES, NOT_SPACE, TextBlock, shingles, slices
+from tablemill.llm.word_cache import WordCache
 
 TEXTS = st.lists(st.text("ab\0é🙂 \n", max_size=40), max_size=6)
 
@@ -37,3 +39,18 @@ def test_slices_keep_texts_whole_and_in_order():
     parts = [part.to_pylist() for part in slices(pa.array(texts))]
     assert len(parts) == 3
     assert sum(parts, []) == [text or "" for text in texts]
+
+
+def test_a_crowded_word_cache_forgets_without_changing_results():
+    encoded = []
+
+    def spell(words):
+        encoded.extend(words)
+        return np.array(list(b"".join(words))), np.array(list(map(len, words)))
+
+    cache = WordCache(spell, slot_bits=5, pool_ids=200)
+    for numbers in np.random.default_rng(1).zipf(1.5, (100, 2, 10)):
+        texts = [" ".join(f"word-number-{number}" for number in row) for row in numbers]
+        ids = cache.token_ids(TextBlock.of(pa.array(texts)).words(NOT_SPACE))
+        assert ids.to_pylist() == [list(text.replace(" ", "").encode()) for text in texts]
+    assert len(set(encoded)) < len(encoded) < 1_000 and len(cache.pool) < 600
