@@ -55,7 +55,7 @@ class FenwickMaximum:
 def chain_matches(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     """Deal matches into chains that ascend in both texts, the best chain first. Matches don't overlap in the document.
 
-    A chain scores its matched words, less ``gap_cost`` for each word that it skips in either text. That cost splits into
+    A chain scores its matched words, less ``gap_cost`` for each word it skips in either text. That cost splits into
     a term for each of two neighbours, so the best predecessor of a match is a prefix maximum over source positions.
     """
     if len(matches) == 1:

@@ -45,7 +45,7 @@ def _components(links: MeasuredTable, task_bytes: int, depth: int) -> DataFrame:
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.empty((2, 0), np.int64), *(np.array([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches)]
+    ends = [np.empty((2, 0), np.int64), *(np.array(batch.columns, np.int64) for batch in batches)]
     ids, links = np.unique(np.hstack(ends), return_inverse=True)
     links, parents = links.reshape(2, -1), np.arange(len(ids))
     while (links := links[:, links[0] != links[1]]).size:

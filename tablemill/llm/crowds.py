@@ -25,7 +25,8 @@ def prefix_index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     members = sets.select("id", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle"))
     shared = members.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(members, shared, ["shingle"], ["id"], "inner").withColumn("rest", F.row_number().over(commonest_first))
+    counted = lookup(members, shared, ["shingle"], ["id"], "inner")
+    ranked = counted.withColumn("rest", F.row_number().over(commonest_first))
     rest, size = F.col("rest").cast("bigint"), F.col("size")
     entries = materialize(ranked.where(similarity.reached(rest, size, rest)).select("shingle", "id", "size", rest))
 

@@ -137,7 +137,8 @@ def _merge(hits: Column) -> Column:
     def add(runs: Column, span: Column) -> Column:
         last = F.try_element_at(runs, F.lit(-1))
         longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        joined = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer.withField("end", F.greatest(last.end, span.end)))
+        longer = longer.withField("end", F.greatest(last.end, span.end))
+        joined = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
         return F.when(span.first_word <= last.end_word, joined).otherwise(F.array_append(runs, span))
 
     return F.struct(

@@ -2,7 +2,7 @@
 
 The leaf of a live position holds the rank of the pair that starts there, with the position in its low bits. Each inner
 node holds the least of its children, so the root names the leftmost pair of lowest rank. A merge changes three leaves:
-its own, that of the part it swallows, and that of the live neighbour to its left. A piece of n bytes takes n log n steps.
+its own, that of the part it swallows, and that of the live neighbour to its left. So n bytes take n log n steps.
 """
 
 from collections.abc import Mapping, Sequence

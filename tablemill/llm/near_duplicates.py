@@ -38,8 +38,8 @@ def near_duplicate_groups(
     rows = rows.where(F.col("id").isNotNull())
     signed = store(signatures(rows, similarity))
     filled = signed.where("size > 0")
-    repeated = filled.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    classed = lookup(filled, repeated.drop("copies"), ["digest"], ["id"])
+    classes = filled.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    classed = lookup(filled, classes.where("copies > 1").drop("copies"), ["digest"], ["id"])
     copies = classed.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     met = materialize(_forest_neighbours(classed.where("first is null or id = first"), similarity))
@@ -69,11 +69,10 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns. Rows without id or words all stay."""
-    key, dropped = unused_name(docs, "_id"), unused_name(docs, "_dropped")
-    groups = near_duplicate_groups(docs, similarity, doc_id, text)
-    surplus = groups.where("not kept").select(F.col("doc_id").alias(key), F.lit(True).alias(dropped))
-    marked = lookup(docs.withColumn(key, as_column(doc_id).cast("bigint")), surplus, [key], [as_column(text)])
-    return marked.where(F.col(dropped).isNull()).drop(key, dropped)
+    key, groups = unused_name(docs, "_id"), near_duplicate_groups(docs, similarity, doc_id, text)
+    surplus = MeasuredTable.of(groups.where("not kept").select(F.col("doc_id").alias(key)))
+    ids = F.broadcast(surplus.rows) if surplus.broadcastable else surplus.rows
+    return docs.join(ids, as_column(doc_id).cast("bigint") == F.col(key), "left_anti")
 
 
 def _forest_neighbours(signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -82,7 +81,8 @@ def _forest_neighbours(signed: DataFrame, similarity: Similarity) -> DataFrame:
     In a region that is not crowded, all are candidates of each other. In a crowded one they are those in the document's
     leaf and its next neighbour, and of these only the one with the most prefix in common over all trees is proposed.
     """
-    keys = signed.select("id", "size", F.inline(F.arrays_zip("regions", "branches"))).toDF("id", "size", "region", "branch")
+    by_tree = F.inline(F.arrays_zip("regions", "branches")).alias("region", "branch")
+    keys = signed.select("id", "size", by_tree)
     entries = lookup(keys, keys.groupBy("region").count().where("count > 1"), ["region"], ["id"], "inner")
     sliced = entries.withColumn("slice", F.pmod(F.xxhash64("region", "id"), F.ceil(F.col("count") / _SLICE_SIZE)))
 

@@ -125,8 +125,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int | None =
                 nearest.offer(askers[rows], theirs.ids[tile[columns]], scores)
         return pa.table(_found(own.ids, nearest))
 
-    sides = asking.select("shelf", "block", "id", "vector", "lists"), offered.select("shelf", "block", *index.rows.columns)
-    cells = sides[0].groupBy("shelf", "block").cogroup(sides[1].groupBy("shelf", "block"))
+    cells = asking.drop("blocks").groupBy("shelf", "block").cogroup(offered.drop("blocks").groupBy("shelf", "block"))
     return _best(cells.applyInArrow(scan_shelf, _FOUND), k)
 
 
@@ -146,7 +145,7 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int) -> int:
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, sample_size: int = 1_000) -> float:
-    """The share of the true ``k`` nearest that ``found`` holds, on a sample of the queries drawn apart from ``calibrate``."""
+    """The share of the true ``k`` nearest that ``found`` holds, on other sampled queries than in ``calibrate``."""
     drawn = queries.distinct().orderBy(random_long("recall", index.settings.seed, "id")).limit(sample_size)
     truth = _brute_force(index, drawn.toArrow(), k).select("query_id", "vec_id")
     hits = truth.join(found, ["query_id", "vec_id"], "left").agg(F.count("rank"), F.count("*")).first()
@@ -185,7 +184,8 @@ def _route(index: VectorIndex, queries: DataFrame, k: int, probes: int, shelf_ro
         rows, lists, shelves = np.repeat(rows, spread), np.repeat(lists, spread), ranges(first, spread)
         new = first_of_run(rows, shelves)
         grouped = lists_by_row(np.cumsum(new) - 1, lists.astype(np.int32), new.sum())
-        return lists_by_row(rows[new], pa.StructArray.from_arrays([shelves[new], grouped], ["shelf", "lists"]), len(order))
+        stops = pa.StructArray.from_arrays([shelves[new], grouped], ["shelf", "lists"])
+        return lists_by_row(rows[new], stops, len(order))
 
     def route(column: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(visits, _probe_orders(column, shared()))))

@@ -97,14 +97,16 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
     """
     limit_batches(docs.sparkSession)
     key, cuts = unused_name(docs, "_id"), unused_name(docs, "_cuts")
-    by_doc = passages.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.array("first_word", "end_word")).alias(cuts))
+    word_ranges = F.collect_list(F.array("first_word", "end_word"))
+    by_doc = passages.groupBy(F.col("doc_id").alias(key)).agg(word_ranges.alias(cuts))
 
     def without(content: str | None, bounds: list[list[int]] | None) -> str | None:
         if not (content and bounds):
             return content
         block = TextBlock.of(pa.array([content]))
         words = block.words(NOT_SPACE)
-        first, last = (np.array([pair for pair in bounds if pair[1] <= len(words.starts)], int).reshape(-1, 2) - [0, 1]).T
+        within = [(first, end - 1) for first, end in bounds if end <= len(words.starts)]
+        first, last = np.array(within, int).reshape(-1, 2).T
         starts, ends = block.code_points(words.starts[first]), block.code_points((words.starts + words.lengths)[last])
         return replace_spans(content, [("", start, end) for start, end in zip(starts, ends)])
 
@@ -128,7 +130,8 @@ def _seed(texts: pa.Array, settings: PassageSettings) -> pa.Array:
     firsts = places[new][np.cumsum(new) - 1]
     # Where a text keeps repeating one k-mer, a seed per window is enough.
     kept = first_of_run(rows, seeds, places // settings.window) & (words.counts[rows] >= settings.min_words)
-    entries = pa.StructArray.from_arrays([seeds.view(np.int64), places, firsts], ["seed", "at", "first_at"]).filter(kept)
+    fields = [seeds.view(np.int64), places, firsts]
+    entries = pa.StructArray.from_arrays(fields, ["seed", "at", "first_at"]).filter(kept)
     narrow = hashes.astype(_WORD)
     packed = pa.array([narrow[start:stop].tobytes() for start, stop in pairwise(words.offsets)], pa.binary())
     return pa.StructArray.from_arrays([packed, lists_by_row(rows[kept], entries, len(texts))], ["words", "seeds"])
@@ -148,7 +151,7 @@ def _window_minima(values: np.ndarray, offsets: np.ndarray, window: int) -> np.n
 
 
 def _anchors(seeded: DataFrame) -> DataFrame:
-    """For each seed ``at`` a place in a document ``id``: where it is ``source_at`` in the first document that has it."""
+    """For each seed ``at`` a place in document ``id``: the first document that has it, and its place there."""
     seeds = seeded.select("id", F.inline("seeds"))
     owners = seeds.groupBy("seed").agg(
         F.min("id").alias("source"), F.min_by("first_at", "id").alias("source_at"), F.max("id").alias("last")

@@ -96,7 +96,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word window of a benchmark item, and the items they come from."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    hit = F.aggregate("hits.spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
+    none = F.lit(0).cast("bigint")
+    hit = F.aggregate("hits.spans", none, lambda total, span: total + span.end_word - span.first_word)
     return find_contamination(docs, benchmark, out="hits").select(
         "doc_id",
         "hits.n_words",
@@ -133,7 +134,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of three-word shingles are at least 85 percent alike, directly or through others."""
+    """Group the documents whose three-word shingles are at least 85 percent alike, directly or through others."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(words=3, percent=85))
 
 

@@ -43,7 +43,7 @@ class Similarity:
 
 
 def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For rows of ``id`` and ``text``: the ``size`` of the set, a 128-bit ``digest`` of it, and its key in each tree."""
+    """For rows of ``id`` and ``text``: the ``size`` of the set, its 128-bit ``digest``, and its key in each tree."""
     trees = similarity.trees
     multipliers = (mix(np.arange(1, trees * (ROOT_DEPTH + BRANCH_DEPTH) + 1, dtype=np.uint64)) | 1).astype(np.uint32)
 

@@ -149,7 +149,8 @@ class Words:
         if len(long):
             more = (self.lengths[long] - 1) // 8
             word, place = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-            chunks = self._eight_bytes[self.starts[word] + place] & _LOW_BYTES[np.minimum(self.lengths[word] - place, 8)]
+            masks = _LOW_BYTES[np.minimum(self.lengths[word] - place, 8)]
+            chunks = self._eight_bytes[self.starts[word] + place] & masks
             hashes[long] += np.add.reduceat(mix(chunks + place.view(np.uint64) * _ODD), offsets_of(more)[:-1])
         return mix(hashes)
 

@@ -54,10 +54,10 @@ def write_token_files(
     by_word: bool = False,
     shard_tokens: int = SHARD_TOKENS,
 ) -> None:
-    """Encode each whole text, append ``end_id``, and write the stream in ascending id order as a new version of ``path``.
+    """Encode each whole text, append ``end_id``, and write the stream in id order as a new version of ``path``.
 
     ``tokenizer_file`` is a local file of the tokenizers library. ``by_word`` encodes each different word only once per
-    worker, which is several times faster; it is right for tokenizers that split at white space and drop it. A shard ends
+    worker, which is far faster; it is right for tokenizers that split at white space and drop it. A shard ends
     with the first document that fills ``shard_tokens``, so only a longer document makes a task hold more.
 
     A null or empty text is just ``end_id``. Null ids come first, and rows with equal ids all stay, ordered by text.
@@ -98,7 +98,7 @@ def write_token_files(
 
 
 def read_documents(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
-    """``doc_id``, ``start`` in the stream and ``token_ids`` of all documents, or those with ids ``between`` two, inclusive.
+    """``doc_id``, ``start`` in the stream and ``token_ids`` of all documents, or of an inclusive range of ids.
 
     With ``between``, only the shards that hold such ids are read, and only those documents are expanded.
     """
@@ -106,10 +106,13 @@ def read_documents(spark: SparkSession, path: str, between: tuple[int, int] | No
     if between:
         shards = shards.where((F.col("greatest_id") >= between[0]) & (F.col("least_id") <= between[1]))
 
+    def is_wanted(doc_id: int | None) -> bool:
+        return not between or (doc_id is not None and between[0] <= doc_id <= between[1])
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             ids, offsets = shard["doc_ids"], offsets_of(shard["doc_lengths"])
-            wanted = [at for at, each in enumerate(ids) if not between or each is not None and between[0] <= each <= between[1]]
+            wanted = [at for at, each in enumerate(ids) if is_wanted(each)]
             if wanted:
                 bounds = offsets[wanted[0] : wanted[-1] + 2]
                 tokens = Grammar.from_bytes(shard["grammar"]).extract(bounds[0], bounds[-1])
@@ -124,7 +127,7 @@ def read_documents(spark: SparkSession, path: str, between: tuple[int, int] | No
 
 
 def read_tokens(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The stream from position ``start`` up to ``stop``, as ``start`` and ``token_ids`` for each shard that it touches."""
+    """The stream from position ``start`` up to ``stop``, as ``start`` and ``token_ids`` for each shard it touches."""
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -152,7 +152,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
 
 
 def counterfactuals(docs: DataFrame, text: str, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
-    """Each ``sentence`` with an identity term, in lower case, beside every ``counterfactual`` that swaps one such term."""
+    """Each ``sentence`` with an identity term, in lower case, beside every ``counterfactual`` that swaps one term."""
     swaps = [(term, other) for terms in identity_terms for term in terms for other in terms if other != term]
     table = F.lit([f"{term} {other}" for term, other in swaps]).cast("array<string>")
     names = F.lit(sorted({term for term, _ in swaps})).cast("array<string>")

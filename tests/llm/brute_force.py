@@ -27,7 +27,12 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *found.span()) for kind, (shape, valid) in kinds.items() for found in re.finditer(shape, text) if valid(found[0])]
+    return [
+        (kind, *found.span())
+        for kind, (shape, valid) in kinds.items()
+        for found in re.finditer(shape, text)
+        if valid(found[0])
+    ]
 
 
 def secrets(text: str) -> list[tuple[str, int, int]]:
@@ -86,7 +91,8 @@ def near_duplicates(texts: dict[int, str], size: int, percent: int) -> list[tupl
         words = tuple(spaced_words(text))
         own = sets[doc_id] = {words[start : start + size] for start in range(max(len(words) - size + 1, bool(words)))}
         shared = Counter(other for shingle in own for other in holders[shingle])
-        links += [(doc_id, other) for other, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)]
+        unions = {other: len(own) + len(sets[other]) - count for other, count in shared.items()}
+        links += [(doc_id, other) for other in shared if 100 * shared[other] >= percent * unions[other]]
         for shingle in own:
             holders[shingle].append(doc_id)
     return [(doc_id, len(sets[doc_id]), first, first == doc_id) for doc_id, first in components(texts, links).items()]

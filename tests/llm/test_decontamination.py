@@ -17,7 +17,11 @@ from tests.support import assert_same_rows, table
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=8), st.integers(0, 1_000), st.integers(0, 400))
+@given(
+    patterns=st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=8),
+    seed=st.integers(0, 1_000),
+    size=st.integers(0, 400),
+)
 def test_the_automaton_finds_every_occurrence(patterns, seed, size):
     words = np.random.default_rng(seed).choice([-1, 0, 1, 2], size, p=[0.01, 0.6, 0.3, 0.09])
     rows, lengths = np.arange(size) // 250, np.array(list(map(len, patterns)), int)
@@ -42,7 +46,8 @@ def test_hits_of_questions_and_answers_map_to_the_original_text(spark):
     benchmark = table(spark, items, "item_id string, question string, answer string")
     docs = table(spark, [(text,)], "text string")
     found = find_contamination(docs, benchmark, item_texts=["question", "answer"], window=4).first().contamination
-    assert [text[span.start : span.end] for span in found.spans] == ["WHAT is\nthe capital -- of Perú", "Lima", "Unnamed"]
+    hits = [text[span.start : span.end] for span in found.spans]
+    assert hits == ["WHAT is\nthe capital -- of Perú", "Lima", "Unnamed"]
     assert found["items"] == ["q1"]
 
 
@@ -51,7 +56,8 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     texts = [" ".join(rng.choices("abcde", k=length)) for length in [5] * 20 + [60] * 10]
     benchmark = table(spark, list(enumerate(texts[:20])), "item_id int, text string")
     docs = table(spark, [(text,) for text in [*texts[20:], texts[20], None, ""]], "text string")
-    whole, in_parts = (find_contamination(docs, benchmark, window=3, automaton_text_bytes=size) for size in (1_000, 100))
+    whole = find_contamination(docs, benchmark, window=3)
+    in_parts = find_contamination(docs, benchmark, window=3, automaton_text_bytes=100)
     assert_same_rows(in_parts.collect(), whole.collect())
 
 

@@ -10,7 +10,7 @@ from tablemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_g
 from tablemill.llm.queries import near_duplicate_components
 from tablemill.llm.shingle_sets import Similarity, full_sets
 from tests.llm import brute_force
-from tests.llm.corpus import edited, prose, texts_by_id
+from tests.llm.corpus import prose, texts_by_id
 from tests.support import assert_same_rows, table
 
 
@@ -40,7 +40,8 @@ def test_dropping_links_at_the_threshold_and_keeps_odd_rows(spark):
     words = [f"w{number}" for number in range(104)]
     kept = [(1, " ".join(words), 0), (3, " ".join(words[21:]), 0), (4, None, 0), (5, "", None), (6, "", 0)]
     kept += [(None, " ".join(words), 0), (7, "twice", 0), (7, "twice", 0)]
-    docs = table(spark, [*kept, (2, " ".join(words[:84]).upper(), 0), (8, "Twice", 0)], "doc_id int, text string, _id int")
+    dropped = [(2, " ".join(words[:84]).upper(), 0), (8, "Twice", 0)]
+    docs = table(spark, kept + dropped, "doc_id int, text string, _id int")
     assert_same_rows(drop_near_duplicates(docs).collect(), kept)
 
 

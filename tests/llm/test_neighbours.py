@@ -15,7 +15,8 @@ COLUMNS = "vec_id bigint, embedding array<double>"
 
 
 def test_recall_ranks_and_exact_scores(spark, any_corpus):
-    given = {key: np.array(value or [], float) for key, value in column_by_id(any_corpus, "embeddings", "embedding").items()}
+    embeddings = column_by_id(any_corpus, "embeddings", "embedding")
+    given = {key: np.array(value or [], float) for key, value in embeddings.items()}
     vectors = {key: vector for key, vector in given.items() if vector.any() and np.isfinite(vector).all()}
     found, hits = defaultdict(list), 0
     for row in sorted(nearest_embeddings(spark, any_corpus).collect()):
@@ -54,7 +55,7 @@ def test_clustered_vectors_need_few_probes_over_many_shelves(spark):
 
 
 def test_few_candidates_repeated_rows_ties_and_unequal_lengths(spark):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (5, [-3.0]), (4, [0.0, 1.0, 9.0]), (3, [2.0, 0.0]), (None, [1.0]), (6, None)]
+    rows = [(1, [1.0, 2.0])] * 2 + [(5, [-3.0]), (4, [0.0, 1.0, 9.0]), (3, [2.0, 0.0]), (None, [1.0]), (6, None)]
     vectors = usable_vectors(table(spark, rows, COLUMNS))
     found = search(build_index(vectors), vectors.where("id = 1"), 20, probes=1)
     assert_same_rows(found.collect(), [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 5, -3.0)])

@@ -55,7 +55,9 @@ def test_exact_repeats_are_covered_and_every_passage_is_real(spark, any_corpus):
 def test_fuzzy_moved_and_barely_long_enough_passages(spark):
     rng = random.Random(2)
     source = prose(rng, 600)
-    fuzzy = [word for start in range(100, 400, 30) for word in source[start : start + 20] + edited(rng, source[start + 20 : start + 22], 1) + source[start + 22 : start + 30]]
+    fuzzy = []
+    for at in range(120, 420, 30):
+        fuzzy += source[at - 20 : at] + edited(rng, source[at : at + 2], 1) + source[at + 2 : at + 10]
     lists = {
         1: source,
         2: prose(rng, 40) + fuzzy + prose(rng, 40),

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, plan_of, table
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 SCANNER = AnchorScanner()
-PARTS = ["a", "B", "é", "@", ".", "-", " ", "+", "(", "0", "1", "25", "256", "1.2", ".3.4", "4111", "1111", "x.org", "+49 30 "]
+PARTS = [*"aBé@.- +(01", "25", "256", "1.2", ".3.4", "4111", "1111", "x.org", "+49 30 "]
 
 
 @settings(deadline=None, max_examples=1_000)
@@ -42,7 +42,7 @@ def test_cues_and_schemes_add_validated_spans(text, expected):
 
 def test_the_report_matches_brute_force(spark, any_corpus):
     texts = texts_by_id(any_corpus)
-    expected = [brute_force.span_report(doc_id, brute_force.personal_data(texts[doc_id]), BASE_KINDS) for doc_id in texts]
+    expected = [brute_force.span_report(key, brute_force.personal_data(texts[key]), BASE_KINDS) for key in texts]
     assert_same_rows(personal_data_spans(spark, any_corpus).drop("spans").collect(), expected)
 
 

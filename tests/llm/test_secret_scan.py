@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, table
 
 BASE_KINDS = ["assign", "access", "hex"]
 SCANNER = SecretScanner()
-PARTS = ["token", "API_Key", "apikey", "passwd", "ſecret", "=", ":", " ", '"', "é", "abc", "0123456789ab", "AKIA", "ABCD2345"]
+PARTS = ["token", "API_Key", "apikey", "passwd", "ſecret", *'=: "é', "abc", "0123456789ab", "AKIA", "ABCD2345"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "b", "[^a]", "[bc]", ".", "(?i:A)", r"\x63"]),
     lambda inner: st.builds("{}{}".format, inner, inner)
@@ -45,7 +45,8 @@ def test_equivalent_patterns_give_the_minimal_automaton():
 
 
 def test_lanes_are_corrected_when_the_state_depends_on_distant_bytes():
-    automaton, content = compile_patterns(["x(aa)*y"], anywhere=True), (b"x" + b"a" * 1_000 + b"yx" + b"a" * 777 + b"y") * 3
+    automaton = compile_patterns(["x(aa)*y"], anywhere=True)
+    content = (b"x" + b"a" * 1_000 + b"yx" + b"a" * 777 + b"y") * 3
     assert np.flatnonzero(automaton.accepts[automaton.states(content)]).tolist() == [1_001, 2_782, 4_563]
 
 

@@ -49,7 +49,7 @@ def test_counterfactuals_swap_whole_terms_within_their_sentence(spark):
 
 
 def test_odd_labels_and_repeated_rows_change_nothing(spark, biased, fair_model):
-    odd = table(spark, [(None, "dimwit", 0), (500, "dimwit", None), (501, None, 7)], "doc_id int, text string, toxic int")
+    odd = table(spark, [(None, "dimwit", 0), (500, "dimwit", None), (501, None, 7)], biased.schema.toDDL())
     doubled = biased.union(biased).union(odd).repartition(5)
     model = train_toxicity(biased.union(odd), doubled)
     assert np.array_equal(model.features, fair_model.features) and np.allclose(model.weights, fair_model.weights)
@@ -76,7 +76,8 @@ def test_every_document_is_scored_and_held_out_ones_mostly_rightly(spark, any_co
 def test_held_out_precision_and_recall_with_more_labels(spark, large_dir):
     labels = column_by_id(large_dir, "labels", "toxic")
     judged = [row for row in toxicity_scores(spark, large_dir).collect() if row.held_out and row.doc_id in labels]
-    flagged, toxic = {row.doc_id for row in judged if row.predicted}, {row.doc_id for row in judged if labels[row.doc_id]}
+    flagged = {row.doc_id for row in judged if row.predicted}
+    toxic = {row.doc_id for row in judged if labels[row.doc_id]}
     assert len(flagged & toxic) >= 0.93 * max(len(flagged), len(toxic))
 
 
