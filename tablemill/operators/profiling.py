@@ -76,13 +76,17 @@ def text_column_kinds(text: DataFrame) -> DataFrame:
     return _per_column(text, text.columns, figures)
 
 
-def significant_digits(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The most ``digits``, leading zeros aside, that any number in each of the text columns is written with."""
+def narrowest_types(text: DataFrame) -> dict[str, str]:
+    """For each text column: ``bigint`` if all its values fit one, ``double`` if all are numbers, or else ``string``."""
 
-    def figures(name: str) -> dict[str, Column]:
-        return {"digits": F.max(F.length(F.regexp_replace(as_column(name), r"\A[-0.]+|\.", "")))}
+    def breadth(name: str) -> Column:
+        value = as_column(name)
+        whole = value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull()
+        number = value.rlike(r"(?i)\A[-+]?((\d+(\.\d*)?|\.\d+)(e[-+]?\d+)?|inf|infinity)\z")
+        return F.max(F.when(whole, 0).when(number, 1).when(~number, 2))
 
-    return _per_column(text, columns, figures)
+    found = text.agg(F.array(*map(breadth, text.columns))).first()[0]
+    return {name: {0: "bigint", 1: "double"}.get(widest, "string") for name, widest in zip(text.columns, found)}
 
 
 def target_correlation(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

@@ -10,38 +10,51 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import as_column
 from tablemill.functions.missing import MISSING_TOKENS, tokens_to_null
 from tablemill.operators.filters import require_columns
-from tablemill.operators.profiling import significant_digits, text_column_kinds
+from tablemill.operators.profiling import narrowest_types, text_column_kinds
+from tablemill.operators.ranking import Ranking
 from tablemill.sources.files import escape_glob
 from tablemill.sources.schemas import Schema, ddl
+from tablemill.sources.scratch import materialize
 from tablemill.sources.versions import current_version, new_version
 
 # With a null marker that no field holds, Spark's reader tells an empty field (null) from a quoted empty text.
 _UNUSED_NULL_MARKER = "\x00null\x00"
 
-# The type of each kind of number, and the most significant digits that are read as one.
-_NUMBER_TYPES = {"integer": ("bigint", 18), "float": ("double", 17)}
-
 
 @dataclass(frozen=True)
 class CsvFormat:
     """How an export is written.
 
     ``multi_line`` allows line breaks inside quoted fields. Spark then reads each file in one task, so turn it off
-    for exports without free text. ``headers`` gives columns another header; a reader accepts either.
+    for exports without free text. ``headers`` gives columns another header; a reader accepts either. The
+    ``missing_tokens`` mean null in all columns but the ``verbatim`` ones, such as ids.
     """
 
     separator: str = ","
     multi_line: bool = True
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     headers: Mapping[str, str] = field(default_factory=dict)
+    verbatim: tuple[str, ...] = ()
+
+    def reader_options(self) -> dict[str, object]:
+        """The options with which Spark's batch and stream readers give every field as it was written."""
+        layout = {"header": True, "sep": self.separator, "multiLine": self.multi_line}
+        return {**layout, "escape": '"', "nullValue": _UNUSED_NULL_MARKER}
+
+    def interpret(self, fields: DataFrame) -> DataFrame:
+        """Give columns of raw fields their names in place of their headers, and null in place of missing values."""
+        names = {title: name for name, title in self.headers.items()}
+        named = fields.toDF(*[names.get(title, title) for title in fields.columns])
+        gaps = [name for name in named.columns if name not in self.verbatim]
+        return named.withColumns({name: tokens_to_null(name, self.missing_tokens) for name in gaps})
 
 
 DEFAULT_FORMAT = CsvFormat()
 
 
-def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> str:
+def write_csv(rows: DataFrame, path: str, csv_format: CsvFormat = DEFAULT_FORMAT, report: dict | None = None) -> str:
     """Write ``rows`` as the new version of ``path``, replacing any earlier one. Returns the folder of the files."""
-    with new_version(rows.sparkSession, path) as folder:
+    with new_version(rows.sparkSession, path, report=report) as folder:
         append_csv(rows, folder, csv_format)
     return folder
 
@@ -61,27 +74,24 @@ def append_csv(rows: DataFrame, folder: str, csv_format: CsvFormat = DEFAULT_FOR
 
 def read_csv_text(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Read a file, a folder or the current version of an output, with every column as text."""
-    return read_csv_files(spark, [current_version(spark, path)], csv_format)
+    return csv_format.interpret(read_csv_fields(spark, [current_version(spark, path)], csv_format))
+
 
+def read_csv_numbered(spark: SparkSession, path: str, out: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
+    """The raw fields of an export, with the rows numbered from 0 in ``out``: by file name, then by position."""
+    fields = read_csv_fields(spark, [current_version(spark, path)], csv_format)
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = materialize(fields.select(F.struct("*").alias("row"), origin.alias("origin")))
+    return Ranking.sorted(placed, ["origin"]).numbered().select("row.*", F.col("place").alias(out))
 
-def read_csv_files(
+
+def read_csv_fields(
     spark: SparkSession, paths: Sequence[str], csv_format: CsvFormat, header: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read files that share one header as text. Unless it is given, a file with another header fails the job."""
-    fields = spark.read.csv(
-        [escape_glob(path) for path in paths],
-        schema=ddl(dict.fromkeys(header, "string")) if header else None,
-        enforceSchema=bool(header),
-        header=True,
-        sep=csv_format.separator,
-        multiLine=csv_format.multi_line,
-        escape='"',
-        nullValue=_UNUSED_NULL_MARKER,
-    )
-    names = {title: name for name, title in csv_format.headers.items()}
-    return fields.select(
-        [tokens_to_null(title, csv_format.missing_tokens).alias(names.get(title, title)) for title in fields.columns]
-    )
+    """The raw fields of files that share one header. Unless it is given, a file with another header fails the job."""
+    schema = ddl(dict.fromkeys(header, "string")) if header else None
+    patterns = [escape_glob(path) for path in paths]
+    return spark.read.csv(patterns, schema, enforceSchema=bool(header), **csv_format.reader_options())
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: Schema, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -97,18 +107,13 @@ def read_csv_columns(
 
 
 def read_csv(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Read an export without a schema. A column whose values are all numbers becomes ``bigint`` or ``double``.
+    """Read an export without a schema, giving each column the first of ``bigint``, ``double`` and text that fits.
 
-    A column with more digits than that type holds, as ids often have, stays text.
+    All values are judged, never a sample. Ids that only look like numbers stay text if the format calls them verbatim.
     """
     text = read_csv_text(spark, path, csv_format)
-    schema = dict.fromkeys(text.columns, "string")
-    numbers = {row.column_name: row.kind for row in text_column_kinds(text).collect() if row.kind in _NUMBER_TYPES}
-    for name, digits in significant_digits(text, list(numbers)).collect() if numbers else ():
-        number_type, most_digits = _NUMBER_TYPES[numbers[name]]
-        if digits <= most_digits:
-            schema[name] = number_type
-    return parse_columns(text, schema)
+    kinds = narrowest_types(text) | dict.fromkeys(csv_format.verbatim, "string")
+    return text.select([as_column(name).cast(kinds[name]).alias(name) for name in text.columns])
 
 
 def csv_column_info(spark: SparkSession, path: str, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:

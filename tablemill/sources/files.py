@@ -3,9 +3,12 @@
 import json
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_LONGEST_LINE = 2**16
+
 
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``, whatever brackets or stars its name holds."""
@@ -24,6 +27,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted files at or below ``path``. As always in Spark, names that start with ``_`` or ``.`` are no data."""
+    listing = spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True)
+    return sorted(map(unquote, listing.inputFiles()))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -33,10 +42,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, update: bool = False) -> None:
+    """Create a small file. An existing file is an error, unless ``update`` gives it the new content."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, False)) as stream:
+    with closing(system.create(location, update)) as stream:
         stream.write(content)
 
 
@@ -51,13 +60,13 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 text file, compressed or not, without reading the rest."""
+    """The first line of a UTF-8 text file, compressed or not. It is empty if no line ends within the first 64 KiB."""
     system, location = _locate(spark, path)
-    java = spark._jvm
-    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
     with closing(system.open(location)) as stream:
-        text = java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        return java.java.io.BufferedReader(text).readLine() or ""
+        head = bytes((codec.createInputStream(stream) if codec else stream).readNBytes(_LONGEST_LINE))
+    line = re.match(rb"[^\r\n]*", head)[0]
+    return line.decode(errors="replace") if len(line) < _LONGEST_LINE else ""
 
 
 def _locate(spark: SparkSession, path: str):

@@ -13,6 +13,8 @@ from tablemill.sources.scratch import store
 
 # Exports without free text have one row per line, so Spark can split their files between tasks.
 _CSV_FORMATS = {
+    "web_sessions": CsvFormat(verbatim=("session_id",)),
+    "web_hits": CsvFormat(verbatim=("session_id",)),
     "resumes": CsvFormat(separator=";", headers=RESUME_HEADERS),
     "learner_log": CsvFormat(multi_line=False, headers={"timestamp_ms": "timestamp"}),
     "exchange_rates": CsvFormat(multi_line=False, headers={"rate_date": "date", "close_price": "close"}),
@@ -24,22 +26,30 @@ _ARRIVAL_KEYS = {"resumes": "resume_id", "grey_images": "image_id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a raw table, or its named ``columns``, in the declared types. Either form may be a file or a folder."""
+    """Read a raw table, or its named ``columns``, in the declared types. Either form may be a file or a folder.
+
+    An export is parsed once and stored, so that each later pass reads only the columns that it needs.
+    """
+    path = locate_table(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return store(_parse_export(spark, path, name, columns))
+    return _conform(spark.read.parquet(files.escape_glob(path)), _declared(name, columns))
+
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a table in whichever form the folder holds it. An absent table is an error."""
     parquet, export = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if files.exists(spark, parquet):
-        return _conform(spark.read.parquet(files.escape_glob(parquet)), _declared(name, columns))
-    if files.exists(spark, export):
-        return read_export(spark, export, name, columns)
+    for path in (parquet, export):
+        if files.exists(spark, path):
+            return path
     raise FileNotFoundError(f"Found neither {parquet} nor {export}")
 
 
 def read_export(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read the CSV export of the table ``name`` into its declared types, binding columns by header."""
-    text, key = read_csv_text(spark, path, export_format(name)), _ARRIVAL_KEYS.get(name)
-    if key and key not in text.columns:
-        # Storing the rows fixes their numbers for all the steps that read them.
-        text = store(text.withColumn(key, F.monotonically_increasing_id().cast("string")))
-    return parse_columns(text, _declared(name, columns))
+    rows = _parse_export(spark, path, name, columns)
+    # Storing the rows fixes their numbers for all the steps that read them.
+    return store(rows) if name in _ARRIVAL_KEYS else rows
 
 
 def export_format(name: str) -> CsvFormat:
@@ -47,6 +57,13 @@ def export_format(name: str) -> CsvFormat:
     return _CSV_FORMATS.get(name, DEFAULT_FORMAT)
 
 
+def _parse_export(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None) -> DataFrame:
+    text, key = read_csv_text(spark, path, export_format(name)), _ARRIVAL_KEYS.get(name)
+    if key and key not in text.columns:
+        text = text.withColumn(key, F.monotonically_increasing_id().cast("string"))
+    return parse_columns(text, _declared(name, columns))
+
+
 def _declared(name: str, columns: Sequence[str] | None) -> Schema:
     return {column: TABLES[name][column] for column in columns or TABLES[name]}
 

@@ -10,15 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.operators.filters import missing_columns
+from tablemill.operators.filters import MissingColumnsError, missing_columns
 from tablemill.sources import files
-from tablemill.sources.csv_files import CsvFormat, parse_columns, read_csv_files
+from tablemill.sources.csv_files import DEFAULT_FORMAT, CsvFormat, parse_columns, read_csv_fields
 from tablemill.sources.schemas import Schema
-
-# Only an empty field is missing, so an upload gives exactly the rows of the table that it was exported from.
-UPLOAD_FORMAT = CsvFormat(missing_tokens=())
-
-UPLOAD_NAMES = "*.{csv,csv.gz}"
+from tablemill.sources.versions import current_version
 
 _HEADER_READERS = 16
 
@@ -32,13 +28,15 @@ class UploadedFile:
     missing: tuple[str, ...]
 
 
-def check_headers(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> list[UploadedFile]:
-    """Judge each file by its first line alone. Names match exactly and may come in any order."""
+def check_headers(
+    spark: SparkSession, paths: Sequence[str], required: Sequence[str], csv_format: CsvFormat = DEFAULT_FORMAT
+) -> list[UploadedFile]:
+    """Judge each file by its first line alone, whatever its name. Columns match exactly and may come in any order."""
 
     def check(path: str) -> UploadedFile:
         line = files.first_line(spark, path).removeprefix("\N{BYTE ORDER MARK}")
         try:
-            header = tuple(next(csv.reader([line], delimiter=UPLOAD_FORMAT.separator)))
+            header = tuple(next(csv.reader([line], delimiter=csv_format.separator)))
         except csv.Error:
             header = ()
         return UploadedFile(path, header, tuple(missing_columns(header, required)))
@@ -47,7 +45,24 @@ def check_headers(spark: SparkSession, paths: Sequence[str], required: Sequence[
         return list(readers.map(check, paths))
 
 
-def read_accepted(spark: SparkSession, uploads: Sequence[UploadedFile], schema: Schema) -> DataFrame:
+def read_uploads(
+    spark: SparkSession, path: str, schema: Schema, required: Sequence[str], csv_format: CsvFormat = DEFAULT_FORMAT
+) -> DataFrame:
+    """The rows of all files at ``path``, as ``read_accepted`` gives them. A file that lacks a column is an error."""
+    uploads = check_headers(spark, files.data_files(spark, current_version(spark, path)), required, csv_format)
+    if not uploads:
+        raise FileNotFoundError(f"There are no files at {path}")
+    for upload in uploads:
+        if upload.missing:
+            error = MissingColumnsError(upload.missing)
+            error.add_note(f"In the file {upload.path}")
+            raise error
+    return read_accepted(spark, uploads, schema, csv_format)
+
+
+def read_accepted(
+    spark: SparkSession, uploads: Sequence[UploadedFile], schema: Schema, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """The rows of the files that lack nothing. Absent optional columns and unreadable values are null."""
     paths_by_header = defaultdict(list)
     for upload in uploads:
@@ -57,21 +72,20 @@ def read_accepted(spark: SparkSession, uploads: Sequence[UploadedFile], schema:
     parts = [spark.range(0).select([F.lit(None).cast("string").alias(name) for name in schema])]
     for header, paths in paths_by_header.items():
         # Fields are read by position, as a header may repeat a name or hold two that differ only in case.
-        fields = read_csv_files(spark, paths, UPLOAD_FORMAT, [f"field_{place}" for place in range(len(header))])
+        fields = read_csv_fields(spark, paths, csv_format, [f"field_{place}" for place in range(len(header))])
         parts.append(fields.select([fields[header.index(name)].alias(name) for name in schema if name in header]))
     text = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return parse_columns(text, schema, strict=False)
+    return parse_columns(csv_format.interpret(text), schema, strict=False)
 
 
 def gate_uploads(spark: SparkSession, folders: Mapping[str, str], schema: Schema, required: Sequence[str]) -> DataFrame:
-    """One verdict per named folder of ``.csv`` files: what it lacks and, if nothing, how many rows it holds.
+    """One verdict per named folder of CSV files: what it lacks and, if nothing, how many rows it holds.
 
     No row of a refused upload is read.
     """
     verdicts = []
     for name, folder in folders.items():
-        paths = files.matching_paths(spark, f"{files.escape_glob(folder)}/{UPLOAD_NAMES}")
-        uploads = check_headers(spark, paths, required)
+        uploads = check_headers(spark, files.data_files(spark, folder), required)
         missing = [column for column in required if not uploads or any(column in file.missing for file in uploads)]
         verdicts.append(
             read_accepted(spark, [] if missing else uploads, schema).select(

@@ -2,6 +2,8 @@
 
 Each write goes to a new numbered folder under the output path and is marked complete afterwards. Readers take the
 highest complete number, so a rerun replaces the earlier output in one step and a failed run leaves it in force.
+
+For other tools, the text file ``_CURRENT`` under the output path holds the name of that folder.
 """
 
 import logging
@@ -16,7 +18,7 @@ from tablemill.sources import files
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_COMPLETE"
+_MARKER, _POINTER, _REPORT = "_COMPLETE", "_CURRENT", "_report.json"
 _MARKED_VERSION = re.compile(rf"(.*/version-(\d+)-\w+)/{_MARKER}")
 
 
@@ -34,11 +36,19 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
-    """Yield an unused folder to write to, and mark it complete if the block succeeds."""
-    if number is None:
-        number = max(complete_versions(spark, path), default=0) + 1
-    folder = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+def new_version(spark: SparkSession, path: str, number: int | None = None, report: dict | None = None) -> Iterator[str]:
+    """Yield an unused folder to write to, and make it the current one if the block succeeds.
+
+    A ``report`` of figures is saved in it as ``_report.json``. Versions with a given ``number``, such as the batches of
+    a stream, add to each other, so no pointer is kept for them.
+    """
+    own_number = max(complete_versions(spark, path), default=0) + 1 if number is None else number
+    name = f"version-{own_number:08d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path}/{name}"
     yield folder
+    if report is not None:
+        files.write_json(spark, f"{folder}/{_REPORT}", report)
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+    if number is None:
+        files.write_bytes(spark, f"{path}/{_POINTER}", name.encode(), update=True)
     logger.info("Wrote %s", folder)

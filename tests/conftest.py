@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -93,13 +95,18 @@ def at_scale(spark):
 
 @pytest.fixture
 def whole_plan(spark, monkeypatch):
-    """A function that gives the plan of a result, after those of all the steps that were checkpointed on the way."""
-    frame, plans = type(spark.range(0)), []
-    checkpoint = frame.checkpoint
+    """A function that gives the plan of a result, after those of all the steps that were stored on the way."""
+    frame, writer, plans = type(spark.range(0)), type(spark.range(0).write), []
+    checkpoint, parquet = frame.checkpoint, writer.parquet
 
     def recording_checkpoint(rows):
         plans.append(plan_of(rows))
         return checkpoint(rows)
 
+    def recording_parquet(output, *arguments, **options):
+        plans.append(plan_of(output._df))
+        return parquet(output, *arguments, **options)
+
+    monkeypatch.setattr(writer, "parquet", recording_parquet)
     monkeypatch.setattr(frame, "checkpoint", recording_checkpoint)
     return lambda result: "".join([*plans, plan_of(result)])

@@ -77,12 +77,20 @@ def test_types_are_inferred_from_all_rows_and_missing_tokens(spark, tmp_path):
     lines = ["whole,real,text,long", *["1,1,1,1"] * 2000, *missing, f"-2,2.5,a,{10**20}"]
     (tmp_path / "data.csv").write_text("\n".join(lines))
     rows = csv_files.read_csv(spark, str(tmp_path))
-    assert_same_rows(rows.distinct().collect(), [(1, 1.0, "1", "1"), (-2, 2.5, "a", str(10**20)), (None,) * 4])
+    assert_same_rows(rows.distinct().collect(), [(1, 1.0, "1", 1.0), (-2, 2.5, "a", 1e20), (None,) * 4])
 
 
-def test_ids_that_look_like_decimals_keep_their_digits(spark, tmp_path):
+def test_a_type_is_inferred_by_whether_every_value_fits(spark, tmp_path):
+    (tmp_path / "data.csv").write_text(f"a,b,c,d,e\n{2**63 - 1},{2**63},1e-3,1d,\n{-(2**63)},1,-Infinity,2,NA\n")
+    rows = csv_files.read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "double", "string", "string"]
+    assert rows.collect() == [(2**63 - 1, 2.0**63, 0.001, "1d", None), (-(2**63), 1.0, float("-inf"), "2", None)]
+
+
+def test_verbatim_ids_that_look_like_decimals_keep_their_digits(spark, tmp_path):
     (tmp_path / "data.csv").write_text("client,share\n1234567890.1234567891,-0.0023076923076923078\n")
-    assert csv_files.read_csv(spark, str(tmp_path)).collect() == [("1234567890.1234567891", -0.0023076923076923078)]
+    rows = csv_files.read_csv(spark, str(tmp_path), csv_files.CsvFormat(verbatim=("client",)))
+    assert rows.collect() == [("1234567890.1234567891", -0.0023076923076923078)]
 
 
 def test_named_columns_are_read_wherever_they_stand(spark, tmp_path):
@@ -110,7 +118,7 @@ def test_each_upload_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "void.csv").write_text("")
     uploads = check_headers(spark, sorted(map(str, tmp_path.iterdir())), ["id", "day"])
     assert [upload.missing for upload in uploads] == [(), (), (), ("id", "day"), ("id", "day")]
-    expected = [(1, date(2023, 1, 2), "two\nlines"), (2, None, None), (3, None, "")]
+    expected = [(1, date(2023, 1, 2), "two\nlines"), (2, None, None), (3, None, None)]
     assert_same_rows(read_accepted(spark, uploads, SCHEMA).collect(), expected)
 
 

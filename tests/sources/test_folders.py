@@ -29,6 +29,7 @@ def test_the_newest_complete_version_counts_and_nothing_is_deleted(spark, tmp_pa
         publish(spark, path, b"")
 
     assert files.read_bytes(spark, f"{current_version(spark, path)}/data") == b"second"
+    assert (tmp_path / (tmp_path / "_CURRENT").read_text() / "data").read_bytes() == b"second"
     assert list(complete_versions(spark, path)) == [1, 2]
     assert (tmp_path / "notes.txt").exists()
 

@@ -3,6 +3,7 @@
 import contextlib
 import csv
 import io
+import json
 import math
 from pathlib import Path
 
@@ -53,12 +54,21 @@ def table(spark, rows, columns, partitions=3):
 def written_csv(spark, path):
     """The rows of an output's current version as dictionaries of text, read without Spark's parser."""
     rows = []
-    for part in Path(current_version(spark, str(path)).removeprefix("file:")).glob("*.csv"):
+    for part in sorted(Path(current_version(spark, str(path)).removeprefix("file:")).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
 
 
+def current_folder(path):
+    """The current version of an output, found as another tool would."""
+    return Path(path) / (Path(path) / "_CURRENT").read_text()
+
+
+def written_report(path):
+    return json.loads((current_folder(path) / "_report.json").read_text())
+
+
 def pairwise_auc(pairs):
     """The ROC AUC of (score, label) pairs, straight from its definition."""
     pairs = list(pairs)
