@@ -3,27 +3,22 @@
 MLlib itself can only stop at the first round that fails to lower the validation loss.
 """
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.arrow import to_lists
 from tablemill.functions.draws import DEFAULT_SEED
-from tablemill.operators.metrics import class_counts, roc_auc_of_counts
+from tablemill.models.rounds import BoostRound, measure_rounds
 from tablemill.operators.sampling import TRAIN
-from tablemill.sources.scratch import materialize
 
-# While rounds are compared, margins are rounded to this many decimals, which bounds the distinct scores of a round.
-_MARGIN_DECIMALS = 5
+# MLlib runs a job for each level of each tree. With fewer rows than this, a task is mostly overhead.
+_TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,21 +38,13 @@ class BoostingSettings:
     seed: int = DEFAULT_SEED
 
 
-class BoostRound(NamedTuple):
-    """The quality of the model of all trees up to one round. The AUC is None if validation lacks a class."""
-
-    number: int
-    train_loss: float
-    validation_auc: float | None
-
-
 def train_boosted(
     inputs: DataFrame, label: str, settings: BoostingSettings
 ) -> tuple[GBTClassificationModel, list[BoostRound]]:
     """Train on materialized rows with ``features``, ``weight`` and ``split``. Returns the best model and all rounds.
 
     MLlib can't add trees to a fitted model. So a run that has not stalled is repeated with twice the rounds, which
-    at most doubles the work of the last run.
+    at most doubles the work of the last run. The seed gives it the same first trees, so only the new ones are measured.
     """
     booster = GBTClassifier(
         labelCol=label,
@@ -68,11 +55,13 @@ def train_boosted(
         featureSubsetStrategy=str(float(settings.feature_share)),
         seed=settings.seed,
     )
-    budget = settings.patience
+    training = inputs.where(F.col("split") == TRAIN)
+    training = training.coalesce(max(1, math.ceil(training.count() / _TASK_ROWS)))
+    budget, history = settings.patience, []
     while True:
         budget = min(2 * budget, settings.max_rounds)
-        model = booster.setMaxIter(budget).fit(inputs.where(F.col("split") == TRAIN))
-        history = until_stalled(_measure_rounds(model, inputs, label), settings.patience)
+        model = booster.setMaxIter(budget).fit(training)
+        history = until_stalled(history + measure_rounds(model, inputs, label, len(history)), settings.patience)
         best = best_round(history).number
         if len(history) - best == settings.patience or budget == settings.max_rounds:
             return _first_trees(model, best), history
@@ -103,48 +92,11 @@ def predict(model: GBTClassificationModel, inputs: DataFrame) -> DataFrame:
     )
 
 
-def _measure_rounds(model: GBTClassificationModel, inputs: DataFrame, label: str) -> list[BoostRound]:
-    """Training loss and validation AUC after every round, from one pass over the rows."""
-    staged = model.transform(inputs, {model.leafCol: "leaves"}).select(
-        label, "weight", "split", F.posexplode(_staged_margins(model, F.col("leaves"))).alias("tree", "margin")
-    )
-    training = F.col("split") == TRAIN
-    # MLlib's margin is half the log odds.
-    loss = F.log1p(F.exp(2 * F.col("margin") * (1 - 2 * F.col(label))))
-    score = F.when(~training, F.rint(F.col("margin") * 10**_MARGIN_DECIMALS))
-    totals = materialize(
-        staged.groupBy("tree", score.alias("score")).agg(
-            *class_counts(label), F.try_divide(F.sum(F.col("weight") * loss), F.sum("weight")).alias("loss")
-        )
-    )
-    losses = dict(totals.where(F.col("score").isNull()).select("tree", "loss").collect())
-    areas = dict(roc_auc_of_counts(totals.dropna(subset="score"), "score", by=["tree"]).select("tree", "auc").collect())
-    return [BoostRound(tree + 1, losses[tree], areas.get(tree)) for tree in sorted(losses)]
-
-
-def _staged_margins(model: GBTClassificationModel, leaves: Column) -> Column:
-    """Each row's margin after every round, given the leaf that it reaches in each tree."""
-    # A tree's description lists its leaves in the order in which they are numbered.
-    steps = [
-        weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), float)
-        for tree, weight in zip(model.trees, model.treeWeights)
-    ]
-    values, starts = np.concatenate(steps), np.cumsum([0, *map(len, steps[:-1])])
-
-    def accumulate(reached: pa.Array) -> pa.Array:
-        numbers = reached.flatten().to_numpy().astype(np.intp).reshape(-1, len(starts))
-        return to_lists(values[starts + numbers].cumsum(axis=1))
-
-    return F.arrow_udf(accumulate, "array<double>")(vector_to_array(leaves, "float32"))
-
-
 def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model of the first trees only, through a public constructor that has no Python wrapper."""
     if count == model.getNumTrees:
         return model
     gateway = SparkContext.getOrCreate()._gateway
     ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    trees[:], weights[:] = [tree._java_obj for tree in model.trees[:count]], model.treeWeights[:count]
+    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
     return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))

@@ -33,6 +33,13 @@ def roc_auc_of_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) ->
     return ranking.running_totals().groupBy(*by).agg(*_area_figures())
 
 
+def roc_auc_of_bins(bins: DataFrame, by: str, *further: Column) -> DataFrame:
+    """``roc_auc`` and ``further`` aggregates for groups with the ``class_counts`` of a bounded number of ``bin``s."""
+    earlier = Window.partitionBy(by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bins.withColumn("negatives_before", F.zeroifnull(F.sum("negatives").over(earlier)))
+    return ranked.groupBy(by).agg(*_area_figures(), *further)
+
+
 def class_counts(label: str) -> list[Column]:
     """Aggregates: the ``positives`` (label 1) and the ``negatives`` (label 0)."""
     return [F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")]
@@ -51,10 +58,9 @@ def approximate_roc_auc(rows: DataFrame, scores: Sequence[str], label: str, erro
     unequal = (F.min(score) < F.max(score)) | (F.abs(F.max(score)) >= 2**53)
     bins = values.groupBy("feature", own_bin.alias("bin")).agg(*class_counts(label), unequal.alias("unequal"))
 
-    earlier = Window.partitionBy("feature").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bins.dropna(subset="bin").withColumn("negatives_before", F.zeroifnull(F.sum("negatives").over(earlier)))
     doubtful = F.sum(F.when(F.col("unequal"), wide_integer("positives") * F.col("negatives")).otherwise(0))
-    estimates = {row.feature: row[1:] for row in ranked.groupBy("feature").agg(*_area_figures(), doubtful).collect()}
+    areas = roc_auc_of_bins(bins.dropna(subset="bin"), "feature", doubtful)
+    estimates = {row.feature: row[1:] for row in areas.collect()}
 
     def figures(name: str) -> tuple:
         positives, negatives, auc, doubtful_pairs = estimates.get(name, (0, 0, None, 0))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 
-from tablemill.models.boosting import BoostingSettings, BoostRound, best_round, predict, train_boosted, until_stalled
+from tablemill.models.boosting import BoostingSettings, best_round, predict, train_boosted, until_stalled
+from tablemill.models.importance import permutation_importance
+from tablemill.models.rounds import BoostRound
 from tablemill.sources.scratch import materialize
 from tests.support import pairwise_auc, table
 
@@ -47,3 +49,22 @@ def test_training_stalls_and_keeps_the_best_round(spark, tmp_path):
     assert np.average(losses, weights=[row.weight for row in train]) == pytest.approx(best.train_loss)
     held_out = [(row.probability, row.y) for row in scored if row.split == "validation"]
     assert pairwise_auc(held_out) == pytest.approx(best.validation_auc, abs=1e-4)
+
+
+def test_deep_trees_are_measured_exactly_and_only_used_features_matter(spark):
+    points = np.random.default_rng(1).normal(size=(1200, 3)) * [1, 0, 1]
+    labels = (np.abs(points[:, 0]) + points[:, 2] / 3 > 0.8).astype(int).tolist()
+    rows = zip(range(1200), labels, [1.0] * 1200, ["train", "validation"] * 600, points.tolist())
+    inputs = table(spark, rows, "id int, y int, weight double, split string, features array<double>")
+    inputs = materialize(inputs.withColumn("features", array_to_vector("features")))
+    model, history = train_boosted(inputs, "y", BoostingSettings(max_rounds=3, feature_share=1))
+
+    def importance(rows):
+        return permutation_importance(model, rows, ["strong", "constant", "weak"], "y", "id").collect()
+
+    held_out = inputs.where("split = 'validation'")
+    strong, constant, weak = importance(held_out)
+    assert strong.rows == 600 and strong.base_auc == pytest.approx(best_round(history).validation_auc, abs=1e-4)
+    assert strong.importance > weak.importance > constant.importance == 0
+    assert importance(held_out.repartition(5)) == [strong, constant, weak]
+    assert importance(held_out.where("y = 0"))[0][2:] == (None, None, None)
