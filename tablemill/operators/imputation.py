@@ -50,7 +50,10 @@ def hot_deck_fill(rows: DataFrame, columns: Sequence[str], key: str, seed: int =
     Donors are drawn without replacement: both kinds of rows are put in a seeded random order and paired by place.
     Complete rows pass through without a shuffle, with a null ``donor_id``. ``key`` must be unique.
     """
-    marked = rows.withColumn("_incomplete", any_null(columns))
+    others = [name for name in rows.columns if name not in columns]
+    # Only the recipients take their other columns through the shuffles.
+    luggage = F.when(any_null(columns), F.struct(*map(as_column, others)))
+    marked = rows.select(key, *columns, any_null(columns).alias("_incomplete"), luggage.alias("_others"))
     ranking = Ranking.shuffled(marked, random_long("donor", seed, key), key, by=["_incomplete"])
     sizes = dict(ranking.group_sizes().collect())
     needed, available = sizes.get(True, 0), sizes.get(False, 0)
@@ -59,7 +62,7 @@ def hot_deck_fill(rows: DataFrame, columns: Sequence[str], key: str, seed: int =
 
     gift = F.when(~F.col("_incomplete"), F.struct(F.col(key).alias("donor_id"), *columns))
     pairs = ranking.numbered((0, needed - 1)).withColumn("_gift", F.max(gift).over(Window.partitionBy("place")))
-    refilled = pairs.where("_incomplete").select(*[name for name in rows.columns if name not in columns], "_gift.*")
+    refilled = pairs.where("_incomplete").select("_others.*", "_gift.*")
     return incomplete_rows(rows, columns, invert=True).unionByName(materialize(refilled), allowMissingColumns=True)
 
 

@@ -11,15 +11,17 @@ from tablemill.functions.columns import flag_not_equal
 from tablemill.functions.dates import calendar_features
 from tablemill.functions.draws import DEFAULT_SEED
 from tablemill.functions.missing import MISSING_CATEGORY
+from tablemill.functions.numbers import wide_integer
 from tablemill.functions.visits import bucket_city, bucket_country, screen_area
-from tablemill.operators.filters import overwrite_where, project, require_columns
-from tablemill.operators.frequencies import group_counts, group_mode, keep_values, top_values, value_counts
+from tablemill.operators.filters import incomplete_rows, overwrite_where, project, require_columns
+from tablemill.operators.frequencies import commonest, group_counts, keep_values, stack_text, top_values
 from tablemill.operators.imputation import fill_by_group_mode, fill_from_frequencies, hot_deck_fill
 from tablemill.operators.joins import MeasuredTable
-from tablemill.operators.scaling import group_means, ratio_to_group_mean
+from tablemill.operators.scaling import ratio_to_group_mean
 from tablemill.parallel import run_together
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS
+from tablemill.sources.scratch import materialize
 
 KEY = "session_id"
 DESKTOP = "desktop"
@@ -64,8 +66,8 @@ class VisitStatistics:
     @classmethod
     def fit(cls, visits: DataFrame) -> Self:
         """Learn the statistics without drawing donors, so that nothing in them is random."""
-        systems, means = _fit_tables(visits)
-        return cls(systems, means, _fit_kept_values(fill_systems(visits, systems)))
+        systems, means, devices = _fit_devices(visits)
+        return cls(systems, means, _fit_kept_values(devices))
 
     def save(self, folder: str) -> None:
         """Write the statistics into a new folder."""
@@ -89,21 +91,27 @@ def prepare_sessions(visits: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataF
     The commonest values are counted last, so that they include the filled gaps.
     """
     visits = _with_all_columns(visits)
-    systems, means = _fit_tables(visits)
+    systems, means, devices = _fit_devices(visits)
     filled = hot_deck_fill(fill_systems(visits, systems), DEVICE_PAIR, KEY, seed)
-    statistics = VisitStatistics(systems, means, _fit_kept_values(filled))
+    refilled = filled.dropna(subset="donor_id").select(*KEPT_VALUES, F.lit(1).alias("visits"))
+    complete = incomplete_rows(devices, DEVICE_PAIR, invert=True)
+    statistics = VisitStatistics(systems, means, _fit_kept_values(complete.unionByName(refilled)))
     return project(derive_features(filled, statistics), list(PREPARED_VISITS)), statistics
 
 
 def prepare_new_sessions(
-    visits: DataFrame, statistics: VisitStatistics, device_pairs: list[list], seed: int = DEFAULT_SEED
+    visits: DataFrame, statistics: VisitStatistics, device_pairs: list[list] | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Prepare visits with fitted statistics, drawing missing devices from the result of ``count_device_pairs``.
+    """Prepare visits with fitted statistics. Missing devices come from distinct donors among them, as in training.
 
-    Nothing is learned from ``visits``, so a visit's features don't depend on which others come with it.
+    Given the result of ``count_device_pairs``, they are drawn from that instead. Then no visit depends on which others
+    come with it, and there is no need for enough complete ones.
     """
     filled = fill_systems(_with_all_columns(visits), statistics.brand_systems)
-    refilled = fill_from_frequencies(filled, DEVICE_PAIR, KEY, device_pairs, seed)
+    if device_pairs is None:
+        refilled = hot_deck_fill(filled, DEVICE_PAIR, KEY, seed)
+    else:
+        refilled = fill_from_frequencies(filled, DEVICE_PAIR, KEY, device_pairs, seed)
     return project(derive_features(refilled, statistics), list(PREPARED_VISITS))
 
 
@@ -161,11 +169,24 @@ def _with_screen_area(visits: DataFrame) -> DataFrame:
     return visits.withColumn("screen_area", screen_area("device_screen_resolution"))
 
 
-def _fit_tables(visits: DataFrame) -> list[MeasuredTable]:
-    systems = group_mode(_brand_desktops(visits), "device_brand", "device_os")
-    means = group_means(_with_screen_area(visits), "screen_area", "device_category")
-    return run_together(visits.sparkSession, partial(MeasuredTable.of, systems), partial(MeasuredTable.of, means))
-
-
-def _fit_kept_values(filled: DataFrame) -> dict[str, list[str]]:
-    return top_values(value_counts(filled, list(KEPT_VALUES)), KEPT_VALUES)
+def _fit_devices(visits: DataFrame) -> tuple[MeasuredTable, MeasuredTable, DataFrame]:
+    """From one pass: each brand's OS, each category's screen area, and the ``visits`` per device with its OS filled."""
+    figures = [
+        F.count("*").alias("visits"),
+        F.count("screen_area").alias("screens"),
+        F.sum(wide_integer("screen_area")).alias("area"),
+    ]
+    measured = _with_screen_area(_brand_desktops(visits))
+    kinds = materialize(measured.groupBy("device_category", *KEPT_VALUES).agg(*figures))
+    pairs = kinds.dropna(subset=list(DEVICE_PAIR)).groupBy(*DEVICE_PAIR).agg(F.sum("visits").alias("visits"))
+    modes = pairs.groupBy("device_brand").agg(commonest("device_os", "visits").alias("device_os"))
+    mean = F.try_divide(F.sum("area").cast("double"), F.sum("screens")).alias("group_mean")
+    areas = kinds.dropna(subset="device_category").groupBy("device_category").agg(mean)
+    systems, means = run_together(visits.sparkSession, *[partial(MeasuredTable.of, table) for table in (modes, areas)])
+    devices = fill_by_group_mode(kinds, "device_os", "device_brand", "device_browser", systems)
+    return systems, means, devices.select(*KEPT_VALUES, "visits")
+
+
+def _fit_kept_values(devices: DataFrame) -> dict[str, list[str]]:
+    cells = stack_text(devices, list(KEPT_VALUES), keep=["visits"])
+    return top_values(cells.groupBy("column_name", "value").agg(F.sum("visits").alias("rows")), KEPT_VALUES)

@@ -21,6 +21,7 @@ from tablemill.plans.sessions.preparation import (
     with_screen_ratio,
 )
 from tablemill.plans.sessions.training_set import build_training_set, write_training_set
+from tablemill.plans.sessions.turnover import TRAFFIC_TAGS, tag_turnover
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.scratch import materialize, scratch_path
 from tablemill.sources.tables import read_table
@@ -162,5 +163,10 @@ def sources_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def traffic_tag_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how the values of each traffic tag appear and vanish, and so how long a model will know them."""
+    return tag_turnover(read_table(spark, data_dir, "web_sessions", ["visit_date", *TRAFFIC_TAGS]))
+
+
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_sessions")

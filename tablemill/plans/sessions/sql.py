@@ -146,3 +146,18 @@ FROM (
 )
 GROUP BY 1
 """
+
+TRAFFIC_TAG_TURNOVER = """
+WITH cells AS (
+    SELECT tag, date_trunc('month', visit_date)::DATE AS month_start, value
+    FROM web_sessions
+    UNPIVOT INCLUDE NULLS (value FOR tag IN (utm_source, utm_medium, utm_campaign, utm_adcontent, utm_keyword))
+    WHERE visit_date IS NOT NULL
+),
+lives AS (SELECT tag, value, min(month_start) AS born, max(month_start) AS gone FROM cells GROUP BY 1, 2)
+SELECT tag, month_start, count(*) AS visits, count(value) AS tagged_visits, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT value) FILTER (born = month_start) AS new_values,
+       count(DISTINCT value) FILTER (gone = month_start) AS last_seen_values,
+       count(*) FILTER (born = month_start) AS new_visits, new_visits / nullif(tagged_visits, 0) AS new_share
+FROM cells LEFT JOIN lives USING (tag, value) GROUP BY 1, 2
+"""

@@ -30,9 +30,11 @@ def write_training_set(rows: DataFrame, statistics: VisitStatistics, path: str)
     return folder
 
 
-def read_training_set(spark: SparkSession, path: str) -> tuple[DataFrame, VisitStatistics | None]:
-    """Read a training set from CSV, with its statistics if they were written beside it."""
+def read_training_set(
+    spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat(missing_tokens=())
+) -> tuple[DataFrame, VisitStatistics | None]:
+    """Read a training set from CSV, by default exactly as written, with its statistics if they lie beside it."""
     folder = current_version(spark, path)
-    rows = read_csv_typed(spark, folder, TRAINING_SET, CsvFormat(missing_tokens=())).fillna(MISSING_CATEGORY)
+    rows = read_csv_typed(spark, folder, TRAINING_SET, csv_format).fillna(MISSING_CATEGORY)
     saved = f"{folder}/{_STATISTICS_FOLDER}"
     return rows, VisitStatistics.load(spark, saved) if files.exists(spark, saved) else None

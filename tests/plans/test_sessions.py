@@ -11,7 +11,7 @@ from tablemill.plans.sessions.preparation import KEPT_VALUES, PREPARED_VISITS, p
 from tablemill.plans.sessions.training_set import read_training_set
 from tablemill.sources.csv_files import write_csv
 from tablemill.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, written_csv
+from tests.support import assert_same_rows, current_folder, run_sql, written_csv
 
 
 def by_visit(data_dir, statement):
@@ -69,9 +69,17 @@ def test_features_and_their_summary_match_a_row_by_row_version(spark, any_dir):
     assert_same_rows(queries.prepared_top_values(spark, any_dir).collect(), summary)
 
 
+def test_an_export_of_visits_is_parsed_once(spark, small_dir, tmp_path, whole_plan):
+    write_csv(read_table(spark, small_dir, "web_sessions"), str(tmp_path / "web_sessions.csv"))
+    plans = whole_plan(queries.session_features(spark, str(tmp_path)))
+    assert plans.count(") Scan csv") == 1 and plans.count(") Scan parquet") == 4
+
+
 def test_a_rerun_replaces_the_training_set(spark, small_dir, awkward_dir, tmp_path):
     queries.session_training_set(spark, small_dir, str(tmp_path))
     returned = queries.session_training_set(spark, awkward_dir, str(tmp_path)).collect()
+    _, ids = run_sql(tmp_path, f"SELECT session_id FROM read_csv('{current_folder(tmp_path)}/*.csv', all_varchar = 1)")
+    assert_same_rows(ids, [row[:1] for row in returned])
 
     labels = by_visit(awkward_dir, sql.SESSION_CONVERSION_LABELS)
     expected = [(visit | labels[visit["session_id"]]).values() for visit in features_by_hand(spark, awkward_dir)]
