@@ -27,6 +27,7 @@ CATEGORICAL_FEATURES = (
     "geo_city",
 )
 NUMERIC_FEATURES = ("visit_number", "is_mobile", "screen_area_coeff", "visit_month", "visit_hour", "visit_weekday")
+FEATURES = (*CATEGORICAL_FEATURES, *NUMERIC_FEATURES)
 
 # Below every real value of the numeric features, so that one split of a tree can set the missing ones apart.
 _MISSING_NUMBER = -1
@@ -35,7 +36,7 @@ _MISSING_NUMBER = -1
 def encode_features(visits: DataFrame, encoding: TargetEncoding, in_training: Column | None = None) -> DataFrame:
     """Add ``features``: one vector of the nine encoded and the six numeric features."""
     encoded = encoding.apply(visits, KEY, in_training).fillna(_MISSING_NUMBER, list(NUMERIC_FEATURES))
-    assembler = VectorAssembler(inputCols=[*CATEGORICAL_FEATURES, *NUMERIC_FEATURES], outputCol="features")
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return assembler.transform(encoded)
 
 
@@ -48,9 +49,17 @@ class ConversionModel:
     encoding: TargetEncoding
     trees: GBTClassificationModel
 
-    def score(self, visits: DataFrame) -> DataFrame:
-        """Each raw visit's ``probability`` of converting and its ``prediction``, whichever visits come with it."""
-        prepared = prepare_new_sessions(visits, self.statistics, self.device_pairs)
+    def score(self, visits: DataFrame, saved_donors: bool = False) -> DataFrame:
+        """Each raw visit's ``probability`` of converting and its ``prediction``.
+
+        Missing devices are filled from distinct complete ``visits``, as in training. With ``saved_donors`` they are
+        drawn from the saved frequencies, which suits uploads of any size. Other visits score alike either way.
+        """
+        device_pairs = self.device_pairs if saved_donors else None
+        return self.score_prepared(prepare_new_sessions(visits, self.statistics, device_pairs))
+
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """``score`` for visits that already have their features."""
         return predict(self.trees, encode_features(prepared, self.encoding).select(KEY, "features"))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -19,12 +19,9 @@ from tablemill.sources.scratch import scratch_path, store
 from tablemill.sources.tables import read_table
 from tablemill.sources.versions import new_version
 
-# The ready-made jobs stop at ten trees, which is where the gains become small. ``BoostingSettings()`` allows 3,000.
-SHORT_TRAINING = BoostingSettings(max_rounds=10)
-
 
 def conversion_train_and_score(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = SHORT_TRAINING
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Cross-validate, train and save the model, then score every visit. Writes ``model`` and ``predictions``."""
     output = output or scratch_path(spark, "conversion")
@@ -36,7 +33,7 @@ def conversion_train_and_score(
 
 
 def conversion_cross_validation(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_TRAINING
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """The model's ROC AUC on each of two stratified folds, and their mean."""
     training_set, _ = _training_set(spark, data_dir)
@@ -46,7 +43,7 @@ def conversion_cross_validation(
 
 
 def conversion_boosting_rounds(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_TRAINING
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Training loss and validation AUC after each round of boosting, marking the round that is kept."""
     training_set, _ = _training_set(spark, data_dir)

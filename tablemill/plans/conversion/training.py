@@ -7,24 +7,37 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.models.boosting import BoostingSettings, BoostRound, predict, train_boosted
+from tablemill.models.boosting import BoostingSettings, predict, train_boosted
+from tablemill.models.importance import permutation_importance
+from tablemill.models.rounds import BoostRound
 from tablemill.operators.encoding import TargetEncoding
 from tablemill.operators.filters import require_columns
 from tablemill.operators.metrics import class_counts, roc_auc
 from tablemill.operators.sampling import TRAIN, VALIDATION, stratified_folds, stratified_split
 from tablemill.parallel import run_together
-from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, ConversionModel, encode_features
-from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS, VisitStatistics, count_device_pairs
+from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, FEATURES, ConversionModel, encode_features
+from tablemill.plans.sessions.preparation import (
+    KEY,
+    REQUIRED_COLUMNS,
+    VisitStatistics,
+    count_device_pairs,
+    prepare_sessions,
+)
+from tablemill.plans.sessions.training_set import read_training_set
 from tablemill.sources.csv_files import write_csv
-from tablemill.sources.scratch import materialize, scratch_path
+from tablemill.sources.schemas import WEB_SESSIONS
+from tablemill.sources.scratch import materialize, scratch_path, store
+from tablemill.sources.tables import export_format
+from tablemill.sources.uploads import read_uploads
 
 logger = logging.getLogger(__name__)
 
 LABEL = "target"
 HELD_OUT = 0.2
+VISIT_FILES = export_format("web_sessions")
 
 
 @dataclass(frozen=True)
@@ -42,6 +55,15 @@ class Fit:
         scored = predict(self.trees, self.inputs.where(F.col("split") == VALIDATION))
         return roc_auc(scored, "probability", LABEL).first().auc
 
+    def feature_importance(self) -> DataFrame:
+        """The validation AUC that is lost when each feature in turn is shuffled among the validation ``visits``."""
+        held_out = self.inputs.where(F.col("split") == VALIDATION)
+        return permutation_importance(self.trees, held_out, FEATURES, LABEL, KEY).withColumnRenamed("rows", "visits")
+
+    def report(self) -> dict[str, float | None]:
+        """The hold-out AUC, the rounds that were grown and the trees that are kept."""
+        return {"holdout_auc": self.validation_auc(), "rounds": len(self.history), "trees": self.trees.getNumTrees}
+
 
 class FoldScore(NamedTuple):
     """How the model trained on the other folds does on one fold."""
@@ -108,13 +130,40 @@ def train_and_save(training_set: DataFrame, statistics: VisitStatistics, path: s
     return fit
 
 
+def read_visit_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse and store CSV files of raw visits, reading each exactly as the upload stream does."""
+    return store(read_uploads(spark, path, WEB_SESSIONS, REQUIRED_COLUMNS, VISIT_FILES))
+
+
 def score_with_saved_model(visits: DataFrame, model_path: str, predictions_path: str) -> DataFrame:
     """Score raw visits with a saved model, fitting nothing, and write ``session_id`` and ``prediction`` as CSV."""
-    predictions = materialize(ConversionModel.load(visits.sparkSession, model_path).score(visits))
+    predictions = _score(visits, model_path)
     write_csv(predictions.select(KEY, "prediction"), predictions_path)
     return predictions
 
 
+def train_from_files(
+    spark: SparkSession,
+    training_path: str,
+    visits_path: str,
+    output: str,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Train on a written training set, then score CSV files of visits that are prepared with their own statistics.
+
+    Writes ``model``, and ``predictions`` with a report. Returns each visit's prediction, and its ``target`` and
+    ``split`` if the training set holds it.
+    """
+    rows, saved_statistics = read_training_set(spark, training_path, VISIT_FILES)
+    prepared, statistics = prepare_sessions(read_visit_files(spark, visits_path))
+    fit = train_and_save(store(rows), saved_statistics or statistics, f"{output}/model", settings)
+    predictions = materialize(ConversionModel.load(spark, f"{output}/model").score_prepared(prepared))
+    report = fit.report()
+    logger.info("ROC AUC: %s on the hold-out", report["holdout_auc"])
+    write_csv(predictions.select(KEY, "prediction"), f"{output}/predictions", report=report)
+    return fit.inputs.select(KEY, LABEL, "split").join(predictions, KEY, "right")
+
+
 def train_and_score(
     visits: DataFrame,
     predictions_path: str,
@@ -126,6 +175,7 @@ def train_and_score(
     """Score raw visits with the model at ``model_path``, after training it there if a training set is given.
 
     ``statistics`` are those that prepared the training set. If they are lost, those of ``visits`` take their place.
+    After training, the quality figures are written beside the predictions.
     """
     require_columns(visits, REQUIRED_COLUMNS)
     if training_set is None:
@@ -140,9 +190,13 @@ def train_and_score(
         partial(cross_validate, training_set, settings),
         partial(train_and_save, training_set, statistics or VisitStatistics.fit(visits), model_path, settings),
     )
-    holdout_auc, predictions = run_together(
-        spark, fit.validation_auc, partial(score_with_saved_model, visits, model_path, predictions_path)
-    )
-    mean_auc = fmean(fold.auc for fold in folds)
+    report, predictions = run_together(spark, fit.report, partial(_score, visits, model_path))
+    mean_auc, holdout_auc = fmean(fold.auc for fold in folds), report["holdout_auc"]
     logger.info("ROC AUC: %s as the mean of %d folds, %s on the hold-out", mean_auc, len(folds), holdout_auc)
+    report["cross_validated_auc"] = mean_auc
+    write_csv(predictions.select(KEY, "prediction"), predictions_path, report=report)
     return ScoringRun(predictions, mean_auc, holdout_auc, fit.inputs.select(KEY, LABEL, "split"))
+
+
+def _score(visits: DataFrame, model_path: str) -> DataFrame:
+    return materialize(ConversionModel.load(visits.sparkSession, model_path).score(visits))

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablemill.parallel import use_all_cores
 from tablemill.plans.conversion.model import ConversionModel
+from tablemill.plans.conversion.training import VISIT_FILES
 from tablemill.plans.sessions.preparation import KEY, REQUIRED_COLUMNS
 from tablemill.sources import files
 from tablemill.sources.schemas import WEB_SESSIONS, ddl
-from tablemill.sources.uploads import UPLOAD_NAMES, check_headers, read_accepted
+from tablemill.sources.uploads import check_headers, read_accepted
 from tablemill.sources.versions import complete_versions, new_version
 from tablemill.streaming.runner import Landing
 
@@ -23,26 +24,27 @@ _FILE_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "b
 
 
 def score_arriving_files(spark: SparkSession, landing: Landing, work_dir: str, model_path: str) -> StreamingQuery:
-    """Check, prepare and score each arriving ``.csv`` file with a saved model.
+    """Check, prepare and score each arriving CSV file with a saved model.
 
     Spark's CSV stream binds columns by position, but every upload may order them differently. So the stream carries
     the files' names, and each batch reads its files by header into the declared visit schema. A file that lacks a
-    required column gives no rows, and is listed by ``read_refusals``.
+    required column gives no rows, and is listed by ``read_refusals``. So is one that is not CSV: only names that start
+    with ``_`` or ``.``, which mark unfinished files, are passed over.
     """
     model = ConversionModel.load(spark, model_path)
 
     def score(listing: DataFrame, batch: int) -> None:
-        uploads = check_headers(spark, [file.path for file in listing.collect()], REQUIRED_COLUMNS)
+        uploads = check_headers(spark, [file.path for file in listing.collect()], REQUIRED_COLUMNS, VISIT_FILES)
         refused = {upload.path: upload.missing for upload in uploads if upload.missing}
         for path, missing in refused.items():
             logger.warning("Refused %s, which lacks: %s", path, ", ".join(missing))
-        visits = use_all_cores(read_accepted(spark, uploads, WEB_SESSIONS), KEY)
-        predictions = model.score(visits).toDF(*PREDICTIONS)
+        visits = use_all_cores(read_accepted(spark, uploads, WEB_SESSIONS, VISIT_FILES), KEY)
+        predictions = model.score(visits, saved_donors=True).toDF(*PREDICTIONS)
         with new_version(spark, f"{work_dir}/batches", batch) as folder:
             predictions.write.parquet(f"{folder}/predictions")
             files.write_json(spark, f"{folder}/refused.json", {"refused": refused})
 
-    names = landing.read(spark, _FILE_LISTING, "binaryFile", pathGlobFilter=UPLOAD_NAMES).select("path")
+    names = landing.read_as(spark, "binaryFile", _FILE_LISTING, recursiveFileLookup=True).select("path")
     return landing.start(spark, names.writeStream.foreachBatch(score), work_dir)
 
 

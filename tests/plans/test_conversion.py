@@ -1,6 +1,5 @@
 """Training, saving and applying the conversion model, in batch and to arriving files."""
 
-import logging
 from collections import Counter
 
 import pytest
@@ -11,18 +10,24 @@ from tablemill.operators.filters import MissingColumnsError
 from tablemill.plans.conversion import queries
 from tablemill.plans.conversion.model import ConversionModel
 from tablemill.plans.conversion.sql import SESSION_STRATIFIED_FOLDS
-from tablemill.plans.conversion.training import cross_validate, train_and_save, train_and_score
+from tablemill.plans.conversion.training import (
+    cross_validate,
+    read_visit_files,
+    train_and_save,
+    train_and_score,
+    train_from_files,
+)
 from tablemill.plans.sessions.labels import read_hit_actions
-from tablemill.plans.sessions.queries import session_hot_deck_fill
+from tablemill.plans.sessions.queries import session_hot_deck_fill, session_training_set
 from tablemill.plans.sessions.sql import SESSION_CONVERSION_LABELS
 from tablemill.plans.sessions.training_set import build_training_set
 from tablemill.sources.csv_files import append_csv
 from tablemill.sources.tables import read_table
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.scoring import read_predictions, read_refusals, score_arriving_files
-from tests.support import assert_same_rows, forget_last_commit, pairwise_auc, run_sql, written_csv
+from tests.support import assert_same_rows, forget_last_commit, pairwise_auc, run_sql, written_csv, written_report
 
-FEW_TREES = BoostingSettings(max_rounds=3)
+FEW_TREES, TEN_TREES = BoostingSettings(max_rounds=3), BoostingSettings(max_rounds=10)
 
 
 @pytest.fixture(scope="module")
@@ -41,15 +46,15 @@ def odd_visits(spark, awkward_dir):
     return read_table(spark, awkward_dir, "web_sessions")
 
 
-def test_the_whole_job_learns_reports_and_writes(spark, large_dir, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "tablemill"):
-        rows = queries.conversion_train_and_score(spark, large_dir, str(tmp_path)).collect()
+def test_the_whole_job_learns_reports_and_writes(spark, large_dir, tmp_path):
+    rows = queries.conversion_train_and_score(spark, large_dir, str(tmp_path), TEN_TREES).collect()
 
     assert_same_rows([row[:3] for row in rows], queries.session_stratified_split(spark, large_dir).collect())
     assert all(0 < row.probability < 1 and row.prediction == (row.probability > 0.5) for row in rows)
     holdout_auc = pairwise_auc((row.probability, row.target) for row in rows if row.split == "validation")
-    mean_auc, _, reported_auc = next(record.args for record in caplog.records if "ROC AUC" in record.msg)
-    assert min(holdout_auc, mean_auc) > 0.73 and reported_auc == pytest.approx(holdout_auc, abs=0.005)
+    report = written_report(tmp_path / "predictions")
+    assert min(holdout_auc, report["cross_validated_auc"]) > 0.73
+    assert report["holdout_auc"] == pytest.approx(holdout_auc, abs=1e-12)
     written = [(row["session_id"], int(row["prediction"])) for row in written_csv(spark, tmp_path / "predictions")]
     assert_same_rows(written, [(row.session_id, row.prediction) for row in rows])
 
@@ -77,31 +82,45 @@ def test_cross_validation_needs_two_visits_of_each_class(training):
         cross_validate(rows.where("target = 0").union(rows.where("target = 1").limit(1)), FEW_TREES)
 
 
-def test_the_earliest_best_round_is_kept(spark, medium_dir):
-    curve = queries.conversion_boosting_rounds(spark, medium_dir).collect()
-    assert [row.boost_round for row in curve] == list(range(1, 11))
-    assert [row for row in curve if row.kept] == [max(curve, key=lambda row: row.validation_auc)]
+def test_a_job_ends_by_patience_and_keeps_the_earliest_best_round(spark, medium_dir):
+    assert queries.conversion_boosting_rounds.__defaults__ == (BoostingSettings(max_rounds=3000, patience=200),)
+    curve = queries.conversion_boosting_rounds(spark, medium_dir, BoostingSettings(patience=4)).collect()
+    best = max(curve, key=lambda row: row.validation_auc)
+    assert [row.boost_round for row in curve] == list(range(1, best.boost_round + 5))
+    assert [row for row in curve if row.kept] == [best]
     assert curve[-1].train_loss < curve[0].train_loss
 
 
 def test_the_reloaded_model_scores_raw_visits_like_the_fitted_one(spark, medium_dir, saved, tmp_path):
     path, fit = saved
-    without_donor = session_hot_deck_fill(spark, medium_dir).where("NOT refilled").select("session_id")
-    fitted = predict(fit.trees, fit.inputs.where("split = 'validation'")).join(without_donor, "session_id").collect()
+    fitted = predict(fit.trees, fit.inputs.where("split = 'validation'")).collect()
     run = train_and_score(read_table(spark, medium_dir, "web_sessions"), str(tmp_path), model_path=path)
     reloaded = {row.session_id: row.probability for row in run.predictions.collect()}
-    assert len(fitted) > 500 and all(row.probability == reloaded[row.session_id] for row in fitted)
+    assert len(fitted) == 600 and all(row.probability == reloaded[row.session_id] for row in fitted)
 
 
 def test_unseen_and_broken_visits_score_the_same_in_any_company(spark, at_scale, odd_visits, saved):
     model = ConversionModel.load(spark, saved[0])
-    together = model.score(odd_visits).collect()
+    together = model.score(odd_visits, saved_donors=True).collect()
     assert len(together) == odd_visits.count() and all(0 < row.probability < 1 for row in together)
     needing_donors = odd_visits.where(F.col("device_brand").isNull() & (F.col("device_category") == "mobile"))
-    alone = model.score(needing_donors.drop("client_id", "utm_keyword")).collect()
+    alone = model.score(needing_donors.drop("client_id", "utm_keyword"), saved_donors=True).collect()
     assert alone and set(alone) <= set(together)
 
 
+def test_training_from_written_files_scores_and_reports(spark, medium_dir, tmp_path):
+    training, visits, output = (str(tmp_path / name) for name in ("training", "visits", "output"))
+    session_training_set(spark, medium_dir, training)
+    append_csv(read_table(spark, medium_dir, "web_sessions"), visits)
+    rows = train_from_files(spark, training, visits, output, BoostingSettings(patience=2)).collect()
+    assert_same_rows([row[:3] for row in rows], queries.session_stratified_split(spark, medium_dir).collect())
+    report = written_report(tmp_path / "output" / "predictions")
+    assert report["rounds"] == report["trees"] + 2 and report["holdout_auc"] > 0.6
+    assert ConversionModel.load(spark, f"{output}/model").trees.getNumTrees == report["trees"]
+    written = [(row["session_id"], int(row["prediction"])) for row in written_csv(spark, f"{output}/predictions")]
+    assert_same_rows(written, [(row.session_id, row.prediction) for row in rows])
+
+
 def test_scoring_fails_clearly_without_a_model_or_a_column(odd_visits, saved, tmp_path):
     with pytest.raises(ValueError, match="training set or the path of a saved model"):
         train_and_score(odd_visits, str(tmp_path))
@@ -111,17 +130,29 @@ def test_scoring_fails_clearly_without_a_model_or_a_column(odd_visits, saved, tm
         train_and_score(odd_visits.drop("device_model"), str(tmp_path), model_path=saved[0])
 
 
-def test_uploads_score_as_one_batch_does_across_a_crash_and_a_restart(spark, odd_visits, saved, tmp_path):
-    landing, work_dir = Landing(str(tmp_path / "landing"), files_per_batch=2), str(tmp_path / "work")
+def test_uploads_score_as_one_batch_does_across_a_crash_and_a_restart(spark, small_dir, odd_visits, saved, tmp_path):
+    landing, work_dir = Landing(str(tmp_path / "landing"), files_per_batch=3), str(tmp_path / "work")
+    gap = F.get(F.lit(["", "NA", "NaN", "null"]), F.pmod(F.hash("session_id"), 40))
+    raw = odd_visits.union(read_table(spark, small_dir, "web_sessions")).coalesce(1)
+    visits = raw.withColumns({name: F.coalesce(gap, name) for name in ("utm_medium", "device_brand")})
     early = F.col("session_id") < "b"
-    append_csv(odd_visits.where(early).select(odd_visits.columns[::-1]).repartition(3), landing.path)
+    append_csv(visits.where(early).select(visits.columns[::-1]).repartition(4), landing.path)
     score_arriving_files(spark, landing, work_dir, saved[0]).awaitTermination()
 
     forget_last_commit(work_dir)
-    append_csv(odd_visits.where(~early).drop("client_id", "utm_keyword"), landing.path)
-    append_csv(odd_visits.drop("visit_time").withColumnRenamed("geo_city", "Geo_City"), landing.path)
+    append_csv(visits.where(~early).drop("client_id", "utm_keyword").coalesce(1), str(tmp_path / "late"))
+    (tmp_path / "landing" / "VISITS.CSV").write_bytes(next((tmp_path / "late").glob("*.csv")).read_bytes())
+    read_visit_files(spark, landing.path).write.parquet(str(tmp_path / "web_sessions.parquet"))
+    append_csv(visits.drop("visit_time").withColumnRenamed("geo_city", "Geo_City"), f"{landing.path}/nested")
+    (tmp_path / "landing" / "sheet.xlsx").write_bytes(bytes(range(256)))
     score_arriving_files(spark, landing, work_dir, saved[0]).awaitTermination()
 
-    in_one_batch = ConversionModel.load(spark, saved[0]).score(odd_visits)
-    assert_same_rows(read_predictions(spark, work_dir).collect(), in_one_batch.collect())
-    assert [row.missing_columns for row in read_refusals(spark, work_dir).collect()] == [["visit_time", "geo_city"]]
+    streamed = read_predictions(spark, work_dir)
+    assert_same_rows(streamed.select("session_id").collect(), visits.select("session_id").collect())
+    complete = session_hot_deck_fill(spark, str(tmp_path)).where("NOT refilled").select("session_id")
+    batch = ConversionModel.load(spark, saved[0]).score(read_table(spark, str(tmp_path), "web_sessions"))
+    assert_same_rows(streamed.join(complete, "session_id").collect(), batch.join(complete, "session_id").collect())
+    refusals = sorted((row.missing_columns for row in read_refusals(spark, work_dir).collect()), key=len)
+    assert refusals[0] == ["visit_time", "geo_city"] and list(map(len, refusals)) == [2, 16]
+    with pytest.raises(MissingColumnsError, match="visit_time, geo_city"):
+        read_visit_files(spark, landing.path)
