@@ -1,6 +1,9 @@
 """Choosing columns and rows."""
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +88,18 @@ def is_last(rows: DataFrame, key: str, n: int = 1, among: Column | None = None)
 def drop_last(rows: DataFrame, key: str, n: int = 1, among: Column | None = None) -> DataFrame:
     """Drop the rows that ``is_last`` marks, such as the cut-off end of a delivery."""
     return rows.where(~is_last(rows, key, n, among))
+
+
+def covering_ranges(rows: DataFrame, key: str, most: int = 64, cells: int = 4_096) -> Column:
+    """A condition of at most ``most`` ranges that every whole-number ``key`` of ``rows`` satisfies.
+
+    Unlike a join, it is pushed into a scan, which then skips what lies in the widest gaps between the keys.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((high - low) // cells).bit_length())
+    spans = sorted(row[1:] for row in rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: most - 1]
+    runs = pairwise([0, *sorted(widest), len(spans)])
+    return reduce(or_, [F.col(key).between(spans[first][0], spans[stop - 1][1]) for first, stop in runs])

@@ -1,10 +1,11 @@
 """A résumé feature table that gains a row for each arrival that it doesn't hold yet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemill.functions.columns import fingerprint
-from tablemill.plans.resumes.features import FEATURES, KEY, prepare_resumes
+from tablemill.plans.resumes.features import FEATURES, KEY, parse_resumes
 from tablemill.sources.schemas import RESUMES
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.upserts import UpsertTable
@@ -14,16 +15,19 @@ _STORED = {"digest": "binary", KEY: RESUMES[KEY], **FEATURES}
 
 
 def read_resume_intake(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The feature table so far, equal to that of a batch job over the résumés that have arrived."""
+    """The features of the résumés so far, each set under the smallest id of the batch that first brought it."""
     return _feature_table(spark, work_dir).read().drop("digest")
 
 
 def follow_resumes(spark: SparkSession, landing: Landing, work_dir: str, rates: DataFrame) -> StreamingQuery:
-    """Parse arriving Parquet files of résumés, and add those whose features no earlier résumé had.
+    """Parse arriving files of résumés, and add those whose features no earlier résumé had.
 
     Repeats are merged by aggregation. A stream's ``dropDuplicates`` would send every copy of a résumé to one task.
+    The state remembers the times of the first and the last batch that brought a set; it is new while they are equal.
     """
-    features = prepare_resumes(landing.read(spark, RESUMES), rates).withColumn("digest", fingerprint(*FEATURES))
+    arrivals = parse_resumes(landing.read(spark, RESUMES), rates).withColumn("arrived", F.current_timestamp())
+    sets = arrivals.groupBy(*FEATURES).agg(F.min(KEY).alias(KEY), (F.min("arrived") == F.max("arrived")).alias("new"))
+    features = sets.where("new").withColumn("digest", fingerprint(*FEATURES))
     writer = features.writeStream.outputMode("update").foreachBatch(_feature_table(spark, work_dir).upsert)
     return landing.start(spark, writer, work_dir)
 

@@ -22,7 +22,7 @@ def label_table(spark: SparkSession, work_dir: str) -> UpsertTable:
 def follow_hits(
     spark: SparkSession, landing: Landing, work_dir: str, actions: Collection[str] = CONVERSION_ACTIONS
 ) -> StreamingQuery:
-    """Keep ``label_table`` up to date from arriving Parquet files of hits."""
+    """Keep ``label_table`` up to date from arriving files of hits."""
     converting = F.col("event_action").isin(*actions)
     labels = (
         landing.read(spark, WEB_HITS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemill.operators.duplicates import distinct_keys
+from tablemill.operators.filters import covering_ranges
 from tablemill.operators.joins import lookup
 from tablemill.plans.games.results import MATCH, OUTCOMES, round_bitmaps, score_matches, standings
 from tablemill.sources.schemas import GAME_ROUNDS
@@ -23,10 +24,10 @@ def standings_table(spark: SparkSession, work_dir: str) -> UpsertTable:
 
 
 def follow_game_rounds(spark: SparkSession, landing: Landing, work_dir: str) -> StreamingQuery:
-    """Keep ``standings_table`` up to date from arriving Parquet files of rounds.
+    """Keep ``standings_table`` up to date from arriving files of rounds.
 
     A late round may overturn a match. So each batch takes back what its matches had earned before, and credits what
-    they earn now.
+    they earn now. Of the stored rounds it reads only the pages around its own match ids.
     """
     bitmaps = UpsertTable(spark, f"{work_dir}/bitmaps", BITMAPS, list(STRETCH))
     records = standings_table(spark, work_dir)
@@ -34,7 +35,8 @@ def follow_game_rounds(spark: SparkSession, landing: Landing, work_dir: str) ->
     def update(changes: DataFrame, batch: int) -> None:
         changed = materialize(changes)
         touched = distinct_keys(changed, MATCH)
-        before = materialize(lookup(bitmaps.read(batch - 1), touched, MATCH, spread_by=["stretch"], how="inner"))
+        nearby = bitmaps.read(batch - 1).where(covering_ranges(changed, "match_id") if batch else F.lit(True))
+        before = materialize(lookup(nearby, touched, MATCH, spread_by=["stretch"], how="inner"))
         after = before.join(changed, list(STRETCH), "left_anti").unionByName(changed)
         earlier, earned = (standings(score_matches(rounds), both_sides=True) for rounds in (before, after))
         taken_back = earlier.select("player", *[(-F.col(outcome)).alias(outcome) for outcome in OUTCOMES])

@@ -19,7 +19,7 @@ def progress_table(spark: SparkSession, work_dir: str) -> UpsertTable:
 def follow_learner_log(
     spark: SparkSession, landing: Landing, work_dir: str, questions: DataFrame, lectures: DataFrame
 ) -> StreamingQuery:
-    """Keep ``progress_table`` up to date from arriving Parquet files of the log. The catalogues are static."""
+    """Keep ``progress_table`` up to date from arriving files of the log. The catalogues are static."""
     progress = learner_progress(landing.read(spark, LEARNER_LOG), questions, lectures)
     writer = progress.writeStream.outputMode("update").foreachBatch(progress_table(spark, work_dir).upsert)
     return landing.start(spark, writer, work_dir)

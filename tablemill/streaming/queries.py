@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.sources.files import escape_glob
 from tablemill.sources.scratch import scratch_path
-from tablemill.sources.tables import read_table
+from tablemill.sources.tables import export_format, locate_table, read_table
 from tablemill.streaming.intake import follow_resumes, read_resume_intake
 from tablemill.streaming.labels import follow_hits, label_table
 from tablemill.streaming.leaderboard import follow_game_rounds, standings_table
@@ -18,7 +18,7 @@ from tablemill.streaming.runner import Landing
 def stream_conversion_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored conversion labels up to date with the hits."""
     output = output or scratch_path(spark, "label-stream")
-    follow_hits(spark, _landing(data_dir, "web_hits"), output).awaitTermination()
+    follow_hits(spark, _landing(spark, data_dir, "web_hits"), output).awaitTermination()
     return label_table(spark, output).read()
 
 
@@ -26,7 +26,7 @@ def stream_learner_progress(spark: SparkSession, data_dir: str, output: str | No
     """Bring each learner's stored figures per test part up to date with the answer log."""
     output = output or scratch_path(spark, "progress-stream")
     questions, lectures = (read_table(spark, data_dir, name) for name in ("questions", "lectures"))
-    follow_learner_log(spark, _landing(data_dir, "learner_log"), output, questions, lectures).awaitTermination()
+    follow_learner_log(spark, _landing(spark, data_dir, "learner_log"), output, questions, lectures).awaitTermination()
     return progress_table(spark, output).read()
 
 
@@ -34,17 +34,19 @@ def stream_resume_intake(spark: SparkSession, data_dir: str, output: str | None
     """Add the résumés that the stored feature table doesn't hold yet."""
     output = output or scratch_path(spark, "resume-stream")
     rates = read_table(spark, data_dir, "exchange_rates")
-    follow_resumes(spark, _landing(data_dir, "resumes"), output, rates).awaitTermination()
+    follow_resumes(spark, _landing(spark, data_dir, "resumes"), output, rates).awaitTermination()
     return read_resume_intake(spark, output)
 
 
 def stream_standings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored two-sided leaderboard up to date with the recorded rounds."""
     output = output or scratch_path(spark, "standings-stream")
-    follow_game_rounds(spark, _landing(data_dir, "game_rounds"), output).awaitTermination()
+    follow_game_rounds(spark, _landing(spark, data_dir, "game_rounds"), output).awaitTermination()
     return standings_table(spark, output).read()
 
 
-def _landing(data_dir: str, table: str) -> Landing:
+def _landing(spark: SparkSession, data_dir: str, table: str) -> Landing:
+    name = locate_table(spark, data_dir, table).rpartition("/")[2]
+    csv_format = export_format(table) if name.endswith(".csv") else None
     # Written as a pattern, the path may be a single file as well as a folder.
-    return Landing(f"{escape_glob(str(data_dir))}/{{{table}.parquet}}")
+    return Landing(f"{escape_glob(str(data_dir))}/{{{name}}}", csv_format=csv_format)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablemill.sources.csv_files import CsvFormat, parse_columns
 from tablemill.sources.schemas import Schema, ddl
 
 _STATE_SETTINGS = {
@@ -24,15 +25,26 @@ class Landing:
     """A folder or pattern at which files appear whole, by a rename or a committed write.
 
     A job takes up to ``files_per_batch`` files at a time. With an ``interval`` such as ``"1 minute"`` it keeps
-    looking for more; without one it stops once it has caught up.
+    looking for more; without one it stops once it has caught up. The files are Parquet, unless a ``csv_format`` is
+    given: then they share one header, and the first has to be there before the job starts.
     """
 
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    csv_format: CsvFormat | None = None
 
-    def read(self, spark: SparkSession, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The rows of the files as a stream with the declared schema."""
+        if not self.csv_format:
+            return self.read_as(spark, "parquet", schema)
+        options = self.csv_format.reader_options()
+        header = dict.fromkeys(spark.read.csv(self.path, **options).columns, "string")
+        fields = self.read_as(spark, "csv", header, enforceSchema=False, **options)
+        return parse_columns(self.csv_format.interpret(fields), schema)
+
+    def read_as(self, spark: SparkSession, file_format: str, schema: Schema, **options: object) -> DataFrame:
+        """The files as a stream of any of Spark's file formats."""
         reader = spark.readStream.format(file_format).schema(ddl(schema))
         # By default Spark skips a file whose modification time lies a week behind the newest.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", **options).load(self.path)

@@ -8,64 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.session import local_table
-from tablemill.sources.files import escape_glob
+from tablemill.sources.files import escape_glob, matching_paths
 from tablemill.sources.schemas import Schema, ddl
-from tablemill.sources.versions import complete_versions, new_version
+from tablemill.sources.versions import complete_versions, current_version, new_version
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A stored table with one row per non-null key.
+    """A stored table with one row per non-null key, written by the batches of a stream from 0 on.
 
-    A batch writes only the rows that it changes, so its cost doesn't grow with the table. After ``max_changes``
-    batches they are merged into a new snapshot, which keeps reading cheap. A batch that is run again after a crash
-    writes the same rows under the same number, so it counts once.
+    A batch writes only the rows that it changes. Every ``max_changes`` batches are merged into a snapshot, as many
+    snapshots into a larger one, and so on. So a row is rewritten, and a reader opens folders, only as the logarithm of
+    the stream's age. Files are sorted by key, and a filter on the first key reads just the pages that hold it. A batch
+    that is run again after a crash writes the same rows under the same number, so it counts once.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str]
-    max_changes: int = 20
+    max_changes: int = 8
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the new values of the keys that a batch changed. Fits ``foreachBatch``."""
-        self._write(rows, "changes", batch)
-        if len(self._live_folders(batch)[1]) >= self.max_changes:
-            self._write(self.read(batch), "snapshots", batch)
+        end, span = batch + 1, self.max_changes
+        self._write(rows, range(batch, end))
+        while end % span == 0:
+            step = span // self.max_changes
+            merged = self._merge([range(start, start + step) for start in range(end - span, end, step)])
+            self._write(merged.repartitionByRange(*self.keys), range(end - span, end))
+            span *= self.max_changes
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were after the given batch."""
-        snapshot, changes = self._live_folders(batch)
-        if not changes:
-            return self._scan(snapshot)
-        latest = self._scan(changes)
-        if len(changes) > 1:
-            aged = [self._scan([folder]).withColumn("_order", F.lit(order)) for order, folder in enumerate(changes)]
-            newest = [F.max_by(name, "_order").alias(name) for name in self.schema if name not in self.keys]
-            latest = reduce(DataFrame.union, aged).groupBy(*self.keys).agg(*newest)
-        if snapshot:
-            latest = latest.unionByName(self._scan(snapshot).join(latest, list(self.keys), "left_anti"))
-        return latest.select(*self.schema)
+        parts, end, span = [], (self._last_batch() if batch is None else batch) + 1, 1
+        while end:
+            if end % (span * self.max_changes):
+                parts.append(range(end - span, end))
+                end -= span
+            else:
+                span *= self.max_changes
+        return self._merge(parts)
 
-    def _live_folders(self, batch: int | None) -> tuple[list[str], list[str]]:
-        """The newest snapshot up to the batch, if any, and the changes after it from oldest to newest."""
-        snapshots, changes = (
-            {
-                number: folder
-                for number, folder in complete_versions(self.spark, f"{self.path}/{kind}").items()
-                if batch is None or number <= batch
-            }
-            for kind in ("snapshots", "changes")
-        )
-        merged = max(snapshots, default=-1)
-        return list(snapshots.values())[-1:], [folder for number, folder in changes.items() if number > merged]
+    def _last_batch(self) -> int:
+        folders = reversed(matching_paths(self.spark, f"{escape_glob(self.path)}/changes/*"))
+        return next((int(folder.rpartition("-")[2]) for folder in folders if complete_versions(self.spark, folder)), -1)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], ddl(self.schema))
-        return self.spark.read.schema(ddl(self.schema)).parquet(*map(escape_glob, folders))
+    def _merge(self, parts: Sequence[range]) -> DataFrame:
+        if len(parts) <= 1:
+            return self._scan(parts[0]) if parts else local_table(self.spark, [], ddl(self.schema))
+        aged = reduce(DataFrame.union, [self._scan(part).withColumn("_order", F.lit(part.start)) for part in parts])
+        newest = [F.max_by(name, "_order").alias(name) for name in self.schema if name not in self.keys]
+        return aged.groupBy(*self.keys).agg(*newest).select(*self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        with new_version(self.spark, f"{self.path}/{kind}", batch) as folder:
-            rows.select(*self.schema).write.parquet(folder)
+    def _folder(self, batches: range) -> str:
+        return f"{self.path}/{'snapshots' if len(batches) > 1 else 'changes'}/{batches[0]:010d}-{batches[-1]:010d}"
+
+    def _scan(self, batches: range) -> DataFrame:
+        folder = current_version(self.spark, self._folder(batches))
+        return self.spark.read.schema(ddl(self.schema)).parquet(escape_glob(folder))
+
+    def _write(self, rows: DataFrame, batches: range) -> None:
+        with new_version(self.spark, self._folder(batches)) as folder:
+            rows.select(*self.schema).sortWithinPartitions(*self.keys).write.parquet(folder)

@@ -75,3 +75,11 @@ def test_key_audits(rows):
     assert_same_rows(violations.collect(), [("a", 2, "duplicate"), ("b", 2, "duplicate"), (None, 1, "null")])
     assert_same_rows(integrity.foreign_key_orphans(rows, rows.where("kind <> 'b'"), ["kind"]).collect(), [("b", 2)])
     assert ids(integrity.unambiguous_rows(rows, "kind")) == [6]
+
+
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    keys = table(spark, [(key,) for key in (-(2**63), 3, 5, 6, 40, 41, 90, None)], "id bigint")
+    for cells, expected in [(2**64, [3, 4, 5, 6, 40, 41, 90]), (4, range(3, 91))]:
+        covered = spark.range(100).where(filters.covering_ranges(keys, "id", most=4, cells=cells))
+        assert [row.id for row in covered.collect()] == list(expected)
+    assert spark.range(100).where(filters.covering_ranges(keys.limit(0), "id")).isEmpty()

@@ -2,15 +2,19 @@
 
 import os
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from tablemill.plans.resumes.features import parse_resumes
+from tablemill.sources.csv_files import append_csv
 from tablemill.sources.tables import read_table
 from tablemill.streaming import intake, labels, leaderboard, progress, queries, sql
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.upserts import UpsertTable
 from tests.awkward import write_table
-from tests.support import assert_matches_sql, assert_same_rows, forget_last_commit, table
+from tests.support import assert_matches_sql, assert_same_rows, forget_last_commit, run_sql, table
 
 
 @pytest.fixture
@@ -49,8 +53,11 @@ def test_standings_follow_overturned_matches(spark, awkward_dir, replay):
 
 
 def test_resumes_are_added_once_however_far_apart_their_copies_arrive(spark, awkward_dir, replay):
-    work_dir = replay("resumes", intake.follow_resumes, read_table(spark, awkward_dir, "exchange_rates"))
-    assert_matches_sql(intake.read_resume_intake(spark, work_dir), awkward_dir, sql.STREAM_RESUME_INTAKE)
+    resumes, rates = (read_table(spark, awkward_dir, name) for name in ("resumes", "exchange_rates"))
+    stored = intake.read_resume_intake(spark, replay("resumes", intake.follow_resumes, rates)).collect()
+    _, expected = run_sql(awkward_dir, sql.STREAM_RESUME_INTAKE)
+    assert_same_rows([row[1:] for row in stored], [row[1:] for row in expected])
+    assert set(stored) <= set(parse_resumes(resumes, rates).collect())
 
 
 def test_a_job_that_is_run_again_reads_only_new_files_however_old(spark, awkward_dir, awkward_rows, tmp_path):
@@ -63,6 +70,37 @@ def test_a_job_that_is_run_again_reads_only_new_files_however_old(spark, awkward
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_job_reads_an_exported_table_and_refuses_an_absent_one(spark, small_dir, tmp_path):
+    append_csv(read_table(spark, small_dir, "web_hits").repartition(2), str(tmp_path / "web_hits.csv"))
+    assert_matches_sql(queries.stream_conversion_labels(spark, str(tmp_path)), small_dir, sql.STREAM_CONVERSION_LABELS)
+    with pytest.raises(FileNotFoundError, match="game_rounds"):
+        queries.stream_standings(spark, str(tmp_path))
+
+
+def test_a_batch_of_reposts_writes_no_row(spark, awkward_dir, awkward_rows, tmp_path):
+    landing, rates = Landing(str(tmp_path / "landing")), read_table(spark, awkward_dir, "exchange_rates")
+    for delivery in range(2):
+        rows = [row | {"resume_id": row["resume_id"] - 10**6 * delivery} for row in awkward_rows["resumes"]]
+        write_table(tmp_path / "landing", "resumes", rows, f"{delivery}.parquet")
+        intake.follow_resumes(spark, landing, str(tmp_path), rates).awaitTermination()
+    batches = sorted((tmp_path / "features" / "changes").iterdir())
+    assert [spark.read.parquet(f"{folder}/version-*").isEmpty() for folder in batches] == [False, True]
+
+
+def test_a_late_round_reads_only_its_own_stretch_of_the_sorted_history(spark, tmp_path, whole_plan):
+    for step, matches in enumerate([random.Random(0).sample(range(5_000), 5_000), [5, 10**7]]):
+        played = {"step": step, "left_player": "a", "right_player": "b", "left_move": step, "right_move": 0}
+        rounds = [{"match_id": match, **played} for match in matches]
+        write_table(tmp_path / "game_rounds.parquet", "game_rounds", rounds, f"{step}.parquet")
+        standings = queries.stream_standings(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(standings.collect(), [("a", 2, 0, 4_999), ("b", 0, 2, 4_999)])
+
+    (pushed,) = re.findall(r"PushedFilters: (.*)\nReadSchema: .*seen", whole_plan(standings))
+    assert "Or(And(GreaterThanOrEqual(match_id,5),LessThanOrEqual(match_id,5))" in pushed
+    stored = [pq.read_table(file)["match_id"].to_pylist() for file in (tmp_path / "bitmaps").rglob("*.parquet")]
+    assert len(stored) >= 2 and all(ids == sorted(ids) for ids in stored)
+
+
 def test_upserts_keep_the_newest_values_through_snapshots_and_replays(spark, tmp_path):
     stored = UpsertTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"], max_changes=3)
     assert stored.read().isEmpty()
