@@ -1,7 +1,8 @@
 """Picture transforms that run on Arrow batches, as Spark has no vectorised expression for them.
 
-A picture is one flat value per row, ordered by row, column and channel: a numeric array, or ``binary`` with a byte
-per value. The NumPy functions work on stacks shaped ``(pictures, height, width, channels)``.
+A picture is one flat value per row, ordered by row, column and channel: a numeric array, or ``binary`` with one
+unsigned or two signed bytes per value.
+The NumPy functions work on stacks shaped ``(pictures, height, width, channels)``.
 """
 
 from collections.abc import Callable, Sequence
@@ -50,7 +51,9 @@ def has_no_nulls(pixels: Column | str) -> Column:
 def to_stack(pictures: pa.Array, shape: Shape) -> np.ndarray:
     """An Arrow column of complete pictures as a NumPy stack."""
     if pa.types.is_binary(pictures.type) or pa.types.is_large_binary(pictures.type):
-        return np.frombuffer(b"".join(pictures.to_pylist()), np.uint8).reshape(len(pictures), *shape)
+        content = b"".join(pictures.to_pylist())
+        kind = "u1" if len(content) == len(pictures) * shape.size else "<i2"
+        return np.frombuffer(content, kind).reshape(len(pictures), *shape)
     return pictures.flatten().to_numpy().reshape(len(pictures), *shape)
 
 
@@ -80,9 +83,17 @@ def map_pictures(
     return F.arrow_udf(apply, result_type)(pixels, *settings)
 
 
-def as_bytes(pixels: Column | str, shape: Shape) -> Column:
-    """Pictures as ``binary``, the compact form for data that is shuffled or read many times."""
-    return map_pictures(lambda stack: stack.clip(0, 255).astype(np.uint8), "binary", shape, pixels)
+def as_bytes(pixels: Column | str, shape: Shape, wide: bool = False) -> Column:
+    """Pictures as ``binary``, the compact form for data that is shuffled or read many times.
+
+    Values must lie from 0 to 255, or with ``wide`` fit a ``smallint``. Any other fails the job; none is clipped.
+    """
+    kind = pa.int16() if wide else pa.uint8()
+
+    def narrow(stack: np.ndarray) -> np.ndarray:
+        return pa.array(stack.ravel()).cast(kind).to_numpy().reshape(stack.shape)
+
+    return map_pictures(narrow, "binary", shape, pixels)
 
 
 def normalize(

@@ -70,9 +70,14 @@ def persist_model(spark: SparkSession, model: LinearModel | Network, path: str)
         files.write_bytes(spark, f"{folder}/{_MODEL_FILE}", content.getvalue())
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Load the model last saved to ``path`` by ``persist_model``, or a ``.onnx`` file."""
+def load_model(spark: SparkSession, path: str, allow_untrained: bool = False) -> Model:
+    """Load the model last saved to ``path`` by ``persist_model``, or a ``.onnx`` file.
+
+    A network that never saw a training picture is refused, unless ``allow_untrained``.
+    """
     if path.endswith(".onnx"):
         return OnnxModel(files.read_bytes(spark, path))
     arrays = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{current_version(spark, path)}/{_MODEL_FILE}"))))
+    if arrays.get("epochs") == 0 and not allow_untrained:
+        raise ValueError(f"The model at {path} is untrained: it had no training pictures, so its weights are random")
     return _SAVED_KINDS[str(arrays.pop("kind"))](**arrays)

@@ -17,13 +17,14 @@ class Network:
     """A perceptron with one hidden ReLU layer, whose weights are one flat vector so that copies are easy to average.
 
     It sees the normalised channels averaged over 2×2 cells and standardised per picture, and so the outline of a
-    shape whatever its colour and brightness.
+    shape whatever its colour and brightness. ``epochs`` counts the passes over pictures that it has learned from.
     """
 
     means: np.ndarray
     deviations: np.ndarray
     layers: np.ndarray
     weights: np.ndarray
+    epochs: int = 0
 
     @classmethod
     def untrained(

@@ -10,9 +10,11 @@ import random
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,13 @@ from tablemill.functions.draws import DEFAULT_SEED, random_long
 from tablemill.functions.pixels import Shape, in_low_stacks, jitter, rotate, to_stack
 from tablemill.models.network import Network
 from tablemill.operators.images import jitter_draws, rotation_draws
-from tablemill.operators.sampling import BATCH_SIZE, epoch_order
-from tablemill.sources.files import matching_paths
+from tablemill.operators.sampling import BATCH_SIZE, TRAIN, epoch_order
+from tablemill.sources.files import escape_glob, matching_paths
 from tablemill.sources.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
-_COPY = "images bigint, loss double, weights binary"
+_COPY = "shard int, images bigint, loss double, weights binary"
 _DRAWS = ("angle", "brightness", "hue_shift", "hue_first")
 
 
@@ -34,8 +36,10 @@ _DRAWS = ("angle", "brightness", "hue_shift", "hue_first")
 class TrainingSettings:
     """How a network is trained.
 
-    A wave has up to ``shards`` shards, by default one per core of the cluster, each with ``min_shard_images`` to
-    ``max_shard_images`` pictures. Beyond ``max_collected`` copies, tasks average them in groups first.
+    Each of a wave's ``shards`` trains a copy on up to ``max_shard_images`` pictures. By default there are as many as
+    the square root of pictures / ``min_shard_images``, so shards grow in number and size alike. The cluster has no say:
+    the same pictures and settings give the same weights anywhere. Beyond ``max_collected`` copies, tasks average them
+    in groups first.
     """
 
     epochs: int
@@ -50,75 +54,93 @@ class TrainingSettings:
     max_collected: int = 32
 
 
+@dataclass(frozen=True)
+class DealtPictures:
+    """The stored ``rows`` of all splits, and the folder of each wave of training pictures."""
+
+    rows: DataFrame
+    waves: list[str]
+    shards: int
+
+
+def deal_pictures(pictures: DataFrame, key: str, training_count: int, settings: TrainingSettings) -> DealtPictures:
+    """Write rows with a unique ``key``, ``label``, ``pixels`` and ``split`` once, so that no epoch shuffles them.
+
+    Each split and wave has a folder, and each shard a file in it.
+    """
+    spark, folder = pictures.sparkSession, scratch_path(pictures.sparkSession, "pictures")
+    shards = settings.shards or max(1, math.isqrt(training_count // settings.min_shard_images))
+    waves = max(1, math.ceil(training_count / (shards * settings.max_shard_images)))
+    places = {"shard": shards, "wave": waves}
+    dealt = pictures.withColumns(
+        {name: F.pmod(random_long(name, settings.seed, key), count).cast("int") for name, count in places.items()}
+    )
+    by_file = dealt.repartitionById(waves * shards, F.col("wave") * shards + F.col("shard"))
+    by_file.write.parquet(folder, partitionBy=["split", "wave"])
+    rows = spark.read.schema(dealt.schema).parquet(escape_glob(folder))
+    return DealtPictures(rows, matching_paths(spark, f"{escape_glob(folder)}/split={TRAIN}/wave=*"), shards)
+
+
 def train_epochs(
-    pictures: DataFrame, key: str, shape: Shape, network: Network, settings: TrainingSettings
+    pictures: DealtPictures, key: str, shape: Shape, network: Network, settings: TrainingSettings
 ) -> Iterator[Network]:
-    """Yield the network after each epoch over materialized rows with a unique ``key``, ``label`` and ``pixels``.
+    """Yield the network after each epoch. Without training pictures its ``epochs`` stay 0, which marks it untrained.
 
     Raises ``FloatingPointError`` as soon as the loss is no longer a finite number.
     """
-    spark, count = pictures.sparkSession, pictures.count()
-    if not count:
+    if not pictures.waves:
         logger.warning("There are no training pictures, so the network stays untrained")
-    cores = settings.shards or spark.sparkContext.defaultParallelism
-    shards = max(1, min(cores, count // settings.min_shard_images))
-    wave_count = max(1, math.ceil(count / (shards * settings.max_shard_images)))
-    rows = pictures.select(key, "label", "pixels")
-    waves = _deal_waves(rows, key, wave_count, shards, settings.seed)
-
+    reader = pictures.rows.sparkSession.read.schema(pictures.rows.drop("split", "wave").schema)
     wave_order = random.Random(settings.seed)
     for epoch in range(1, settings.epochs + 1):
-        for folder in wave_order.sample(waves, len(waves)):
-            wave = _in_epoch(spark.read.schema(rows.schema).parquet(folder), key, epoch, settings)
-            copies = wave.mapInArrow(partial(_train_shard, network, shape, settings), _COPY)
-            if shards > settings.max_collected:
-                group = F.pmod(F.xxhash64("weights"), F.lit(settings.max_collected))
-                copies = copies.groupBy(group).applyInArrow(_average, _COPY)
+        for folder in wave_order.sample(pictures.waves, len(pictures.waves)):
+            wave = _in_epoch(reader.parquet(escape_glob(folder)), key, epoch, settings)
+            copies = wave.mapInArrow(partial(_train_shards, network, shape, settings), _COPY)
+            if pictures.shards > settings.max_collected:
+                copies = copies.groupBy(F.col("shard") % settings.max_collected).applyInArrow(_average, _COPY)
 
             (merged,) = _average(copies.toArrow()).to_pylist()
-            network = replace(network, weights=np.frombuffer(merged["weights"], np.float32))
+            network = replace(network, weights=np.frombuffer(merged["weights"], np.float32), epochs=epoch)
             if not (math.isfinite(merged["loss"]) and np.isfinite(network.weights).all()):
                 raise FloatingPointError(f"The training loss became NaN or infinite in epoch {epoch}")
         yield network
 
 
-def _deal_waves(rows: DataFrame, key: str, waves: int, shards: int, seed: int) -> list[str]:
-    """Store the rows with a folder per wave and in it a file per shard, so that no epoch has to shuffle them."""
-    shard = F.pmod(random_long("shard", seed, key), F.lit(shards)).cast("int")
-    wave = F.pmod(random_long("wave", seed, key), F.lit(waves))
-    folder = scratch_path(rows.sparkSession, "training-waves")
-    rows.repartitionById(shards, shard).withColumn("wave", wave).write.parquet(folder, partitionBy="wave")
-    return matching_paths(rows.sparkSession, f"{folder}/wave=*")
-
-
 def _in_epoch(wave: DataFrame, key: str, epoch: int, settings: TrainingSettings) -> DataFrame:
     """Each shard in that epoch's order, with that epoch's augmentation draws."""
-    ordered = wave.sortWithinPartitions(epoch_order(key, F.lit(epoch), settings.seed), key)
+    ordered = wave.sortWithinPartitions("shard", epoch_order(key, F.lit(epoch), settings.seed), key)
     if not settings.augment:
         return ordered
     return ordered.withColumns(rotation_draws(key, settings.seed, epoch) | jitter_draws(key, settings.seed, epoch))
 
 
-def _train_shard(
+def _train_shards(
     network: Network, shape: Shape, settings: TrainingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One trained copy for each shard, however many of their files Spark has packed into this task."""
+
     def features_of(stack: np.ndarray, *draws: np.ndarray) -> np.ndarray:
         if draws:
             angle, brightness, hue_shift, hue_first = draws
             stack = jitter(rotate(stack, angle), brightness, hue_shift, hue_first)
         return network.features(stack)
 
-    if parts := list(batches):
-        shard = pa.concat_batches(parts)
+    runs = (batch.filter(pc.equal(batch["shard"], number)) for batch in batches for number in batch["shard"].unique())
+    for number, parts in groupby(runs, key=lambda run: run["shard"][0].as_py()):
+        shard = pa.concat_batches(list(parts))
         draws = [np.asarray(shard[name]) for name in _DRAWS] if settings.augment else []
         features = in_low_stacks(features_of, to_stack(shard["pixels"], shape), *draws)
         trained, loss = network.trained(features, np.asarray(shard["label"]), settings.batch_size, settings.rate)
-        yield pa.record_batch({"images": [len(shard)], "loss": [loss], "weights": [trained.weights.tobytes()]})
+        yield from _copy(number, len(shard), loss, trained.weights).to_batches()
 
 
 def _average(copies: pa.Table) -> pa.Table:
     """One copy in place of many, each weighted by its pictures. Sorting fixes the order of the additions."""
-    rows = copies.sort_by("weights").to_pydict()
+    rows = copies.sort_by("shard").to_pydict()
     weights = [np.frombuffer(content, np.float32) for content in rows["weights"]]
     mean = np.average(weights, axis=0, weights=rows["images"]).astype(np.float32)
-    return pa.table({"images": [sum(rows["images"])], "loss": [sum(rows["loss"])], "weights": [mean.tobytes()]})
+    return _copy(rows["shard"][0], sum(rows["images"]), sum(rows["loss"]), mean)
+
+
+def _copy(shard: int, images: int, loss: float, weights: np.ndarray) -> pa.Table:
+    return pa.table({"shard": np.int32([shard]), "images": [images], "loss": [loss], "weights": [weights.tobytes()]})

@@ -11,14 +11,18 @@ TRAIN, VALIDATION = "train", "validation"
 BATCH_SIZE = 16
 
 
-def stratified_split(rows: DataFrame, label: str, key: str, held_out: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def stratified_split(
+    rows: DataFrame, label: str, key: str, held_out: float, seed: int = DEFAULT_SEED, pool: DataFrame | None = None
+) -> DataFrame:
     """Add ``split``: ``validation`` for a random ``held_out`` share of each class, to the nearest row, else ``train``.
 
     Only the last held-out row of each class is looked for. The others are compared with it and never shuffled.
+    It is looked for in ``pool`` if that is given: a cheaper table with the keys and labels of the rows that count.
     """
     draw = random_long("split", seed, key)
     position, last = F.struct(draw.alias("draw"), key), F.round(F.col("group_size") * held_out) - 1
-    cuts = Ranking.shuffled(rows, draw, key, by=[label]).numbered((last, last)).withColumn("_cut", position)
+    ranking = Ranking.shuffled(rows if pool is None else pool, draw, key, by=[label])
+    cuts = ranking.numbered((last, last)).withColumn("_cut", position)
     split = F.when(position <= F.col("_cut"), VALIDATION).otherwise(TRAIN)
     return _with_class_cut(rows, cuts, label, key).select(*rows.columns, split.alias("split"))
 

@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS, Shape, as_bytes, map_pictures
-from tablemill.models.inference import Model, batch_inference, load_model, persist_model
+from tablemill.functions.scores import argmax_class, cross_entropy
+from tablemill.models.inference import batch_inference, load_model, persist_model
 from tablemill.models.network import Network
-from tablemill.models.training import TrainingSettings, train_epochs
+from tablemill.models.training import DealtPictures, TrainingSettings, deal_pictures, train_epochs
 from tablemill.operators.joins import attach_predictions
-from tablemill.operators.metrics import accuracy, epoch_metrics, judge_scores
+from tablemill.operators.metrics import accuracy, epoch_metrics
 from tablemill.operators.sampling import TRAIN, VALIDATION, ordered_batches, stratified_split
 from tablemill.operators.sequences import best_so_far
 from tablemill.parallel import one_ahead
@@ -30,7 +31,10 @@ TEST, SKIPPED = "test", "skipped"
 
 @dataclass(frozen=True)
 class PictureTask:
-    """A classification problem: its pictures, how they are scaled and learned, and the submission's column."""
+    """A classification problem: its pictures, how they are scaled and learned, and the submission's column.
+
+    With ``wide_values``, pixels may lie outside 0 to 255.
+    """
 
     shape: Shape
     classes: int
@@ -39,44 +43,44 @@ class PictureTask:
     training: TrainingSettings
     submission_column: str
     held_out: float = 0.1
+    wide_values: bool = False
 
 
-GREY = PictureTask(Shape(28, 28, 1), 10, (0.0,), (1.0,), TrainingSettings(epochs=20), "label")
+GREY = PictureTask(Shape(28, 28, 1), 10, (0.0,), (1.0,), TrainingSettings(epochs=20), "label", wide_values=True)
 COLOUR = PictureTask(
     Shape(32, 32, 3), 26, CHANNEL_MEANS, CHANNEL_DEVIATIONS, TrainingSettings(epochs=30, augment=True), "Category"
 )
 
 
-def split_pictures(images: DataFrame, task: PictureTask) -> DataFrame:
-    """Materialize the pictures as bytes, each with its ``split``.
+def split_pictures(images: DataFrame, task: PictureTask) -> DealtPictures:
+    """Write the pictures once, as bytes and ready for training, each with its ``split``.
 
     Those with a label among the classes are split into ``train`` and ``validation``, class by class. Those without a
     label are ``test``. Those with null pixels or any other label are ``skipped``, and lose their pixels.
     """
     known = F.col("label").between(0, task.classes - 1)
     usable = F.when(known | F.col("label").isNull(), F.col("pixels"))
-    packed = materialize(images.select(KEY, "label", as_bytes(usable, task.shape).alias("pixels")))
-
-    in_pool = F.col("pixels").isNotNull() & F.col("label").isNotNull()
-    pool = stratified_split(packed.where(in_pool), "label", KEY, task.held_out, task.training.seed)
-    others = packed.where(~in_pool).withColumn("split", F.when(F.col("pixels").isNull(), SKIPPED).otherwise(TEST))
-    return materialize(pool.unionByName(others))
+    rows = images.select(KEY, "label", usable.alias("pixels"))
+    pool = materialize(rows.dropna(subset=["label", "pixels"]).drop("pixels"))
+    drawn = stratified_split(rows, "label", KEY, task.held_out, task.training.seed, pool)
+    split = F.when(F.col("pixels").isNull(), SKIPPED).when(F.col("label").isNull(), TEST).otherwise(F.col("split"))
+    packed = drawn.withColumn("pixels", as_bytes("pixels", task.shape, task.wide_values)).withColumn("split", split)
+    return deal_pictures(packed, KEY, round(pool.count() * (1 - task.held_out)), task.training)
 
 
-def train_image_classifier(pictures: DataFrame, task: PictureTask) -> Iterator[Network]:
+def train_image_classifier(pictures: DealtPictures, task: PictureTask) -> Iterator[Network]:
     """Yield the classifier after each epoch over the ``train`` rows of ``split_pictures``."""
     settings = task.training
     network = Network.untrained(task.shape, task.classes, settings.hidden, task.means, task.deviations, settings.seed)
-    return train_epochs(pictures.where(F.col("split") == TRAIN), KEY, task.shape, network, settings)
+    return train_epochs(pictures, KEY, task.shape, network, settings)
 
 
-def train_keeping_best(pictures: DataFrame, task: PictureTask, model_path: str) -> Model:
+def train_keeping_best(pictures: DealtPictures, task: PictureTask, model_path: str) -> Network:
     """Train, save the model whenever its validation accuracy strictly improves, and reload the last one saved.
 
     Without validation pictures nothing can be compared, and the last epoch counts.
     """
-    spark = pictures.sparkSession
-    validation = materialize(pictures.where(F.col("split") == VALIDATION))
+    spark, validation = pictures.rows.sparkSession, pictures.rows.where(F.col("split") == VALIDATION)
     best = None
     for epoch, network in enumerate(one_ahead(spark, train_image_classifier(pictures, task)), 1):
         reached = accuracy(batch_inference(validation, network, task.shape))
@@ -84,15 +88,17 @@ def train_keeping_best(pictures: DataFrame, task: PictureTask, model_path: str)
             best = reached
             persist_model(spark, network, model_path)
             logger.info("Saved the model of epoch %d, with validation accuracy %s", epoch, reached)
-    return load_model(spark, model_path)
+    return load_model(spark, model_path, allow_untrained=True)
 
 
-def predict_and_submit(pictures: DataFrame, model: Model, task: PictureTask, submission_path: str) -> DataFrame:
-    """Predict all rows of ``split_pictures``, log the validation accuracy, and write the ``test`` rows as CSV."""
-    predicted = materialize(batch_inference(pictures, model, task.shape).select(KEY, "split", "label", "prediction"))
-    logger.info("Validation accuracy: %s", accuracy(predicted.where(F.col("split") == VALIDATION)))
+def predict_and_submit(pictures: DealtPictures, network: Network, task: PictureTask, submission_path: str) -> DataFrame:
+    """Predict all rows of ``split_pictures``, and write the ``test`` rows as CSV with the validation accuracy."""
+    scored = batch_inference(pictures.rows, network, task.shape)
+    predicted = materialize(scored.select(KEY, "split", "label", "prediction"))
+    reached = accuracy(predicted.where(F.col("split") == VALIDATION))
+    logger.info("Validation accuracy: %s", reached)
     submission = predicted.where(F.col("split") == TEST).select(KEY, F.col("prediction").alias(task.submission_column))
-    write_csv(submission, submission_path)
+    write_csv(submission, submission_path, report={"validation_accuracy": reached, "epochs": int(network.epochs)})
     return predicted
 
 
@@ -103,21 +109,35 @@ def fill_submission(template: DataFrame, predictions: DataFrame, column: str, pa
     return filled
 
 
-def learning_curves(pictures: DataFrame, task: PictureTask) -> DataFrame:
+def learning_curves(pictures: DealtPictures, task: PictureTask) -> DataFrame:
     """Train, and give ``images``, ``loss`` and ``accuracy`` after each ``epoch`` for both labelled splits."""
     checkpoints = list(train_image_classifier(pictures, task))
-    labelled = pictures.where(F.col("split").isin(TRAIN, VALIDATION))
+    labelled = pictures.rows.where(F.col("split").isin(TRAIN, VALIDATION))
     measured = measure_checkpoints(_score_checkpoints(labelled, checkpoints, task), by=("split",))
 
     points = product(range(1, len(checkpoints) + 1), (TRAIN, VALIDATION))
-    grid = local_table(pictures.sparkSession, points, "epoch int, split string")
+    grid = local_table(labelled.sparkSession, points, "epoch int, split string")
     return grid.join(measured, ["epoch", "split"], "left").fillna({"images": 0})
 
 
 def measure_checkpoints(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """The ``epoch_metrics`` of rows with one picture's ``label`` and ``scores`` per ``epoch``, batched in id order."""
-    judged = materialize(judge_scores(scored))
-    return epoch_metrics(ordered_batches(judged, KEY, by=("epoch", *by)), ["epoch", *by])
+    """The ``epoch_metrics`` of pictures with a ``label`` and an array of ``scores`` per epoch, batched in id order.
+
+    A picture's batch is the same in every epoch, so the pictures are ranked once, before there is a row per epoch.
+    """
+
+    def verdict(scores: Column) -> Column:
+        correct = argmax_class(scores) == F.col("label")
+        return F.struct(cross_entropy(scores, "label").alias("loss"), correct.alias("correct"))
+
+    judged = materialize(scored.select(KEY, *by, F.transform("scores", verdict).alias("verdicts")))
+    batched = ordered_batches(judged, KEY, by=by).select(*by, "batch", F.posexplode("verdicts"))
+    return epoch_metrics(batched.select(*by, "batch", (F.col("pos") + 1).alias("epoch"), "col.*"), ["epoch", *by])
+
+
+def by_epoch(scores: Column | str, epochs: int, classes: int) -> Column:
+    """Cut the scores of all epochs, which stand side by side, into an array for each."""
+    return F.array(*[F.slice(scores, epoch * classes + 1, classes) for epoch in range(epochs)])
 
 
 def select_checkpoint(scored: DataFrame) -> DataFrame:
@@ -133,6 +153,4 @@ def _score_checkpoints(pictures: DataFrame, checkpoints: Sequence[Network], task
         return np.hstack([network.scores(features) for network in checkpoints]).astype(np.float64)
 
     scored = pictures.withColumn("scores", map_pictures(score, "array<double>", task.shape, "pixels"))
-    per_epoch = scored.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(len(checkpoints)))))
-    own_scores = F.slice("scores", (F.col("epoch") - 1) * task.classes + 1, task.classes)
-    return per_epoch.select(KEY, "label", "split", "epoch", own_scores.alias("scores"))
+    return scored.withColumn("scores", by_epoch("scores", len(checkpoints), task.classes))

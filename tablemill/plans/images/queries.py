@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.pixels import is_complete
 from tablemill.models.inference import persist_model
+from tablemill.models.training import DealtPictures
 from tablemill.operators.filters import drop_last, is_last
 from tablemill.operators.images import jitter_images, normalize_images, pixels_to_image, rotate_images
 from tablemill.operators.sampling import ordered_batches, shuffled_batches
@@ -91,20 +92,16 @@ def _is_labelled() -> Column:
     return F.col("label").isNotNull()
 
 
-def _colour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "colour_images"), KEY)
-
-
 def _complete_colour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _colour(spark, data_dir).where(is_complete("pixels", COLOUR.shape))
+    return use_all_cores(read_table(spark, data_dir, "colour_images"), KEY).where(is_complete("pixels", COLOUR.shape))
 
 
-def _split_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_colour(spark: SparkSession, data_dir: str) -> DealtPictures:
     usable = F.when(is_complete("pixels", COLOUR.shape), F.col("pixels"))
-    return split_pictures(_colour(spark, data_dir).withColumn("pixels", usable), COLOUR)
+    return split_pictures(read_table(spark, data_dir, "colour_images").withColumn("pixels", usable), COLOUR)
 
 
-def _split_grey(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_grey(spark: SparkSession, data_dir: str) -> DealtPictures:
     packed = pixels_to_image(read_table(spark, data_dir, "grey_images"), GREY_PIXEL_COLUMNS, GREY.shape)
     usable = F.when(~is_last(packed, KEY, among=_is_labelled()), F.col("pixels"))
     return split_pictures(packed.withColumn("pixels", usable), GREY)

@@ -1,4 +1,7 @@
-"""Folders of NumPy shards: ``NAME.images.npy`` with ``NAME.ids.npy`` and, if labelled, ``NAME.labels.npy``.
+"""Folders of NumPy shards: an array of pictures, with arrays of labels and of ids beside it if it has them.
+
+A file's role is the last of the words ``images``, ``labels`` and ``ids`` in its name, and files whose names differ only
+in that word belong together: ``images.npy`` and ``labels.npy``, or ``part7.images.npy`` and ``part7.ids.npy``.
 
 Only the file listing is shuffled. Each task opens its own stretch of a shard through Arrow's file systems, so a shard
 may be of any size and pixels never cross the network twice.
@@ -6,7 +9,7 @@ may be of any size and pixels never cross the network twice.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.arrow import to_lists
+from tablemill.operators.ranking import Ranking
 from tablemill.session import shuffle_partitions
 from tablemill.sources.files import escape_glob
 from tablemill.sources.schemas import ddl
+from tablemill.sources.scratch import materialize
 
 SHARD_ROWS = {
     "image_id": "bigint",
@@ -34,22 +39,58 @@ SHARD_ROWS = {
 PIECE_BYTES = 16 * 2**20
 
 _ROLES = ("images", "ids", "labels")
-_FILE_NAME = rf"([^/]+)\.({'|'.join(_ROLES)})\.npy\z"
+_FILE_NAME = rf"(?i)\A(.*)(?<![a-z])({'|'.join(_ROLES)})(?![a-z])([^/]*)\.npy\z"
+_SHARDS = "shard string, images string, ids string, labels string, count bigint, height int, width int, channels int"
 
 
 def read_arrays(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per picture of every shard. Pictures are unsigned bytes shaped ``(n, height, width[, channels])``.
+    """One row per picture of every shard that ``list_shards`` finds. Ids and labels that a shard lacks are null."""
+    return read_shard_rows(list_shards(spark, folder), piece_bytes).select(*SHARD_ROWS)
+
+
+def list_shards(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each shard's files, shape and ``count``, whether it is ``labelled``, and the ``count_before`` it in its group.
 
-    The job fails if a shard lacks its pictures or ids, or if its arrays differ in length.
+    Pictures are unsigned bytes shaped ``(n, height, width[, channels])``, and shards are ordered by their file's name.
+    The job fails on an array file without a role, on a shard without pictures, and on arrays that differ in length.
     """
-    listing = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter=f"*.{{{','.join(_ROLES)}}}.npy")
-    role = F.regexp_extract("path", _FILE_NAME, 2)
-    shards = listing.groupBy(F.regexp_extract("path", _FILE_NAME, 1).alias("shard")).agg(
-        *[F.max(F.when(role == name, F.col("path"))).alias(name) for name in _ROLES],
-        F.ceil(F.max("length") / piece_bytes).alias("pieces"),
-    )
-    pieces = shards.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    return pieces.repartition(shuffle_partitions(spark), "shard", "piece").mapInArrow(_read_pieces, ddl(SHARD_ROWS))
+    listing = spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True)
+    before, role, after = (F.regexp_extract("path", _FILE_NAME, part) for part in (1, 2, 3))
+    arrays = listing.where(F.col("path").rlike(r"(?i)\.np[yz]\z")).withColumn("role", F.lower(role))
+    if strays := [row.path for row in arrays.where("role = ''").select("path").take(5)]:
+        raise ValueError(f"The names of these array files don't say what they hold: {', '.join(strays)}")
+    members = F.map_from_entries(F.collect_list(F.struct("role", "path"))).alias("paths")
+    found = arrays.groupBy(before.alias("before"), after.alias("after")).agg(members)
+    shards = materialize(found.repartition(shuffle_partitions(spark), "before", "after").mapInArrow(_measure, _SHARDS))
+    marked = shards.withColumn("labelled", F.col("labels").isNotNull())
+    return Ranking.sorted(marked, ["images"], by, weights=["count"]).running_totals()
+
+
+def read_shard_rows(shards: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The pictures of ``list_shards``, each also with its ``number`` in its group and whether it is ``labelled``."""
+    size = F.col("count") * F.col("height") * F.col("width") * F.col("channels")
+    sized = shards.withColumn("pieces", F.greatest(F.ceil(size / piece_bytes), F.lit(1)))
+    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    dealt = pieces.repartition(shuffle_partitions(shards.sparkSession), "images", "piece")
+    return dealt.mapInArrow(_read_pieces, f"{ddl(SHARD_ROWS)}, number bigint, labelled boolean")
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found in (row for batch in batches for row in batch.to_pylist()):
+        shard = (found["before"].rpartition("/")[2] + found["after"]).strip("._-") or "images"
+        paths = dict(found["paths"])
+        arrays = {role: _StoredArray(path) for role, path in paths.items()}
+        lengths = {role: array.shape[:1] for role, array in arrays.items()}
+        if "images" not in arrays:
+            raise ValueError(f"Shard {shard} has {' and '.join(arrays)} but no images")
+        if len(set(lengths.values())) > 1:
+            raise ValueError(f"The arrays of shard {shard} differ in length: {lengths}")
+        if arrays["images"].dtype != np.uint8 or len(arrays["images"].shape) not in (3, 4):
+            raise ValueError(f"Shard {shard} does not hold pictures of unsigned bytes")
+        count, *shape = (*arrays["images"].shape, 1)[:4]
+        files = {role: pa.array([paths.get(role)], pa.string()) for role in _ROLES}
+        sides = {name: np.int32([length]) for name, length in zip(("height", "width", "channels"), shape)}
+        yield pa.record_batch({"shard": [shard], **files, "count": [count], **sides})
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,29 +100,24 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read_piece(piece: dict) -> pa.RecordBatch:
-    shard = piece["shard"]
-    if not (piece["images"] and piece["ids"]):
-        raise ValueError(f"Shard {shard} needs both an images and an ids array")
-    arrays = {role: _StoredArray(piece[role]) for role in _ROLES if piece[role]}
-    lengths = {role: array.shape[0] for role, array in arrays.items()}
-    if len(set(lengths.values())) > 1:
-        raise ValueError(f"The arrays of shard {shard} differ in length: {lengths}")
-    if arrays["images"].dtype != np.uint8 or len(arrays["images"].shape) not in (3, 4):
-        raise ValueError(f"Shard {shard} does not hold pictures of unsigned bytes")
-
-    start, stop = (lengths["images"] * (piece["piece"] + end) // piece["pieces"] for end in (0, 1))
-    count = stop - start
-    values = {role: array.read(start, stop) for role, array in arrays.items()}
-    height, width, channels = (*values["images"].shape, 1)[1:4]
+    start, stop = (piece["count"] * (piece["piece"] + end) // piece["pieces"] for end in (0, 1))
+    count, offsets = stop - start, np.arange(start, stop)
+    values = {role: _StoredArray(piece[role]).read(start, stop) for role in _ROLES if piece[role]}
+
+    def companion(role: str, kind: pa.DataType) -> pa.Array:
+        return pa.array(values[role].reshape(count), kind) if role in values else pa.nulls(count, kind)
+
     columns = [
-        pa.array(values["ids"], pa.int64()),
-        pa.repeat(shard, count),
-        pa.array(np.arange(start, stop), pa.int32()),
-        pa.array(values["labels"], pa.int32()) if "labels" in values else pa.nulls(count, pa.int32()),
-        *[pa.array(np.full(count, length, np.int32)) for length in (height, width, channels)],
+        companion("ids", pa.int64()),
+        pa.repeat(piece["shard"], count),
+        pa.array(offsets, pa.int32()),
+        companion("labels", pa.int32()),
+        *[pa.array(np.full(count, piece[side], np.int32)) for side in ("height", "width", "channels")],
         to_lists(values["images"].astype(np.int16)),
+        pa.array(piece["count_before"] + offsets),
+        pa.repeat(piece["labelled"], count),
     ]
-    return pa.record_batch(columns, names=list(SHARD_ROWS))
+    return pa.record_batch(columns, names=[*SHARD_ROWS, "number", "labelled"])
 
 
 class _StoredArray:

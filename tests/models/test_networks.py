@@ -5,10 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tablemill.functions.pixels import Shape
+from tablemill.functions.pixels import Shape, as_bytes
 from tablemill.models.inference import LinearModel, batch_inference, load_model, persist_model
 from tablemill.models.network import Network
-from tablemill.models.training import TrainingSettings, train_epochs
+from tablemill.models.training import TrainingSettings, deal_pictures, train_epochs
 from tests.support import assert_same_rows, table
 
 SHAPE = Shape(6, 6, 1)
@@ -30,9 +30,9 @@ def network():
 
 
 def train(spark, stack, network, settings, partitions=3):
-    rows = [(key, int(LABELS[key]), stack[key].tobytes()) for key in range(600)]
-    pictures = table(spark, rows, "id int, label int, pixels binary", partitions)
-    return list(train_epochs(pictures, "id", SHAPE, network, settings))
+    rows = [(key, int(LABELS[key]), stack[key].tobytes(), "train") for key in range(600)]
+    pictures = table(spark, rows, "id int, label int, pixels binary, split string", partitions)
+    return list(train_epochs(deal_pictures(pictures, "id", len(rows), settings), "id", SHAPE, network, settings))
 
 
 def test_the_first_step_goes_against_the_numerical_gradient(stack, network):
@@ -58,9 +58,22 @@ def test_a_planted_pattern_is_learned(spark, stack, network, settings):
     assert (epochs[-1](stack[600:]).argmax(axis=1) == LABELS[600:]).mean() > 0.95
 
 
-def test_training_does_not_depend_on_the_layout(spark, stack, network):
-    one, other = (train(spark, stack, network, SETTINGS, partitions)[-1] for partitions in (1, 7))
-    assert np.array_equal(one.weights, other.weights)
+def test_training_depends_on_neither_the_layout_nor_the_cores(spark, stack, network, monkeypatch, request):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    weights = []
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.files.minPartitionNum", cores)
+        weights.append(train(spark, stack, network, replace(SETTINGS, shards=None), partitions=cores)[-1].weights)
+    assert np.array_equal(*weights)
+
+
+def test_packing_never_clips_values(spark):
+    pictures, shape = table(spark, [([-7, 300],)], "pixels array<smallint>"), Shape(1, 2, 1)
+    packed = pictures.select(as_bytes("pixels", shape, wide=True).alias("pixels"))
+    assert batch_inference(packed, lambda stack: stack.reshape(-1, 2), shape).first().scores == [-7, 300]
+    with pytest.raises(Exception, match="not in range"):
+        pictures.select(as_bytes("pixels", shape)).collect()
 
 
 def test_a_nan_loss_stops_training(spark, stack, network):
@@ -69,7 +82,7 @@ def test_a_nan_loss_stops_training(spark, stack, network):
 
 
 def test_saved_models_score_as_before(spark, stack, network, tmp_path):
-    for model in (network, LinearModel(np.arange(72.0).reshape(36, 2), 10)):
+    for model in (replace(network, epochs=1), LinearModel(np.arange(72.0).reshape(36, 2), 10)):
         persist_model(spark, model, str(tmp_path))
         assert np.array_equal(load_model(spark, str(tmp_path))(stack), model(stack))
     with pytest.raises(FileNotFoundError):

@@ -7,12 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from tablemill.models.inference import load_model
 from tablemill.models.training import TrainingSettings
 from tablemill.plans.images import queries
 from tablemill.plans.images.classification import COLOUR, learning_curves, split_pictures, train_keeping_best
+from tablemill.plans.images.deliveries import predict_arrays
 from tablemill.sources.versions import complete_versions
 from tests.functions.test_pixels import jitter_by_hand, rotate_by_hand
-from tests.support import assert_same_rows, run_sql, table, written_csv
+from tests.support import assert_same_rows, run_sql, table, written_csv, written_report
 
 
 def validation_accuracy(rows):
@@ -26,6 +28,7 @@ def assert_consistent(spark, rows, submission, column):
         assert abs(held_out[label] - size / 10) <= 0.5
     written = [(int(row["image_id"]), int(row[column])) for row in written_csv(spark, submission)]
     assert_same_rows(written, [(row.image_id, row.prediction) for row in rows if row.split == "test"])
+    assert written_report(submission)["validation_accuracy"] == pytest.approx(validation_accuracy(rows))
 
 
 def test_the_grey_classifier_is_accurate_on_held_out_pictures(spark, medium_dir, tmp_path):
@@ -59,6 +62,24 @@ def test_the_colour_classifier_predicts_with_its_best_epoch(spark, medium_dir, t
     assert saved == sorted(set(saved)) and len(saved) == len(complete_versions(spark, str(tmp_path / "model")))
     assert validation_accuracy(rows) == pytest.approx(saved[-1]) and saved[-1] > 0.7
 
+    predicted = {row.image_id: row.prediction for row in sorted(rows) if row.split != "skipped"}
+    pixels = dict(run_sql(medium_dir, "SELECT image_id, pixels FROM colour_images")[1])
+    (tmp_path / "new").mkdir()
+    np.save(tmp_path / "new" / "images.npy", np.uint8([pixels[key] for key in predicted]).reshape(-1, 32, 32, 3))
+    (tmp_path / "template.csv").write_text("Id,Category\n" + "".join(f"{key},0\n" for key in predicted))
+    filled = predict_arrays(spark, *(str(tmp_path / name) for name in ("model", "new", "template.csv", "filled")))
+    assert {int(row.Id): row.prediction for row in filled.collect()} == predicted
+
+
+def test_the_colour_curves_show_progress_from_pixels_written_once(spark, medium_dir, whole_plan):
+    result = queries.colour_training_curve(spark, medium_dir)
+    curve = {(row.epoch, row.split): row for row in result.collect()}
+    assert set(curve) == {(epoch, split) for epoch in range(1, 31) for split in ("train", "validation")}
+    assert 0 < curve[30, "train"].loss < curve[1, "train"].loss and curve[30, "validation"].accuracy > 0.7
+    *stored, last = whole_plan(result).split("== Physical Plan ==")[1:]
+    assert sum("ArrowEvalPython" in plan and "verdicts" not in plan for plan in stored) == 1
+    assert "posexplode" in last and not any("explode" in plan for plan in stored)
+
 
 def test_the_learning_curves_show_progress(spark, medium_dir):
     curve = {(row.epoch, row.split): row for row in queries.image_training_curve(spark, medium_dir).collect()}
@@ -77,6 +98,11 @@ def test_training_copes_with_empty_splits(spark, tmp_path, count):
     curve = [(row.split, row.images, row.loss is None) for row in learning_curves(pictures, task).collect()]
     assert_same_rows(curve, [("train", count, not count), ("validation", 0, True)] * 2)
     assert train_keeping_best(pictures, task, str(tmp_path))(np.zeros((1, 32, 32, 3))).shape == (1, 26)
+    if count:
+        assert load_model(spark, str(tmp_path)).epochs == 2
+    else:
+        with pytest.raises(ValueError, match="untrained"):
+            load_model(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(

@@ -32,7 +32,7 @@ def test_shards_round_trip(spark, tmp_path, piece_bytes):
     ("arrays", "complaint"),
     [
         ({"images": PICTURES, "ids": IDS, "labels": np.arange(36)}, "differ in length"),
-        ({"ids": IDS}, "needs both"),
+        ({"ids": IDS}, "no images"),
         ({"images": PICTURES / 255, "ids": IDS}, "unsigned bytes"),
         ({"images": PICTURES, "ids": IDS.astype(object)}, "array of numbers"),
     ],
@@ -41,3 +41,11 @@ def test_a_damaged_shard_fails_the_job(spark, tmp_path, arrays, complaint):
     write_shard(tmp_path, "damaged", **arrays)
     with pytest.raises(PythonException, match=complaint):
         read_arrays(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("name", ["pictures.npy", "grids.NPY", "images.npz"])
+def test_an_array_file_without_a_role_is_never_skipped(spark, tmp_path, name):
+    write_shard(tmp_path, "good", images=PICTURES, ids=IDS)
+    (tmp_path / name).write_bytes((tmp_path / "good.images.npy").read_bytes())
+    with pytest.raises(ValueError, match=name):
+        read_arrays(spark, str(tmp_path))
