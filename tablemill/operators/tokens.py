@@ -1,18 +1,18 @@
 """Columns that hold several categories as delimited text. Tokens match exactly; nothing is trimmed."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.functions.columns import quoted
 from tablemill.operators.frequencies import stack_text, value_counts
 from tablemill.operators.joins import lookup
 from tablemill.operators.ranking import Ranking
 
 SEPARATOR = ", "
 
-# Up to this many tokens are written into a plan as literals, or make the columns of one wide table.
+# Up to this many tokens are written into a plan as literals.
 PLAN_TOKENS = 500
 
 
@@ -60,21 +60,20 @@ def multi_hot(
     return rows.select(key, *[flags(column).alias(f"{column}_flags") for column in columns])
 
 
-def wide_flags(flags: DataFrame, key: str, vocabulary: DataFrame, width: int = PLAN_TOKENS) -> Iterator[DataFrame]:
-    """Spread the arrays of ``multi_hot`` over columns named ``<column>:<token>``.
+def wide_flags(flags: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """Spread the arrays of ``multi_hot`` over one table, with a column ``<column>:<token>`` for each vocabulary entry.
 
-    That is one table, unless there are more than ``width`` tokens: the rest follow in further tables with the same
-    key. Spark ignores case in names, so a name that differs from an earlier one only by case gets a trailing ``~``.
+    The entries become the schema, so filter the vocabulary for a narrower table. Spark ignores case in names, so a name
+    that differs from an earlier one only by case gets a trailing ``~``.
     """
-    for entries in batched(vocabulary.orderBy("column_name", "token_index").toLocalIterator(), width):
-        taken, columns = set(), []
-        for entry in entries:
-            name = f"{entry.column_name}:{entry.token}"
-            while name.casefold() in taken:
-                name += "~"
-            taken.add(name.casefold())
-            columns.append(F.col(f"{entry.column_name}_flags")[entry.token_index].alias(name))
-        yield flags.select(key, *columns)
+    taken, columns = set(), []
+    for entry in vocabulary.orderBy("column_name", "token_index").collect():
+        name = f"{entry.column_name}:{entry.token}"
+        while name.casefold() in taken:
+            name += "~"
+        taken.add(name.casefold())
+        columns.append(F.expr(f"{quoted(f'{entry.column_name}_flags')}[{entry.token_index}]").alias(name))
+    return flags.select(key, *columns)
 
 
 def _multi_hot_by_join(

@@ -62,10 +62,12 @@ _SALARY_TITLES = {
 }
 
 
-def resume_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, deduplicated feature table with salaries in roubles. Logs the median salary of all résumés."""
+def resume_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The typed, deduplicated feature table with salaries in roubles. Reports the median salary of all résumés."""
     features = store(prepare_resumes(_resumes(spark, data_dir), _rates(spark, data_dir), copies="copies"))
-    logger.info("Median wanted salary: %s thousand roubles", median_salary_thousands(features, "copies"))
+    median = median_salary_thousands(features, "copies")
+    with new_version(spark, output or scratch_path(spark, "resume-report"), report={"median_salary_thousands": median}):
+        logger.info("Median wanted salary: %s thousand roubles", median)
     return features.drop("copies")
 
 
@@ -110,13 +112,12 @@ def resume_token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_multi_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Employment and schedule as 0/1 arrays over the learned vocabulary. Also writes them as wide Parquet tables."""
+    """Employment and schedule as 0/1 arrays over the learned vocabulary. Also writes them as one wide table."""
     resumes = _resumes(spark, data_dir)
     vocabulary = materialize(token_vocabulary(resumes, TOKEN_COLUMNS))
-    flags = multi_hot(resumes, TOKEN_COLUMNS, KEY, vocabulary)
+    flags = store(multi_hot(resumes, TOKEN_COLUMNS, KEY, vocabulary))
     with new_version(spark, output or scratch_path(spark, "wide-flags")) as folder:
-        for number, table in enumerate(wide_flags(flags, KEY, vocabulary)):
-            table.write.parquet(f"{folder}/flags_{number}")
+        wide_flags(flags, KEY, vocabulary).write.parquet(folder)
     return flags
 
 

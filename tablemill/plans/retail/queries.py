@@ -1,6 +1,6 @@
 """Jobs over ``retail_transactions`` and ``retail_customers``."""
 
-import uuid
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +42,11 @@ def retail_schema_load(
 ) -> DataFrame:
     """Create and fill the five typed tables, and count each one's loaded and rejected rows.
 
-    Without a ``database``, the tables go to a new one with a unique name.
+    Without a ``database``, its name follows from ``output``, so that a rerun replaces the same tables.
     """
-    database = database or f"retail_{uuid.uuid4().hex[:12]}"
-    return load_retail_tables(spark, _extracts(spark, data_dir), database, output or scratch_path(spark, "retail"))
+    output = (output or scratch_path(spark, "retail")).rstrip("/")
+    database = database or f"retail_{hashlib.sha256(output.encode()).hexdigest()[:12]}"
+    return load_retail_tables(spark, _extracts(spark, data_dir), database, output)
 
 
 def retail_overlong_texts(spark: SparkSession, data_dir: str) -> DataFrame:

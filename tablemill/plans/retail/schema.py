@@ -16,6 +16,7 @@ from tablemill.operators.integrity import foreign_key_orphans, primary_key_viola
 from tablemill.operators.joins import lookup
 from tablemill.parallel import run_together
 from tablemill.sources.schemas import Schema, ddl
+from tablemill.sources.scratch import store
 from tablemill.sources.versions import new_version
 
 
@@ -139,7 +140,7 @@ def load_retail_tables(spark: SparkSession, extracts: Mapping[str, DataFrame], d
     """
 
     def load(table: RetailTable) -> DataFrame:
-        rows = table.candidates(extracts)
+        rows = store(table.candidates(extracts))
         rows.where(table.fits()).write.insertInto(staging[table.name])
         rows.where(~table.fits()).write.parquet(f"{folder}/rejected/{table.name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/rejected/{table.name}")

@@ -23,11 +23,11 @@ def test_flags_follow_the_sorted_vocabulary(wishes, plan_tokens):
     assert_same_rows(flags.collect(), [(key, row, []) for key, row in enumerate(expected, 1)])
 
 
-def test_wide_tables_name_every_token_once(wishes):
+def test_the_wide_table_names_every_token_once(wishes):
     vocabulary = tokens.token_vocabulary(wishes, ["kinds"])
-    first, second = tokens.wide_flags(tokens.multi_hot(wishes, ["kinds"], "id", vocabulary), "id", vocabulary, width=4)
-    assert first.columns == ["id", "kinds: a", "kinds:A", "kinds:a~", "kinds:a,"]
-    assert_same_rows(second.collect(), [(1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 1, 0)])
+    wide = tokens.wide_flags(tokens.multi_hot(wishes, ["kinds"], "id", vocabulary), "id", vocabulary)
+    assert wide.columns == ["id", "kinds: a", "kinds:A", "kinds:a~", "kinds:a,", "kinds:ab", "kinds:b"]
+    assert_same_rows([(row[0], *row[-2:]) for row in wide.collect()], [(1, 0, 1), (2, 0, 0), (3, 0, 0), (4, 1, 0)])
 
 
 def test_an_ambiguous_separator_is_refused(spark):

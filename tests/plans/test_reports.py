@@ -1,6 +1,5 @@
 """The reports, side outputs and estimates of the résumé, answer-log and retail jobs."""
 
-import logging
 import math
 import statistics
 from collections import defaultdict
@@ -15,14 +14,14 @@ from tablemill.plans.retail.schema import load_retail_tables
 from tablemill.plans.retail.sql import RETAIL_SCHEMA_LOAD
 from tablemill.sources.tables import read_table
 from tablemill.sources.versions import current_version
-from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, written_csv
+from tests.awkward import write_table
+from tests.support import assert_matches_sql, assert_same_rows, pairwise_auc, run_sql, written_csv, written_report
 
 
-def test_the_median_salary_is_reported_in_thousands(spark, medium_dir, caplog):
-    with caplog.at_level(logging.INFO, "tablemill"):
-        resumes.resume_features(spark, medium_dir)
+def test_the_median_salary_is_reported_in_thousands(spark, medium_dir, tmp_path):
+    resumes.resume_features(spark, medium_dir, str(tmp_path))
     salaries = [row[4] for row in run_sql(medium_dir, resume_sql.RESUME_SALARY_RUB)[1] if row[4] is not None]
-    assert f"{round(statistics.median(salaries) / 1000)} thousand roubles" in caplog.text
+    assert written_report(tmp_path) == {"median_salary_thousands": round(statistics.median(salaries) / 1000)}
 
 
 def test_cleaning_reports_nulls_and_age_outliers(spark, awkward_dir, tmp_path):
@@ -36,11 +35,19 @@ def test_cleaning_reports_nulls_and_age_outliers(spark, awkward_dir, tmp_path):
 
 def test_the_wide_flag_table_has_a_column_per_token(spark, awkward_dir, tmp_path):
     flags = resumes.resume_multi_hot(spark, awkward_dir, str(tmp_path)).collect()
-    wide = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/flags_0")
+    wide = spark.read.parquet(current_version(spark, str(tmp_path)))
     assert {"employment:a.b`c", "employment:стажировка", "schedule:стажировка"} < set(wide.columns)
     assert_same_rows(wide.collect(), [(key, *employment, *schedule) for key, employment, schedule in flags])
 
 
+def test_six_hundred_tokens_make_one_table_that_is_computed_once(spark, tmp_path, whole_plan):
+    write_table(tmp_path, "resumes", [{"resume_id": key, "schedule": f"t{key:03d}"} for key in range(600)])
+    plans = whole_plan(resumes.resume_multi_hot(spark, str(tmp_path), str(tmp_path / "wide")))
+    wide = spark.read.parquet(current_version(spark, str(tmp_path / "wide")))
+    assert len(wide.columns) == 601 and plans.count("schedule:string") == 2
+    assert all(row[row.resume_id + 1] == sum(row[1:]) == 1 for row in wide.collect())
+
+
 def test_estimated_quartiles_lie_next_to_their_ranks(spark, any_dir):
     parts = (resume_sql.RESUME_LOCATION_FIELDS, resume_sql.RESUME_PERSON_FIELDS, resume_sql.RESUME_SALARY_RUB)
     groups = defaultdict(list)
@@ -89,6 +96,13 @@ def test_a_retail_load_replaces_the_tables_and_keeps_rejects_apart(spark, small_
         spark.sql("INSERT INTO shop.jobs VALUES ('Clerk', repeat('x', 21))")
 
 
+def test_a_retail_rerun_to_one_output_reuses_its_database(spark, empty_dir, tmp_path):
+    before = len(spark.catalog.listDatabases())
+    for _ in range(2):
+        retail_schema_load(spark, empty_dir, str(tmp_path))
+    assert len(spark.catalog.listDatabases()) == before + 1
+
+
 def test_a_failed_retail_load_leaves_the_tables_as_they_were(spark, small_dir, tmp_path):
     before = retail_schema_load(spark, small_dir, str(tmp_path), "kiosk").collect()
     extracts = {name: read_table(spark, small_dir, name) for name in ("retail_transactions", "retail_customers")}
