@@ -7,16 +7,21 @@ from collections.abc import Sequence
 
 from tablemill.jobs import JOBS
 from tablemill.models.boosting import BoostingSettings
-from tablemill.plans.conversion.training import train_and_score
-from tablemill.plans.sessions.preparation import REQUIRED_COLUMNS
+from tablemill.plans.conversion.training import VISIT_FILES, read_visit_files, train_and_score
+from tablemill.plans.images.deliveries import load_plain_arrays, predict_arrays
 from tablemill.plans.sessions.training_set import read_training_set
 from tablemill.session import build_session
 from tablemill.sources.scratch import store
-from tablemill.sources.tables import read_export
-from tablemill.sources.versions import new_version
+from tablemill.sources.versions import current_version, new_version
 from tablemill.streaming.runner import Landing
 from tablemill.streaming.scoring import score_arriving_files
 
+_UNFIT_OPTIONS = {
+    "output": "writes no files of its own; use --result to save its rows",
+    "settings": "grows no trees",
+    "database": "creates no tables",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. Quality figures and warnings go to the log."""
@@ -36,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the raw tables as NAME.parquet or NAME.csv")
     run.add_argument("--output", help="where a job that writes files, such as a model, puts them")
     run.add_argument("--result", help="where to save the returned rows as Parquet; without it the first are shown")
+    run.add_argument("--max-rounds", type=int, help="most trees for a job that trains the conversion model to grow")
+    run.add_argument("--database", help="where a job that creates tables declares them")
     run.set_defaults(command=_run)
 
     score = commands.add_parser("score", help="predict conversions for a CSV export of visits, training first if asked")
@@ -52,6 +59,18 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--output", required=True, help="folder for the checkpoint, predictions and refusals")
     uploads.add_argument("--interval", help='keep looking this often, as in "1 minute", instead of stopping when done')
     uploads.set_defaults(command=_score_uploads)
+
+    load = commands.add_parser("load-arrays", help="turn NumPy arrays of colour pictures into a data folder")
+    load.add_argument("--arrays", required=True, help="folder with files such as images.npy and labels.npy")
+    load.add_argument("--output", required=True, help="the data folder to write")
+    load.set_defaults(command=_load_arrays)
+
+    pictures = commands.add_parser("predict-pictures", help="fill a CSV template by a saved colour classifier")
+    pictures.add_argument("--model", required=True, help="where the saved model is")
+    pictures.add_argument("--arrays", required=True, help="folder with the pictures as NumPy arrays")
+    pictures.add_argument("--template", required=True, help="CSV with one row per picture and a Category column")
+    pictures.add_argument("--output", required=True, help="where to write the filled template")
+    pictures.set_defaults(command=_predict_pictures)
     return parser
 
 
@@ -62,10 +81,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    if options.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no files of its own; use --result to save its rows")
+    settings = options.max_rounds and BoostingSettings(max_rounds=options.max_rounds)
+    offered = {"output": options.output, "settings": settings, "database": options.database}
+    arguments = {name: value for name, value in offered.items() if value}
+    for name in arguments.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} {_UNFIT_OPTIONS[name]}")
     spark = build_session()
-    rows = job(spark, options.data, output=options.output) if options.output else job(spark, options.data)
+    rows = job(spark, current_version(spark, options.data), **arguments)
     if not options.result:
         rows.show()
         return
@@ -78,9 +100,9 @@ def _score(options: argparse.Namespace) -> None:
     spark = build_session()
     training_set = statistics = None
     if options.training_set:
-        rows, statistics = read_training_set(spark, options.training_set)
+        rows, statistics = read_training_set(spark, options.training_set, VISIT_FILES)
         training_set = store(rows)
-    visits = read_export(spark, options.visits, "web_sessions", REQUIRED_COLUMNS)
+    visits = read_visit_files(spark, options.visits)
     settings = BoostingSettings(max_rounds=options.max_rounds)
     train_and_score(visits, options.predictions, training_set, statistics, options.model, settings)
 
@@ -88,3 +110,11 @@ def _score(options: argparse.Namespace) -> None:
 def _score_uploads(options: argparse.Namespace) -> None:
     landing = Landing(options.landing, interval=options.interval)
     score_arriving_files(build_session(), landing, options.output, options.model).awaitTermination()
+
+
+def _load_arrays(options: argparse.Namespace) -> None:
+    load_plain_arrays(build_session(), options.arrays, options.output)
+
+
+def _predict_pictures(options: argparse.Namespace) -> None:
+    predict_arrays(build_session(), options.model, options.arrays, options.template, options.output)

@@ -24,6 +24,13 @@ def test_a_result_is_saved_as_parquet(spark, small_dir, tmp_path, capsys):
         main(["run", "tournament_standings", "--data", small_dir, "--output", str(tmp_path)])
 
 
+def test_a_lower_round_limit_is_an_explicit_option(spark, small_dir, tmp_path, capsys):
+    main(["run", "conversion_boosting_rounds", "--data", small_dir, "--result", str(tmp_path), "--max-rounds", "2"])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
+    with pytest.raises(SystemExit, match="creates no tables"):
+        main(["run", "conversion_boosting_rounds", "--data", small_dir, "--database", "shop"])
+
+
 def test_from_raw_tables_to_predictions(spark, small_dir, tmp_path):
     training, visits, model, first, second, stream = (str(tmp_path / name) for name in "abcdef")
     raw = read_table(spark, small_dir, "web_sessions")
