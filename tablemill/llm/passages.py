@@ -4,12 +4,14 @@
 2. A seed is joined to its first occurrence in the corpus only, so a passage in n documents gives n matches, not n².
 3. The matches of a document with one source are chained in the order of both texts, with a cost for gaps.
 4. The words around each chain are fetched from both documents and aligned.
+5. A passage made up of common lines may have no seed that leads to a document with all of it. So around the seeds that
+   are still unexplained, the steps are repeated with every run of a passage's least length as a seed.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -20,15 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.chaining import Alignment, Match, align_chain, chain_matches
+from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, sparse_seeds
 from tablemill.llm.spans import replace_spans
-from tablemill.llm.tasks import limit_batches, map_texts, unused_name
-from tablemill.llm.texts import NOT_SPACE, TextBlock, first_of_run, lists_by_row, ranges, shingles
+from tablemill.llm.tasks import limit_batches, unused_name
+from tablemill.llm.texts import NOT_SPACE, TextBlock
+from tablemill.operators.joins import lookup
 from tablemill.sources.scratch import store
 
-# Words are aligned as 16-bit hashes, which are a third of the text. One comparison in 65,536 errs towards a match.
-_WORD = np.dtype("<u2")
 _SHORT_LEADERS = 4
-_SEEDED = "struct<words: binary, seeds: array<struct<seed: bigint, at: int, first_at: int>>>"
 _CHAINS = pa.list_(
     pa.struct({"source": pa.int64(), "matches": pa.list_(pa.list_(pa.int32())), "back": pa.int32(), "on": pa.int32()})
 )
@@ -61,18 +62,25 @@ def repeated_passages(
     The passage is the words from ``first_word`` up to ``end_word`` of ``doc_id``. It aligns with ``source_first_word``
     up to ``source_end_word`` of ``source_doc_id`` with ``edits`` word edits; ``identity`` is the share without edit.
     A passage that lies within another of its document is left out; of equal ones, that with the smallest source stays.
+    Every exact repeat of ``min_words`` is covered, but for less than a window of words beside a reported passage.
 
     Words are split at ASCII white space, with A to Z in lower case. Null, empty and short texts have no passages, and
     repeats within one document are not looked for. Ids are integers that identify a text: a row without one is left
     out, and repeated rows count once. Other columns are ignored. The texts are read once and never shuffled.
     """
     rows = docs.select(as_column(doc_id).cast("bigint").alias("id"), as_column(text).alias("text"))
-    rows = rows.where(F.col("id").isNotNull())
-    described = rows.select("id", map_texts(rows, "text", lambda texts: _seed(texts, settings), _SEEDED).alias("x"))
-    seeded = store(described.select("id", "x.*"))
-    # Both sides of the joins are stored, so that Spark can split a seed or a source that many documents share.
-    chains = store(_chains(_anchors(seeded), settings))
-    found = _align(chains, seeded.select("id", "words"), settings)
+    shape = settings.seed_words, settings.window, settings.min_words
+    seeded = sparse_seeds(rows.where(F.col("id").isNotNull()), *shape)
+    shared = store(shared_seeds(seeded))
+    found = store(_align(_chains(shared, settings), seeded, settings))
+
+    inside = (shared["id"] == found["id"]) & shared["at"].between(found["start"], found["end"] - settings.seed_words)
+    unexplained = shared.where("id > source").join(found, inside, "left_anti").select("seed").distinct()
+    places = lookup(shared, unexplained.withColumn("wanted", F.lit(True)), ["seed"], ["id"])
+    reseeded = dense_seeds(seeded, places, *shape)
+    # Each of these seeds is a passage in itself, so no gap is worth bridging.
+    dense = replace(settings, seed_words=settings.min_words, window=1, gap_cost=2**31)
+    found = found.union(_align(_chains(shared_seeds(reseeded), dense), reseeded, dense))
 
     order = "start", F.desc("end"), "source", "edits", "source_start", "source_end"
     earlier = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -117,50 +125,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
     return joined.withColumn(text, F.arrow_udf(cut, "string")(as_column(text), cuts)).drop(key, cuts)
 
 
-def _seed(texts: pa.Array, settings: PassageSettings) -> pa.Array:
-    """The words of each text, and its seeds with their place and the place of the first equal seed in the text."""
-    words = TextBlock.of(texts).lower().words(NOT_SPACE)
-    hashes = words.hashes()
-    kmers, offsets = shingles(hashes, words.offsets, settings.seed_words)
-    chosen = _window_minima(kmers, offsets, settings.window)
-    rows = np.searchsorted(offsets, chosen, "right") - 1
-    order = np.lexsort([kmers[chosen], rows])
-    rows, seeds, places = rows[order], kmers[chosen[order]], (chosen - offsets[rows])[order].astype(np.int32)
-    new = first_of_run(rows, seeds)
-    firsts = places[new][np.cumsum(new) - 1]
-    # Where a text keeps repeating one k-mer, a seed per window is enough.
-    kept = first_of_run(rows, seeds, places // settings.window) & (words.counts[rows] >= settings.min_words)
-    fields = [seeds.view(np.int64), places, firsts]
-    entries = pa.StructArray.from_arrays(fields, ["seed", "at", "first_at"]).filter(kept)
-    narrow = hashes.astype(_WORD)
-    packed = pa.array([narrow[start:stop].tobytes() for start, stop in pairwise(words.offsets)], pa.binary())
-    return pa.StructArray.from_arrays([packed, lists_by_row(rows[kept], entries, len(texts))], ["words", "seeds"])
-
-
-def _window_minima(values: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
-    """The places of the values that are least among some ``window`` in a row within their text."""
-    spaced_places = ranges(offsets[:-1] + np.arange(len(offsets) - 1), np.diff(offsets))
-    # A window that leaves its text meets a zero, and so has none of the text's values as its least.
-    slid = np.zeros(len(values) + len(offsets) + 2 * window, values.dtype)
-    slid[spaced_places + window - 1] = values
-    for extreme in (np.minimum, np.maximum):
-        covered = 1
-        while step := min(covered, window - covered):
-            slid, covered = extreme(slid[:-step], slid[step:]), covered + step
-    return np.flatnonzero(slid[spaced_places] == values)
-
-
-def _anchors(seeded: DataFrame) -> DataFrame:
-    """For each seed ``at`` a place in document ``id``: the first document that has it, and its place there."""
-    seeds = seeded.select("id", F.inline("seeds"))
-    owners = seeds.groupBy("seed").agg(
-        F.min("id").alias("source"), F.min_by("first_at", "id").alias("source_at"), F.max("id").alias("last")
-    )
-    shared = store(owners.where("last > source").drop("last"))
-    return seeds.join(shared, "seed").where("id > source").select("id", "at", "source", "source_at")
-
-
-def _chains(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
+def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     """The chains of ``matches`` between ``id`` and a ``source``, and how far ``back`` and ``on`` each is to be aligned.
 
     A document has at most one anchor per word, so gathering them takes no more memory than its text.
@@ -181,8 +146,9 @@ def _chains(anchors: DataFrame, settings: PassageSettings) -> DataFrame:
         return pa.array([chain_document(sorted(fields[start:stop])) for start, stop in bounds], _CHAINS)
 
     chains = F.arrow_udf(chain_all, from_arrow_type(_CHAINS)).asNondeterministic()
+    anchors = shared.where("id > source")
     by_doc = anchors.groupBy("id").agg(F.collect_set(F.struct("at", "source", "source_at")).alias("anchors"))
-    return by_doc.select("id", chains("anchors").alias("chains")).select("id", F.inline("chains"))
+    return store(by_doc.select("id", chains("anchors").alias("chains")).select("id", F.inline("chains")))
 
 
 def _chain_stretch(anchors: list[tuple[int, int, int]], settings: PassageSettings) -> list[tuple[int, list[Match]]]:
@@ -218,20 +184,20 @@ def _with_reach(chains: list[tuple[int, list[Match]]], settings: PassageSettings
         yield source, chain, back, on
 
 
-def _align(chains: DataFrame, words: DataFrame, settings: PassageSettings) -> DataFrame:
+def _align(chains: DataFrame, seeded: DataFrame, settings: PassageSettings) -> DataFrame:
     """The alignments along each chain. Only the words within reach of it travel, however long the documents are."""
 
     def nearby(side: int) -> Column:
         first, last = F.col("matches")[0], F.element_at("matches", -1)
         start = F.greatest(first[side] - F.col("back"), F.lit(0))
         count = last[side] + last[2] + F.col("on") - start
-        part = F.substring("words", start * _WORD.itemsize + 1, count * _WORD.itemsize)
+        part = F.substring("words", start * WORD.itemsize + 1, count * WORD.itemsize)
         return F.struct(start.alias("start"), part.alias("words"))
 
     def passages(matches: list[list[int]], own: dict, theirs: dict) -> list[tuple[int, ...]]:
         shift, source_shift = own["start"], theirs["start"]
         chain = [Match(start - shift, source_start - source_shift, length) for start, source_start, length in matches]
-        sides = (np.frombuffer(side["words"], _WORD).tolist() for side in (own, theirs))
+        sides = (np.frombuffer(side["words"], WORD).tolist() for side in (own, theirs))
         return [
             (start + shift, end + shift, source_start + source_shift, source_end + source_shift, edits)
             for start, end, source_start, source_end, edits in align_chain(*sides, chain, settings.max_drop)
@@ -242,6 +208,7 @@ def _align(chains: DataFrame, words: DataFrame, settings: PassageSettings) -> Da
         return pa.array(list(map(passages, matches.to_pylist(), own.to_pylist(), theirs.to_pylist())), _ALIGNMENTS)
 
     align = F.arrow_udf(align_all, from_arrow_type(_ALIGNMENTS)).asNondeterministic()
+    words = seeded.select("id", "words")
     sourced = chains.join(words.withColumnRenamed("id", "source"), "source").withColumn("theirs", nearby(1))
     both = sourced.drop("words").join(words, "id").withColumn("own", nearby(0)).drop("words")
     return both.withColumn("found", align("matches", "own", "theirs")).select("id", "source", F.inline("found"))

@@ -52,6 +52,14 @@ def test_exact_repeats_are_covered_and_every_passage_is_real(spark, any_corpus):
         assert words <= covered[doc_id]
 
 
+def test_a_passage_is_found_although_earlier_documents_own_all_its_seeds(spark):
+    rng = random.Random(3)
+    passage = prose(rng, 50)
+    parts = [passage[start : start + 20] for start in range(0, 31, 5)] + [passage] * 2
+    rows = [(number, " ".join(prose(rng, 30) + part + prose(rng, 30))) for number, part in enumerate(parts)]
+    assert repeated_passages(table(spark, rows, "doc_id int, text string")).collect() == [(8, 30, 80, 7, 30, 80, 0, 1)]
+
+
 def test_fuzzy_moved_and_barely_long_enough_passages(spark):
     rng = random.Random(2)
     source = prose(rng, 600)
