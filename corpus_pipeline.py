@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written as
 Parquet and read again, so a lost executor never repeats an earlier stage. This module belongs to ``tablemill.llm``.
+
+Every stage takes whole texts and nulls in any column. Repeated rows are judged alike and stay or go together, a row
+without an id is never a duplicate, and further columns pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
