@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.merge_trees import MergeRanks
-from tablemill.llm.pieces import PieceCache
 from tablemill.llm.tasks import limit_batches, map_texts, per_worker
+from tablemill.llm.texts import TextBlock, Words, offsets_of
+from tablemill.llm.word_cache import WordCache
 
 # The usual way to cut a text into pieces: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +28,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", out: str = "token_ids", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    text: str = "text",
+    out: str = "token_ids",
+    pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Add ``out``: the token ids of each whole text. Nothing is shuffled, and only the vocabulary is broadcast.
 
@@ -38,15 +43,23 @@ def encode_texts(
     splitter, merges = regex.compile(pattern), MergeRanks(ranks)
     if splitter.groups:
         raise ValueError("The split pattern must not capture; write its groups as (?:...)")
-    cache = per_worker(docs.sparkSession, lambda: PieceCache(lambda new: merges.merge_all(list(map(str.encode, new)))))
+
+    def encode(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = [splitter.findall(content.decode(errors="replace"), concurrent=False) for content in contents]
+        ids, counts = merges.merge_all([piece.encode() for own in pieces for piece in own])
+        return ids, np.diff(offsets_of(counts)[offsets_of(list(map(len, pieces)))])
+
+    cache = per_worker(docs.sparkSession, lambda: WordCache(encode))
 
     def token_ids(texts: pa.Array) -> pa.Array:
-        return cache().token_ids([splitter.findall(content, concurrent=False) for content in texts.to_pylist()])
+        return cache().token_ids(_chunks(TextBlock.of(texts), at_spaces=pattern == SPLIT_PATTERN))
 
     return docs.withColumn(out, map_texts(docs, text, token_ids, "array<int>"))
 
 
-def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+def decode_tokens(
+    rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids", out: str = "decoded"
+) -> DataFrame:
     """Add ``out``: the bytes that each array of ids stands for. Cast it to a string to get the text.
 
     A null or empty array gives no bytes. A null id, or one outside the vocabulary, becomes the replacement character
@@ -65,3 +78,18 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], ids: str = "token
         return pc.if_else(lists.is_valid(), joined, b"")
 
     return rows.withColumn(out, F.arrow_udf(decode, "binary")(as_column(ids)))
+
+
+def _chunks(block: TextBlock, at_spaces: bool) -> Words:
+    """Whole texts, or with ``at_spaces`` parts of about a word, which are worth caching.
+
+    ``SPLIT_PATTERN`` always begins a piece at a space beside a visible ASCII character, whatever else the text holds.
+    """
+    data = np.frombuffer(block.content, np.uint8)
+    visible = (data > 0x20) & (data < 0x7F)
+    begins = (data == 0x20) & (np.roll(visible, 1) | np.roll(visible, -1)) & at_spaces
+    begins[block.offsets[:-1]] = True
+    starts = np.flatnonzero(begins)
+    offsets, lengths = np.searchsorted(starts, block.offsets), np.diff(starts, append=len(data))
+    lengths[offsets[1:] - 1] -= 1
+    return Words(block.content, starts, lengths, offsets)

@@ -1,7 +1,5 @@
 """Segment-tree merging against the tiktoken library."""
 
-import random
-
 import numpy as np
 import pytest
 import tiktoken
@@ -10,7 +8,6 @@ from hypothesis import strategies as st
 
 from tablemill.llm.byte_bpe import SPLIT_PATTERN, decode_tokens, encode_texts, read_ranks
 from tablemill.llm.merge_trees import MergeRanks
-from tablemill.llm.pieces import PieceCache
 from tablemill.llm.queries import BYTE_RANKS, byte_bpe_round_trip, vocabulary_file
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import texts_by_id
@@ -33,7 +30,7 @@ def unsplit_library(merges):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.builds(str.__mul__, st.text("aehnt =é日", max_size=12), st.sampled_from([1, 1, 2, 7, 64])), max_size=8))
+@given(st.lists(st.builds(str.__mul__, st.text("aehnt =é日", max_size=12), st.sampled_from([1, 2, 7, 64])), max_size=8))
 def test_short_and_long_pieces_merge_like_the_library(merges, unsplit_library, pieces):
     ids, counts = merges.merge_all([piece.encode() for piece in pieces])
     expected = [unsplit_library.encode_ordinary(piece) for piece in pieces]
@@ -50,13 +47,13 @@ def test_a_piece_that_is_a_token_needs_no_path_of_merges():
     assert MergeRanks(ranks).merge_all([b"abc", b"abcd"])[0].tolist() == [256, *b"abcd"]
 
 
-def test_a_full_cache_forgets_without_changing_results():
-    cache = PieceCache(lambda new: (np.array(list(map(int, new))), np.ones(len(new), int)), capacity=5_000)
-    rng = random.Random(1)
-    for _ in range(50):
-        numbers = [rng.choices(range(500), k=5) for _ in range(2)]
-        assert cache.token_ids([list(map(str, each)) for each in numbers]).to_pylist() == numbers
-        assert len(cache.known) < 50
+@pytest.mark.parametrize("split", [True, False])
+def test_white_space_and_contractions_in_any_arrangement(spark, merges, library, unsplit_library, split):
+    signs = [*"  \n\t's1.é", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\x1c", "\0", "'ll", "the"]
+    texts = ["".join(signs[at] for at in row) for row in np.random.default_rng(1).integers(0, len(signs), (3_000, 9))]
+    docs = table(spark, [(text,) for text in texts], "text string")
+    rows = encode_texts(docs, merges.ranks, pattern=SPLIT_PATTERN if split else r"(?s).+").collect()
+    assert_same_rows(rows, [(text, (library if split else unsplit_library).encode_ordinary(text)) for text in texts])
 
 
 def test_the_round_trip_matches_the_library(spark, any_corpus, library):
@@ -70,6 +67,7 @@ def test_the_round_trip_matches_the_library(spark, any_corpus, library):
 def test_repeated_rows_stay_and_odd_ids_decode_to_replacement_characters(spark, merges):
     encoded = encode_texts(table(spark, [("a",), ("a",)], "text string"), merges.ranks)
     assert encoded.collect() == [("a", [merges.ranks[b"a"]])] * 2
-    rows = table(spark, [(1, None), (2, []), (3, [merges.ranks[b"a"], None, -5, 10**6])], "id int, token_ids array<int>")
+    odd_ids = [merges.ranks[b"a"], None, -5, 10**6]
+    rows = table(spark, [(1, None), (2, []), (3, odd_ids)], "id int, token_ids array<int>")
     decoded = decode_tokens(rows, merges.ranks).selectExpr("id", "string(decoded)")
     assert_same_rows(decoded.collect(), [(1, ""), (2, ""), (3, "a" + "�" * 3)])
