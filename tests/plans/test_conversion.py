@@ -18,7 +18,8 @@ from tablemill.plans.conversion.training import (
     train_from_files,
 )
 from tablemill.plans.sessions.labels import read_hit_actions
-from tablemill.plans.sessions.queries import session_hot_deck_fill, session_training_set
+from tablemill.plans.sessions.preparation import DEVICE_PAIR, fill_systems
+from tablemill.plans.sessions.queries import session_training_set
 from tablemill.plans.sessions.sql import SESSION_CONVERSION_LABELS
 from tablemill.plans.sessions.training_set import build_training_set
 from tablemill.sources.csv_files import append_csv
@@ -142,15 +143,15 @@ def test_uploads_score_as_one_batch_does_across_a_crash_and_a_restart(spark, sma
     forget_last_commit(work_dir)
     append_csv(visits.where(~early).drop("client_id", "utm_keyword").coalesce(1), str(tmp_path / "late"))
     (tmp_path / "landing" / "VISITS.CSV").write_bytes(next((tmp_path / "late").glob("*.csv")).read_bytes())
-    read_visit_files(spark, landing.path).write.parquet(str(tmp_path / "web_sessions.parquet"))
+    model, same_files = ConversionModel.load(spark, saved[0]), read_visit_files(spark, landing.path)
     append_csv(visits.drop("visit_time").withColumnRenamed("geo_city", "Geo_City"), f"{landing.path}/nested")
     (tmp_path / "landing" / "sheet.xlsx").write_bytes(bytes(range(256)))
     score_arriving_files(spark, landing, work_dir, saved[0]).awaitTermination()
 
     streamed = read_predictions(spark, work_dir)
     assert_same_rows(streamed.select("session_id").collect(), visits.select("session_id").collect())
-    complete = session_hot_deck_fill(spark, str(tmp_path)).where("NOT refilled").select("session_id")
-    batch = ConversionModel.load(spark, saved[0]).score(read_table(spark, str(tmp_path), "web_sessions"))
+    complete = fill_systems(same_files, model.statistics.brand_systems).dropna(subset=DEVICE_PAIR).select("session_id")
+    batch = model.score(same_files)
     assert_same_rows(streamed.join(complete, "session_id").collect(), batch.join(complete, "session_id").collect())
     refusals = sorted((row.missing_columns for row in read_refusals(spark, work_dir).collect()), key=len)
     assert refusals[0] == ["visit_time", "geo_city"] and list(map(len, refusals)) == [2, 16]
