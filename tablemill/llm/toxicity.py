@@ -53,8 +53,9 @@ class ToxicitySettings:
     """How to train.
 
     ``max_examples`` bounds the labelled rows that are learned from; those with the smallest seeded hash are taken.
-    A word or stem is a candidate if its G statistic for toxic texts reaches ``min_evidence``. Each toxic example names
-    its ``nominations`` most telling candidates, and at most ``max_features`` of the named ones are kept.
+    A word or stem is a candidate if it multiplies the odds of toxicity by ``min_lift``, with a G statistic of at least
+    ``min_evidence``. Each toxic example names its ``nominations`` most telling candidates, and at most ``max_features``
+    of the named ones are kept.
 
     ``fairness`` weighs the mean squared change of the logit over all counterfactual pairs. ``dropout`` hides that share
     of a toxic example's features, so that one abusive word has to be enough. ``sparsity`` and ``smoothness`` are the L1
@@ -62,6 +63,7 @@ class ToxicitySettings:
     """
 
     max_examples: int = 50_000
+    min_lift: float = 4.0
     min_evidence: float = 10.83
     nominations: int = 16
     max_features: int = 4_096
@@ -198,7 +200,8 @@ def _select_features(examples: DataFrame, count: int, positives: int, settings:
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     odds = toxic / (every - toxic + 0.25)
-    raised = counts.where(toxic > every * rate).select("feature", evidence.alias("evidence"), odds.alias("odds"))
+    telling = toxic * (1 - rate) >= settings.min_lift * rate * (every - toxic)
+    raised = counts.where(telling).select("feature", evidence.alias("evidence"), odds.alias("odds"))
     strongest = F.desc("evidence"), "feature"
     candidates = raised.where(F.col("evidence") >= settings.min_evidence).orderBy(*strongest).limit(_CANDIDATES)
 
