@@ -7,7 +7,6 @@ taken from ``tokenizer_dir``, by default the folder that the environment variabl
 import os
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tablemill.llm.personal_data import find_personal_data
 from tablemill.llm.secret_scan import find_secrets
 from tablemill.llm.sharding import read_shards, write_shards
 from tablemill.llm.shingle_sets import Similarity
+from tablemill.llm.texts import packed_ids
 from tablemill.llm.token_files import read_documents, write_token_files
 from tablemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tablemill.sources.files import escape_glob
@@ -55,8 +55,12 @@ def grammar_token_files(
     """Write the corpus as Re-Pair token files, and give each document's place, length and checksum as read back."""
     output, docs = output or scratch_path(spark, "tokens"), read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, output, vocabulary_file(WORD_TOKENIZER, tokenizer_dir), END_ID, by_word=True)
-    counted = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return read_documents(spark, output).select("doc_id", "start", counted, F.crc32(_packed_ids()).alias("ids_crc32"))
+    return read_documents(spark, output, packed=True).select(
+        "doc_id",
+        "start",
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return decode_tokens(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_packed_ids(), 256).alias("ids_sha256"),
+        F.sha2(F.arrow_udf(packed_ids, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -138,16 +142,6 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(words=3, percent=85))
 
 
-def _packed_ids() -> Column:
-    """``token_ids`` as little-endian 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets, values = 4 * lists.offsets.to_numpy(), lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-    return F.arrow_udf(pack, "binary")("token_ids")
-
-
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

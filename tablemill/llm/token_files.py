@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tablemill.functions.columns import as_column
 from tablemill.llm.grammar import Grammar
 from tablemill.llm.tasks import limit_batches, per_worker
-from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of, slices
+from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of, packed_ids, slices
 from tablemill.llm.word_cache import WordCache
 from tablemill.session import local_table
 from tablemill.sources import files
@@ -97,10 +97,13 @@ def write_token_files(
         files.write_json(spark, f"{folder}/{_DESCRIPTION}", {"n_tokens": total, "end_id": end_id, "parts": parts})
 
 
-def read_documents(spark: SparkSession, path: str, between: tuple[int, int] | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` in the stream and ``token_ids`` of all documents, or of an inclusive range of ids.
 
-    With ``between``, only the shards that hold such ids are read, and only those documents are expanded.
+    With ``between``, only the shards that hold such ids are read, and only those documents are expanded. With
+    ``packed``, the ids come as the bytes of little-endian 32-bit integers, which cost Spark far less than an array.
     """
     shards = _shards(spark, path)
     if between:
@@ -116,14 +119,16 @@ def read_documents(spark: SparkSession, path: str, between: tuple[int, int] | No
             if wanted:
                 bounds = offsets[wanted[0] : wanted[-1] + 2]
                 tokens = Grammar.from_bytes(shard["grammar"]).extract(bounds[0], bounds[-1])
+                lists = pa.ListArray.from_arrays((bounds - bounds[0]).astype(np.int32), tokens)
                 columns = {
                     "doc_id": pa.array([ids[at] for at in wanted], pa.int64()),
                     "start": shard["start"] + bounds[:-1],
-                    "token_ids": pa.ListArray.from_arrays((bounds - bounds[0]).astype(np.int32), tokens),
+                    "token_ids": packed_ids(lists) if packed else lists,
                 }
                 yield pa.record_batch(columns)
 
-    return shards.mapInArrow(documents, "doc_id bigint, start bigint, token_ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return shards.mapInArrow(documents, f"doc_id bigint, start bigint, token_ids {kind}")
 
 
 def read_tokens(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
