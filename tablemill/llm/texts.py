@@ -64,7 +64,7 @@ def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, row_count: int
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32), values)
 
 
-def packed_ids(lists: pa.ListArray) -> pa.Array:
+def packed_ids(lists: pa.Array) -> pa.Array:
     """Lists of ids, none of them null, as the bytes of little-endian 32-bit integers."""
     offsets, values = 4 * lists.offsets.to_numpy(), lists.values.to_numpy().astype("<i4", copy=False)
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
