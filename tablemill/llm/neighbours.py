@@ -25,7 +25,7 @@ from tablemill.sources.scratch import store
 
 logger = logging.getLogger(__name__)
 
-_TILE_ROWS = 256
+_TILE_ROWS, _LEAST_SHELVES = 256, 16
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -98,9 +98,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, probes: int | None =
     settings, dimensions = index.settings, index.centroids.shape[1]
     if not index.sizes.any():
         return _best(queries.sparkSession.createDataFrame([], _FOUND), k)
-    shelf_rows = max(1, settings.task_values // dimensions)
+    task_rows = max(1, settings.task_values // dimensions)
+    shelf_rows = min(task_rows, math.ceil(index.sizes.sum() / _LEAST_SHELVES))
     routed = store(_route(index, queries.distinct(), k, probes or calibrate(index, queries, k), shelf_rows))
-    blocks = MeasuredTable.of(routed.groupBy("shelf").agg(F.ceil(4 * F.count("*") / shelf_rows).alias("blocks")))
+    blocks = MeasuredTable.of(routed.groupBy("shelf").agg(F.ceil(4 * F.count("*") / task_rows).alias("blocks")))
     asking = lookup(routed, blocks, ["shelf"], ["id"], "inner").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
 
     start, size = (F.get(F.lit(values), "list") for values in (offsets_of(index.sizes), index.sizes))
