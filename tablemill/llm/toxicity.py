@@ -84,10 +84,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        rows, features, lengths = _occurrences(texts)
-        known = _among(features, self.features)
-        rows, columns = distinct_pairs(rows[known], np.searchsorted(self.features, features[known]))
-        return pa.array(sigmoid(_design(rows, columns, lengths, len(self.features)).dot(self.weights)))
+        return pa.array(sigmoid(_design(*_columns(texts, self.features), len(self.features)).dot(self.weights)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new version of ``path``."""
@@ -132,8 +129,8 @@ def train_toxicity(
     narrow = examples.select("id", "label", "length", to_columns("features").alias("columns"))
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("columns"))))
     seen = narrow.groupBy("id", "label").agg(F.max("length").alias("length"), merged.alias("columns"))
-    changes = _feature_changes(counterfactuals(examples, "text", settings.identity_terms))
-    pairs = changes.groupBy(to_columns("gained").alias("gained"), to_columns("lost").alias("lost")).count()
+    changes = _feature_changes(counterfactuals(examples, "text", settings.identity_terms), features)
+    pairs = changes.groupBy("gained", "lost").count()
     seen, pairs = run_together(docs.sparkSession, seen.toArrow, pairs.toArrow)
     return ToxicityModel(features, _fit(seen.sort_by("id"), pairs, len(features), settings))
 
@@ -229,8 +226,14 @@ def _fit(seen: pa.Table, pairs: pa.Table, features: int, settings: ToxicitySetti
     return fit_paired_logistic(design, labels, np.repeat(1 / copies, copies), differences, pair_weights, *penalties)
 
 
-def _feature_changes(pairs: DataFrame) -> DataFrame:
-    both = pairs.select([_features(pairs, name)["features"].alias(name) for name in ("sentence", "counterfactual")])
+def _feature_changes(pairs: DataFrame, features: np.ndarray) -> DataFrame:
+    """The numbers of the features that each counterfactual has ``gained`` and ``lost``."""
+
+    def held(texts: pa.Array) -> pa.Array:
+        rows, columns, _ = _columns(texts, features)
+        return lists_by_row(rows, columns, len(texts))
+
+    both = pairs.select([map_texts(pairs, name, held, "array<bigint>").alias(name) for name in pairs.columns])
     gained, lost = F.array_except("counterfactual", "sentence"), F.array_except("sentence", "counterfactual")
     return both.select(gained.alias("gained"), lost.alias("lost"))
 
@@ -259,6 +262,13 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> 33).view(np.int64), words.counts
 
 
+def _columns(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the number of each of the ``features`` that a text holds, and the number of words in each text."""
+    rows, hashes, lengths = _occurrences(texts)
+    known = _among(hashes, features)
+    return *distinct_pairs(rows[known], np.searchsorted(features, hashes[known])), lengths
+
+
 def _among(values: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The places of the values that are features. A table of low bits turns most others away without a search."""
     possible = np.zeros(2**17, bool)
