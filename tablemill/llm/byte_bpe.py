@@ -45,7 +45,7 @@ def encode_texts(
         raise ValueError("The split pattern must not capture; write its groups as (?:...)")
 
     def encode(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        pieces = [splitter.findall(content.decode(errors="replace"), concurrent=False) for content in contents]
+        pieces = [splitter.findall(content.decode(), concurrent=False) for content in contents]
         ids, counts = merges.merge_all([piece.encode() for own in pieces for piece in own])
         return ids, np.diff(offsets_of(counts)[offsets_of(list(map(len, pieces)))])
 

@@ -24,7 +24,7 @@ from tablemill.functions.columns import as_column
 from tablemill.llm.chaining import Alignment, Match, align_chain, chain_matches
 from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, sparse_seeds
 from tablemill.llm.spans import replace_spans
-from tablemill.llm.tasks import limit_batches, unused_name
+from tablemill.llm.tasks import limit_batches, unused_name, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock
 from tablemill.operators.joins import lookup
 from tablemill.sources.scratch import store
@@ -122,7 +122,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
         return pa.array(list(map(without, texts.to_pylist(), bounds.to_pylist())), pa.string())
 
     joined = docs.join(by_doc, as_column(doc_id).cast("bigint") == F.col(key), "left")
-    return joined.withColumn(text, F.arrow_udf(cut, "string")(as_column(text), cuts)).drop(key, cuts)
+    return joined.withColumn(text, F.arrow_udf(cut, "string")(valid_text(text), cuts)).drop(key, cuts)
 
 
 def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:

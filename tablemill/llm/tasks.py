@@ -20,10 +20,15 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def valid_text(text: str) -> Column:
+    """The column as text, with U+FFFD in place of bytes that are not UTF-8, which Spark holds but Python refuses."""
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
 def map_texts(docs: DataFrame, text: str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of the type ``kind``, which ``compute`` makes from about a megabyte of whole texts at a time.
 
-    Null texts arrive as empty ones. Only the text crosses to Python; all other columns stay in the JVM.
+    They arrive as ``valid_text``, and null ones as empty. All other columns stay in the JVM.
     """
     limit_batches(docs.sparkSession)
 
@@ -31,7 +36,7 @@ def map_texts(docs: DataFrame, text: str, compute: Callable[[pa.Array], pa.Array
         return pa.concat_arrays([compute(block) for block in slices(texts)])
 
     # The result does repeat. The mark only stops Spark from copying the call into every filter and field that uses it.
-    return F.arrow_udf(by_block, kind).asNondeterministic()(as_column(text).cast("string"))
+    return F.arrow_udf(by_block, kind).asNondeterministic()(valid_text(text))
 
 
 def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.grammar import Grammar
-from tablemill.llm.tasks import limit_batches, per_worker
+from tablemill.llm.tasks import limit_batches, per_worker, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of, packed_ids, slices
 from tablemill.llm.word_cache import WordCache
 from tablemill.session import local_table
@@ -84,7 +84,7 @@ def write_token_files(
             yield pa.record_batch([[value] for value in row], schema=_SHARD)
             offset += sum(lengths)
 
-    rows = docs.select(as_column(doc_id).cast("bigint").alias("id"), as_column(text).cast("string").alias("text"))
+    rows = docs.select(as_column(doc_id).cast("bigint").alias("id"), valid_text(text).alias("text"))
     ordered = rows.repartitionByRange("id", F.left("text", F.lit(64))).sortWithinPartitions("id", "text")
     with new_version(spark, path) as folder:
         shards = ordered.mapInArrow(to_shards, from_arrow_schema(_SHARD))

@@ -1,4 +1,4 @@
-"""Anchor expansion. All addresses and numbers here are made up for the tests."""
+"""Anchor expansion. All addresses, numbers and broken texts here are made up for the tests."""
 
 import pytest
 from hypothesis import given, settings
@@ -52,6 +52,11 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert_same_rows(redacted.collect(), [(1, "🙂 [EMAIL], [PHONE]."), *rows[1:]])
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = spark.sql("SELECT concat(string(X'FF20'), 'a@b.example') AS text")
+    assert find_personal_data(docs).first().personal_data == [("email", 2, 13)]
+
+
 def test_each_text_is_scanned_once_without_a_shuffle(spark, medium_dir):
     found = find_personal_data(spark.read.parquet(f"{medium_dir}/documents.parquet")).where("size(personal_data) > 0")
     plan = plan_of(found.select("personal_data.kind", "personal_data.start"))
