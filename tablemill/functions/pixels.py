@@ -1,8 +1,8 @@
 """Picture transforms that run on Arrow batches, as Spark has no vectorised expression for them.
 
 A picture is one flat value per row, ordered by row, column and channel: a numeric array, or ``binary`` with one
-unsigned or two signed bytes per value.
-The NumPy functions work on stacks shaped ``(pictures, height, width, channels)``.
+unsigned or two signed bytes per value. The NumPy functions work on stacks shaped
+``(pictures, height, width, channels)``.
 """
 
 from collections.abc import Callable, Sequence
