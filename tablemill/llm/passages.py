@@ -24,7 +24,7 @@ from tablemill.functions.columns import as_column
 from tablemill.llm.chaining import Alignment, Match, align_chain, chain_matches
 from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, sparse_seeds
 from tablemill.llm.spans import replace_spans
-from tablemill.llm.tasks import limit_batches, unused_name, valid_text
+from tablemill.llm.tasks import limit_batches, release_shuffles, unused_name, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock
 from tablemill.operators.joins import lookup
 from tablemill.sources.scratch import store
@@ -72,12 +72,15 @@ def repeated_passages(
     shape = settings.seed_words, settings.window, settings.min_words
     seeded = sparse_seeds(rows.where(F.col("id").isNotNull()), *shape)
     shared = store(shared_seeds(seeded))
-    found = store(_align(_chains(shared, settings), seeded, settings))
+    chains = _chains(shared, settings)
+    release_shuffles(docs.sparkSession)
+    found = store(_align(chains, seeded, settings))
 
     inside = (shared["id"] == found["id"]) & shared["at"].between(found["start"], found["end"] - settings.seed_words)
     unexplained = shared.where("id > source").join(found, inside, "left_anti").select("seed").distinct()
     places = lookup(shared, unexplained.withColumn("wanted", F.lit(True)), ["seed"], ["id"])
     reseeded = dense_seeds(seeded, places, *shape)
+    release_shuffles(docs.sparkSession)
     # Each of these seeds is a passage in itself, so no gap is worth bridging.
     dense = replace(settings, seed_words=settings.min_words, window=1, gap_cost=2**31)
     found = found.union(_align(_chains(shared_seeds(reseeded), dense), reseeded, dense))
@@ -135,6 +138,8 @@ def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     shortest = settings.min_words - 2 * (settings.window - 1) - settings.seed_words
 
     def chain_document(own: list[tuple[int, int, int]]) -> list[tuple]:
+        if settings.seed_words >= settings.min_words:
+            own = _least_cover(own, settings.seed_words)
         breaks = [number for number in range(1, len(own)) if own[number][0] - own[number - 1][0] > apart]
         stretches = [own[first:stop] for first, stop in pairwise([0, *breaks, len(own)])]
         promising = [stretch for stretch in stretches if stretch[-1][0] - stretch[0][0] >= shortest]
@@ -151,6 +156,15 @@ def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     return store(by_doc.select("id", chains("anchors").alias("chains")).select("id", F.inline("chains")))
 
 
+def _least_cover(anchors: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int]]:
+    """Of sorted anchors that are each a passage in themselves, the fewest that cover the same words."""
+    kept = anchors[:1]
+    for anchor, following in zip(anchors[1:], [*anchors[2:], None]):
+        if following is None or following[0] > kept[-1][0] + length:
+            kept.append(anchor)
+    return kept
+
+
 def _chain_stretch(anchors: list[tuple[int, int, int]], settings: PassageSettings) -> list[tuple[int, list[Match]]]:
     """Join anchors that follow each other on one diagonal into matches, and chain those of each source."""
     length, by_source = settings.seed_words, defaultdict(list)

@@ -1,5 +1,6 @@
 """Running Python over a text column with bounded memory, and with one copy of a model per worker."""
 
+import gc
 import pickle
 from collections.abc import Callable
 
@@ -53,6 +54,12 @@ def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]
     return get
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of steps whose results are stored. It does so only on a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with underscores before it until no column of ``rows`` is called so."""
     taken = {column.lower() for column in rows.columns}
