@@ -17,8 +17,10 @@ from tablemill.functions.columns import as_column
 from tablemill.functions.draws import DEFAULT_SEED, random_long
 from tablemill.llm.tasks import per_worker, unused_name
 from tablemill.llm.texts import mix, offsets_of
-from tablemill.operators.joins import row_bytes
+from tablemill.operators.joins import MeasuredTable, lookup, row_bytes
+from tablemill.operators.ranking import Ranking
 from tablemill.sources import files
+from tablemill.sources.scratch import store
 from tablemill.sources.versions import current_version, new_version
 
 BUCKET_BYTES = 64 * 2**20
@@ -44,25 +46,23 @@ def shuffle_into_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, a row's place in its shard, gapless from 0. Shards differ by one row at most.
 
-    The order depends on the rows, the seed and the two sizes, not on partitioning or retries. ``key`` should tell rows
-    apart; null is a value like any other. Rows with equal keys all stay, each in a slot of its own, but share a bucket.
-    Copies of a text under different keys are spread like any rows. Earlier columns called ``shard`` or ``slot`` are
-    replaced, and an empty table stays empty. ``rows`` is measured first, so it must give the same rows each time.
+    The order depends on the rows, the seed and the two sizes, not on partitioning or retries. Null is a ``key`` like
+    any other. Rows with equal keys, and even equal rows, all stay and are spread like any others; only they take an
+    extra shuffle. Earlier columns called ``shard`` or ``slot`` are replaced, and an empty table stays empty. ``rows``
+    is measured first, so it must give the same rows each time.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     size = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
     buckets = max(shards, math.ceil(size / bucket_bytes))
-    draw = random_long("shuffle", seed, *map(as_column, key))
-    bucket, arrival, position = (unused_name(rows, name) for name in ("_bucket", "_arrival", "_position"))
-    drawn = rows.withColumn(bucket, F.pmod(draw, buckets).cast("int"))
+    draw, bucket, arrival, position = (unused_name(rows, name) for name in ("draw", "bucket", "arrival", "_position"))
+    drawn = _with_draws(rows, key, seed, draw).withColumn(bucket, F.pmod(draw, buckets).cast("int"))
 
     counted = drawn.groupBy(bucket).count().toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[counted[bucket].to_numpy()] = counted["count"].to_numpy()
 
-    content = F.xxhash64(*[_hashable(name, kind) for name, kind in rows.dtypes])
-    in_bucket = Window.partitionBy(bucket).orderBy(draw, content)
+    in_bucket = Window.partitionBy(bucket).orderBy(draw, _content_hash(rows))
     scattered = drawn.repartitionById(buckets, bucket).withColumn(arrival, F.row_number().over(in_bucket) - 1)
     placed = scattered.withColumn(position, _positions(rows.sparkSession, offsets_of(counts), seed)(bucket, arrival))
 
@@ -72,7 +72,7 @@ def shuffle_into_shards(
     shard = F.greatest(F.expr(by_larger), F.expr(by_smaller))
     slot = F.col(position) - shard * smaller - F.least(shard, F.lit(larger_shards))
     ordered = placed.withColumns({"shard": shard.cast("int"), "slot": slot}).sortWithinPartitions("shard", "slot")
-    return ordered.drop(bucket, arrival, position)
+    return ordered.drop(draw, bucket, arrival, position)
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, **options) -> None:
@@ -94,8 +94,29 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(files.escape_glob(folder))
 
 
-def _hashable(name: str, kind: str) -> Column:
-    return as_column(name).cast("string") if "map<" in kind or "variant" in kind else as_column(name)
+def _with_draws(rows: DataFrame, key: Sequence[str], seed: int, out: str) -> DataFrame:
+    """Add ``out``, each row's own draw: from its key or, if that repeats, from its content and which copy it is."""
+    drawn = rows.withColumn(out, random_long("shuffle", seed, *map(as_column, key)))
+    repeated = MeasuredTable.of(drawn.groupBy(F.col(out).alias("draw")).count().where("count > 1"))
+    if not repeated.size:
+        return drawn
+    whole = F.struct(*map(as_column, rows.columns)).alias("row")
+    packed = drawn.select(whole, F.col(out).alias("draw"), _content_hash(rows).alias("content"))
+    counted = lookup(packed.withColumn("origin", F.spark_partition_id()), repeated, ["draw"], ["content", "origin"])
+    # Tags depend on the partitioning, but only order equal rows. Storing them keeps them the same for a retried task.
+    copies = store(counted.where("count > 1").select("row", "content", F.monotonically_increasing_id().alias("tag")))
+    numbered = Ranking.shuffled(copies, F.xxhash64("tag"), "tag", by=["content"]).numbered()
+    redrawn = numbered.select("row.*", random_long("shuffle", seed, "content", "place").alias(out))
+    return counted.where("count is null").select("row.*", F.col("draw").alias(out)).union(redrawn)
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark's hash skips nulls, so their places are hashed too."""
+    values = [
+        as_column(name).cast("string") if "map<" in kind or "variant" in kind else as_column(name)
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*values, *[value.isNull() for value in values])
 
 
 def _positions(spark: SparkSession, bucket_offsets: np.ndarray, seed: int):

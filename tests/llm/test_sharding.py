@@ -54,6 +54,25 @@ def test_null_and_repeated_keys_each_get_a_slot(spark, shards):
     assert_even_and_gapless(shuffled, shards)
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_hot_key_and_a_hot_row_are_spread_over_all_shards(spark, request, large):
+    if large:
+        request.getfixturevalue("at_scale")
+    rows = [(None, f"text {number}", 1) for number in range(600)] + [(7, "copy", None)] * 600
+    rows += [(number, "own", 2) for number in range(1_000, 1_600)]
+
+    def shuffled(partitions):
+        docs = table(spark, rows, "doc_id int, text string, draw int").repartition(partitions)
+        return sorted(shuffle_into_shards(docs, 6).collect(), key=lambda row: (row.shard, row.slot))
+
+    first = shuffled(2)
+    assert first == shuffled(5)
+    assert_same_rows([row[:3] for row in first], rows)
+    assert_even_and_gapless(first, 6)
+    hot = Counter((row.doc_id, row.shard) for row in first if row.doc_id in (None, 7))
+    assert len(hot) == 12 and all(65 < count < 135 for count in hot.values())
+
+
 def test_a_plain_reader_meets_the_slots_in_order(spark, tmp_path):
     write_shards(spark.range(1_000), str(tmp_path), 2, key=["id"], bucket_bytes=2_000)
     parts = sorted(Path(tmp_path).glob("*/shard=1/*.parquet"))
