@@ -1,4 +1,4 @@
-"""Profiles with one row per column. Each reads its table once, however many columns it has."""
+"""Profiles with one row per column. One scan of the table serves all its columns."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import as_column
 from tablemill.functions.missing import finite_or_null
 from tablemill.functions.numbers import rounded_ratio, wide_integer
-from tablemill.operators.frequencies import commonest, value_counts
+from tablemill.operators.frequencies import commonest, stack_text, value_counts
 from tablemill.session import local_table
+from tablemill.sources.scratch import materialize
 
 # 2 ** 14 registers give a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
+# A longer text is counted by so many of its first characters and the SHA-256 digest of all of it.
+_HEAD_LENGTH = 128
+
 
 def column_info(rows: DataFrame) -> DataFrame:
     """Each column's ``data_type``, ``present_rows`` and ``null_rows``."""
@@ -34,7 +38,7 @@ def with_null_percent(profile: DataFrame) -> DataFrame:
 
 def distinct_profile(rows: DataFrame) -> DataFrame:
     """Each column's ``present_rows``, ``null_rows`` and exact number of ``distinct_values``."""
-    return describe_text(rows).drop("top_value", "top_rows")
+    return _describe_heads(rows).drop("top_value", "top_rows")
 
 
 def estimated_distinct_profile(rows: DataFrame) -> DataFrame:
@@ -50,18 +54,20 @@ def estimated_distinct_profile(rows: DataFrame) -> DataFrame:
 
 
 def describe_text(rows: DataFrame) -> DataFrame:
-    """Each column's present, null and distinct values, and its ``top_value`` as text with its ``top_rows``."""
-    names = local_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
-    # The bare names keep every column in the profile of an empty table.
-    counts = value_counts(rows, rows.columns).unionByName(names.withColumn("rows", F.lit(0)), allowMissingColumns=True)
-    present = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    return counts.groupBy("column_name").agg(
-        F.sum(present).alias("present_rows"),
-        F.sum(F.col("rows") - present).alias("null_rows"),
-        F.count("value").alias("distinct_values"),
-        commonest("value", "rows").alias("top_value"),
-        F.max(present).alias("top_rows"),
-    )
+    """Each column's present, null and distinct values, and its ``top_value`` as text with its ``top_rows``.
+
+    Long texts are counted by digest. Where one of them wins, that column is read again, and only the texts that begin
+    like the winner are shuffled in full.
+    """
+    profile = materialize(_describe_heads(rows))
+    heads = dict(profile.where(F.length("top_value") == _HEAD_LENGTH).select("column_name", "top_value").collect())
+    if not heads:
+        return profile
+    texts = {name: as_column(name).cast("string") for name in heads}
+    alike = rows.select([F.when(text.startswith(heads[name]), text).alias(name) for name, text in texts.items()])
+    winners = value_counts(alike, alike.columns).groupBy("column_name").agg(commonest("value", "rows").alias("whole"))
+    completed = profile.join(winners, "column_name", "left")
+    return completed.withColumn("top_value", F.coalesce("whole", "top_value")).drop("whole")
 
 
 def text_column_kinds(text: DataFrame) -> DataFrame:
@@ -121,6 +127,25 @@ def counted_correlation(counts: DataFrame, columns: Sequence[str], target: str,
     return _per_column(counts, columns, figures)
 
 
+def _describe_heads(rows: DataFrame) -> DataFrame:
+    """What ``describe_text`` gives, but with each ``top_value`` cut to its head."""
+    head = F.left("value", F.lit(_HEAD_LENGTH))
+    digest = F.when(head != F.col("value"), F.unhex(F.sha2("value", 256)))
+    cells = stack_text(rows, rows.columns).select("column_name", head.alias("value"), digest.alias("digest"))
+    counts = cells.groupBy(cells.columns).agg(F.count("*").alias("rows"))
+    # The bare names keep every column in the profile of an empty table.
+    names = local_table(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, rows bigint")
+    counts = counts.unionByName(names, allowMissingColumns=True)
+    present = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
+    return counts.groupBy("column_name").agg(
+        F.sum(present).alias("present_rows"),
+        F.sum(F.col("rows") - present).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+        commonest("value", "rows").alias("top_value"),
+        F.max(present).alias("top_rows"),
+    )
+
+
 def _presence(name: str) -> dict[str, Column]:
     return {"present_rows": F.count(as_column(name)), "null_rows": F.count("*") - F.count(as_column(name))}
 

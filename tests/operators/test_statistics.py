@@ -130,3 +130,12 @@ def test_a_ratio_without_a_usable_mean_is_one(spark):
     values = [(1, "a", 100), (2, "a", 300), (3, "a", None), (4, None, 5), (5, "zero", 0)]
     ratios = ratio_to_group_mean(table(spark, values, "id int, g string, x bigint"), "x", "g", "id", "ratio")
     assert [row.ratio for row in ratios.orderBy("id").collect()] == [0.5, 1.5, 1, 1, 1]
+
+
+def test_long_texts_are_compared_in_full_and_a_long_winner_is_returned_whole(spark):
+    head = "я" * 128
+    tied = [head + ending for ending in ("c", "c", "b", "b", "d", "d", "a")]
+    bare = [head, head, head + "a", head + "a", "яя" * 100, None, "a"]
+    rows = table(spark, zip(tied, bare, ["x", "x", *tied[2:]]), "tied string, `bare.head` string, short string")
+    expected = [("tied", 7, 0, 4, head + "b", 2), ("bare.head", 6, 1, 4, head, 2), ("short", 7, 0, 4, "x", 2)]
+    assert_same_rows(profiling.describe_text(rows).collect(), expected)
