@@ -47,23 +47,40 @@ def with_test_part(log: DataFrame, parts: DataFrame) -> DataFrame:
     return log.join(parts, ["content_type_id", "content_id"], "left").select(*log.columns, "test_part")
 
 
-def exposure_flag(log: DataFrame, out: str, prior_only: bool = False) -> DataFrame:
-    """Add ``out`` to a log with test parts: whether the learner watched a lecture of the row's part.
+def content_counts(log: DataFrame) -> DataFrame:
+    """The log in short: the ``rows`` of each question, and of each lecture with each ``user_id`` who watched it."""
+    viewer = F.when(is_lecture(), F.col("user_id")).alias("user_id")
+    return log.groupBy("content_type_id", "content_id", viewer).agg(F.count("*").alias("rows"))
 
-    Any lecture counts, even a later one, unless ``prior_only`` asks for a strictly earlier one.
+
+def exposure_flag(log: DataFrame, viewings: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` to a log with test parts: whether the learner has a lecture of the row's part among ``viewings``.
+
+    What is joined has one row per learner, with no more parts than the catalogue has.
     """
+    by_learner = viewings.where(is_lecture()).groupBy("user_id").agg(F.collect_set("test_part").alias("watched_parts"))
+    watched = F.coalesce(F.array_contains("watched_parts", F.col("test_part")), F.lit(False))
+    return lookup(log, by_learner, ["user_id"], spread_by=["row_id"]).select(*log.columns, watched.alias(out))
+
+
+def prior_exposure_flag(log: DataFrame, out: str) -> DataFrame:
+    """Add ``out`` to a log with test parts: whether the learner watched a lecture of that part strictly earlier."""
     keys = ["user_id", "test_part"]
     lectures = log.where(is_lecture()).dropna(subset="test_part")
     first_watched = lectures.groupBy(*keys).agg(F.min("timestamp_ms").alias("first_watched"))
-    watched = F.col("first_watched").isNotNull()
-    if prior_only:
-        watched &= F.col("first_watched") < F.col("timestamp_ms")
+    watched = F.col("first_watched").isNotNull() & (F.col("first_watched") < F.col("timestamp_ms"))
     return lookup(log, first_watched, keys, spread_by=["row_id"]).select(*log.columns, watched.alias(out))
 
 
-def enrich_learner_log(log: DataFrame, questions: DataFrame, lectures: DataFrame) -> DataFrame:
-    """Add each question's test part (``parts``) and ``watched_lecture``; other rows get -1 in both."""
-    flagged = exposure_flag(with_test_part(log, content_parts(questions, lectures)), "watched")
+def enrich_learner_log(
+    log: DataFrame, questions: DataFrame, lectures: DataFrame, counts: DataFrame | None = None
+) -> DataFrame:
+    """Add each question's test part (``parts``) and ``watched_lecture``; other rows get -1 in both.
+
+    Any lecture counts, even a later one. Given the log's stored ``content_counts``, the lectures are taken from those.
+    """
+    viewings = with_test_part(log if counts is None else counts, lecture_parts(lectures))
+    flagged = exposure_flag(with_test_part(log, question_parts(questions)), viewings, "watched")
     return flagged.withColumns(
         {
             "prior_question_elapsed_time": nan_to_null("prior_question_elapsed_time"),
@@ -85,9 +102,13 @@ def answer_tallies(log: DataFrame, questions: DataFrame, lectures: DataFrame) ->
     return flagged.where(is_question()).withColumnRenamed("test_part", "parts")
 
 
-def lookup_coverage(log: DataFrame, questions: DataFrame, lectures: DataFrame) -> DataFrame:
-    """A row each for questions and lectures: their log rows, those found in the catalogue, and the unknown ids."""
-    contents = with_test_part(log.groupBy("content_type_id", "content_id").count(), content_parts(questions, lectures))
+def lookup_coverage(log: DataFrame, questions: DataFrame, lectures: DataFrame, weight: str | None = None) -> DataFrame:
+    """A row each for questions and lectures: their log rows, those found in the catalogue, and the unknown ids.
+
+    If the log is already counted, ``weight`` names the column that says how many rows each one stands for.
+    """
+    counts = log.groupBy("content_type_id", "content_id").agg(F.sum(weight or F.lit(1)).alias("count"))
+    contents = with_test_part(counts, content_parts(questions, lectures))
     known = F.col("test_part").isNotNull()
 
     def coverage(kind: str, of_kind: Column) -> Column:

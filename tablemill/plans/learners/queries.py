@@ -14,16 +14,18 @@ from tablemill.operators.profiling import counted_correlation, target_correlatio
 from tablemill.plans.learners.enrichment import (
     QUESTION,
     answer_tallies,
+    content_counts,
     content_parts,
     enrich_learner_log,
-    exposure_flag,
     is_correct,
     is_question,
     lecture_parts,
     lookup_coverage,
+    prior_exposure_flag,
     question_parts,
     with_test_part,
 )
+from tablemill.sources.scratch import materialize
 from tablemill.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -35,8 +37,9 @@ PART_BINS, CORRECTNESS_BINS = 14, 10
 
 def learner_log_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log with each question's test part and lecture flag. Warns if rows are missing from a catalogue."""
-    tables = _tables(spark, data_dir)
-    for kind in lookup_coverage(*tables).collect():
+    log, questions, lectures = _tables(spark, data_dir)
+    counts = materialize(content_counts(log))
+    for kind in lookup_coverage(counts, questions, lectures, weight="rows").collect():
         logger.log(
             logging.INFO if kind.complete else logging.WARNING,
             "%d of %d %s rows got a test part; %d content ids are unknown",
@@ -45,7 +48,7 @@ def learner_log_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
             kind.content_kind,
             kind.unknown_ids,
         )
-    return enrich_learner_log(*tables)
+    return enrich_learner_log(log, questions, lectures, counts)
 
 
 def learner_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,7 @@ def learner_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_lecture_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correctness in each test part with and without an earlier lecture of that part."""
     log, questions, lectures = _tables(spark, data_dir)
-    flagged = exposure_flag(with_test_part(log, content_parts(questions, lectures)), "watched_before", prior_only=True)
+    flagged = prior_exposure_flag(with_test_part(log, content_parts(questions, lectures)), "watched_before")
     answers = flagged.where(is_question() & F.col("test_part").isNotNull())
     return answers.groupBy("test_part", "watched_before").agg(
         F.count("*").alias("answers"),

@@ -55,3 +55,9 @@ def test_a_result_that_is_used_twice_is_scanned_once(spark, at_scale, awkward_di
     rows = JOBS[name](spark, awkward_dir)
     rows.collect()
     assert whole_plan(rows).split("== Initial Plan ==")[0].count("- Scan parquet") == 1
+
+
+def test_one_narrow_pass_over_the_log_serves_both_coverage_and_lectures(spark, small_dir, whole_plan):
+    scans = scanned_columns(whole_plan(JOBS["learner_log_enrich"](spark, small_dir)))
+    narrow, full = [columns for columns in scans if "content_id" in columns]
+    assert narrow == {"user_id", "content_id", "content_type_id"} < full
