@@ -60,8 +60,9 @@ def write_token_files(
     worker, which is far faster; it is right for tokenizers that split at white space and drop it. A shard ends
     with the first document that fills ``shard_tokens``, so only a longer document makes a task hold more.
 
-    A null or empty text is just ``end_id``. Null ids come first, and rows with equal ids all stay, ordered by text.
-    Other columns are ignored, and an empty table gives an empty stream. The texts are shuffled once, by id range.
+    A null or empty text is just ``end_id``. Null ids come first. Rows with equal ids all stay, ordered by how their
+    texts begin and then by a hash of them. Other columns are ignored, and an empty table gives an empty stream. The
+    texts are shuffled once, by id range; even the copies of one row are dealt to several tasks.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     limit_batches(spark)
@@ -84,8 +85,7 @@ def write_token_files(
             yield pa.record_batch([[value] for value in row], schema=_SHARD)
             offset += sum(lengths)
 
-    rows = docs.select(as_column(doc_id).cast("bigint").alias("id"), valid_text(text).alias("text"))
-    ordered = rows.repartitionByRange("id", F.left("text", F.lit(64))).sortWithinPartitions("id", "text")
+    ordered = _in_order(docs.select(as_column(doc_id).cast("bigint").alias("id"), valid_text(text).alias("text")))
     with new_version(spark, path) as folder:
         shards = ordered.mapInArrow(to_shards, from_arrow_schema(_SHARD))
         # A shard is a large value, so the writer has to look at the size of its buffers after every row.
@@ -144,6 +144,13 @@ def read_tokens(spark: SparkSession, path: str, start: int, stop: int) -> DataFr
     return _shards(spark, path).where(overlap > 0).mapInArrow(stretches, "start bigint, token_ids array<int>")
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Sort ``id`` and ``text`` by keys of bounded size. Equal rows are told apart by the task that read them."""
+    keyed = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = "id", F.left("text", F.lit(64)), "digest"
+    return keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order, "text").select("id", "text")
+
+
 def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SHARD)).parquet(files.escape_glob(folder))
 
