@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from tablemill.llm.grammar import Grammar
 from tablemill.llm.queries import WORD_TOKENIZER, grammar_token_files, vocabulary_file
 from tablemill.llm.token_files import read_documents, read_tokens, write_token_files
+from tablemill.sources.versions import current_version
 from tests.llm.corpus import texts_by_id
 from tests.support import assert_same_rows, table
 
@@ -57,3 +58,12 @@ def test_documents_and_ranges_are_read_at_random_across_shards(spark, tmp_path):
     assert [row.token_ids for row in some] == [ids for _, ids in expected[13:24]]
     stretches = read_tokens(spark, path, 123, 456).orderBy("start").collect()
     assert len(stretches) > 3 and [token for row in stretches for token in row.token_ids] == stream[123:456]
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_the_copies_of_one_row_are_encoded_by_several_tasks(spark, tmp_path):
+    copies, path = spark.range(0, 800, 1, 8).selectExpr("7 as doc_id", "'one row' as text"), str(tmp_path)
+    write_token_files(copies, path, vocabulary_file(WORD_TOKENIZER), 2)
+    by_task = spark.read.parquet(current_version(spark, path)).groupBy("part").sum("n_tokens").collect()
+    assert max(tokens for _, tokens in by_task) <= 600
+    assert sorted(row.start for row in read_documents(spark, path).collect()) == list(range(0, 2_400, 3))
