@@ -61,7 +61,9 @@ def split_pictures(images: DataFrame, task: PictureTask) -> DealtPictures:
     known = F.col("label").between(0, task.classes - 1)
     usable = F.when(known | F.col("label").isNull(), F.col("pixels"))
     rows = images.select(KEY, "label", usable.alias("pixels"))
-    pool = materialize(rows.dropna(subset=["label", "pixels"]).drop("pixels"))
+    # Filtering comes after the checkpoint, since Spark would copy all the packing of the pixels into a filter on them.
+    usable_label = F.when(F.col("pixels").isNotNull(), F.col("label"))
+    pool = materialize(rows.select(KEY, usable_label.alias("label"))).dropna(subset="label")
     drawn = stratified_split(rows, "label", KEY, task.held_out, task.training.seed, pool)
     split = F.when(F.col("pixels").isNull(), SKIPPED).when(F.col("label").isNull(), TEST).otherwise(F.col("split"))
     packed = drawn.withColumn("pixels", as_bytes("pixels", task.shape, task.wide_values)).withColumn("split", split)
