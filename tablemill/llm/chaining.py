@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 # In an alignment a matching word scores 1 and an edit costs so much, so a passage grows while over 3 in 4 words match.
 EDIT_COST = 3
+# It takes so many matching words in a row to outweigh an edit, so every alignment that grows has such a run.
+GAINING_RUN = EDIT_COST + 1
 
 
 class Match(NamedTuple):
@@ -31,6 +33,16 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    @property
+    def matching(self) -> int:
+        """The words of the longer side that need no edit."""
+        return max(self.end - self.start, self.source_end - self.source_start) - self.edits
+
+    def holds(self, match: Match) -> bool:
+        """Whether the match lies within this alignment in both texts."""
+        in_source = self.source_start <= match.source_start <= self.source_end - match.length
+        return in_source and self.start <= match.start <= self.end - match.length
+
 
 class FenwickMaximum:
     """The greatest of the values stored before any position, in logarithmic time."""
@@ -83,7 +95,9 @@ def chain_matches(matches: Sequence[Match], gap_cost: float) -> list[list[Match]
     return chains
 
 
-def align_chain(words: list[int], source: list[int], chain: Sequence[Match], max_drop: int) -> Iterator[Alignment]:
+def align_chain(
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], max_drop: int
+) -> Iterator[Alignment]:
     """Align the gaps of a chain and extend its ends. It breaks where the score would fall by more than ``max_drop``."""
     current, floor, source_floor = None, 0, 0
     for match, following in zip(chain, [*chain[1:], Match(len(words), len(source), 0)]):
@@ -103,12 +117,44 @@ def align_chain(words: list[int], source: list[int], chain: Sequence[Match], max
             current = None
 
 
-def _extend(words: list[int], source: list[int], max_drop: int, to_the_end: bool = False) -> tuple[int, int, int]:
+def align_short_matches(
+    words: Sequence[int], source: Sequence[int], chain: Sequence[Match], max_drop: int, min_words: int
+) -> Iterator[Alignment]:
+    """Like ``align_chain``, for matches so short that their gaps may outweigh them.
+
+    Where bridging doesn't give ``min_words`` matching words with over 3 in 4 alike, each match is extended by itself.
+    """
+    bridged = align_chain(words, source, chain, max_drop) if len(chain) > 1 else ()
+    alike = [each for each in bridged if each.matching >= min_words and each.matching > EDIT_COST * each.edits]
+    yield from alike
+    latest = []
+    for match in chain:
+        around = bisect_left(alike, match.end, key=lambda each: each.end)
+        if not any(each.holds(match) for each in latest + alike[around : around + 1]):
+            latest = list(align_chain(words, source, [match], max_drop))
+            yield from latest
+
+
+def _may_gain(words: Sequence[int], source: Sequence[int], max_drop: int) -> bool:
+    """A quick test that fails only where no alignment from the start of both lists can score.
+
+    With fewer than ``GAINING_RUN`` matches among the ``near`` words, it neither makes up for an edit within them nor
+    gets past them without falling by more than ``max_drop``.
+    """
+    near = math.ceil((GAINING_RUN * (GAINING_RUN + 1) + max_drop) / EDIT_COST)
+    return words[:1] == source[:1] or sum(map(set(source[:near]).__contains__, words[:near])) >= GAINING_RUN
+
+
+def _extend(
+    words: Sequence[int], source: Sequence[int], max_drop: int, to_the_end: bool = False
+) -> tuple[int, int, int]:
     """How far the best alignment from the start of both lists gets in each, and its edits.
 
     For each number of edits it keeps the furthest point on every diagonal, until all have fallen ``max_drop`` below the
     best score. With ``to_the_end``, an alignment of the whole lists is preferred if one is reached.
     """
+    if not (to_the_end or _may_gain(words, source, max_drop)):
+        return 0, 0, 0
     best, best_score, edits, entries = (0, 0, 0), 0, 0, {0: 0}
     while entries:
         reached = {}

@@ -6,12 +6,15 @@
 4. The words around each chain are fetched from both documents and aligned.
 5. A passage made up of common lines may have no seed that leads to a document with all of it. So around the seeds that
    are still unexplained, the steps are repeated with every run of a passage's least length as a seed.
+6. Edits may leave no run as long as a seed. So outside the passages found, the steps are repeated once more with every
+   run of four words as a seed, which is the least that an alignment needs to grow past an edit.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemill.functions.columns import as_column
-from tablemill.llm.chaining import Alignment, Match, align_chain, chain_matches
-from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, sparse_seeds
+from tablemill.llm.chaining import GAINING_RUN, Alignment, Match, align_chain, align_short_matches, chain_matches
+from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, short_anchors, sparse_seeds
 from tablemill.llm.spans import replace_spans
 from tablemill.llm.tasks import limit_batches, release_shuffles, unused_name, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock
@@ -30,6 +33,8 @@ from tablemill.operators.joins import lookup
 from tablemill.sources.scratch import store
 
 _SHORT_LEADERS = 4
+# Short seeds also meet by chance, so their many chains are aligned one share after another to bound the shuffle files.
+_SHARES = 3
 _CHAINS = pa.list_(
     pa.struct({"source": pa.int64(), "matches": pa.list_(pa.list_(pa.int32())), "back": pa.int32(), "on": pa.int32()})
 )
@@ -40,10 +45,10 @@ _ALIGNMENTS = pa.list_(pa.struct(dict.fromkeys(Alignment._fields, pa.int32())))
 class PassageSettings:
     """What counts as a repeated passage, and how it is searched for.
 
-    A passage has at least ``min_words`` matching words. Seeds are ``seed_words`` long and one is kept among any
-    ``window`` in a row, so every exact repeat of ``seed_words + window - 1`` words has one. Chaining charges
-    ``gap_cost`` per skipped word. Alignment looks ``reach`` words beyond the last shared seed, and gives up
-    ``max_drop`` below its best score.
+    A passage has at least ``min_words`` matching words. The first seeds are ``seed_words`` long and one is kept among
+    any ``window`` in a row, so every exact repeat of ``seed_words + window - 1`` words has one. What they leave
+    unexplained is seeded at every word. Chaining charges ``gap_cost`` per skipped word. Alignment looks ``reach`` words
+    beyond the last shared seed, and gives up ``max_drop`` below its best score.
     """
 
     min_words: int = 50
@@ -63,6 +68,7 @@ def repeated_passages(
     up to ``source_end_word`` of ``source_doc_id`` with ``edits`` word edits; ``identity`` is the share without edit.
     A passage that lies within another of its document is left out; of equal ones, that with the smallest source stays.
     Every exact repeat of ``min_words`` is covered, but for less than a window of words beside a reported passage.
+    An edited repeat is aligned if its source is the first document to have any one of its runs of four unedited words.
 
     Words are split at ASCII white space, with A to Z in lower case. Null, empty and short texts have no passages, and
     repeats within one document are not looked for. Ids are integers that identify a text: a row without one is left
@@ -75,6 +81,7 @@ def repeated_passages(
     chains = _chains(shared, settings)
     release_shuffles(docs.sparkSession)
     found = store(_align(chains, seeded, settings))
+    release_shuffles(docs.sparkSession)
 
     inside = (shared["id"] == found["id"]) & shared["at"].between(found["start"], found["end"] - settings.seed_words)
     unexplained = shared.where("id > source").join(found, inside, "left_anti").select("seed").distinct()
@@ -83,7 +90,9 @@ def repeated_passages(
     release_shuffles(docs.sparkSession)
     # Each of these seeds is a passage in itself, so no gap is worth bridging.
     dense = replace(settings, seed_words=settings.min_words, window=1, gap_cost=2**31)
-    found = found.union(_align(_chains(shared_seeds(reseeded), dense), reseeded, dense))
+    found = found.union(store(_align(_chains(shared_seeds(reseeded), dense), reseeded, dense)))
+    release_shuffles(docs.sparkSession)
+    found = found.union(_edited_passages(seeded, found, settings))
 
     order = "start", F.desc("end"), "source", "edits", "source_start", "source_end"
     earlier = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -128,22 +137,39 @@ def remove_passages(docs: DataFrame, passages: DataFrame, doc_id: str = "doc_id"
     return joined.withColumn(text, F.arrow_udf(cut, "string")(valid_text(text), cuts)).drop(key, cuts)
 
 
+def _edited_passages(seeded: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The alignments around all shared runs of ``GAINING_RUN`` words that lie in no ``complete`` passage."""
+    short = replace(settings, seed_words=min(GAINING_RUN, settings.min_words), window=1)
+    known = store(found.where("complete").groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    chains = _chains(short_anchors(seeded, known, short.seed_words, short.min_words), short)
+    release_shuffles(seeded.sparkSession)
+
+    # A known passage has no seeds of this kind, so a chain beside it has to reach across it.
+    (start, end), near = _chain_bounds(0), settings.min_words
+    beside = F.filter("spans", lambda span: (span["end"] >= start - near) & (span["start"] <= end + near))
+    back = F.greatest("back", start - F.array_min(beside["start"]))
+    on = F.greatest("on", F.array_max(beside["end"]) - end)
+    reaching = store(chains.join(known, "id", "left").withColumns({"back": back, "on": on}).drop("spans"))
+    aligner, parts = partial(align_short_matches, min_words=settings.min_words), []
+    for share in range(_SHARES):
+        release_shuffles(seeded.sparkSession)
+        parts.append(store(_align(reaching.where(F.pmod(F.xxhash64("id"), _SHARES) == share), seeded, short, aligner)))
+    return reduce(DataFrame.union, parts)
+
+
 def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     """The chains of ``matches`` between ``id`` and a ``source``, and how far ``back`` and ``on`` each is to be aligned.
 
     A document has at most one anchor per word, so gathering them takes no more memory than its text.
     """
     apart = settings.min_words + settings.seed_words
-    # The outermost seeds of an exact passage lie within a window of its ends.
-    shortest = settings.min_words - 2 * (settings.window - 1) - settings.seed_words
 
     def chain_document(own: list[tuple[int, int, int]]) -> list[tuple]:
         if settings.seed_words >= settings.min_words:
             own = _least_cover(own, settings.seed_words)
         breaks = [number for number in range(1, len(own)) if own[number][0] - own[number - 1][0] > apart]
         stretches = [own[first:stop] for first, stop in pairwise([0, *breaks, len(own)])]
-        promising = [stretch for stretch in stretches if stretch[-1][0] - stretch[0][0] >= shortest]
-        return [chain for stretch in promising for chain in _with_reach(_chain_stretch(stretch, settings), settings)]
+        return [chain for stretch in stretches for chain in _with_reach(_chain_stretch(stretch, settings), settings)]
 
     def chain_all(lists: pa.Array) -> pa.Array:
         fields = list(zip(*(field.to_numpy().tolist() for field in lists.values.flatten())))
@@ -198,31 +224,48 @@ def _with_reach(chains: list[tuple[int, list[Match]]], settings: PassageSettings
         yield source, chain, back, on
 
 
-def _align(chains: DataFrame, seeded: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The alignments along each chain. Only the words within reach of it travel, however long the documents are."""
+def _chain_bounds(side: int) -> tuple[Column, Column]:
+    """Where a chain of ``matches`` starts and ends: in the document for side 0, and in its source for side 1."""
+    first, last = F.col("matches")[0], F.element_at("matches", -1)
+    return first[side], last[side] + last[2]
+
+
+def _align(
+    chains: DataFrame, seeded: DataFrame, settings: PassageSettings, aligner: Callable = align_chain
+) -> DataFrame:
+    """The alignments along each chain. Only the words within reach of it travel, however long the documents are.
+
+    One that comes close to the limit of its reach may go on beyond it, and so is not ``complete``.
+    """
 
     def nearby(side: int) -> Column:
-        first, last = F.col("matches")[0], F.element_at("matches", -1)
-        start = F.greatest(first[side] - F.col("back"), F.lit(0))
-        count = last[side] + last[2] + F.col("on") - start
+        first, end = _chain_bounds(side)
+        start = F.greatest(first - F.col("back"), F.lit(0))
+        count = end + F.col("on") - start
         part = F.substring("words", start * WORD.itemsize + 1, count * WORD.itemsize)
         return F.struct(start.alias("start"), part.alias("words"))
 
-    def passages(matches: list[list[int]], own: dict, theirs: dict) -> list[tuple[int, ...]]:
-        shift, source_shift = own["start"], theirs["start"]
+    def passages(matches: list[list[int]], shift: int, own: bytes, source_shift: int, theirs: bytes) -> list[tuple]:
         chain = [Match(start - shift, source_start - source_shift, length) for start, source_start, length in matches]
-        sides = (np.frombuffer(side["words"], WORD).tolist() for side in (own, theirs))
+        sides = memoryview(own).cast(WORD.char), memoryview(theirs).cast(WORD.char)
         return [
             (start + shift, end + shift, source_start + source_shift, source_end + source_shift, edits)
-            for start, end, source_start, source_end, edits in align_chain(*sides, chain, settings.max_drop)
+            for start, end, source_start, source_end, edits in aligner(*sides, chain, settings.max_drop)
             if max(end - start, source_end - source_start) - edits >= settings.min_words
         ]
 
     def align_all(matches: pa.Array, own: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(list(map(passages, matches.to_pylist(), own.to_pylist(), theirs.to_pylist())), _ALIGNMENTS)
+        triples = matches.values.flatten().to_numpy().reshape(-1, 3).tolist()
+        lists = (triples[start:stop] for start, stop in pairwise(matches.offsets.to_numpy().tolist()))
+        fields = (field.to_numpy(zero_copy_only=False).tolist() for side in (own, theirs) for field in side.flatten())
+        return pa.array(list(map(passages, lists, *fields)), _ALIGNMENTS)
 
     align = F.arrow_udf(align_all, from_arrow_type(_ALIGNMENTS)).asNondeterministic()
     words = seeded.select("id", "words")
     sourced = chains.join(words.withColumnRenamed("id", "source"), "source").withColumn("theirs", nearby(1))
     both = sourced.drop("words").join(words, "id").withColumn("own", nearby(0)).drop("words")
-    return both.withColumn("found", align("matches", "own", "theirs")).select("id", "source", F.inline("found"))
+    (first, end), margin = _chain_bounds(0), settings.reach // 2
+    limits = (first - F.col("back") + margin).alias("low"), (end + F.col("on") - margin).alias("high")
+    aligned = both.withColumn("found", align("matches", "own", "theirs"))
+    found = aligned.select("id", "source", *limits, F.inline("found"))
+    return found.withColumn("complete", F.expr("low <= start and end <= high")).drop("low", "high")

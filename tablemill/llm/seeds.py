@@ -4,21 +4,42 @@ A seeded table has ``id``, ``words`` as packed hashes, and ``seeds``: each with
 place where its text has it first.
 """
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.llm.tasks import map_texts
-from tablemill.llm.texts import NOT_SPACE, TextBlock, first_of_run, lists_by_row, mix, offsets_of, ranges, shingles
+from tablemill.llm.tasks import map_texts, release_shuffles
+from tablemill.llm.texts import (
+    NOT_SPACE,
+    TextBlock,
+    distinct_pairs,
+    first_of_run,
+    lists_by_row,
+    mix,
+    offsets_of,
+    ranges,
+    shingles,
+)
 from tablemill.operators.joins import lookup
-from tablemill.sources.scratch import store
+from tablemill.session import shuffle_partitions
+from tablemill.sources.scratch import materialize, store
 
 # Words are kept as 16-bit hashes, which are a third of the text. One comparison in 65,536 errs towards a match.
 WORD = np.dtype("<u2")
 
 _SEEDS = "array<struct<seed: bigint, at: int, first_at: int>>"
 
+# With a k-mer for every word, they are shuffled as packed arrays, and only a share of the hashes at a time.
+_PACKED = {"seed": np.dtype("<i8"), "id": np.dtype("<i8"), "at": np.dtype("<i4"), "state": np.dtype("i1")}
+_PASSES, _BUCKET_KMERS = 4, 2**19
+# A k-mer lies within a known passage, or looks for a source, or is already known to repeat.
+_EXPLAINED, _OPEN, _REPEATED = range(3)
+
 
 def sparse_seeds(docs: DataFrame, size: int, window: int, min_words: int) -> DataFrame:
     """Seed each ``text`` of at least ``min_words`` with the least hash of every ``window`` of its k-mers."""
@@ -70,6 +91,27 @@ def dense_seeds(seeded: DataFrame, places: DataFrame, size: int, window: int, le
     return store(involved.select("id", "words", F.arrow_udf(seed, _SEEDS)("words", "starts").alias("seeds")))
 
 
+def short_anchors(seeded: DataFrame, known: DataFrame, size: int, min_words: int) -> DataFrame:
+    """Every run of ``size`` words outside the ``known`` ``spans`` of its ``id`` that an earlier document has too.
+
+    Each comes with the place that it is ``at``, and with its first occurrence: ``source`` and ``source_at``.
+    """
+    spark = seeded.sparkSession
+    long_enough = seeded.select("id", "words").where(F.length("words") >= min_words * WORD.itemsize)
+    texts = materialize(long_enough.join(known, "id", "left"))
+    word_count = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // WORD.itemsize
+    buckets = max(word_count // (_PASSES * _BUCKET_KMERS), 4 * shuffle_partitions(spark))
+    schema, parts = ", ".join(["bucket int", *(f"{name} binary" for name in _PACKED)]), []
+    for share in range(_PASSES):
+        release_shuffles(spark)
+        packed = texts.mapInArrow(partial(_pack_kmers, size=size, share=share, buckets=buckets), schema)
+        parts.append(store(packed.groupBy("bucket").applyInArrow(_sift_kmers, "seed bigint, id bigint, at int")))
+
+    kmers = reduce(DataFrame.union, parts)
+    owners = kmers.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first")).select("seed", "first.*")
+    return kmers.join(store(owners.toDF("seed", "source", "source_at")), "seed").where("id > source")
+
+
 def shared_seeds(seeded: DataFrame) -> DataFrame:
     """Each occurrence of a seed that several documents have, with the first of them, ``source``, and ``source_at``."""
     seeds = seeded.select("id", F.inline("seeds"))
@@ -80,6 +122,61 @@ def shared_seeds(seeded: DataFrame) -> DataFrame:
     return seeds.drop("first_at").join(store(owners.where("last > source").drop("last")), "seed")
 
 
+def _pack_kmers(batches: Iterator[pa.RecordBatch], size: int, share: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deal one share of the k-mers into buckets: the first of each kind in a batch, and all that are unexplained.
+
+    Only the first goes to the bucket of its hash. The others are spread evenly, so a common k-mer fills no bucket.
+    """
+    for batch in batches:
+        batch = batch.sort_by("id")
+        contents, spans = batch["words"].to_pylist(), batch["spans"]
+        offsets = offsets_of([len(content) // WORD.itemsize for content in contents])
+        kmers, offsets = shingles(np.frombuffer(b"".join(contents), WORD), offsets, size)
+        states = np.full(len(kmers), _OPEN, np.int8)
+        for own, bounds in zip(np.split(states, offsets[1:]), spans.to_pylist()):
+            for span in bounds or ():
+                own[span["start"] : span["end"] - size + 1] = _EXPLAINED
+
+        chosen = np.flatnonzero(kmers % _PASSES == share)
+        kmers, states = kmers[chosen], states[chosen]
+        first = _least_of_equal(kmers, np.arange(len(kmers)))
+        later = first != np.arange(len(kmers))
+        repeats = later & (states == _OPEN)
+        states[repeats] = states[first[repeats]] = _REPEATED
+        bucket = np.where(later, chosen, (kmers >> 32).view(np.int64)) % buckets
+        sent = np.flatnonzero(~later | repeats)
+        bucket, sent = distinct_pairs(bucket[sent], sent)
+
+        rows = (np.searchsorted(offsets, chosen, "right") - 1)[sent]
+        fields = kmers[sent], batch["id"].to_numpy()[rows], chosen[sent] - offsets[rows], states[sent]
+        starts = np.flatnonzero(first_of_run(bucket))
+        columns = {"bucket": pa.array(bucket[starts], pa.int32())}
+        for (name, kind), values in zip(_PACKED.items(), fields):
+            bounds = (np.append(starts, len(sent)) * kind.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.astype(kind))]
+            columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        yield pa.record_batch(columns)
+
+
+def _sift_kmers(bucket: pa.Table) -> pa.Table:
+    """Of the k-mers in a bucket, the unexplained ones that repeat, and their occurrences in the earliest document."""
+    seeds, ids, places, states = (
+        np.frombuffer(b"".join(bucket[name].to_pylist()), kind) for name, kind in _PACKED.items()
+    )
+    earliest = ids == _least_of_equal(seeds, ids)
+    kept = (states == _REPEATED) | ((states == _OPEN) & ~earliest)
+    kept |= earliest & np.asarray(pc.is_in(seeds, pa.array(seeds[kept])))
+    return pa.table({"seed": seeds[kept], "id": ids[kept], "at": places[kept]})
+
+
+def _least_of_equal(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry, the least value among those with its key."""
+    order, least = np.argsort(keys), np.empty_like(values)
+    new = first_of_run(keys[order])
+    least[order] = np.minimum.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return least
+
+
 def _seed_lists(rows: np.ndarray, seeds: np.ndarray, places: np.ndarray, window: int, row_count: int) -> pa.Array:
     order = np.lexsort([places, seeds, rows])
     rows, seeds, places = rows[order], seeds[order].view(np.int64), places[order].astype(np.int32)

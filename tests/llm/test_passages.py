@@ -2,12 +2,13 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablemill.llm import chaining
 from tablemill.llm.chaining import Match, align_chain, chain_matches
 from tablemill.llm.passages import remove_passages, repeated_passages
 from tablemill.llm.queries import chained_passages
@@ -60,6 +61,47 @@ def test_a_passage_is_found_although_earlier_documents_own_all_its_seeds(spark):
     assert repeated_passages(table(spark, rows, "doc_id int, text string")).collect() == [(8, 30, 80, 7, 30, 80, 0, 1)]
 
 
+def passages_of(spark, texts):
+    rows = [(number, " ".join(words)) for number, words in enumerate(texts)]
+    return repeated_passages(table(spark, rows, "doc_id int, text string")).drop("identity").collect()
+
+
+def test_edited_passages_are_found_whole_however_short_their_unedited_runs(spark):
+    # The words and their edits are made up for the test.
+    rng, texts, expected = random.Random(4), [], []
+    for run, least, (gone, new) in product((4, 5, 9, 12, 19), (50, 300), [(1, 1), (0, 1), (1, 0)]):
+        source = prose(rng, run)
+        copy, edits = list(source), (least - 1) // run
+        for _ in range(edits):
+            kept = prose(rng, run)
+            source, copy = source + prose(rng, gone) + kept, copy + prose(rng, new) + kept
+        expected.append((len(texts) + 1, 30, 30 + len(copy), len(texts), 30, 30 + len(source), edits))
+        texts += [prose(rng, 30) + words + prose(rng, 30) for words in (source, copy)]
+    assert_same_rows(passages_of(spark, texts), expected)
+
+
+def test_scattered_short_matches_make_no_passage_and_hide_none(spark):
+    # The words and their edits are made up for the test.
+    rng = random.Random(5)
+    one, other = prose(rng, 300), prose(rng, 400)
+    scattered = [word if at % 8 < 4 else "x" for at, word in enumerate(one)]
+    with_core = [word if (at % 8 < 7 if at < 64 else at % 8 > 3) else "y" for at, word in enumerate(other)]
+    rows = passages_of(spark, [one, other, scattered, with_core])
+    assert [(row.doc_id, row.first_word, row.source_doc_id) for row in rows] == [(3, 0, 1)]
+    assert rows[0].end_word >= 63 and rows[0].edits < rows[0].end_word / 4
+
+
+def test_the_quick_test_before_an_extension_changes_no_alignment(monkeypatch):
+    rng, cases = random.Random(6), []
+    for _ in range(3_000):
+        tail = prose(rng, 40)
+        sides = (["seed", *prose(rng, rng.randrange(7)), *edited(rng, tail, rng.randrange(8))] for _ in range(2))
+        cases.append((*sides, [Match(0, 0, 1)], rng.randrange(25)))
+    quick = [list(align_chain(*case)) for case in cases]
+    monkeypatch.setattr(chaining, "_may_gain", lambda *_: True)
+    assert quick == [list(align_chain(*case)) for case in cases]
+
+
 def test_fuzzy_moved_and_barely_long_enough_passages(spark):
     rng = random.Random(2)
     source = prose(rng, 600)
