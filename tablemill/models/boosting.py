@@ -1,32 +1,37 @@
-"""MLlib's gradient-boosted trees, stopped early on validation AUC and cut back to their best round.
+"""Gradient-boosted trees, stopped early on validation AUC and cut back to their best round.
 
-MLlib itself can only stop at the first round that fails to lower the validation loss.
+Tasks sum the residuals of all training rows by leaf and feature bin, and splits are chosen from the totals. A job for
+each level of each tree would be almost all waiting, so one pass adds a level to many trees. Each is fitted to the
+residuals of all trees before it, of which the nearest count as far as they have grown. The result is an MLlib model.
 """
 
 import math
-from collections.abc import Sequence
+import random
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.draws import DEFAULT_SEED
-from tablemill.models.rounds import BoostRound, measure_rounds
-from tablemill.operators.sampling import TRAIN
+from tablemill.models.histograms import BinnedRows
+from tablemill.models.rounds import BoostRound
+from tablemill.models.trees import Tree, to_mllib
 
-# MLlib runs a job for each level of each tree. With fewer rows than this, a task is mostly overhead.
-_TASK_ROWS = 50_000
+# Trees that start in one pass don't see each other's newest level. So that they can't overshoot together, their rates
+# add up to no more than this. Early trees change the residuals most, so there is one more for every few trees.
+_RATE_PER_PASS, _MOST_STARTS, _TREES_PER_START = 0.4, 8, 16
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown. Training ends ``patience`` rounds after the last gain, or at ``max_rounds``.
 
-    MLlib has no penalty on leaf values. A least share of the weight per leaf, and a random share of the features per
-    split, keep the trees from fitting noise instead.
+    Leaf values have no penalty. A least share of the weight per leaf, and a random share of the features for the splits
+    of each level, keep the trees from fitting noise instead.
     """
 
     max_rounds: int = 3000
@@ -43,28 +48,15 @@ def train_boosted(
 ) -> tuple[GBTClassificationModel, list[BoostRound]]:
     """Train on materialized rows with ``features``, ``weight`` and ``split``. Returns the best model and all rounds.
 
-    MLlib can't add trees to a fitted model. So a run that has not stalled is repeated with twice the rounds, which
-    at most doubles the work of the last run. The seed gives it the same first trees, so only the new ones are measured.
+    The same rows and settings give the same trees, however the rows are ordered or partitioned.
     """
-    booster = GBTClassifier(
-        labelCol=label,
-        weightCol="weight",
-        maxDepth=settings.depth,
-        stepSize=settings.rate,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed,
-    )
-    training = inputs.where(F.col("split") == TRAIN)
-    training = training.coalesce(max(1, math.ceil(training.count() / _TASK_ROWS)))
-    budget, history = settings.patience, []
-    while True:
-        budget = min(2 * budget, settings.max_rounds)
-        model = booster.setMaxIter(budget).fit(training)
-        history = until_stalled(history + measure_rounds(model, inputs, label, len(history)), settings.patience)
-        best = best_round(history).number
-        if len(history) - best == settings.patience or budget == settings.max_rounds:
-            return _first_trees(model, best), history
+    trees, history = [], []
+    with closing(BinnedRows(inputs, label)) as rows:
+        for finished, rounds in _grow(rows, settings):
+            trees, history = trees + finished, until_stalled(history + rounds, settings.patience)
+            if len(history) - best_round(history).number == settings.patience:
+                break
+    return to_mllib(inputs.sparkSession, trees[: best_round(history).number], rows.edges), history
 
 
 def best_round(history: Sequence[BoostRound]) -> BoostRound:
@@ -92,11 +84,27 @@ def predict(model: GBTClassificationModel, inputs: DataFrame) -> DataFrame:
     )
 
 
-def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model of the first trees only, through a public constructor that has no Python wrapper."""
-    if count == model.getNumTrees:
-        return model
-    gateway = SparkContext.getOrCreate()._gateway
-    ml = gateway.jvm.org.apache.spark.ml
-    trees, weights = model._java_obj.trees()[:count], model._java_obj.treeWeights()[:count]
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, trees, weights))
+def _grow(rows: BinnedRows, settings: BoostingSettings) -> Iterator[tuple[list[Tree], list[BoostRound]]]:
+    """Yield finished trees and their rounds, a few at a time, up to ``max_rounds``."""
+    dice, sizes = random.Random(settings.seed), [len(edges) + 1 for edges in rows.edges]
+    most_starts = min(max(int(_RATE_PER_PASS / settings.rate), 1), _MOST_STARTS)
+
+    def draw_features() -> dict[int, int]:
+        drawn = dice.sample(range(len(sizes)), math.ceil(settings.feature_share * len(sizes)))
+        return {feature: sizes[feature] for feature in sorted(drawn, key=sizes.__getitem__)}
+
+    growing, finished, started, measured = [], [], 0, 0
+    while measured < settings.max_rounds:
+        for _ in range(min(1 + started // _TREES_PER_START, most_starts, settings.max_rounds - started)):
+            # As in MLlib, the first tree counts in full, and the others follow a gradient of twice the residual.
+            growing.append(Tree(2 * settings.rate if started else 1))
+            started += 1
+        requests = [(tree, draw_features()) for tree in growing]
+        losses, counts, histograms = rows.add_up(finished, requests)
+        if finished:
+            yield finished, [BoostRound.of(at, *sums) for at, sums in enumerate(zip(losses, counts), measured + 1)]
+        measured += len(finished)
+        for (tree, drawn), sums in zip(requests, histograms):
+            tree.deepen(sums, drawn, settings.min_leaf_share if settings.depth else 1)
+        finished = [tree for tree in growing if tree.levels >= settings.depth]
+        growing = growing[len(finished) :]

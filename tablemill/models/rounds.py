@@ -1,25 +1,12 @@
-"""The quality of boosted trees after each of their rounds, which MLlib doesn't report."""
+"""The quality of boosted trees after each of their rounds."""
 
-import re
-from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablemill.operators.metrics import roc_auc_of_bins
-from tablemill.operators.sampling import TRAIN
-from tablemill.sources.scratch import materialize
-
-# Validation probabilities are counted in this many bins, for this many rounds in a pass: 50 MiB per task.
-_BINS, _ROUNDS_PER_PASS = 2**14, 400
-
-_TOTALS = "tree int, loss double, weight double, bins array<struct<bin: bigint, negatives: int, positives: int>>"
+# The rounds of a pass share this many bins of validation probability, so what a task reports doesn't grow with its
+# rows. The first rounds come singly and get the finest bins, which they need, as many rows share each of their scores.
+_BINS = 2**17
 
 
 class BoostRound(NamedTuple):
@@ -29,74 +16,23 @@ class BoostRound(NamedTuple):
     train_loss: float
     validation_auc: float | None
 
-
-def measure_rounds(model: GBTClassificationModel, inputs: DataFrame, label: str, known: int = 0) -> list[BoostRound]:
-    """Training loss and validation AUC of the rounds after the first ``known``.
-
-    Each task adds up one loss and one histogram per round, so what is shuffled doesn't grow with the rows.
-    """
-    described = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
-    trees = [_Tree.parse(text, weight) for text, weight in zip(described, model.treeWeights, strict=True)]
-    rows = inputs.select(vector_to_array("features"), F.col(label).cast("int"), "weight", F.col("split") == TRAIN)
-    history = []
-    for first in range(known, len(trees), _ROUNDS_PER_PASS):
-        totals = materialize(rows.mapInArrow(partial(_add_up, trees[: first + _ROUNDS_PER_PASS], first), _TOTALS))
-        losses = dict(totals.groupBy("tree").agg(F.sum("loss") / F.sum("weight")).collect())
-        sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-        bins = totals.select("tree", F.inline("bins")).groupBy("tree", "bin").agg(*sums)
-        areas = dict(roc_auc_of_bins(bins, "tree").select("tree", "auc").collect())
-        history += [BoostRound(tree + 1, losses[tree], areas.get(tree)) for tree in sorted(losses)]
-    return history
-
-
-class _Tree(NamedTuple):
-    """A tree's nodes. A leaf is its own child on both sides, and has the step that it adds to the margin."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    steps: np.ndarray
-    depth: int
-
     @classmethod
-    def parse(cls, description: str, weight: float) -> Self:
-        """Read MLlib's description of a tree over continuous features, which lists the nodes in pre-order."""
-        nodes = re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
-        features, thresholds, values = np.array([[part or 0 for part in node] for node in nodes], float).T
-        children, depths, waiting = np.repeat(np.arange(len(nodes)), 2), [0] * len(nodes), []
-        for number, (_, _, prediction) in enumerate(nodes):
-            if waiting:
-                side = waiting.pop()
-                children[side], depths[number] = number, depths[side // 2] + 1
-            if not prediction:
-                waiting += [2 * number + 1, 2 * number]
-        return cls(features.astype(np.intp), thresholds, children, weight * values, max(depths))
+    def of(cls, number: int, loss_and_weight: np.ndarray, counts: np.ndarray) -> Self:
+        """The round whose ``loss_sums`` and ``score_counts`` add up to these over all rows."""
+        negatives, positives = counts.astype(np.float64)
+        pairs, wins = negatives.sum() * positives.sum(), (positives * (negatives.cumsum() - negatives / 2)).sum()
+        return cls(number, float(np.divide(*loss_and_weight)), float(wins / pairs) if pairs else None)
+
 
-    def step(self, matrix: np.ndarray) -> np.ndarray:
-        row_starts, nodes = np.arange(0, matrix.size, matrix.shape[1]), np.zeros(len(matrix), np.intp)
-        for _ in range(self.depth):
-            values = matrix.take(row_starts + self.features[nodes])
-            nodes = self.children[2 * nodes + (values > self.thresholds[nodes])]
-        return self.steps[nodes]
+def loss_sums(margins: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted log loss and the weight of rows whose label is a sign. A margin is half the log odds."""
+    against = -2 * margins * signs
+    losses = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+    return np.array([(weights * losses).sum(), weights.sum()])
 
 
-def _add_up(trees: list[_Tree], first: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    losses, total_weight = np.zeros(len(trees)), 0.0
-    counts = np.zeros((len(trees) - first, _BINS, 2), np.int32)
-    for batch in batches:
-        matrix = batch[0].flatten().to_numpy().reshape(len(batch), -1)
-        labels, weights, training = (np.asarray(column) for column in batch.columns[1:])
-        margins, weights = np.zeros(len(batch)), weights * training
-        total_weight += weights.sum()
-        for number, tree in enumerate(trees):
-            margins += tree.step(matrix)
-            if number >= first:
-                # MLlib's margin is half the log odds.
-                losses[number] += weights @ np.logaddexp(0, 2 * margins * (1 - 2 * labels))
-                bins = ((np.tanh(margins[~training]) + 1) / 2 * (_BINS - 1)).astype(np.intp)
-                counts[number - first] += np.bincount(2 * bins + labels[~training], minlength=2 * _BINS).reshape(-1, 2)
-    for number, histogram in enumerate(counts, first):
-        filled = np.flatnonzero(histogram[:, 0] | histogram[:, 1])
-        bins = pa.StructArray.from_arrays([filled, *histogram[filled].T], ["bin", "negatives", "positives"])
-        figures = {"tree": np.int32([number]), "loss": [losses[number]], "weight": [total_weight]}
-        yield pa.record_batch({**figures, "bins": pa.ListArray.from_arrays([0, len(bins)], bins)})
+def score_counts(margins: np.ndarray, signs: np.ndarray, rounds: int) -> np.ndarray:
+    """The negative and the positive rows in each bin of probability, for one of a pass's ``rounds``."""
+    count = _BINS // rounds
+    bins = ((np.tanh(margins) + 1) / 2 * (count - 1)).astype(np.intp)
+    return np.bincount(bins + count * (signs > 0), minlength=2 * count).reshape(2, -1)

@@ -4,14 +4,14 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
 from tablemill.models.boosting import BoostingSettings, best_round, predict, train_boosted, until_stalled
 from tablemill.models.importance import permutation_importance
 from tablemill.models.rounds import BoostRound
 from tablemill.sources.scratch import materialize
-from tests.support import pairwise_auc, table
+from tests.support import jobs_run, pairwise_auc, table
 
 
 def history_of(*areas):
@@ -68,3 +68,38 @@ def test_deep_trees_are_measured_exactly_and_only_used_features_matter(spark):
     assert strong.importance > weak.importance > constant.importance == 0
     assert importance(held_out.repartition(5)) == [strong, constant, weak]
     assert importance(held_out.where("y = 0"))[0][2:] == (None, None, None)
+
+
+@pytest.fixture(scope="module")
+def noisy_inputs(spark):
+    dice = np.random.default_rng(2)
+    points = np.hstack([dice.normal(size=(6000, 3)), dice.integers(0, 4, (6000, 3))])
+    labels = (points[:, 0] * points[:, 3] + points[:, 1] ** 2 + dice.normal(size=6000) > 2).astype(int).tolist()
+    rows = zip(labels, [1 + 1.7 * label for label in labels], ["train", "validation"] * 3000, points.tolist())
+    inputs = table(spark, rows, "y int, weight double, split string, features array<double>")
+    return materialize(inputs.withColumn("features", array_to_vector("features")))
+
+
+def test_long_training_takes_fewer_jobs_than_rounds_and_frees_its_cache(spark, noisy_inputs):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with jobs_run(spark) as jobs:
+        model, history = train_boosted(noisy_inputs, "y", BoostingSettings(max_rounds=160))
+    assert len(jobs) < len(history) == 160
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    train = predict(model, noisy_inputs.where("split = 'train'")).collect()
+    losses = [-math.log(row.probability if row.y else 1 - row.probability) for row in train]
+    assert np.average(losses, weights=[row.weight for row in train]) == pytest.approx(best_round(history).train_loss)
+
+
+def test_trees_learn_as_fast_as_mllibs_whatever_the_row_order(noisy_inputs):
+    model, history = train_boosted(noisy_inputs, "y", BoostingSettings(max_rounds=10, feature_share=1))
+    reordered = materialize(noisy_inputs.repartition(5).sortWithinPartitions("y"))
+    again, _ = train_boosted(reordered, "y", BoostingSettings(max_rounds=10, feature_share=1))
+    assert model.toDebugString.splitlines()[1:] == again.toDebugString.splitlines()[1:]
+    assert {tree.depth for tree in model.trees} == {6}
+
+    training = noisy_inputs.where("split = 'train'").coalesce(1)
+    booster = GBTClassifier(labelCol="y", weightCol="weight", maxDepth=6, stepSize=0.05, minWeightFractionPerNode=0.01)
+    rows = predict(booster.setMaxIter(10).fit(training), training).collect()
+    losses = [-math.log(row.probability if row.y else 1 - row.probability) for row in rows]
+    assert history[-1].train_loss < 1.02 * np.average(losses, weights=[row.weight for row in rows])

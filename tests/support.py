@@ -5,6 +5,7 @@ import csv
 import io
 import json
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -102,3 +103,15 @@ def _same(left, right):
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+
+
+@contextlib.contextmanager
+def jobs_run(spark):
+    """A list that, after the block, holds the ids of the Spark jobs that this thread ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
