@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.merge_trees import MergeRanks
-from tablemill.llm.tasks import limit_batches, map_texts, per_worker
+from tablemill.llm.tasks import map_texts, per_worker
 from tablemill.llm.texts import TextBlock, Words, offsets_of
 from tablemill.llm.word_cache import WordCache
+from tablemill.session import limit_batches
 
 # The usual way to cut a text into pieces: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

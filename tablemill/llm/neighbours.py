@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tablemill.functions.columns import as_column
 from tablemill.functions.draws import DEFAULT_SEED, random_long
 from tablemill.llm.dimension_scan import DimensionScan, Nearest, directions, exact_scores
-from tablemill.llm.tasks import limit_batches, per_worker
+from tablemill.llm.tasks import per_worker
 from tablemill.llm.texts import first_of_run, lists_by_row, offsets_of, ranges
 from tablemill.operators.joins import MeasuredTable, lookup
+from tablemill.session import limit_batches
 from tablemill.sources.scratch import store
 
 logger = logging.getLogger(__name__)

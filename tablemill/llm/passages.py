@@ -27,9 +27,10 @@ from tablemill.functions.columns import as_column
 from tablemill.llm.chaining import GAINING_RUN, Alignment, Match, align_chain, align_short_matches, chain_matches
 from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, short_anchors, sparse_seeds
 from tablemill.llm.spans import replace_spans
-from tablemill.llm.tasks import limit_batches, release_shuffles, unused_name, valid_text
+from tablemill.llm.tasks import release_shuffles, unused_name, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock
 from tablemill.operators.joins import lookup
+from tablemill.session import limit_batches
 from tablemill.sources.scratch import store
 
 _SHORT_LEADERS = 4

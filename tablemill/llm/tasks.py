@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.texts import slices
-
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Hand rows to Python a few megabytes at a time, unless the session sets a size of its own."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+from tablemill.session import limit_batches
 
 
 def valid_text(text: str) -> Column:

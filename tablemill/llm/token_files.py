@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 
 from tablemill.functions.columns import as_column
 from tablemill.llm.grammar import Grammar
-from tablemill.llm.tasks import limit_batches, per_worker, valid_text
+from tablemill.llm.tasks import per_worker, valid_text
 from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of, packed_ids, slices
 from tablemill.llm.word_cache import WordCache
-from tablemill.session import local_table
+from tablemill.session import limit_batches, local_table
 from tablemill.sources import files
 from tablemill.sources.versions import current_version, new_version
 

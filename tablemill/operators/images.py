@@ -10,6 +10,7 @@ from tablemill.functions import pixels
 from tablemill.functions.columns import quoted
 from tablemill.functions.draws import DEFAULT_SEED, random_between, random_long
 from tablemill.functions.pixels import CHANNEL_DEVIATIONS, CHANNEL_MEANS, Shape, map_pictures
+from tablemill.session import limit_batches
 
 # The strength of augmentation: degrees of rotation, share of brightness and share of the hue circle, each way.
 MAX_DEGREES, MAX_BRIGHTNESS, MAX_HUE = 30, 0.5, 0.3
@@ -36,6 +37,7 @@ def normalize_images(
     deviations: Sequence[float] = CHANNEL_DEVIATIONS,
 ) -> DataFrame:
     """Replace ``pixels`` by a channel-first ``tensor``, scaled to 0 to 1 and standardised per channel."""
+    limit_batches(images.sparkSession)
     standardise = partial(pixels.normalize, means=means, deviations=deviations)
     return images.withColumn("tensor", map_pictures(standardise, "array<float>", shape, "pixels")).drop("pixels")
 
@@ -66,6 +68,7 @@ def rotate_images(
     epoch: int = 1,
 ) -> DataFrame:
     """Turn the pictures that satisfy ``only`` through a repeatable random ``angle``; the others get 0."""
+    limit_batches(images.sparkSession)
     drawn = _with_draws(images, rotation_draws(key, seed, epoch, degrees), only, otherwise=[0.0])
     return drawn.withColumn("pixels", map_pictures(pixels.rotate, _pixel_type(images), shape, "pixels", "angle"))
 
@@ -81,6 +84,7 @@ def jitter_images(
     epoch: int = 1,
 ) -> DataFrame:
     """Change brightness and hue of the RGB pictures that satisfy ``only`` by repeatable draws, added as columns."""
+    limit_batches(images.sparkSession)
     draws = jitter_draws(key, seed, epoch, brightness, hue)
     drawn = _with_draws(images, draws, only, otherwise=[1.0, 0.0, False])
     return drawn.withColumn("pixels", map_pictures(pixels.jitter, _pixel_type(images), shape, "pixels", *draws))
