@@ -125,13 +125,15 @@ def _train_shards(
             stack = jitter(rotate(stack, angle), brightness, hue_shift, hue_first)
         return network.features(stack)
 
+    def examples_of(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        draws = [np.asarray(run[name]) for name in _DRAWS] if settings.augment else []
+        return in_low_stacks(features_of, to_stack(run["pixels"], shape), *draws), np.array(run["label"])
+
     runs = (batch.filter(pc.equal(batch["shard"], number)) for batch in batches for number in batch["shard"].unique())
     for number, parts in groupby(runs, key=lambda run: run["shard"][0].as_py()):
-        shard = pa.concat_batches(list(parts))
-        draws = [np.asarray(shard[name]) for name in _DRAWS] if settings.augment else []
-        features = in_low_stacks(features_of, to_stack(shard["pixels"], shape), *draws)
-        trained, loss = network.trained(features, np.asarray(shard["label"]), settings.batch_size, settings.rate)
-        yield from _copy(number, len(shard), loss, trained.weights).to_batches()
+        features, labels = map(np.concatenate, zip(*map(examples_of, parts)))
+        trained, loss = network.trained(features, labels, settings.batch_size, settings.rate)
+        yield from _copy(number, len(labels), loss, trained.weights).to_batches()
 
 
 def _average(copies: pa.Table) -> pa.Table:

@@ -1,9 +1,11 @@
 """Pictures reach Python a few megabytes at a time, however many of them a task has."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablemill.functions import pixels
+from tablemill.models.inference import batch_inference
 from tablemill.operators.images import jitter_images
 from tablemill.plans.images.classification import COLOUR
 
@@ -32,3 +34,8 @@ def large_stacks_fail(monkeypatch):
 def test_pictures_are_recoloured_a_few_at_a_time(one_task_of_pictures, large_stacks_fail):
     changed = jitter_images(one_task_of_pictures, COLOUR.shape, "id", F.lit(True))
     assert changed.agg(F.sum(F.size("pixels"))).first()[0] == 2000 * COLOUR.shape.size
+
+
+def test_pictures_are_scored_a_few_at_a_time(one_task_of_pictures, large_stacks_fail):
+    scored = batch_inference(one_task_of_pictures, lambda stack: np.eye(2)[stack[:, 0, 0, 0] % 2], COLOUR.shape)
+    assert scored.select("id", "prediction").collect() == [(number, number % 2) for number in range(2000)]
