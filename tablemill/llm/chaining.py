@@ -5,6 +5,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 # In an alignment a matching word scores 1 and an edit costs so much, so a passage grows while over 3 in 4 words match.
 EDIT_COST = 3
 # It takes so many matching words in a row to outweigh an edit, so every alignment that grows has such a run.
@@ -135,13 +137,29 @@ def align_short_matches(
             yield from latest
 
 
+def deciding_words(max_drop: int) -> int:
+    """Within so many words an extension has ``GAINING_RUN`` matches, or has fallen by more than ``max_drop``."""
+    return math.ceil((GAINING_RUN * (GAINING_RUN + 1) + max_drop) / EDIT_COST)
+
+
+def which_may_gain(words: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """For many extensions at once, each a column of its ``deciding_words``: false only for those that can't score.
+
+    Unless the first words match, that takes a common subsequence of ``GAINING_RUN`` words.
+    """
+    common = np.zeros((len(source) + 1, source.shape[1]), np.int32)
+    for word in words:
+        common[1:] = np.maximum.accumulate(np.maximum(common[1:], common[:-1] + (source == word)))
+    return (words[0] == source[0]) | (common[-1] >= GAINING_RUN)
+
+
 def _may_gain(words: Sequence[int], source: Sequence[int], max_drop: int) -> bool:
     """A quick test that fails only where no alignment from the start of both lists can score.
 
     With fewer than ``GAINING_RUN`` matches among the ``near`` words, it neither makes up for an edit within them nor
     gets past them without falling by more than ``max_drop``.
     """
-    near = math.ceil((GAINING_RUN * (GAINING_RUN + 1) + max_drop) / EDIT_COST)
+    near = deciding_words(max_drop)
     return words[:1] == source[:1] or sum(map(set(source[:near]).__contains__, words[:near])) >= GAINING_RUN
 
 
@@ -156,20 +174,21 @@ def _extend(
     if not (to_the_end or _may_gain(words, source, max_drop)):
         return 0, 0, 0
     best, best_score, edits, entries = (0, 0, 0), 0, 0, {0: 0}
+    size, source_size = len(words), len(source)
     while entries:
-        reached = {}
+        reached, cost = {}, (EDIT_COST + 1) * edits
         for diagonal, at in entries.items():
-            limit = min(len(words), len(source) - diagonal)
+            limit = size if size + diagonal < source_size else source_size - diagonal
             while at < limit and words[at] == source[at + diagonal]:
                 at += 1
-            score = at + max(diagonal, 0) - (EDIT_COST + 1) * edits
+            score = (at + diagonal if diagonal > 0 else at) - cost
             if at <= limit and score >= best_score - max_drop:
-                if to_the_end and (at, at + diagonal) == (len(words), len(source)):
+                if to_the_end and (at, at + diagonal) == (size, source_size):
                     return at, at + diagonal, edits
                 if score > best_score:
                     best, best_score = (at, at + diagonal, edits), score
                 for turned, ahead in ((diagonal - 1, at + 1), (diagonal, min(at + 1, limit)), (diagonal + 1, at)):
-                    if reached.get(turned, -1) < ahead <= len(words) and ahead + turned <= len(source):
+                    if reached.get(turned, -1) < ahead <= size and ahead + turned <= source_size:
                         reached[turned] = ahead
         entries, edits = reached, edits + 1
     return best

@@ -24,11 +24,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tablemill.functions.columns import as_column
-from tablemill.llm.chaining import GAINING_RUN, Alignment, Match, align_chain, align_short_matches, chain_matches
+from tablemill.llm.chaining import (
+    GAINING_RUN,
+    Alignment,
+    Match,
+    align_chain,
+    align_short_matches,
+    chain_matches,
+    deciding_words,
+    which_may_gain,
+)
 from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, short_anchors, sparse_seeds
 from tablemill.llm.spans import replace_spans
 from tablemill.llm.tasks import release_shuffles, unused_name, valid_text
-from tablemill.llm.texts import NOT_SPACE, TextBlock
+from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of
 from tablemill.operators.joins import lookup
 from tablemill.session import limit_batches
 from tablemill.sources.scratch import store
@@ -91,7 +100,9 @@ def repeated_passages(
     release_shuffles(docs.sparkSession)
     # Each of these seeds is a passage in itself, so no gap is worth bridging.
     dense = replace(settings, seed_words=settings.min_words, window=1, gap_cost=2**31)
-    found = found.union(store(_align(_chains(shared_seeds(reseeded), dense), reseeded, dense)))
+    chains = _chains(shared_seeds(reseeded), dense)
+    release_shuffles(docs.sparkSession)
+    found = found.union(store(_align(chains, reseeded, dense)))
     release_shuffles(docs.sparkSession)
     found = found.union(_edited_passages(seeded, found, settings))
 
@@ -231,6 +242,26 @@ def _chain_bounds(side: int) -> tuple[Column, Column]:
     return first[side], last[side] + last[2]
 
 
+def _may_be_passages(matches: pa.Array, own: pa.Array, theirs: pa.Array, settings: PassageSettings) -> np.ndarray:
+    """False for each chain that is one match, too short for a passage, which no alignment extends at either end."""
+    near = deciding_words(settings.max_drop)
+    if near > settings.reach:
+        return np.ones(len(matches), bool)
+    bounds, steps = matches.offsets.to_numpy(), np.arange(near).reshape(-1, 1)
+    *starts, lengths = matches.values.flatten().to_numpy().reshape(-1, 3)[bounds[:-1]].T
+    hopeful, neighbours = (np.diff(bounds) > 1) | (lengths >= settings.min_words), []
+    for side, start, no_word in zip((own, theirs), starts, np.int32([-1, -2])):
+        shifts, contents = (field.to_numpy(zero_copy_only=False) for field in side.flatten())
+        words = np.frombuffer(b"".join([*contents, bytes(WORD.itemsize)]), WORD)
+        sizes, first = np.fromiter(map(len, contents), int) // WORD.itemsize, start - shifts
+        places = np.stack([first - 1 - steps, first + lengths + steps])
+        found = words.take(offsets_of(sizes)[:-1] + places, mode="clip")
+        neighbours.append(np.where((places >= 0) & (places < sizes), found, no_word))
+        hopeful |= first + lengths > sizes
+    before, after = map(which_may_gain, *neighbours)
+    return hopeful | before | after
+
+
 def _align(
     chains: DataFrame, seeded: DataFrame, settings: PassageSettings, aligner: Callable = align_chain
 ) -> DataFrame:
@@ -256,10 +287,15 @@ def _align(
         ]
 
     def align_all(matches: pa.Array, own: pa.Array, theirs: pa.Array) -> pa.Array:
+        hopeful = _may_be_passages(matches, own, theirs, settings)
+        if not hopeful.any():
+            return pa.nulls(len(matches), _ALIGNMENTS)
+        matches, own, theirs = (column.filter(hopeful) for column in (matches, own, theirs))
         triples = matches.values.flatten().to_numpy().reshape(-1, 3).tolist()
         lists = (triples[start:stop] for start, stop in pairwise(matches.offsets.to_numpy().tolist()))
         fields = (field.to_numpy(zero_copy_only=False).tolist() for side in (own, theirs) for field in side.flatten())
-        return pa.array(list(map(passages, lists, *fields)), _ALIGNMENTS)
+        results = pa.array(list(map(passages, lists, *fields)), _ALIGNMENTS)
+        return results.take(pa.array(np.cumsum(hopeful) - 1, mask=~hopeful))
 
     align = F.arrow_udf(align_all, from_arrow_type(_ALIGNMENTS)).asNondeterministic()
     words = seeded.select("id", "words")

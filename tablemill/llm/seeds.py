@@ -36,7 +36,7 @@ _SEEDS = "array<struct<seed: bigint, at: int, first_at: int>>"
 
 # With a k-mer for every word, they are shuffled as packed arrays, and only a share of the hashes at a time.
 _PACKED = {"seed": np.dtype("<i8"), "id": np.dtype("<i8"), "at": np.dtype("<i4"), "state": np.dtype("i1")}
-_PASSES, _BUCKET_KMERS = 4, 2**19
+_PASSES, _LEAST_BUCKET_KMERS, _BUCKET_KMERS = 4, 2**15, 2**19
 # A k-mer lies within a known passage, or looks for a source, or is already known to repeat.
 _EXPLAINED, _OPEN, _REPEATED = range(3)
 
@@ -96,20 +96,12 @@ def short_anchors(seeded: DataFrame, known: DataFrame, size: int, min_words: int
 
     Each comes with the place that it is ``at``, and with its first occurrence: ``source`` and ``source_at``.
     """
-    spark = seeded.sparkSession
-    long_enough = seeded.select("id", "words").where(F.length("words") >= min_words * WORD.itemsize)
-    texts = materialize(long_enough.join(known, "id", "left"))
-    word_count = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // WORD.itemsize
-    buckets = max(word_count // (_PASSES * _BUCKET_KMERS), 4 * shuffle_partitions(spark))
-    schema, parts = ", ".join(["bucket int", *(f"{name} binary" for name in _PACKED)]), []
-    for share in range(_PASSES):
-        release_shuffles(spark)
-        packed = texts.mapInArrow(partial(_pack_kmers, size=size, share=share, buckets=buckets), schema)
-        parts.append(store(packed.groupBy("bucket").applyInArrow(_sift_kmers, "seed bigint, id bigint, at int")))
-
-    kmers = reduce(DataFrame.union, parts)
-    owners = kmers.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first")).select("seed", "first.*")
-    return kmers.join(store(owners.toDF("seed", "source", "source_at")), "seed").where("id > source")
+    kmers = _repeated_kmers(seeded, known, size, min_words)
+    release_shuffles(seeded.sparkSession)
+    firsts = kmers.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first")).select("seed", "first.*")
+    owners = store(firsts.toDF("seed", "source", "source_at"))
+    release_shuffles(seeded.sparkSession)
+    return kmers.join(owners, "seed").where("id > source")
 
 
 def shared_seeds(seeded: DataFrame) -> DataFrame:
@@ -119,7 +111,26 @@ def shared_seeds(seeded: DataFrame) -> DataFrame:
         F.min("id").alias("source"), F.min_by("first_at", "id").alias("source_at"), F.max("id").alias("last")
     )
     # Both sides of the join are stored, so that Spark can split a seed that very many documents share.
-    return seeds.drop("first_at").join(store(owners.where("last > source").drop("last")), "seed")
+    shared = store(owners.where("last > source").drop("last"))
+    release_shuffles(seeded.sparkSession)
+    return seeds.drop("first_at").join(shared, "seed")
+
+
+def _repeated_kmers(seeded: DataFrame, known: DataFrame, size: int, min_words: int) -> DataFrame:
+    """The stored results of ``_sift_kmers`` over all k-mers."""
+    spark = seeded.sparkSession
+    long_enough = seeded.select("id", "words").where(F.length("words") >= min_words * WORD.itemsize)
+    texts = materialize(long_enough.join(known, "id", "left"))
+    per_pass = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // (WORD.itemsize * _PASSES)
+    # Every batch sends a row to every bucket, so there are no more buckets than the k-mers can fill.
+    spread = min(4 * shuffle_partitions(spark), per_pass // _LEAST_BUCKET_KMERS)
+    buckets = max(per_pass // _BUCKET_KMERS, spread, 1)
+    schema, parts = ", ".join(["bucket int", *(f"{name} binary" for name in _PACKED)]), []
+    for share in range(_PASSES):
+        release_shuffles(spark)
+        packed = texts.mapInArrow(partial(_pack_kmers, size=size, share=share, buckets=buckets), schema)
+        parts.append(store(packed.groupBy("bucket").applyInArrow(_sift_kmers, "seed bigint, id bigint, at int")))
+    return reduce(DataFrame.union, parts)
 
 
 def _pack_kmers(batches: Iterator[pa.RecordBatch], size: int, share: int, buckets: int) -> Iterator[pa.RecordBatch]:

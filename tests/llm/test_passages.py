@@ -4,13 +4,15 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablemill.llm import chaining
+from tablemill.llm import chaining, seeds
 from tablemill.llm.chaining import Match, align_chain, chain_matches
-from tablemill.llm.passages import remove_passages, repeated_passages
+from tablemill.llm.passages import PassageSettings, _may_be_passages, remove_passages, repeated_passages
 from tablemill.llm.queries import chained_passages
 from tests.llm import brute_force
 from tests.llm.corpus import edited, prose, texts_by_id
@@ -126,3 +128,36 @@ def test_fuzzy_moved_and_barely_long_enough_passages(spark):
     left = dict(remove_passages(docs, passages).collect())
     assert left[3].split() == lists[3][100:130] and left[2].split() == lists[2][:40] + lists[2][-40:]
     assert [left[doc_id] for doc_id in (1, 5, 7)] == [rows[0][1], rows[4][1], None]
+
+
+def test_lone_matches_are_set_aside_only_if_they_cannot_grow():
+    rng, cases = random.Random(7), []
+    for _ in range(6_000):
+        kinds, tails = rng.choice((3, 8, 30, 1000)), [rng.randrange(30) for _ in range(4)]
+        parts = [rng.choices(range(kinds), k=length) for length in tails]
+        cases.append((parts[0] + [0] * 4 + parts[1], parts[2] + [0] * 4 + parts[3], Match(tails[0], tails[2], 4)))
+    matches = pa.array([[[match.start + 5, match.source_start + 9, 4]] for _, _, match in cases])
+    own, theirs = (
+        pa.array([{"start": shift, "words": np.array(case[side], seeds.WORD).tobytes()} for case in cases])
+        for side, shift in enumerate((5, 9))
+    )
+    for max_drop in (0, 7, 16):
+        hopeful = _may_be_passages(matches, own, theirs, PassageSettings(max_drop=max_drop))
+        grown = np.array([next(align_chain(*case[:2], case[2:], max_drop)).matching > 4 for case in cases])
+        assert hopeful[grown].all() and 0.1 < grown.mean() < hopeful.mean() < 0.7
+
+
+def test_packed_rows_do_not_multiply_with_the_shuffle_partitions(spark, monkeypatch):
+    rng, sent, pack = random.Random(8), spark.sparkContext.accumulator(0), seeds._pack_kmers
+    docs = table(spark, [(number, " ".join(prose(rng, 400))) for number in range(20)], "id bigint, text string")
+    known = table(spark, [(0, [{"start": 0, "end": 9}])], "id bigint, spans array<struct<start: int, end: int>>")
+
+    def counted(batches, **options):
+        for batch in pack(batches, **options):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(seeds, "_pack_kmers", counted)
+    monkeypatch.setattr(seeds, "shuffle_partitions", lambda _: 500)
+    seeds.short_anchors(seeds.sparse_seeds(docs, 10, 16, 50), known, 4, 50)
+    assert 0 < sent.value <= 4 * 20
