@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.draws import DEFAULT_SEED
 from tablemill.models.histograms import BinnedRows
+from tablemill.models.mllib_trees import to_mllib
 from tablemill.models.rounds import BoostRound
-from tablemill.models.trees import Tree, to_mllib
+from tablemill.models.trees import Tree
 
 # Trees that start in one pass don't see each other's newest level. So that they can't overshoot together, their rates
 # add up to no more than this. Early trees change the residuals most, so there is one more for every few trees.
@@ -51,7 +52,7 @@ def train_boosted(
     The same rows and settings give the same trees, however the rows are ordered or partitioned.
     """
     trees, history = [], []
-    with closing(BinnedRows(inputs, label)) as rows:
+    with closing(BinnedRows(inputs.withColumn("features", vector_to_array("features")), label)) as rows:
         for finished, rounds in _grow(rows, settings):
             trees, history = trees + finished, until_stalled(history + rounds, settings.patience)
             if len(history) - best_round(history).number == settings.patience:

@@ -12,12 +12,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.models.rounds import loss_sums, score_counts
-from tablemill.models.trees import Tree
+from tablemill.models.trees import LeafFinder, Tree, to_bins
 from tablemill.operators.ranking import Ranking
 from tablemill.operators.sampling import TRAIN
 
@@ -39,7 +38,7 @@ _MAX_COLLECTED = 32
 
 
 class BinnedRows:
-    """Materialized rows with ``features``, ``weight`` and ``split``. A feature's bins end at its ``edges``."""
+    """Materialized rows with a ``features`` array, ``weight`` and ``split``. A feature's bins end at its ``edges``."""
 
     def __init__(self, inputs: DataFrame, label: str):
         training = F.col("split") == TRAIN
@@ -47,7 +46,7 @@ class BinnedRows:
         if not heaviest:
             raise ValueError("Boosting needs training rows with a weight")
         rows = inputs.select(
-            vector_to_array("features").alias("features"),
+            "features",
             (2 * F.col(label) - 1).cast("tinyint").alias("sign"),
             (F.col("weight") / heaviest * _WEIGHT_UNITS).alias("weight"),
             training.alias("training"),
@@ -88,10 +87,10 @@ def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
     cells = rows.select(F.posexplode("features").alias("feature", "value"), F.ceil("weight").alias("weight"))
     counts = cells.groupBy("feature", "value").agg(F.sum("weight").alias("weight"), F.lit(1).alias("kinds"))
     ranked = Ranking.sorted(counts, ["value"], ["feature"], weights=["weight", "kinds"]).running_totals()
-    width = rows.agg(F.sum(F.ceil("weight"))).first()[0] / _FEATURE_BINS
+    width = F.col("weight_total") / _FEATURE_BINS
     quantiles = F.floor((F.col("weight_before") + F.col("weight")) / width) - F.floor(F.col("weight_before") / width)
-    marked = ranked.withColumn("quantiles", quantiles)
-    found = marked.where((quantiles > 0) | (F.col("kinds_before") <= _FEATURE_BINS)).collect()
+    marked = ranked.where((quantiles > 0) | (F.col("kinds_before") <= _FEATURE_BINS))
+    found = marked.select("feature", "value", quantiles.alias("quantiles")).collect()
 
     def edges(feature: int) -> np.ndarray:
         own = [row for row in found if row.feature == feature]
@@ -108,8 +107,7 @@ def _bin_edges(rows: DataFrame) -> list[np.ndarray]:
 def _pack_blocks(edges: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pack(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(parts).sort_by([("training", "descending")])
-        columns = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T
-        bins = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
+        bins = to_bins(edges, rows["features"].flatten().to_numpy().reshape(len(rows), -1))
         weights = rows["weight"].filter(rows["training"]).to_numpy()
         return pa.record_batch({"block": [pickle.dumps((bins, rows["sign"].to_numpy(), weights, np.zeros(len(rows))))]})
 
@@ -125,25 +123,24 @@ def _pack_blocks(edges: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch])
 
 def _advance(trees: Sequence[Tree], block: tuple) -> tuple:
     bins, signs, weights, margins = block
-    for tree in trees:
-        margins = margins + tree.steps.take(tree.leaves(bins))
-    return bins, signs, weights, margins
+    return bins, signs, weights, LeafFinder(bins).advance(margins, trees)
 
 
 def _sum_blocks(
     pending: Sequence[Tree], finished: Sequence[Tree], requests: Sequence[Request], blocks: Iterator[tuple]
 ) -> Iterator[Sums]:
-    each = (_sum_block(_advance(pending, block), finished, requests) for block in blocks)
+    each = (_sum_block(block, pending, finished, requests) for block in blocks)
     if first := next(each, None):
         losses, counts, histograms = reduce(_add, each, first)
         yield [losses, [count.astype(np.min_scalar_type(count.max())) for count in counts], histograms]
 
 
-def _sum_block(block: tuple, finished: Sequence[Tree], requests: Sequence[Request]) -> Sums:
+def _sum_block(block: tuple, pending: Sequence[Tree], finished: Sequence[Tree], requests: Sequence[Request]) -> Sums:
     bins, signs, weights, margins = block
-    training, losses, counts, histograms = len(weights), [], [], []
+    finder, training, losses, counts = LeafFinder(bins), len(weights), [], []
+    margins = finder.advance(margins, pending)
     for tree in finished:
-        margins = margins + tree.steps.take(tree.leaves(bins))
+        margins = finder.advance(margins, [tree])
         losses.append(loss_sums(margins[:training], signs[:training], weights))
         counts.append(score_counts(margins[training:], signs[training:], len(finished)))
 
@@ -151,17 +148,26 @@ def _sum_block(block: tuple, finished: Sequence[Tree], requests: Sequence[Reques
     signs, weights, margins = (values[:training].astype(np.float32) for values in (signs, np.rint(weights), margins))
     # As the two parts of a complex number, residual and weight are added to a cell in one go.
     amounts = 1j * weights.astype(np.float64)
-    for tree, sizes in requests:
-        leaves = tree.leaves(bins)
+
+    def by_feature(tree: Tree, sizes: dict[int, int]) -> dict[int, np.ndarray]:
+        leaves = finder.leaves(tree)[:training]
         amounts.real = np.rint(weights * (signs - np.tanh(margins)))
-        histograms.append(_histogram(leaves, len(tree.steps), bins, sizes, amounts))
-        margins += tree.steps.astype(np.float32).take(leaves)
+        np.add(margins, tree.steps.astype(np.float32).take(leaves, mode="wrap"), out=margins)
+        return dict(zip(sizes, _histograms(leaves, len(tree.steps), bins, sizes, amounts)))
+
+    # Trees that only start come last and change no margin, so they all share the sums of the same residuals.
+    started = sum(tree.levels > 0 for tree, _ in requests)
+    sums = [by_feature(*request) for request in requests[:started]]
+    if starting := requests[started:]:
+        wanted = {entry for _, sizes in starting for entry in sizes.items()}
+        sums += [by_feature(starting[0][0], dict(sorted(wanted, key=lambda entry: entry[1])))] * len(starting)
+    histograms = [np.hstack([own[feature] for feature in sizes]) for own, (_, sizes) in zip(sums, requests)]
     return [losses, counts, histograms]
 
 
-def _histogram(
+def _histograms(
     leaves: np.ndarray, leaf_count: int, bins: np.ndarray, sizes: dict[int, int], amounts: np.ndarray
-) -> np.ndarray:
+) -> list[np.ndarray]:
     """Per leaf, the ``amounts`` in the bins of each feature. Features with few bins share one walk over the rows."""
     parts, waiting = [], list(sizes)
     while waiting:
@@ -173,11 +179,12 @@ def _histogram(
             cells += bins[waiting.pop(0)]
         joint = np.zeros(math.prod(shape), np.complex128)
         np.add.at(joint, cells.astype(np.intp), amounts)
-        for size in shape[1:]:
+        for size in shape[1:-1]:
             joint = joint.reshape(leaf_count, size, -1)
             parts.append(joint.sum(axis=2))
             joint = joint.sum(axis=1)
-    return np.hstack(parts)
+        parts.append(joint.reshape(leaf_count, -1))
+    return parts
 
 
 def _add(one: Sums, other: Sums) -> Sums:

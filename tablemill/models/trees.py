@@ -1,21 +1,9 @@
-"""Regression trees over binned features that grow a level at a time, and their form as an MLlib model."""
+"""Regression trees over binned features that grow a level at a time."""
 
-import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import SparkSession
-
-from tablemill.session import local_table
-from tablemill.sources.scratch import scratch_path
-
-_NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
-    leftChild: int, rightChild: int,
-    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
 @dataclass
@@ -32,13 +20,6 @@ class Tree:
     merits: list[tuple[float, float]] = field(default_factory=list)
     steps: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row. ``bins`` is shaped ``(features, rows)``."""
-        leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(self.splits)))
-        for new, (leaf, feature, cut) in enumerate(self.splits, 1):
-            leaves += ((leaves == leaf) & (bins[feature] > cut)).view(np.uint8) * leaves.dtype.type(new - leaf)
-        return leaves
-
     def deepen(self, sums: np.ndarray, sizes: dict[int, int], min_leaf_share: float) -> None:
         """Split each leaf where that gains most, and set all steps to ``scale`` times their leaf's mean residual.
 
@@ -62,37 +43,43 @@ class Tree:
         self.steps, self.levels = self.scale * _mean(np.array(totals)), self.levels + 1
 
 
-def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> GBTClassificationModel:
-    """The trees as a model of the raw features. MLlib takes ready-made trees only in the layout that it saves."""
-    folder, uid = scratch_path(spark, "trees"), f"boosted_{uuid.uuid4().hex[:12]}"
+class LeafFinder:
+    """Leads the same rows through many trees. ``bins`` is shaped ``(features, rows)``.
 
-    def described(kind: str, **figures: int) -> str:
-        origin = {"class": f"org.apache.spark.ml.{kind}", "timestamp": 0, "sparkVersion": spark.version, "uid": uid}
-        return json.dumps({**origin, "paramMap": {"impurity": "variance"}, "defaultParamMap": {}, **figures})
+    The rows of a leaf and those above a cut are bitmaps, and each cut is compared only once for all trees.
+    """
 
-    whole = described("classification.GBTClassificationModel", numFeatures=len(edges), numTrees=len(trees))
-    each = [(number, described("regression.DecisionTreeRegressionModel"), 1.0) for number in range(len(trees))]
-    nodes = [(number, node) for number, tree in enumerate(trees) for node in _nodes(tree, edges)]
-    local_table(spark, [(whole,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
-    local_table(spark, each, "treeID int, metadata string, weights double").write.parquet(f"{folder}/treesMetadata")
-    local_table(spark, nodes, _NODES).write.parquet(f"{folder}/data")
-    return GBTClassificationModel.load(folder)
+    def __init__(self, bins: np.ndarray):
+        self.bins, self.above = bins, {}
+
+    def leaves(self, tree: Tree) -> np.ndarray:
+        """The leaf of each row."""
+        count, last = self.bins.shape[1], len(tree.splits)
+        members = np.empty((last + 1, (count + 7) // 8), np.uint8)
+        members[0] = 0xFF
+        rows = list(members)
+        for moved, (leaf, feature, cut) in zip(rows[1:], tree.splits):
+            if (above := self.above.get((feature, cut))) is None:
+                above = self.above[feature, cut] = np.packbits(self.bins[feature] > cut)
+            rows[leaf] ^= np.bitwise_and(rows[leaf], above, moved)
+        leaves, numbers = np.zeros(count, np.min_scalar_type(last)), np.arange(last + 1)
+        for bit in reversed(range(last.bit_length())):
+            leaves += leaves
+            leaves += np.unpackbits(np.bitwise_or.reduce(members[numbers & 2**bit > 0]), count=count)
+        return leaves
 
+    def advance(self, margins: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
+        """The rows' margins after the steps of further trees."""
+        margins = margins.copy()
+        for tree in trees:
+            margins += tree.steps.take(self.leaves(tree), mode="wrap")
+        return margins
 
-def _mean(sums: np.ndarray) -> np.ndarray:
-    return sums.real / np.maximum(sums.imag, 1)
 
+def to_bins(edges: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
+    """For ``values`` shaped ``(rows, features)``, how many edges lie below each, shaped ``(features, rows)``."""
+    return np.array(list(map(np.searchsorted, edges, values.T)), np.min_scalar_type(max(map(len, edges))))
 
-def _nodes(tree: Tree, edges: Sequence[np.ndarray]) -> list[dict]:
-    def node(number: int, step=0.0, weight=0.0, gain=-1.0, children=(-1, -1), feature=-1, threshold=()) -> dict:
-        split = {"featureIndex": feature, "leftCategoriesOrThreshold": list(threshold), "numCategories": -1}
-        figures = {"prediction": step, "impurity": 0.0, "impurityStats": [weight, 0.0, 0.0], "rawCount": 0}
-        links = {"leftChild": children[0], "rightChild": children[1]}
-        return {"id": number, **figures, "gain": gain, **links, "split": split}
 
-    inner, node_of_leaf = [], [0]
-    for new, ((leaf, feature, cut), merit) in enumerate(zip(tree.splits, tree.merits), 1):
-        inner.append(node(node_of_leaf[leaf], 0.0, *merit, (2 * new - 1, 2 * new), feature, [edges[feature][cut]]))
-        node_of_leaf[leaf] = 2 * new - 1
-        node_of_leaf.append(2 * new)
-    return inner + list(map(node, node_of_leaf, tree.steps.tolist()))
+def _mean(sums: np.ndarray) -> np.ndarray:
+    return sums.real / np.maximum(sums.imag, 1)
