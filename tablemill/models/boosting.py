@@ -11,16 +11,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.draws import DEFAULT_SEED
 from tablemill.models.histograms import BinnedRows
-from tablemill.models.mllib_trees import to_mllib
+from tablemill.models.mllib_trees import from_mllib, to_mllib
 from tablemill.models.rounds import BoostRound
-from tablemill.models.trees import Tree
+from tablemill.models.trees import LeafFinder, Tree, to_bins
 
 # Trees that start in one pass don't see each other's newest level. So that they can't overshoot together, their rates
 # add up to no more than this. Early trees change the residuals most, so there is one more for every few trees.
@@ -76,13 +78,27 @@ def until_stalled(history: Sequence[BoostRound], patience: int) -> list[BoostRou
 
 
 def predict(model: GBTClassificationModel, inputs: DataFrame) -> DataFrame:
-    """Replace ``features`` by the positive class's ``probability`` and the ``prediction``, 1 if that exceeds a half."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(inputs).select(
-        *[name for name in inputs.columns if name != "features"],
-        probability.alias("probability"),
-        (probability > 0.5).cast("int").alias("prediction"),
-    )
+    """Replace ``features`` by the positive class's ``probability`` and the ``prediction``, 1 if that exceeds a half.
+
+    Whole batches of rows go through one tree at a time, which is much faster than MLlib's walk of each row through all
+    trees. That is left for models with splits by category.
+    """
+    if binned := from_mllib(model):
+        scored = inputs.withColumn("probability", _probability(*binned))
+    else:
+        transformed = model.transform(inputs)
+        scored = transformed.select(*inputs.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return scored.drop("features").withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+
+
+def _probability(trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> Column:
+    def score(features: pa.Array) -> pa.Array:
+        bins = to_bins(edges, features.flatten().to_numpy().reshape(len(features), len(edges)))
+        margins = LeafFinder(bins).advance(np.zeros(len(features)), trees)
+        return pa.array(1 - 1 / (1 + np.exp(2 * margins)))
+
+    # The result does repeat. The mark only stops Spark from scoring again for each filter that uses it.
+    return F.arrow_udf(score, "double").asNondeterministic()(vector_to_array("features"))
 
 
 def _grow(rows: BinnedRows, settings: BoostingSettings) -> Iterator[tuple[list[Tree], list[BoostRound]]]:

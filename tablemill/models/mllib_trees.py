@@ -1,6 +1,7 @@
 """Boosted trees as an MLlib model, and back."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -18,6 +19,7 @@ _NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
+_LISTED = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> GBTClassificationModel:
@@ -44,6 +46,36 @@ def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndar
     return GBTClassificationModel.load(folder)
 
 
+def from_mllib(model: GBTClassificationModel) -> tuple[list[Tree], list[np.ndarray]] | None:
+    """A model's trees and the edges of their bins, or None if it splits by category.
+
+    Python sees the nodes only in the model's listing. That goes depth first, and gives every number in full.
+    """
+    found, thresholds = [], [set() for _ in range(model.numFeatures)]
+    for weight, feature, threshold, step in _LISTED.findall(model.toDebugString):
+        if weight:
+            splits, steps, waiting = [], {}, [0]
+            found.append((float(weight), splits, steps))
+        elif not waiting:
+            return None
+        elif step:
+            steps[waiting.pop()] = float(step)
+        else:
+            splits.append((waiting[-1], int(feature), float(threshold)))
+            thresholds[int(feature)].add(float(threshold))
+            waiting.insert(-1, len(splits))
+    if sum(len(splits) + len(steps) for _, splits, steps in found) != model.totalNumNodes:
+        return None
+
+    cuts = [{threshold: cut for cut, threshold in enumerate(sorted(own))} for own in thresholds]
+
+    def tree(weight: float, splits: list[tuple], steps: dict[int, float]) -> Tree:
+        binned = [(leaf, feature, cuts[feature][threshold]) for leaf, feature, threshold in splits]
+        return Tree(weight, splits=binned, steps=weight * np.array([steps[leaf] for leaf in range(len(steps))]))
+
+    return [tree(*parts) for parts in found], [np.array(list(own)) for own in cuts]
+
+
 def _nodes(tree: Tree, edges: Sequence[np.ndarray]) -> list[dict]:
     def node(number: int, step=0.0, weight=0.0, gain=-1.0, children=(-1, -1), feature=-1, threshold=()) -> dict:
         split = {"featureIndex": feature, "leftCategoriesOrThreshold": list(threshold), "numCategories": -1}
