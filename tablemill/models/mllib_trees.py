@@ -22,6 +22,19 @@ _NODES = """treeID int, nodeData struct<
 _LISTED = re.compile(r"Tree \d+ \(weight (\S+)\)|If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
+class _LazyModel(GBTClassificationModel):
+    """In search of its parameters, PySpark reads all that is no plain property, and so would wrap every single tree."""
+
+    trees = property(GBTClassificationModel.trees.func)
+
+
+def load_trees(spark: SparkSession, folder: str) -> GBTClassificationModel:
+    """Like ``GBTClassificationModel.load``, but the calls to the JVM don't grow with the number of trees."""
+    model = _LazyModel(spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel.load(folder))
+    model._transfer_params_from_java()
+    return model
+
+
 def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndarray]) -> GBTClassificationModel:
     """The trees as a model of the raw features. MLlib takes ready-made trees only in the layout that it saves."""
     folder, uid = scratch_path(spark, "trees"), f"boosted_{uuid.uuid4().hex[:12]}"
@@ -43,7 +56,7 @@ def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndar
         partial(write, "treesMetadata", each, "treeID int, metadata string, weights double"),
         partial(write, "data", nodes, _NODES),
     )
-    return GBTClassificationModel.load(folder)
+    return load_trees(spark, folder)
 
 
 def from_mllib(model: GBTClassificationModel) -> tuple[list[Tree], list[np.ndarray]] | None:

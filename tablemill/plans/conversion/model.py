@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablemill.models.boosting import predict
+from tablemill.models.mllib_trees import load_trees
 from tablemill.operators.encoding import TargetEncoding
 from tablemill.parallel import run_together
 from tablemill.plans.sessions.preparation import KEY, VisitStatistics, prepare_new_sessions
@@ -83,5 +84,5 @@ class ConversionModel:
             VisitStatistics.load(spark, f"{folder}/statistics"),
             files.read_json(spark, f"{folder}/model.json")["device_pairs"],
             TargetEncoding.load(spark, f"{folder}/encoding"),
-            GBTClassificationModel.load(f"{folder}/trees"),
+            load_trees(spark, f"{folder}/trees"),
         )

@@ -5,8 +5,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel
 
 from tablemill.models.boosting import predict
+from tablemill.models.mllib_trees import load_trees
 from tablemill.sources.scratch import materialize
 from tests.support import plan_of, table
 
@@ -43,3 +45,12 @@ def test_splits_by_category_still_score(inputs):
     model = GBTClassifier(maxIter=2, maxDepth=3).fit(categories)
     assert " in {" in model.toDebugString
     assert_scores_like_mllib(model, categories)
+
+
+def test_loading_wraps_no_single_tree_until_one_is_asked_for(spark, model, inputs, tmp_path, monkeypatch):
+    model.save(str(tmp_path / "trees"))
+    with monkeypatch.context() as patch:
+        patch.setattr(DecisionTreeRegressionModel, "__init__", lambda *_: pytest.fail("A tree was wrapped"))
+        loaded = load_trees(spark, str(tmp_path / "trees"))
+    assert [tree.depth for tree in loaded.trees] == [tree.depth for tree in model.trees]
+    assert_scores_like_mllib(loaded, inputs)
