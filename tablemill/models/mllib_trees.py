@@ -4,7 +4,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -59,10 +59,12 @@ def to_mllib(spark: SparkSession, trees: Sequence[Tree], edges: Sequence[np.ndar
     return load_trees(spark, folder)
 
 
+@lru_cache(maxsize=1)
 def from_mllib(model: GBTClassificationModel) -> tuple[list[Tree], list[np.ndarray]] | None:
     """A model's trees and the edges of their bins, or None if it splits by category.
 
     Python sees the nodes only in the model's listing. That goes depth first, and gives every number in full.
+    The latest result is kept, as a stream scores batch after batch with one model.
     """
     found, thresholds = [], [set() for _ in range(model.numFeatures)]
     for weight, feature, threshold, step in _LISTED.findall(model.toDebugString):

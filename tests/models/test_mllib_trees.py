@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel
@@ -54,3 +54,9 @@ def test_loading_wraps_no_single_tree_until_one_is_asked_for(spark, model, input
         loaded = load_trees(spark, str(tmp_path / "trees"))
     assert [tree.depth for tree in loaded.trees] == [tree.depth for tree in model.trees]
     assert_scores_like_mllib(loaded, inputs)
+
+
+def test_batch_after_batch_reads_the_trees_once(model, inputs, monkeypatch):
+    first = predict(model, inputs).collect()
+    monkeypatch.setattr(GBTClassificationModel, "toDebugString", property(lambda _: pytest.fail("Read again")))
+    assert predict(model, inputs).collect() == first
