@@ -25,6 +25,16 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def with_python_started[T](spark: SparkSession, step: Callable[[], T]) -> T:
+    """Run a step that needs Python workers only later. Their first start takes seconds, so a few cores do it now."""
+    tasks = max(spark.sparkContext.defaultParallelism // 4, 1)
+
+    def start() -> None:
+        spark.range(tasks, numPartitions=tasks).mapInArrow(lambda batches: batches, "id bigint").rdd.count()
+
+    return run_together(spark, step, start)[0]
+
+
 def one_ahead[T](spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
     """Yield the items, none of them None, while the jobs that produce the next one are already running."""
     produce = inheritable_thread_target(spark)(lambda: next(items, None))

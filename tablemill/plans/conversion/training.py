@@ -17,7 +17,7 @@ from tablemill.operators.encoding import TargetEncoding
 from tablemill.operators.filters import require_columns
 from tablemill.operators.metrics import class_counts, roc_auc
 from tablemill.operators.sampling import TRAIN, VALIDATION, stratified_folds, stratified_split
-from tablemill.parallel import run_together
+from tablemill.parallel import run_together, with_python_started
 from tablemill.plans.conversion.model import CATEGORICAL_FEATURES, FEATURES, ConversionModel, encode_features
 from tablemill.plans.sessions.preparation import (
     KEY,
@@ -99,7 +99,11 @@ def fit_on_split(visits: DataFrame, settings: BoostingSettings) -> Fit:
 
 def fit_with_holdout(training_set: DataFrame, settings: BoostingSettings) -> Fit:
     """Train on a random four fifths of each class."""
-    return fit_on_split(stratified_split(training_set, LABEL, KEY, HELD_OUT, settings.seed), settings)
+
+    def fit() -> Fit:
+        return fit_on_split(stratified_split(training_set, LABEL, KEY, HELD_OUT, settings.seed), settings)
+
+    return with_python_started(training_set.sparkSession, fit)
 
 
 def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: int = 2) -> list[FoldScore]:
@@ -117,7 +121,8 @@ def cross_validate(training_set: DataFrame, settings: BoostingSettings, folds: i
         validated_on = positives + negatives - fit.encoding.rows
         return FoldScore(fold, fit.encoding.rows, validated_on, fit.positive_weight, fit.validation_auc())
 
-    return run_together(visits.sparkSession, *[partial(validate, fold) for fold in range(1, folds + 1)])
+    spark, steps = visits.sparkSession, [partial(validate, fold) for fold in range(1, folds + 1)]
+    return with_python_started(spark, partial(run_together, spark, *steps))
 
 
 def train_and_save(training_set: DataFrame, statistics: VisitStatistics, path: str, settings: BoostingSettings) -> Fit:
@@ -185,12 +190,13 @@ def train_and_score(
 
     spark = visits.sparkSession
     model_path = model_path or scratch_path(spark, "conversion-model")
-    folds, fit = run_together(
-        spark,
-        partial(cross_validate, training_set, settings),
-        partial(train_and_save, training_set, statistics or VisitStatistics.fit(visits), model_path, settings),
-    )
-    report, predictions = run_together(spark, fit.report, partial(_score, visits, model_path))
+
+    def train_then_score() -> tuple[Fit, dict, DataFrame]:
+        fit = train_and_save(training_set, statistics or VisitStatistics.fit(visits), model_path, settings)
+        return fit, *run_together(spark, fit.report, partial(_score, visits, model_path))
+
+    validate = partial(cross_validate, training_set, settings)
+    folds, (fit, report, predictions) = run_together(spark, validate, train_then_score)
     mean_auc, holdout_auc = fmean(fold.auc for fold in folds), report["holdout_auc"]
     logger.info("ROC AUC: %s as the mean of %d folds, %s on the hold-out", mean_auc, len(folds), holdout_auc)
     report["cross_validated_auc"] = mean_auc

@@ -1,6 +1,7 @@
 """Training, saving and applying the conversion model, in batch and to arriving files."""
 
 from collections import Counter
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tablemill.models.boosting import BoostingSettings, predict
 from tablemill.operators.filters import MissingColumnsError
 from tablemill.plans.conversion import queries
+from tablemill.plans.conversion import training as steps
 from tablemill.plans.conversion.model import ConversionModel
 from tablemill.plans.conversion.sql import SESSION_STRATIFIED_FOLDS
 from tablemill.plans.conversion.training import (
@@ -157,3 +159,21 @@ def test_uploads_score_as_one_batch_does_across_a_crash_and_a_restart(spark, sma
     assert refusals[0] == ["visit_time", "geo_city"] and list(map(len, refusals)) == [2, 16]
     with pytest.raises(MissingColumnsError, match="visit_time, geo_city"):
         read_visit_files(spark, landing.path)
+
+
+def hold_back(monkeypatch, waiting, awaited):
+    """Let one step go on only once another has begun, which it can only if they run side by side."""
+    begun, first, second = Event(), getattr(steps, awaited), getattr(steps, waiting)
+
+    def wait(*arguments):
+        assert begun.wait(300), f"{awaited} waits for {waiting}"
+        return second(*arguments)
+
+    monkeypatch.setattr(steps, awaited, lambda *arguments: begun.set() or first(*arguments))
+    monkeypatch.setattr(steps, waiting, wait)
+
+
+def test_scoring_does_not_wait_for_cross_validation(spark, small_dir, monkeypatch):
+    hold_back(monkeypatch, "cross_validate", "_score")
+    scored = queries.conversion_train_and_score(spark, small_dir, settings=FEW_TREES)
+    assert scored.count() == read_table(spark, small_dir, "web_sessions").count()
