@@ -160,10 +160,17 @@ def train_from_files(
     ``split`` if the training set holds it.
     """
     rows, saved_statistics = read_training_set(spark, training_path, VISIT_FILES)
-    prepared, statistics = prepare_sessions(read_visit_files(spark, visits_path))
-    fit = train_and_save(store(rows), saved_statistics or statistics, f"{output}/model", settings)
-    predictions = materialize(ConversionModel.load(spark, f"{output}/model").score_prepared(prepared))
-    report = fit.report()
+    training_set, visits = run_together(spark, partial(store, rows), partial(read_visit_files, spark, visits_path))
+    train = partial(fit_with_holdout, training_set, settings)
+    fit, (prepared, statistics) = run_together(spark, train, partial(prepare_sessions, visits))
+    statistics = saved_statistics or statistics
+    device_pairs = count_device_pairs(training_set, statistics)
+    ConversionModel(statistics, device_pairs, fit.encoding, fit.trees).save(spark, f"{output}/model")
+
+    def score() -> DataFrame:
+        return materialize(ConversionModel.load(spark, f"{output}/model").score_prepared(prepared))
+
+    report, predictions = run_together(spark, fit.report, score)
     logger.info("ROC AUC: %s on the hold-out", report["holdout_auc"])
     write_csv(predictions.select(KEY, "prediction"), f"{output}/predictions", report=report)
     return fit.inputs.select(KEY, LABEL, "split").join(predictions, KEY, "right")

@@ -177,3 +177,11 @@ def test_scoring_does_not_wait_for_cross_validation(spark, small_dir, monkeypatc
     hold_back(monkeypatch, "cross_validate", "_score")
     scored = queries.conversion_train_and_score(spark, small_dir, settings=FEW_TREES)
     assert scored.count() == read_table(spark, small_dir, "web_sessions").count()
+
+
+def test_training_from_files_does_not_wait_for_the_visits_to_be_prepared(spark, small_dir, tmp_path, monkeypatch):
+    training, files, output = (str(tmp_path / name) for name in ("training", "visits", "output"))
+    session_training_set(spark, small_dir, training)
+    append_csv(visits := read_table(spark, small_dir, "web_sessions"), files)
+    hold_back(monkeypatch, "prepare_sessions", "fit_with_holdout")
+    assert train_from_files(spark, training, files, output, FEW_TREES).count() == visits.count()
