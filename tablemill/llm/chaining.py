@@ -153,6 +153,46 @@ def which_may_gain(words: np.ndarray, source: np.ndarray) -> np.ndarray:
     return (words[0] == source[0]) | (common[-1] >= GAINING_RUN)
 
 
+def matching_gained(words: np.ndarray, source: np.ndarray, max_drop: int) -> np.ndarray:
+    """The matching words that ``_extend`` gains, for many extensions at once. Each is a row of its first words.
+
+    A text that ends within its row is filled up with a negative number, another one on each side. The gain is infinite
+    where an alignment gets to the last place of a row, since the words beyond that decide.
+    """
+    count, width = words.shape
+    sizes, source_sizes = (np.count_nonzero(side[:, :-1] >= 0, axis=1).astype(np.int32) for side in (words, source))
+    gains, best_scores, rows = np.zeros(count), np.zeros(count, np.int32), np.arange(count)
+    # A line for each diagonal and a column for each live extension: how far it has come, or -1.
+    entries, edits = np.zeros((1, count), np.int32), 0
+    while len(rows):
+        diagonals = np.arange(-edits, edits + 1, dtype=np.int32).reshape(-1, 1)
+        cells = np.flatnonzero(entries >= 0)
+        places = entries + rows * width
+        own, theirs = places.take(cells), (places + diagonals).take(cells)
+        while len(equal := np.flatnonzero(words.take(own) == source.take(theirs))):
+            equal = equal[np.maximum(own[equal] % width, theirs[equal] % width) < width - 1]
+            cells, own, theirs = cells[equal], own[equal] + 1, theirs[equal] + 1
+            entries.put(cells, own % width)
+
+        longer = entries + np.maximum(diagonals, 0)
+        scores = np.where(entries >= 0, longer - (EDIT_COST + 1) * edits, -max_drop - 1)
+        best = np.maximum(np.maximum.accumulate(scores), best_scores)
+        alive, better = scores >= best - max_drop, best[-1] > best_scores
+        gains[rows[better]] = best[-1, better] + EDIT_COST * edits
+        beyond = ((entries >= 0) & (longer >= width - 1)).any(axis=0)
+        gains[rows[beyond]] = np.inf
+
+        live = np.flatnonzero(alive.any(axis=0) & ~beyond)
+        rows, best_scores, entries, alive = rows[live], best[-1, live], entries.take(live, 1), alive.take(live, 1)
+        more, source_more = alive & (entries < sizes[rows]), alive & (entries + diagonals < source_sizes[rows])
+        reached = np.zeros((len(entries) + 2, len(rows)), np.int32)
+        reached[:-2] = (entries + 2) * more
+        np.maximum(reached[1:-1], (entries + 1 + (more & source_more)) * alive, out=reached[1:-1])
+        np.maximum(reached[2:], (entries + 1) * source_more, out=reached[2:])
+        entries, edits = reached - 1, edits + 1
+    return gains
+
+
 def _may_gain(words: Sequence[int], source: Sequence[int], max_drop: int) -> bool:
     """A quick test that fails only where no alignment from the start of both lists can score.
 

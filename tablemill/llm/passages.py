@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -32,19 +33,25 @@ from tablemill.llm.chaining import (
     align_short_matches,
     chain_matches,
     deciding_words,
+    matching_gained,
     which_may_gain,
 )
 from tablemill.llm.seeds import WORD, dense_seeds, shared_seeds, short_anchors, sparse_seeds
 from tablemill.llm.spans import replace_spans
 from tablemill.llm.tasks import release_shuffles, unused_name, valid_text
-from tablemill.llm.texts import NOT_SPACE, TextBlock, offsets_of
+from tablemill.llm.texts import NOT_SPACE, TextBlock, first_of_run, offsets_of
 from tablemill.operators.joins import lookup
 from tablemill.session import limit_batches
 from tablemill.sources.scratch import store
 
+# Anchors in a row on one diagonal: the place of the first, its source and its place there, and the place of the last.
+Run = tuple[int, int, int, int]
+
 _SHORT_LEADERS = 4
 # Short seeds also meet by chance, so their many chains are aligned one share after another to bound the shuffle files.
 _SHARES = 3
+# Matches are extended together over at most so many words. Those that get further are aligned one by one.
+_BATCHED_WORDS = 64
 _CHAINS = pa.list_(
     pa.struct({"source": pa.int64(), "matches": pa.list_(pa.list_(pa.int32())), "back": pa.int32(), "on": pa.int32()})
 )
@@ -175,18 +182,17 @@ def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     A document has at most one anchor per word, so gathering them takes no more memory than its text.
     """
     apart = settings.min_words + settings.seed_words
+    longest_step = min(settings.seed_words + settings.window, apart) if settings.seed_words < settings.min_words else 0
 
-    def chain_document(own: list[tuple[int, int, int]]) -> list[tuple]:
+    def chain_document(own: list[Run]) -> list[tuple]:
         if settings.seed_words >= settings.min_words:
             own = _least_cover(own, settings.seed_words)
-        breaks = [number for number in range(1, len(own)) if own[number][0] - own[number - 1][0] > apart]
+        breaks = [number for number in range(1, len(own)) if own[number][0] - own[number - 1][3] > apart]
         stretches = [own[first:stop] for first, stop in pairwise([0, *breaks, len(own)])]
         return [chain for stretch in stretches for chain in _with_reach(_chain_stretch(stretch, settings), settings)]
 
     def chain_all(lists: pa.Array) -> pa.Array:
-        fields = list(zip(*(field.to_numpy().tolist() for field in lists.values.flatten())))
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([chain_document(sorted(fields[start:stop])) for start, stop in bounds], _CHAINS)
+        return pa.array(list(map(chain_document, _anchor_runs(lists, longest_step))), _CHAINS)
 
     chains = F.arrow_udf(chain_all, from_arrow_type(_CHAINS)).asNondeterministic()
     anchors = shared.where("id > source")
@@ -194,7 +200,18 @@ def _chains(shared: DataFrame, settings: PassageSettings) -> DataFrame:
     return store(by_doc.select("id", chains("anchors").alias("chains")).select("id", F.inline("chains")))
 
 
-def _least_cover(anchors: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int]]:
+def _anchor_runs(lists: pa.Array, longest_step: int) -> Iterator[list[Run]]:
+    """Sort each list of anchors, and join neighbours on one diagonal that are at most ``longest_step`` apart."""
+    rows, fields = lists.value_parent_indices().to_numpy(), [field.to_numpy() for field in lists.flatten().flatten()]
+    order = np.lexsort([fields[2], fields[1], rows.astype(np.int64) << 32 | fields[0]])
+    at, source, source_at = (field[order] for field in fields)
+    first = first_of_run(rows, source, at - source_at) | (np.diff(at, prepend=0) > longest_step)
+    runs = list(zip(*(each.tolist() for each in (at[first], source[first], source_at[first], at[np.roll(first, -1)]))))
+    bounds = np.searchsorted(rows[first], np.arange(len(lists) + 1)).tolist()
+    return (runs[start:stop] for start, stop in pairwise(bounds))
+
+
+def _least_cover(anchors: list[Run], length: int) -> list[Run]:
     """Of sorted anchors that are each a passage in themselves, the fewest that cover the same words."""
     kept = anchors[:1]
     for anchor, following in zip(anchors[1:], [*anchors[2:], None]):
@@ -203,17 +220,17 @@ def _least_cover(anchors: list[tuple[int, int, int]], length: int) -> list[tuple
     return kept
 
 
-def _chain_stretch(anchors: list[tuple[int, int, int]], settings: PassageSettings) -> list[tuple[int, list[Match]]]:
+def _chain_stretch(anchors: list[Run], settings: PassageSettings) -> list[tuple[int, list[Match]]]:
     """Join anchors that follow each other on one diagonal into matches, and chain those of each source."""
     length, by_source = settings.seed_words, defaultdict(list)
-    for at, source, source_at in anchors:
+    for at, source, source_at, last in anchors:
         matches = by_source[source]
         gap = at - matches[-1].end if matches else at
         if matches and gap <= settings.window and at - source_at == matches[-1].start - matches[-1].source_start:
-            matches[-1] = Match(*matches[-1][:2], at + length - matches[-1].start)
+            matches[-1] = Match(*matches[-1][:2], last + length - matches[-1].start)
         else:
             overlap = max(-gap, 0)
-            matches.append(Match(at + overlap, source_at + overlap, length - overlap))
+            matches.append(Match(at + overlap, source_at + overlap, last + length - at - overlap))
     return [(source, chain) for source, own in by_source.items() for chain in chain_matches(own, settings.gap_cost)]
 
 
@@ -262,6 +279,27 @@ def _may_be_passages(matches: pa.Array, own: pa.Array, theirs: pa.Array, setting
     return hopeful | before | after
 
 
+def _grow_long_enough(matches: pa.Array, own: pa.Array, theirs: pa.Array, settings: PassageSettings) -> np.ndarray:
+    """False for each chain that is one match, and whose alignment has too few matching words for a passage."""
+    bounds, width = matches.offsets.to_numpy(), _BATCHED_WORDS
+    *starts, lengths = matches.values.flatten().to_numpy().reshape(-1, 3)[bounds[:-1]].T
+    hopeful, neighbours = (np.diff(bounds) > 1) | (lengths >= settings.min_words), []
+    short = np.flatnonzero(~hopeful)
+    for side, start, no_word in zip((own, theirs), starts, np.int32([-1, -2])):
+        shifts, contents = (field.to_numpy(zero_copy_only=False) for field in side.flatten())
+        margin = bytes(width * WORD.itemsize)
+        windows = sliding_window_view(np.frombuffer(b"".join([margin, *contents, margin]), WORD), width)
+        sizes = np.fromiter(map(len, contents), int) // WORD.itemsize
+        hopeful |= start - shifts + lengths > sizes
+        first, end = (np.minimum(place - shifts, sizes)[short] for place in (start, start + lengths))
+        origins, left = offsets_of(sizes)[short], np.concatenate([first, sizes[short] - end])
+        found = np.vstack([windows[origins + first, ::-1], windows[origins + end + width]])
+        neighbours.append(np.where(np.arange(width) < left.reshape(-1, 1), found, no_word))
+    gains = matching_gained(*neighbours, settings.max_drop).reshape(2, -1).sum(axis=0)
+    hopeful[short] |= lengths[short] + gains >= settings.min_words
+    return hopeful
+
+
 def _align(
     chains: DataFrame, seeded: DataFrame, settings: PassageSettings, aligner: Callable = align_chain
 ) -> DataFrame:
@@ -288,6 +326,9 @@ def _align(
 
     def align_all(matches: pa.Array, own: pa.Array, theirs: pa.Array) -> pa.Array:
         hopeful = _may_be_passages(matches, own, theirs, settings)
+        if hopeful.any():
+            growing = (column.filter(hopeful) for column in (matches, own, theirs))
+            hopeful[np.flatnonzero(hopeful)] = _grow_long_enough(*growing, settings)
         if not hopeful.any():
             return pa.nulls(len(matches), _ALIGNMENTS)
         matches, own, theirs = (column.filter(hopeful) for column in (matches, own, theirs))

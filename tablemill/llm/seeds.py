@@ -6,6 +6,7 @@ place where its text has it first.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tablemill.llm.texts import (
     offsets_of,
     ranges,
     shingles,
+    shingles_at,
 )
 from tablemill.operators.joins import lookup
 from tablemill.session import shuffle_partitions
@@ -142,14 +144,14 @@ def _pack_kmers(batches: Iterator[pa.RecordBatch], size: int, share: int, bucket
         batch = batch.sort_by("id")
         contents, spans = batch["words"].to_pylist(), batch["spans"]
         offsets = offsets_of([len(content) // WORD.itemsize for content in contents])
-        kmers, offsets = shingles(np.frombuffer(b"".join(contents), WORD), offsets, size)
-        states = np.full(len(kmers), _OPEN, np.int8)
-        for own, bounds in zip(np.split(states, offsets[1:]), spans.to_pylist()):
+        words = np.frombuffer(b"".join(contents), WORD)
+        states = np.full(len(words), _OPEN, np.int8)
+        for (start, stop), bounds in zip(pairwise(offsets.tolist()), spans.to_pylist()):
             for span in bounds or ():
-                own[span["start"] : span["end"] - size + 1] = _EXPLAINED
+                states[start:stop][span["start"] : span["end"] - size + 1] = _EXPLAINED
 
-        chosen = np.flatnonzero(kmers % _PASSES == share)
-        kmers, states = kmers[chosen], states[chosen]
+        chosen = _share_of_kmers(words, offsets, size, share)
+        kmers, states = shingles_at(words, chosen, size), states[chosen]
         first = _least_of_equal(kmers, np.arange(len(kmers)))
         later = first != np.arange(len(kmers))
         repeats = later & (states == _OPEN)
@@ -158,7 +160,7 @@ def _pack_kmers(batches: Iterator[pa.RecordBatch], size: int, share: int, bucket
         sent = np.flatnonzero(~later | repeats)
         bucket, sent = distinct_pairs(bucket[sent], sent)
 
-        rows = (np.searchsorted(offsets, chosen, "right") - 1)[sent]
+        rows = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(np.searchsorted(chosen, offsets)))[sent]
         fields = kmers[sent], batch["id"].to_numpy()[rows], chosen[sent] - offsets[rows], states[sent]
         starts = np.flatnonzero(first_of_run(bucket))
         columns = {"bucket": pa.array(bucket[starts], pa.int32())}
@@ -169,6 +171,17 @@ def _pack_kmers(batches: Iterator[pa.RecordBatch], size: int, share: int, bucket
         yield pa.record_batch(columns)
 
 
+def _share_of_kmers(words: np.ndarray, offsets: np.ndarray, size: int, share: int) -> np.ndarray:
+    """Where the k-mers of one share start. The sum of their words decides, so each is hashed in one pass only."""
+    sums = words.copy()
+    for step in range(1, size):
+        sums[:-step] += words[step:]
+    chosen = sums // (np.iinfo(WORD).max // _PASSES + 1) == share
+    tails = np.minimum(np.diff(offsets), size - 1)
+    chosen[ranges(offsets[1:] - tails, tails)] = False
+    return np.flatnonzero(chosen)
+
+
 def _sift_kmers(bucket: pa.Table) -> pa.Table:
     """Of the k-mers in a bucket, the unexplained ones that repeat, and their occurrences in the earliest document."""
     seeds, ids, places, states = (

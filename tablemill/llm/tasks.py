@@ -3,6 +3,7 @@
 import gc
 import pickle
 from collections.abc import Callable
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -49,7 +50,15 @@ def per_worker[T](spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of steps whose results are stored. It does so only on a garbage collection."""
+    # Spark holds on to the plan of its latest query, and so to that query's shuffles, until there is another one.
+    spark.sql("VALUES 0").collect()
     gc.collect()
+    # Py4J tells the JVM of dropped objects only once a second, which would be too late for this collection.
+    dropped = getattr(spark._jvm._gateway_client, "finalizer_deque", ())
+    with suppress(IndexError):
+        for _ in range(len(dropped)):
+            client, target = dropped.pop()
+            client.garbage_collect_object(target, enqueue=False)
     spark._jvm.System.gc()
 
 

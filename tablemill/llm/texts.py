@@ -180,3 +180,12 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
         rolled *= _ODD
         rolled += spaced[step : step - size]
     return mix(rolled[ranges(spaced_starts, counts)]), offsets_of(counts)
+
+
+def shingles_at(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Of ``shingles``, only the full runs that begin at ``starts``."""
+    rolled = hashes[starts].astype(np.uint64)
+    for step in range(1, size):
+        rolled *= _ODD
+        rolled += hashes[step:][starts]
+    return mix(rolled)

@@ -1,6 +1,7 @@
 """Seeding, chaining and aligning repeated passages."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import combinations, pairwise, product
 
@@ -12,8 +13,18 @@ from hypothesis import strategies as st
 
 from tablemill.llm import chaining, seeds
 from tablemill.llm.chaining import Match, align_chain, chain_matches
-from tablemill.llm.passages import PassageSettings, _may_be_passages, remove_passages, repeated_passages
+from tablemill.llm.passages import (
+    PassageSettings,
+    _anchor_runs,
+    _grow_long_enough,
+    _may_be_passages,
+    remove_passages,
+    repeated_passages,
+)
 from tablemill.llm.queries import chained_passages
+from tablemill.llm.tasks import release_shuffles
+from tablemill.llm.texts import offsets_of, shingles, shingles_at
+from tablemill.sources.scratch import store
 from tests.llm import brute_force
 from tests.llm.corpus import edited, prose, texts_by_id
 from tests.support import assert_same_rows, table
@@ -161,3 +172,61 @@ def test_packed_rows_do_not_multiply_with_the_shuffle_partitions(spark, monkeypa
     monkeypatch.setattr(seeds, "shuffle_partitions", lambda _: 500)
     seeds.short_anchors(seeds.sparse_seeds(docs, 10, 16, 50), known, 4, 50)
     assert 0 < sent.value <= 4 * 20
+
+
+@pytest.mark.parametrize("max_drop", [0, 7, 16])
+def test_matches_extended_together_gain_what_they_gain_alone(max_drop):
+    # The words and their edits are made up for the test.
+    rng, cases = random.Random(9), []
+    for _ in range(2_000):
+        kinds, share = range(rng.choice((2, 4, 1000))), rng.random() / 2
+        own = [rng.choices(kinds, k=rng.randrange(45)) for _ in range(2)]
+        swaps = [[rng.choices(kinds, k=rng.randrange(3)) if rng.random() < share else [w] for w in end] for end in own]
+        theirs = [sum(end, []) for end in swaps]
+        match = Match(len(own[0]), len(theirs[0]), 4)
+        cases.append((own[0] + [0] * 4 + own[1], theirs[0] + [0] * 4 + theirs[1], match))
+
+    tails = [[case[side][case[2][side] + 4 :] for case in cases] for side in range(2)]
+    filled = (np.array([(tail + [-1 - side] * 99)[:99] for tail in tails[side]]) for side in range(2))
+    alone = [chaining._extend(*pair, max_drop) for pair in zip(*tails)]
+    assert chaining.matching_gained(*filled, max_drop).tolist() == [max(ends) - edits for *ends, edits in alone]
+
+    matches = pa.array([[[match.start + 5, match.source_start + 9, 4]] for _, _, match in cases])
+    own, theirs = (
+        pa.array([{"start": shift, "words": np.array(case[side], seeds.WORD).tobytes()} for case in cases])
+        for side, shift in enumerate((5, 9))
+    )
+    matching = np.array([next(align_chain(*case[:2], case[2:], max_drop)).matching for case in cases])
+    for least in (4, 12, 50):
+        hopeful = _grow_long_enough(matches, own, theirs, PassageSettings(least, max_drop=max_drop))
+        assert hopeful[matching >= least].all() and hopeful[matching < least].sum() < 0.1 * len(cases)
+
+
+def test_anchors_on_one_diagonal_are_joined_within_their_document():
+    lists = [[(2, 7, 12), (0, 7, 10), (1, 7, 11), (9, 7, 19), (10, 8, 20)], [], [(11, 8, 21), (12, 8, 30)]]
+    kind = pa.list_(pa.struct({"at": pa.int32(), "source": pa.int64(), "source_at": pa.int32()}))
+    expected = [[(0, 7, 10, 2), (9, 7, 19, 9), (10, 8, 20, 10)], [], [(11, 8, 21, 11), (12, 8, 30, 12)]]
+    assert list(_anchor_runs(pa.array(lists, kind), 5)) == expected
+
+
+def test_the_shares_hold_every_kmer_once():
+    offsets = offsets_of([4, 300, 5, 80])
+    words = np.random.default_rng(10).integers(2**16, size=offsets[-1]).astype(seeds.WORD)
+    starts = np.concatenate([seeds._share_of_kmers(words, offsets, 4, share) for share in range(seeds._PASSES)])
+    assert shingles_at(words, np.sort(starts), 4).tolist() == shingles(words, offsets, 4)[0].tolist()
+
+
+def test_the_shuffle_of_the_step_just_stored_is_released(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    for _ in range(3):
+        shuffle = spark.sparkContext._jsc.sc().newShuffleId() + 1
+        rows = spark.range(100).repartition(3)
+        rows.collect()
+        store(rows)
+        assert tracker.containsShuffle(shuffle)
+        del rows
+        release_shuffles(spark)
+        deadline = time.monotonic() + 10
+        while tracker.containsShuffle(shuffle) or tracker.containsShuffle(shuffle + 1):
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
